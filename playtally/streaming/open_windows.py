@@ -1,0 +1,149 @@
+"""Window jobs whose state is a table of tallies instead of a row per key and open window.
+
+Spark's own window state cannot be read while a window is open, and it holds a row for every key
+in each of its windows. That is too little for provisional charts, and too much when the key is
+as fine as a listener or a market and a song. Tallies hold each key once per slide.
+"""
+
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playtally.config import HOURLY, ChartSpec
+from playtally.functions.time import ARRIVAL_MS, utc_date
+from playtally.operators.audience import heavy_replays
+from playtally.operators.charts import window_charts
+from playtally.operators.grouping import top_k
+from playtally.operators.joins import lookup
+from playtally.operators.windows import clip, countable, merge_tallies, tally, window_counts
+from playtally.sources.stores import BatchLog, VersionedTable
+from playtally.streaming.job import MicroBatchJob, high_water
+
+_RANKED = "rank BIGINT, song_id STRING, play_count BIGINT"
+
+
+class TallyJob(MicroBatchJob):
+    """Keeps the tallies of open windows, per song and the text columns in ``keys``.
+
+    After each micro-batch the windows that ended the delay or more before the latest play close.
+    Later plays miss them but count in their other windows.
+    """
+
+    keys: tuple[str, ...] = ()
+
+    def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
+        super().__init__(spark, job_dir, spec)
+        keys = "".join(f"{name} STRING, " for name in ("song_id", *self.keys))
+        schema = f"{keys}first_window BIGINT, last_window BIGINT, play_count BIGINT"
+        self.open_tallies = VersionedTable(spark, self.folder / "open", schema)
+
+    def enrich(self, plays: DataFrame) -> DataFrame:
+        """Add any of ``keys`` that plays do not carry."""
+        return plays
+
+    @abstractmethod
+    def publish(
+        self, number: int, batch: DataFrame, closed: DataFrame | None, still_open: DataFrame
+    ) -> None:
+        """Act on the tallies of the windows that ``batch`` closed, if any, and of the others."""
+
+    def process(self, batch: DataFrame, number: int) -> None:
+        if self.open_tallies.has(number):
+            return
+        before = self.open_tallies.note()
+        high_water_ms = high_water(countable(batch), "ts_ms", before.get("high_water_ms"))
+        if high_water_ms is None:
+            return
+        last_closed = self.spec.last_closed_window(high_water_ms)
+        first_open = last_closed + self.spec.slide_ms
+
+        arrivals = tally(self.enrich(countable(batch)), self.spec, *self.keys)
+        tallies = clip(arrivals, before.get("first_open")).unionByName(self.open_tallies.read())
+        closed = None if first_open == before.get("first_open") else clip(tallies, last=last_closed)
+        still_open = clip(tallies, first_open)
+        self.publish(number, batch, closed, still_open)
+        self.open_tallies.replace(
+            merge_tallies(still_open, ["song_id", *self.keys]),
+            number,
+            high_water_ms=high_water_ms,
+            first_open=first_open,
+        )
+
+
+class ProvisionalChartStream(TallyJob):
+    """After every delivery, charts the open windows from the plays that have arrived so far.
+
+    ``serving`` holds the newest snapshot and ``history`` all of them. A snapshot is dated by the
+    last arrival in its delivery.
+    """
+
+    def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
+        super().__init__(spark, job_dir, spec)
+        schema = f"delivery_date DATE, window_start_ms BIGINT, {_RANKED}"
+        self.history = BatchLog(spark, self.folder / "history", schema)
+        self.serving = VersionedTable(spark, self.folder / "serving", schema)
+
+    def publish(
+        self, number: int, batch: DataFrame, closed: DataFrame | None, still_open: DataFrame
+    ) -> None:
+        arrived_ms = high_water(batch, ARRIVAL_MS)
+        if arrived_ms is None or self.serving.has(number):
+            return
+        charts = top_k(window_counts(still_open, self.spec), self.spec.k, ["window_start_ms"])
+        dated = charts.selectExpr("*", f"{utc_date(f'{arrived_ms}L')} AS delivery_date")
+        self.history.append(number, dated)
+        self.serving.replace(self.history.read(number), number)
+
+    def output(self) -> DataFrame:
+        return self.history.read()
+
+
+class MarketChartStream(TallyJob):
+    """Appends a chart per market to ``charts`` as each window closes, split by market."""
+
+    keys = ("market",)
+
+    def __init__(
+        self, spark: SparkSession, job_dir: str, listeners: DataFrame, spec: ChartSpec = HOURLY
+    ) -> None:
+        super().__init__(spark, job_dir, spec)
+        self._markets = listeners.select("user_id", "market")
+        schema = f"window_start_ms BIGINT, market STRING, {_RANKED}"
+        self._charts = BatchLog(spark, self.folder / "charts", schema, ["market"])
+
+    def enrich(self, plays: DataFrame) -> DataFrame:
+        return lookup(plays, self._markets, "user_id", "seq", "left").fillna({"market": "unknown"})
+
+    def publish(
+        self, number: int, batch: DataFrame, closed: DataFrame | None, still_open: DataFrame
+    ) -> None:
+        if closed is not None:
+            self._charts.append(number, window_charts(closed, self.spec, per=self.keys))
+
+    def output(self) -> DataFrame:
+        # A folder name cannot tell an empty market from a null one, and no market is null.
+        return self._charts.read().fillna({"market": ""})
+
+
+class ReplayAlertStream(TallyJob):
+    """Appends to ``alerts`` when one listener played one song ``min_plays`` times in a window."""
+
+    keys = ("user_id",)
+
+    def __init__(
+        self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY, min_plays: int = 20
+    ) -> None:
+        super().__init__(spark, job_dir, spec)
+        self._min_plays = min_plays
+        schema = """window_start_ms BIGINT, user_id STRING, song_id STRING,
+            play_count BIGINT, song_plays BIGINT, share DOUBLE"""
+        self._alerts = BatchLog(spark, self.folder / "alerts", schema)
+
+    def publish(
+        self, number: int, batch: DataFrame, closed: DataFrame | None, still_open: DataFrame
+    ) -> None:
+        if closed is not None:
+            self._alerts.append(number, heavy_replays(closed, self.spec, self._min_plays))
+
+    def output(self) -> DataFrame:
+        return self._alerts.read()
