@@ -23,6 +23,7 @@ def inspect_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     is_object = payload.is_object("raw")
     needs_tags = f"{is_object} AND {payload.is_ambiguous('raw')}"
     has_time = f"{is_object} AND coalesce(raw.timestamp, tags.timestamp) IS NOT NULL"
+    millis = payload.as_millis("raw.timestamp", "tags.timestamp")
     absent = (f"if(coalesce(raw.{f}, tags.{f}) IS NULL, '{f}', NULL)" for f in payload.FIELDS)
     decoded = (
         messages.selectExpr("*", f"{payload.raw_fields('payload')} AS raw")
@@ -30,7 +31,7 @@ def inspect_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
         .selectExpr(
             "*",
             *(f"{payload.as_text(f'raw.{f}', f'tags.{f}')} AS {f}" for f in payload.TEXT_FIELDS),
-            f"if({has_time}, {payload.as_millis('raw.timestamp', 'tags.timestamp')}, NULL) AS ts_ms",
+            f"if({has_time}, {millis}, NULL) AS ts_ms",
             f"if({is_object}, concat_ws(',', {', '.join(absent)}), '') AS absent",
         )
     )

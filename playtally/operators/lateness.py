@@ -73,14 +73,18 @@ def _closings(plays: DataFrame, spec: ChartSpec, delays_ms: Sequence[int]) -> Da
     )
 
 
-def _with_missed(tallies: DataFrame, closings: DataFrame) -> DataFrame:
+def _with_missed(tallies: DataFrame, closings: DataFrame, spec: ChartSpec) -> DataFrame:
     """Add ``missed``: how many windows, always its earliest, had closed when each play came."""
-    by_range = aggregate(closings, ["range_id", "delay_ms"], "collect_list(closing_seq) AS closed")
-    joined = lookup(
-        tallies.selectExpr("*", _RANGE_ID), materialize(by_range, "closings"), "range_id", "seq"
+    by_range = aggregate(
+        closings, ["range_id", "delay_ms"], "sort_array(collect_list(closing_seq)) AS closed"
     )
-    missed = "size(filter(closed, closing_seq -> closing_seq < seq)) AS missed"
-    return joined.selectExpr(*tallies.columns, "delay_ms", missed)
+    rows = tallies.selectExpr("*", _RANGE_ID, "0 AS missed")
+    rows = lookup(rows, materialize(by_range, "closings"), "range_id", "seq")
+    # An unrolled binary search, which Spark compiles; a lambda over the array would be interpreted.
+    for bit in reversed(range((spec.size_ms // spec.slide_ms + 1).bit_length())):
+        further = f"if(get(closed, missed + {2**bit - 1}) < seq, missed + {2**bit}, missed)"
+        rows = rows.selectExpr("* EXCEPT (missed)", f"{further} AS missed")
+    return rows.drop("range_id", "closed")
 
 
 def live_tallies(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
@@ -95,7 +99,7 @@ def live_tallies(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
         {first_open}, last_window, 1L, 0L
     ) AS (first_window, last_window, play_count, dropped_count)"""
     return (
-        _with_missed(labelled_tally(plays, spec, "seq"), closings)
+        _with_missed(labelled_tally(plays, spec, "seq"), closings, spec)
         .selectExpr("song_id", "label", parts)
         .where("first_window <= last_window")
         .selectExpr("* EXCEPT (label)", "if(play_count > 0, label, NULL) AS label")
@@ -106,7 +110,7 @@ def window_closings(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
     """Per window, the play that closed it and how many of its plays came before and after."""
     closings = _closings(plays, spec, [spec.delay_ms])
     groups = aggregate(
-        _with_missed(tally(plays, spec, "seq"), closings),
+        _with_missed(tally(plays, spec, "seq"), closings, spec),
         [*RANGE, f"first_window + missed * {spec.slide_ms}L AS first_open"],
         "count(*) AS plays",
     )
@@ -129,7 +133,7 @@ def delay_sweep(
     """For each candidate delay, how many plays would miss none, some or all of their windows."""
     delays_ms = sorted({delay * SECOND_MS for delay in delays_s})
     closings = _closings(plays, spec, delays_ms)
-    outcomes = _with_missed(tally(plays, spec, "seq"), closings).selectExpr(
+    outcomes = _with_missed(tally(plays, spec, "seq"), closings, spec).selectExpr(
         "delay_ms", "missed", f"(last_window - first_window) DIV {spec.slide_ms} + 1 AS windows"
     )
     listed = f"explode(array({', '.join(f'{delay}L' for delay in delays_ms)}))"

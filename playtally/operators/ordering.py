@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from playtally.operators.grouping import aggregate, ordered
 from playtally.session import shuffle_partitions
@@ -22,9 +22,9 @@ _SAMPLES_PER_CHUNK = 16
 class Chunks:
     """Split points that cut ``rows`` into numbered stretches of the order given by ``order``.
 
-    The ``order`` columns must identify a row. The split points are rows picked from a sample of
-    bounded size; they decide how evenly the work is spread and have no effect on any result.
-    ``count`` may derive the number of chunks from the number of rows.
+    The rows hold text and whole numbers, and the ``order`` columns identify them. The split points
+    are picked from a sample of bounded size; they decide how evenly the work is spread and have
+    no effect on any result. ``count`` may derive the number of chunks from the number of rows.
     """
 
     def __init__(
@@ -36,34 +36,39 @@ class Chunks:
         wanted = count(total) if count else _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
         wanted = min(max(wanted, 1), _MAX_CHUNKS)
         sample = self._rows.sample(min(1.0, wanted * _SAMPLES_PER_CHUNK / max(total, 1)), seed=1)
-        step = f"ceil(size(sorted) / {wanted})"
-        self._starts_json, self.last = (
-            sample.selectExpr("sort_array(collect_list(struct(*))) AS sorted")
-            .selectExpr(f"filter(sorted, (item, i) -> i > 0 AND pmod(i, {step}) = 0) AS starts")
-            .selectExpr("to_json(starts)", "size(starts)")
-            .first()
+        evenly = f"(item, i) -> i > 0 AND pmod(i, ceil(size(sorted) / {wanted})) = 0"
+        picked = sample.selectExpr("sort_array(collect_list(struct(*))) AS sorted").selectExpr(
+            f"transform(filter(sorted, {evenly}), item -> to_json(item))"
         )
+        # The first rows of the chunks from 1 on, as JSON.
+        self._starts: list[str] = picked.first()[0]
+        self.last = len(self._starts)
 
-    def _starts(self, columns: Sequence[str]) -> Column:
-        """The first rows of the chunks from 1 on, as a constant array."""
-        return F.from_json(F.lit(self._starts_json), ArrayType(self._rows.select(*columns).schema))
+    def _constant(self, starts: Sequence[str], columns: Sequence[str]) -> Column:
+        schema = ArrayType(StructType([self._rows.schema[name] for name in columns]))
+        return F.from_json(F.lit(f"[{','.join(starts)}]"), schema)
 
     def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``chunk``, from 0 to ``last``, to any rows that have the order columns."""
-        starts, position = self._starts(self._order), F.struct(*self._order)
-        strides = ", ".join(str(1 << bit) for bit in reversed(range(self.last.bit_length() or 1)))
-
-        def advance(chunk: Column, stride: Column) -> Column:
-            further = chunk + stride
-            return F.when(F.try_element_at(starts, further) <= position, further).otherwise(chunk)
-
-        return rows.withColumn("chunk", F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance))
+        """Add ``chunk``, from 0 to ``last``, to any rows that have the order columns.
+
+        It is a binary search, unrolled so that Spark compiles it: each step finds one more bit.
+        """
+        next_bit = f"if(get(probes, chunk) <= struct({', '.join(self._order)}), 1, 0)"
+        rows = rows.selectExpr("*", "0 AS chunk")
+        for bit in reversed(range(self.last.bit_length())):
+            probes = self._constant(self._starts[2**bit - 1 :: 2 ** (bit + 1)], self._order)
+            rows = rows.withColumn("probes", probes).selectExpr(
+                "* EXCEPT (chunk, probes)", f"2 * chunk + {next_bit} AS chunk"
+            )
+        # The generator stops filters on ``chunk`` from being pushed down with every step inlined.
+        return rows.selectExpr("* EXCEPT (chunk)", "explode(array(chunk)) AS chunk")
 
     def with_next(self) -> DataFrame:
         """The rows with their ``chunk`` and ``next``, a struct of the row after them or null."""
         within = F.expr(f"lead(this) OVER ({ordered(['chunk'], ', '.join(self._order))})")
-        across = F.get(self._starts(self._rows.columns), "chunk")
-        rows = self.assign(self._rows.selectExpr("*", "struct(*) AS this"))
+        across = F.get(self._constant(self._starts, self._rows.columns), "chunk")
+        rows = self.assign(self._rows).repartition("chunk")
+        rows = rows.selectExpr("*", f"struct({', '.join(self._rows.columns)}) AS this")
         return rows.withColumn("next", F.coalesce(within, across)).drop("this")
 
 

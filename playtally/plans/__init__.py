@@ -6,3 +6,24 @@ folder under ``spark.checkpoint.dir`` and return what was stored there.
 A ``*_SQL`` constant states the result of the query above it in plain DuckDB SQL, with no regard
 for scale. It documents the query, and the tests hold the two to each other.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All queries of this package by name."""
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = (importlib.import_module(module.name) for module in found)
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -41,7 +41,8 @@ FANS_ALSO_PLAYED_SQL = f"""
     WITH pairs AS (
         SELECT user_id, song_id, count(*) AS plays, count(*) OVER (PARTITION BY song_id) AS audience
         FROM plays WHERE user_id IS NOT NULL AND song_id IS NOT NULL GROUP BY user_id, song_id),
-    hits AS (SELECT song_id FROM pairs GROUP BY song_id ORDER BY sum(plays) DESC, song_id LIMIT 100),
+    hits AS (
+        SELECT song_id FROM pairs GROUP BY song_id ORDER BY sum(plays) DESC, song_id LIMIT 100),
     scored AS (
         SELECT a.song_id, b.song_id AS other_song_id, count(*) AS shared_listeners,
                count(*) / (min(a.audience + b.audience) - count(*)) AS similarity

@@ -98,7 +98,9 @@ ARTIST_CHART_SQL = f"""
     FROM {sql.ranked("per_artist", order="play_count DESC, artist_key")}"""
 
 
-def unique_listener_chart(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
+def unique_listener_chart(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
+) -> DataFrame:
     """Chart every window by distinct listeners, so that looping a song cannot buy a place."""
     return chart_variants.listener_charts(read_table(spark, data_dir, "plays"), spec)
 
@@ -130,7 +132,7 @@ TRENDING_SONGS_SQL = f"""
 
 
 def chart_movement(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
-    """Mark each chart entry as new, returning, rising, falling or steady, and list the drop-outs."""
+    """Mark each chart entry as new, returning, rising, falling or steady, and list drop-outs."""
     places = topk_per_window(spark, data_dir, spec).select("window_start_ms", "rank", "song_id")
     return chart_analysis.movements(materialize(places, "charts"), spec)
 

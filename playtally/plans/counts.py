@@ -22,7 +22,9 @@ from playtally.sources.scratch import scratch_folder
 from playtally.sources.tables import read_table
 
 
-def sliding_window_assign(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
+def sliding_window_assign(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
+) -> DataFrame:
     """Put each play into every window it belongs to, to drill down from a chart to its plays."""
     plays = read_table(spark, data_dir, "plays")
     return assign_windows(plays.select("seq", "song_id", "ts_ms"), spec)

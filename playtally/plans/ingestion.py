@@ -22,7 +22,7 @@ PARSE_PLAYS_SQL = f"WITH {PARSING} SELECT * EXCLUDE (seq) FROM parsed"
 
 
 def validate_plays(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Quarantine the messages that are not plays, each with the reason. ``strict`` fails instead."""
+    """Quarantine the messages that are not plays, with the reason. ``strict`` fails instead."""
     ingested = IngestedMessages(spark, scratch_folder(spark, "quarantine"))
     ingested.validate(read_messages(spark, data_dir), strict)
     return ingested.quarantine().drop("arrived_at")

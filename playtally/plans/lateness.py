@@ -47,7 +47,9 @@ WATERMARK_CLOSED_WINDOWS_SQL = f"""
     FROM members JOIN closings USING (window_end_ms) GROUP BY ALL"""
 
 
-def watermark_delay_sweep(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
+def watermark_delay_sweep(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
+) -> DataFrame:
     """Measure what each allowance for disorder would lose, to weigh prompt against complete."""
     return lateness.delay_sweep(read_table(spark, data_dir, "plays"), spec)
 

@@ -95,7 +95,7 @@ STREAM_PEAK_LEADERBOARD_SQL = f"""
 def bootstrap_board_then_stream(
     spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
 ) -> DataFrame:
-    """Seed the leaderboard from the archive, then hand over to the stream with no gap or overlap."""
+    """Seed the leaderboard from the archive, then hand over to the stream without a gap."""
     job = SeededLeaderboardStream(spark, scratch_folder(spark, "seeded-leaderboard"), spec)
     job.seed(read_table(spark, data_dir, "plays"))
     job.catch_up(stream_messages(spark, data_dir))

@@ -32,7 +32,9 @@ MERGE_PARTIAL_COUNTS_SQL = f"""
     GROUP BY ALL"""
 
 
-def combined_source_chart(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
+def combined_source_chart(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
+) -> DataFrame:
     """Chart direct plays and the relays' counts together, labelled from the catalogue."""
     tables = (read_table(spark, data_dir, name) for name in ("plays", "relay_counts", "songs"))
     return partners.combined_charts(*tables, spec)

@@ -7,7 +7,7 @@ from playtally.functions.time import ARRIVAL_DAY
 from playtally.plans import sql_parts as sql
 from playtally.sources.replay import Replay
 from playtally.sources.scratch import scratch_folder
-from playtally.sources.tables import read_table, stream_table
+from playtally.sources.tables import read_table, spread_if_small, stream_table, table_path
 from playtally.streaming.counts import SlidingCountStream
 from playtally.streaming.job import StreamJob
 from playtally.streaming.open_windows import (
@@ -38,14 +38,17 @@ def _as_backlog(job: StreamJob, data_dir: str) -> DataFrame:
 
 def _day_by_day(job: StreamJob, data_dir: str) -> DataFrame:
     """Deliver each day's arrivals in turn, resuming the job from its checkpoint every time."""
-    replay = Replay(read_table(job.spark, data_dir, "plays"), ARRIVAL_DAY)
+    plays = read_table(job.spark, data_dir, "plays")
+    replay = Replay(spread_if_small(plays, table_path(data_dir, "plays")), ARRIVAL_DAY)
     for day in replay.waiting():
         replay.deliver(day)
         job.catch_up(replay.stream())
     return job.output()
 
 
-def stream_sliding_counts(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
+def stream_sliding_counts(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
+) -> DataFrame:
     """Count plays per song and window over daily deliveries, emitting each count as it closes."""
     return _day_by_day(SlidingCountStream(spark, scratch_folder(spark, "counts"), spec), data_dir)
 

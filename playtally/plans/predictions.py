@@ -9,7 +9,9 @@ from playtally.sources.tables import read_table
 CUTOFF_MS = epoch_ms("2025-03-09T00:00Z")
 
 
-def forecast_song_plays(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS) -> DataFrame:
+def forecast_song_plays(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS
+) -> DataFrame:
     """Forecast the leading songs' plays one hour ahead, for the day from the cutoff."""
     return forecast.play_forecasts(read_table(spark, data_dir, "plays"), cutoff_ms)
 

@@ -26,8 +26,8 @@ def ranked(
 ) -> str:
     """A subquery of the first ``k`` rows of each group, with their ``rank``."""
     return f"""(
-        SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS rank
-        FROM {rows} QUALIFY rank <= {k})"""
+        FROM (SELECT *, row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS rank FROM {rows})
+        WHERE rank <= {k})"""
 
 
 def boards(counts: str) -> str:

@@ -50,12 +50,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         root.remove(name)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to scratch space and return them as read from there.
 
     This computes a result once for several consumers and cuts its lineage in a way that
-    survives the loss of executors. It also tells the planner the result's real size.
+    survives the loss of executors. It also tells the planner the result's real size. Pass a
+    ``reader`` to leave a stateful stream's session, in which adaptive execution is switched off.
     """
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)

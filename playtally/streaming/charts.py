@@ -19,6 +19,7 @@ from playtally.operators.ingest import (
 )
 from playtally.sources.files import Folder
 from playtally.sources.schemas import CHART_ENTRY
+from playtally.sources.scratch import materialize, temporary_scratch
 from playtally.sources.stores import BatchLog
 from playtally.streaming.counts import as_events, closed_window_counts, window_state_settings
 from playtally.streaming.job import StreamJob
@@ -77,8 +78,8 @@ class MessageWindowJob(StreamJob):
         self._quarantine = Folder(spark, self.folder / "quarantine").create().path
 
     @abstractmethod
-    def publish(self, counts: DataFrame, number: int) -> None:
-        """Act on the counts of the windows that micro-batch ``number`` closed."""
+    def publish(self, closed: DataFrame, number: int) -> None:
+        """Act on the condensed counts of the windows that micro-batch ``number`` closed."""
 
     @abstractmethod
     def printout(self, number: int) -> DataFrame:
@@ -88,6 +89,13 @@ class MessageWindowJob(StreamJob):
         """What is counted, given the stream of accepted plays."""
         return as_events(plays)
 
+    def condense(self, counts: DataFrame) -> DataFrame:
+        """What the job needs of the counts of closed windows; by default their charts."""
+        return self.charts(counts)
+
+    def charts(self, counts: DataFrame) -> DataFrame:
+        return top_k(counts, self.spec.k, ["window_start_ms"])
+
     def settings(self) -> dict[str, str]:
         return window_state_settings(self.spark)
 
@@ -96,21 +104,19 @@ class MessageWindowJob(StreamJob):
         counts = closed_window_counts(self.events(in_arrival_order(accepted(inspected))), self.spec)
         quarantine = rejected(inspected).writeStream.format("parquet")
         return {
-            "windows": counts.writeStream.foreachBatch(self.on_closed),
+            "windows": counts.writeStream.foreachBatch(self._on_closed),
             "quarantine": quarantine.option("path", self._quarantine),
         }
 
-    def on_closed(self, counts: DataFrame, number: int) -> None:
-        """Take one micro-batch of closed counts. Most are empty, as few of them close a window."""
-        counts.persist()
-        try:
-            # Counting runs every partition, which Spark needs in order to commit the state.
-            if counts.count():
-                self.publish(counts, number)
+    def _on_closed(self, counts: DataFrame, number: int) -> None:
+        with temporary_scratch(self.spark):
+            # Writing the counts runs the stateful part of the micro-batch once and in full, which
+            # Spark needs to commit the state. Few micro-batches close a window.
+            closed = materialize(self.condense(counts), "closed", reader=self.spark)
+            if not closed.isEmpty():
+                self.publish(closed, number)
                 if self._echo:
                     print_reports(self.printout(number), self._echo)
-        finally:
-            counts.unpersist()
 
     def quarantine(self) -> DataFrame:
         """The messages rejected so far."""
@@ -124,8 +130,8 @@ class ChartStream(MessageWindowJob):
     def sink(self) -> ChartSink:
         return ChartSink(self.spark, self.folder / "charts")
 
-    def publish(self, counts: DataFrame, number: int) -> None:
-        self.sink.append(number, top_k(counts, self.spec.k, ["window_start_ms"]), self.run_no)
+    def publish(self, closed: DataFrame, number: int) -> None:
+        self.sink.append(number, closed, self.run_no)
 
     def printout(self, number: int) -> DataFrame:
         return self.sink.reports(number).orderBy("window_start_ms")

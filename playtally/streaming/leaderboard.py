@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.config import EARLIEST_TS_MS
 from playtally.operators.charts import window_charts, with_report
-from playtally.operators.grouping import aggregate, top_k
+from playtally.operators.grouping import aggregate
 from playtally.operators.ingest import in_arrival_order
 from playtally.operators.joins import lookup
 from playtally.operators.leaderboard import board, board_history, board_revisions, revision_seen
@@ -18,6 +18,7 @@ from playtally.operators.windows import (
     labelled_tally,
     window_range,
 )
+from playtally.sources.scratch import materialize
 from playtally.sources.stores import BatchLog, VersionedTable
 from playtally.sources.tables import stream_files
 from playtally.streaming.charts import ChartSink, MessageWindowJob
@@ -41,21 +42,17 @@ class LeaderboardStream(MessageWindowJob):
     def sink(self) -> ChartSink:
         return ChartSink(self.spark, self.folder / "boards")
 
-    def publish(self, counts: DataFrame, number: int) -> None:
+    def publish(self, closed: DataFrame, number: int) -> None:
         if self.board.has(number):
             return
         opening = self.board.read()
-        charts = top_k(counts, self.spec.k, ["window_start_ms"]).persist()
-        try:
-            self.emit(number, counts, charts, opening)
-            entries = charts.selectExpr(*COUNT_COLUMNS).union(opening)
-            self.board.replace(board(entries, self.spec.k), number)
-        finally:
-            charts.unpersist()
-
-    def emit(self, number: int, counts: DataFrame, charts: DataFrame, opening: DataFrame) -> None:
+        self.emit(number, closed, opening)
+        entries = closed.selectExpr(*COUNT_COLUMNS).union(opening)
+        self.board.replace(board(entries, self.spec.k), number)
+
+    def emit(self, number: int, closed: DataFrame, opening: DataFrame) -> None:
         """Write the boards that lead from ``opening`` through the newly closed windows."""
-        self.sink.append(number, board_history(charts, self.spec, opening), self.run_no)
+        self.sink.append(number, board_history(closed, self.spec, opening), self.run_no)
 
     def printout(self, number: int) -> DataFrame:
         return self.sink.reports(number).orderBy("window_start_ms")
@@ -90,7 +87,8 @@ class SeededLeaderboardStream(LeaderboardStream):
         """
         if self._seed.has(0):
             return
-        closed = self.spec.last_closed_window(high_water(countable(archive), "ts_ms", EARLIEST_TS_MS))
+        latest_ms = high_water(countable(archive), "ts_ms", EARLIEST_TS_MS)
+        closed = self.spec.last_closed_window(latest_ms)
         if not self.board.has(_BEFORE_FIRST_BATCH):
             charts = window_charts(labelled_tally(archive, self.spec), self.spec)
             opening = board(charts.where(f"window_start_ms <= {closed}"), self.spec.k)
@@ -118,14 +116,13 @@ class SeededLeaderboardStream(LeaderboardStream):
         seeds = stream_files(self.spark, self.folder / "seed", self._EVENTS)
         return as_events(plays).union(seeds)
 
-    def on_closed(self, counts: DataFrame, number: int) -> None:
-        closed = self._seed.note(0)["last_closed_window"]
-        super().on_closed(counts.where(f"window_start_ms > {closed}"), number)
+    def condense(self, counts: DataFrame) -> DataFrame:
+        return counts.where(f"window_start_ms > {self._seed.note(0)['last_closed_window']}")
 
-    def emit(self, number: int, counts: DataFrame, charts: DataFrame, opening: DataFrame) -> None:
+    def emit(self, number: int, closed: DataFrame, opening: DataFrame) -> None:
         key = ["window_start_ms", "song_id"]
-        boards = board_history(charts, self.spec, opening)
-        current = boards.join(counts.selectExpr(*key, "play_count AS plays"), key, "left")
+        boards = board_history(materialize(self.charts(closed), "charts"), self.spec, opening)
+        current = boards.join(closed.selectExpr(*key, "play_count AS plays"), key, "left")
         entries = current.selectExpr("*", "coalesce(plays, 0) AS window_plays")
         self.sink.append(number, entries, self.run_no)
 
@@ -149,11 +146,15 @@ class PerSongLeaderboardStream(LeaderboardStream):
             play_count BIGINT, revision INT"""
         return BatchLog(self.spark, self.folder / "closings", schema)
 
-    def emit(self, number: int, counts: DataFrame, charts: DataFrame, opening: DataFrame) -> None:
+    def condense(self, counts: DataFrame) -> DataFrame:
+        return counts
+
+    def emit(self, number: int, closed: DataFrame, opening: DataFrame) -> None:
+        charts = materialize(self.charts(closed), "charts")
         self._revisions.append(number, with_report(board_revisions(charts, self.spec, opening)))
         risers = self._revisions.read(number).where("revision = 0")
         closings = lookup(
-            counts, risers.select("window_start_ms", "risers"), "window_start_ms", "song_id"
+            closed, risers.select("window_start_ms", "risers"), "window_start_ms", "song_id"
         )
         self._closings.append(number, revision_seen(closings))
 
