@@ -15,6 +15,7 @@ from playtally.jobs.ingest import IngestedMessages
 from playtally.plans import named_queries
 from playtally.session import build_session
 from playtally.sources import schemas
+from playtally.sources.scratch import temporary_scratch
 from playtally.sources.tables import stream_files
 from playtally.sources.topic import (
     DEFAULT_TOPIC,
@@ -73,6 +74,15 @@ def _spec(args: Args) -> ChartSpec:
     return ChartSpec(args.k, args.window, args.slide, args.delay)
 
 
+def _spec_option(target: Callable, args: Args) -> dict[str, ChartSpec]:
+    """The chart options as a keyword for a job or query, if it has a use for them."""
+    if "spec" in inspect.signature(target).parameters:
+        return {"spec": _spec(args)}
+    if _spec(args) != HOURLY:
+        raise SystemExit(f"{args.name} takes no chart options")
+    return {}
+
+
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -81,9 +91,16 @@ def _run(job: StreamJob, stream: DataFrame, args: Args) -> None:
     await_all(job.start(stream, once=args.once))
 
 
+def _topic(args: Args, batch_size: int | None = None) -> KafkaTopic | FolderTopic:
+    if args.kafka:
+        return KafkaTopic(args.kafka, args.topic, batch_size)
+    if args.json_lines:
+        return JsonLinesTopic(args.json_lines, batch_size)
+    return FolderTopic(args.folder, batch_size)
+
+
 def _run_on_topic(job: StreamJob, args: Args) -> None:
-    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FolderTopic(args.folder)
-    _run(job, topic.subscribe(job.spark, args.job_dir, args.start), args)
+    _run(job, _topic(args, args.batch_size).subscribe(job.spark, args.job_dir, args.start), args)
 
 
 def _chart_options(args: Args) -> dict:
@@ -118,7 +135,8 @@ def metrics(spark: SparkSession, args: Args) -> None:
 
 def follow(spark: SparkSession, args: Args) -> None:
     """Run a streaming job on a folder that receives typed plays."""
-    job = _PLAY_JOBS[args.job](spark, args.job_dir, _spec(args))
+    kind = _PLAY_JOBS[args.name]
+    job = kind(spark, args.job_dir, **_spec_option(kind, args))
     _run(job, stream_files(spark, args.input, schemas.PLAYS), args)
 
 
@@ -149,21 +167,19 @@ def backfill(spark: SparkSession, args: Args) -> None:
 
 def publish(spark: SparkSession, args: Args) -> None:
     """Send typed plays as JSON messages to Kafka or to a folder of JSON lines."""
-    topic = KafkaTopic(args.kafka, args.topic) if args.kafka else JsonLinesTopic(args.folder)
-    topic.publish(_read(spark, args.input, schemas.PLAYS).selectExpr(f"{encode_play()} AS payload"))
+    plays = _read(spark, args.input, schemas.PLAYS)
+    _topic(args).publish(plays.selectExpr(f"{encode_play()} AS payload"))
 
 
 def query(spark: SparkSession, args: Args) -> None:
     """Run a ready-made query on a folder of input tables."""
-    function, spec = named_queries()[args.name], _spec(args)
-    takes_spec = "spec" in inspect.signature(function).parameters
-    if spec != HOURLY and not takes_spec:
-        raise SystemExit(f"{args.name} takes no chart options")
-    result = function(spark, args.data_dir, **({"spec": spec} if takes_spec else {}))
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    function = named_queries()[args.name]
+    with temporary_scratch(spark):
+        result = function(spark, args.data_dir, **_spec_option(function, args))
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show()
 
 
 def _chart_arguments(parser: Parser) -> None:
@@ -180,16 +196,19 @@ def _stream_arguments(parser: Parser) -> None:
     parser.add_argument("--once", action="store_true", help="stop after catching up")
 
 
-def _topic_arguments(parser: Parser) -> None:
+def _topic_arguments(parser: Parser, parquet: bool = False) -> None:
     where = parser.add_mutually_exclusive_group(required=True)
     where.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
-    where.add_argument("--folder", help="folder that stands in for the topic")
+    where.add_argument("--json-lines", metavar="FOLDER", help="folder of payloads, one per line")
+    if parquet:
+        where.add_argument("--folder", help="folder of messages in Parquet")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic (%(default)s)")
 
 
 def _subscriber_arguments(parser: Parser) -> None:
-    _topic_arguments(parser)
+    _topic_arguments(parser, parquet=True)
     _stream_arguments(parser)
+    parser.add_argument("--batch-size", type=int, help="most messages, or files, per micro-batch")
     parser.add_argument(
         "--start", choices=START_POSITIONS, default="latest", help="where a new job starts (latest)"
     )
@@ -231,7 +250,7 @@ def build_parser() -> Parser:
     variant.add_argument("--seed-from", metavar="PLAYS", help="archive of plays to start from")
     add(archive, _subscriber_arguments)
     add(metrics, _subscriber_arguments)
-    add(follow, *on_folder).add_argument("job", choices=_PLAY_JOBS)
+    add(follow, *on_folder).add_argument("name", choices=_PLAY_JOBS)
     add(market_charts, *on_folder).add_argument("--listeners", required=True)
     add(station_boards, *on_folder)
     add(ingest, _input_argument, _output_argument, _strict_argument)

@@ -4,14 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import HOURLY, ChartSpec
 from playtally.functions.time import utc_date
-from playtally.jobs.ingest import IngestedMessages
 from playtally.operators.charts import nest, song_charts, window_charts, with_report
 from playtally.operators.grouping import aggregate
-from playtally.operators.ingest import in_arrival_order
+from playtally.operators.ingest import (
+    REJECT_SCHEMA,
+    accepted,
+    in_arrival_order,
+    inspect_messages,
+    rejected,
+    without_good_payloads,
+)
 from playtally.operators.lateness import live_tallies
 from playtally.operators.windows import RANGE, merge_tallies
 from playtally.sources.schemas import CHART
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, temporary_scratch
 from playtally.sources.stores import VersionedTable
 
 REPORTS = "window_start_ms BIGINT, window_end_ms BIGINT, report STRING"
@@ -46,15 +52,17 @@ def backfill_reports(
 ) -> DataFrame:
     """Rebuild the report of every window from stored raw messages, and return the reports.
 
-    They are written to ``reports`` under ``output_dir``, replacing those of an earlier run. The
-    parsed plays and the quarantine go to ``messages``.
+    They are written to ``reports`` under ``output_dir`` and the rejected messages to
+    ``quarantine``, replacing those of an earlier run.
     """
     spark = messages.sparkSession
-    ingested = IngestedMessages(spark, f"{output_dir}/messages")
-    ingested.reload(messages, strict)
-    charts = nest(song_charts(in_arrival_order(ingested.plays()), spec))
     reports = WindowTable(spark, f"{output_dir}/reports", REPORTS)
-    reports.replace(with_report(charts).drop("top_songs"))
+    quarantine = VersionedTable(spark, f"{output_dir}/quarantine", REJECT_SCHEMA)
+    with temporary_scratch(spark):
+        inspected = materialize(without_good_payloads(inspect_messages(messages, strict)), "parsed")
+        quarantine.replace(rejected(inspected))
+        charts = nest(song_charts(in_arrival_order(accepted(inspected)), spec))
+        reports.replace(with_report(charts).drop("top_songs"))
     return reports.read()
 
 

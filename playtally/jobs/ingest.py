@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.functions.time import ARRIVAL_MS, utc_date
-from playtally.operators.ingest import MESSAGE_KEY, PLAY_COLUMNS, REJECT_COLUMNS, inspect_messages
-from playtally.sources.stores import VersionedTable
+from playtally.operators.ingest import (
+    MESSAGE_KEY,
+    PLAY_COLUMNS,
+    REJECT_COLUMNS,
+    inspect_messages,
+    without_good_payloads,
+)
+from playtally.sources.stores import BatchLog
 
 _SCHEMA = """partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP,
     song_id STRING, user_id STRING, ts_ms BIGINT, song_name STRING, artist STRING,
@@ -15,36 +21,30 @@ class IngestedMessages:
     """Plays and quarantined messages, split by UTC arrival date and then by ``status``.
 
     Both come out of one parse and are published together, so at any moment every loaded message
-    is in exactly one of them.
+    is in exactly one of them. Messages that are already stored are skipped before parsing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = VersionedTable(spark, path, _SCHEMA, ["arrival_date", "status"])
+        self._log = BatchLog(spark, path, _SCHEMA, ["arrival_date", "status"])
 
     def load(self, messages: DataFrame, strict: bool = False) -> None:
-        """Add messages; those loaded before are replaced. ``strict`` fails on any reject."""
-        self._table.upsert(_sorted_out(messages, strict), MESSAGE_KEY)
-
-    def reload(self, messages: DataFrame, strict: bool = False) -> None:
-        """Like :meth:`load`, but the table then holds these messages only."""
-        self._table.replace(_sorted_out(messages, strict))
+        """Add the new ones among ``messages``. With ``strict`` any reject fails the whole load."""
+        self._log.append(self._log.next_number(), self._sort_out(messages, strict))
 
     def validate(self, messages: DataFrame, strict: bool = False) -> None:
         """Like :meth:`load`, but only the quarantine is written."""
-        rejects = _sorted_out(messages, strict).where("status = 'quarantined'")
-        self._table.upsert(rejects, MESSAGE_KEY)
+        rejects = self._sort_out(messages, strict).where("status = 'quarantined'")
+        self._log.append(self._log.next_number(), rejects)
 
     def plays(self) -> DataFrame:
-        return self._table.read().where("status = 'accepted'").selectExpr(*PLAY_COLUMNS)
+        return self._log.read().where("status = 'accepted'").selectExpr(*PLAY_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self._table.read().where("status = 'quarantined'").selectExpr(*REJECT_COLUMNS)
-
-
-def _sorted_out(messages: DataFrame, strict: bool) -> DataFrame:
-    return inspect_messages(messages, strict).selectExpr(
-        "* EXCEPT (payload)",
-        "if(reason IS NULL, NULL, payload) AS payload",
-        f"{utc_date(ARRIVAL_MS)} AS arrival_date",
-        "if(reason IS NULL, 'accepted', 'quarantined') AS status",
-    )
+        return self._log.read().where("status = 'quarantined'").selectExpr(*REJECT_COLUMNS)
+
+    def _sort_out(self, messages: DataFrame, strict: bool) -> DataFrame:
+        dated = messages.selectExpr("*", f"{utc_date(ARRIVAL_MS)} AS arrival_date")
+        if self._log.has(0):
+            dated = dated.join(self._log.read_dates_of(dated), list(MESSAGE_KEY), "left_anti")
+        inspected = without_good_payloads(inspect_messages(dated, strict))
+        return inspected.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS status")

@@ -4,6 +4,8 @@ Both models learn from the hours before a cutoff, which must be a full hour, and
 the hours from it on. An hour's features come only from plays before that hour.
 """
 
+from statistics import median
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from playtally.sources.scratch import materialize
 # Listening habits older than this say little about the next hour.
 TRAINING_HOURS = 28 * 24
 
-_HALF_LIVES_H = (2, 12, 96)
+_HALF_LIVES_H = {"short": 2, "medium": 12, "long": 96}
+_SURGE_FACTOR = 5
 _SONG_TIMELINE = "PARTITION BY song_id ORDER BY hour"
 
 
@@ -30,12 +33,20 @@ def _hourly_plays(plays: DataFrame, cutoff_ms: int, hours: int) -> DataFrame:
     return materialize(aggregate(in_reach, ["song_id", hour], "count(*) AS plays"), "hourly-plays")
 
 
-def _daily_rhythm(hourly: DataFrame) -> str:
-    """An array of how busy each of the 24 hours is before the cutoff, relative to their mean."""
-    recent = hourly.where(f"hour BETWEEN {-TRAINING_HOURS} AND -1")
-    plays = dict(aggregate(recent, ["pmod(hour, 24)"], "sum(plays)").collect())
-    smoothed = [plays.get(hour, 0) + 1 for hour in range(24)]
-    return f"array({', '.join(f'{24 * count / sum(smoothed)}D' for count in smoothed)})"
+def _service_totals(hourly: DataFrame) -> dict[int, int]:
+    """The plays of all songs in each hour of the training and forecast span."""
+    return dict(hourly.where(f"hour >= {-TRAINING_HOURS}").groupBy("hour").sum("plays").collect())
+
+
+def _daily_rhythm(totals: dict[int, int]) -> list[float]:
+    """The usual plays in each of the 24 hours before the cutoff. Medians ignore one-off surges."""
+    by_hour = [[totals[h] for h in totals if h < 0 and h % 24 == hour] for hour in range(24)]
+    anytime = [plays for seen in by_hour for plays in seen] or [1]
+    return [median(seen or anytime) for seen in by_hour]
+
+
+def _usual_plays(rhythm: list[float], hour: str) -> str:
+    return f"array({', '.join(f'{plays}D' for plays in rhythm)})[pmod({hour}, 24)]"
 
 
 def play_forecasts(
@@ -48,37 +59,15 @@ def play_forecasts(
     to how busy the coming hour of the day usually is.
     """
     hourly = _hourly_plays(plays, cutoff_ms, hours)
-    totals = aggregate(
-        hourly.where("hour < 0"),
-        ["song_id"],
-        "sum(plays) AS play_count",
-        f"min(if(hour < {-TRAINING_HOURS}, -1, hour)) AS first_hour",
-    )
-    leaders = F.broadcast(top_k(totals, songs))
-    silent = leaders.selectExpr("song_id", f"explode(sequence(first_hour, {hours - 1}L))", "0L")
-    played = hourly.where(f"hour >= {-TRAINING_HOURS}").join(leaders, "song_id", "left_semi")
-    series = aggregate(played.union(silent), ["song_id", "hour"], "sum(plays) AS actual")
-
-    past = f"OVER ({_SONG_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    levels = {
-        f"level_{half_life}": f"""coalesce(busy * sum(actual * power(2, hour / {half_life})) {past}
-            / sum(busy * power(2, hour / {half_life})) {past}, 0)"""
-        for half_life in _HALF_LIVES_H
-    }
-    series = series.selectExpr("*", f"{_daily_rhythm(hourly)}[pmod(hour, 24)] AS busy").selectExpr(
-        "*",
-        f"lag(actual) OVER ({_SONG_TIMELINE}) AS previous",
-        *(f"{level} AS {name}" for name, level in levels.items()),
-    )
+    series = _with_levels(_leading_series(hourly, hours, songs), _service_totals(hourly))
     series = materialize(series, "series")
 
     # The blend is learned as a correction to the medium level, so its weights add up to one.
-    short, medium, long = levels
-    examples = series.where("hour < 0 AND previous IS NOT NULL")
-    forecast = medium
-    if not examples.where(f"actual != {medium} AND {short} != {medium}").isEmpty():
-        departures = [f"{short} - {medium}", f"{long} - {medium}"]
-        forecast += f" + {fit_linear(examples, departures, f'actual - {medium}')}"
+    departures = ["short_level - medium_level", "long_level - medium_level"]
+    examples = series.where("hour < 0 AND previous IS NOT NULL AND NOT surge")
+    forecast = "medium_level"
+    if not examples.where("actual != medium_level AND short_level != medium_level").isEmpty():
+        forecast += f" + {fit_linear(examples, departures, 'actual - medium_level')}"
     return series.where("hour >= 0").selectExpr(
         "song_id",
         f"{cutoff_ms}L + hour * {HOUR_MS} AS hour_start_ms",
@@ -88,6 +77,38 @@ def play_forecasts(
     )
 
 
+def _leading_series(hourly: DataFrame, hours: int, songs: int) -> DataFrame:
+    """The ``actual`` plays of the top songs before the cutoff, with silent hours filled in."""
+    before_cutoff = aggregate(
+        hourly.where("hour < 0"),
+        ["song_id"],
+        "sum(plays) AS play_count",
+        f"min(if(hour < {-TRAINING_HOURS}, -1, hour)) AS first_hour",
+    )
+    leaders = F.broadcast(top_k(before_cutoff, songs))
+    silent = leaders.selectExpr("song_id", f"explode(sequence(first_hour, {hours - 1}L))", "0L")
+    played = hourly.where(f"hour >= {-TRAINING_HOURS}").join(leaders, "song_id", "left_semi")
+    return aggregate(played.union(silent), ["song_id", "hour"], "sum(plays) AS actual")
+
+
+def _with_levels(series: DataFrame, totals: dict[int, int]) -> DataFrame:
+    """Add the plays that each memory expects of an hour. Service-wide surges are not remembered."""
+    rhythm = _daily_rhythm(totals)
+    surges = [hour for hour, plays in totals.items() if plays > _SURGE_FACTOR * rhythm[hour % 24]]
+    series = series.withColumns(
+        {"usual": F.expr(_usual_plays(rhythm, "hour")), "surge": F.col("hour").isin(surges)}
+    )
+
+    def level(half_life: int) -> str:
+        weight = f"if(surge, 0, power(2, hour / {half_life}))"
+        past = f"OVER ({_SONG_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        ratio = f"try_divide(sum(actual * {weight}) {past}, sum(usual * {weight}) {past})"
+        return f"coalesce(usual * {ratio}, 0)"
+
+    levels = (f"{level(hours)} AS {name}_level" for name, hours in _HALF_LIVES_H.items())
+    return series.selectExpr("*", f"lag(actual) OVER ({_SONG_TIMELINE}) AS previous", *levels)
+
+
 def chart_chances(
     plays: DataFrame, cutoff_ms: int, hours: int = 24, k: int = HOURLY.k
 ) -> DataFrame:
@@ -104,7 +125,7 @@ def chart_chances(
         "max(struct(-plays AS behind, song_id)) AS cut",
         f"count(*) = {k} AS full",
     )
-    rhythm = _daily_rhythm(hourly)
+    rhythm = _daily_rhythm(_service_totals(hourly))
     histories = hourly.selectExpr(
         "*",
         f"sum(plays) OVER ({_SONG_TIMELINE} RANGE 5 PRECEDING) AS last_6",
@@ -126,8 +147,8 @@ def chart_chances(
         "full",
         "struct(-plays AS behind, song_id) <= cut",
         "full AND song_id <= cut.song_id",
-        f"ln({rhythm}[pmod(hour, 24)])",
-        f"ln({rhythm}[pmod(hour + 1, 24)])",
+        f"ln({_usual_plays(rhythm, 'hour')})",
+        f"ln({_usual_plays(rhythm, 'hour + 1')})",
     )
     probability = fit_probability(cases.where("hour + 1 < 0"), features, "charted")
     return cases.where(f"hour + 1 BETWEEN 0 AND {hours - 1}").selectExpr(

@@ -53,6 +53,11 @@ def inspect_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     return inspected.selectExpr("* EXCEPT (reason)", f"explode(array({checked})) AS reason")
 
 
+def without_good_payloads(inspected: DataFrame) -> DataFrame:
+    """Inspected messages as they are worth storing: only rejects keep their payload."""
+    return inspected.selectExpr("* EXCEPT (payload)", "if(reason IS NULL, NULL, payload) payload")
+
+
 def accepted(inspected: DataFrame) -> DataFrame:
     """The plays among inspected messages. None of their columns is null."""
     return inspected.where("reason IS NULL").selectExpr(*PLAY_COLUMNS)

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
 
-# Stored bytes; the hash table built from them is several times larger.
-BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
-
 _MAX_HOT_KEYS = 1000
 _SALTS_PER_TASK = 4
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the planner's size for ``table``, which comes from its files, is within the limit."""
+    """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_LIMIT_BYTES
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(size)) <= limit
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:

@@ -64,7 +64,7 @@ def publish_plays_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the plays as five-field JSON messages, and read back what was published."""
     topic = JsonLinesTopic(scratch_folder(spark, "published"))
     topic.publish(read_table(spark, data_dir, "plays").selectExpr(f"{encode_play()} AS payload"))
-    decoded = topic.read(spark).selectExpr("payload", f"{decode_play('payload')} AS play")
+    decoded = topic.payloads(spark).selectExpr("payload", f"{decode_play('payload')} AS play")
     return decoded.selectExpr("payload", "play.*").withColumnRenamed("timestamp", "ts_ms")
 
 

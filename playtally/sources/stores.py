@@ -52,12 +52,18 @@ class _NumberedWrites:
     def _name(self, number: int | None) -> str:
         return f"{self._kind}={number}"
 
-    def _stage(self, rows: DataFrame) -> str:
-        staged = f"_staged-{uuid4().hex}"
-        writer = rows.selectExpr(*self._schema.names).write
+    def _stage(self, rows: DataFrame, staged: str | None = None) -> str:
+        """Write ``rows`` to a new hidden folder, or add them to the one named, and name it."""
+        staged = staged or f"_staged/{uuid4().hex}"
+        writer = rows.selectExpr(*self._schema.names).write.mode("append")
         writer.parquet(self._folder / staged, partitionBy=self._split_by or None)
         return staged
 
+    def _dates_of(self, rows: DataFrame) -> list[str]:
+        """The values that ``rows`` have in the first ``split_by`` column, a date."""
+        dates = rows.select(self._split_by[0]).dropna().distinct()
+        return [date for (date,) in dates.selectExpr(f"string({self._split_by[0]})").collect()]
+
     def _publish(self, staged: str, number: int, note: dict[str, Any]) -> None:
         if note:
             self._folder.write_json(f"{staged}/{_NOTE}", note)
@@ -85,6 +91,11 @@ class BatchLog(_NumberedWrites):
         """All rows, or those of one batch."""
         return self._read(["" if number is None else self._name(number)])
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """Of a log that is split by date, only the dates on which ``rows`` fall."""
+        dates = ", ".join(["NULL", *(f"DATE'{date}'" for date in self._dates_of(rows))])
+        return self.read().where(f"{self._split_by[0]} IN ({dates})")
+
 
 class VersionedTable(_NumberedWrites):
     """A table that changes by publishing a new version while the old one stays readable.
@@ -109,15 +120,17 @@ class VersionedTable(_NumberedWrites):
 
     def replace(self, rows: DataFrame, number: int | None = None, **note: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, {}, number, note)
+        self._add_version(self._stage(rows), {}, number, note)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows``, replacing the stored rows that have the same ``key``."""
-        touched, kept = self._touched_by(rows)
+        """Add ``rows``, computed once, replacing the stored rows that have the same ``key``."""
+        staged = self._stage(rows)
+        new = self._spark.read.schema(self._schema).parquet(self._folder / staged)
+        touched, kept = self._touched_by(new)
         if touched:
-            others = self._read_parts(touched).join(rows.select(*key), list(key), "left_anti")
-            rows = others.unionByName(rows.selectExpr(*self._schema.names))
-        self._write(rows, kept, None, {})
+            keys = new.select(*key).distinct()
+            self._stage(self._read_parts(touched).join(keys, list(key), "left_anti"), staged)
+        self._add_version(staged, kept, None, {})
 
     def accumulate(
         self,
@@ -131,29 +144,28 @@ class VersionedTable(_NumberedWrites):
         rows = rows.selectExpr(*self._schema.names)
         if touched:
             rows = rows.union(self._read_parts(touched))
-        self._write(reduce(rows), kept, number, note)
+        self._add_version(self._stage(reduce(rows)), kept, number, note)
 
     def _touched_by(self, rows: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
         """The stored parts that ``rows`` fall in, and the others."""
         parts = self._parts()
         if not parts or not self._split_by:
             return parts, {}
-        column = self._split_by[0]
-        dates = rows.selectExpr(f"concat('{column}=', {column})").distinct().collect()
-        return {name: parts.pop(name) for (name,) in dates if name in parts}, parts
+        names = (f"{self._split_by[0]}={date}" for date in self._dates_of(rows))
+        return {name: parts.pop(name) for name in names if name in parts}, parts
 
     def _parts(self) -> dict[str, int]:
+        """The folders that make up the newest version, each with the version that wrote it."""
         return self.note().get("parts", {})
 
     def _read_parts(self, parts: dict[str, int]) -> DataFrame:
         return self._read(f"{self._name(number)}/{name}" for name, number in parts.items())
 
-    def _write(
-        self, rows: DataFrame, kept: dict[str, int], number: int | None, note: dict[str, Any]
+    def _add_version(
+        self, staged: str, kept: dict[str, int], number: int | None, note: dict[str, Any]
     ) -> None:
         number = self.next_number() if number is None else number
         previous = self._parts()
-        staged = self._stage(rows)
         written = [n for n in self._folder.names(staged) if "=" in n] if self._split_by else [""]
         parts = {**kept, **dict.fromkeys(written, number)}
         self._publish(staged, number, {**note, "parts": parts})

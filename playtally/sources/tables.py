@@ -22,13 +22,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), TABLES[name])
 
 
+def stream_source(spark: SparkSession, path: str) -> str:
+    """``path`` as the file source needs it, which takes a folder or a pattern but not a file."""
+    if not Folder(spark, path).is_file():
+        return path
+    parent, slash, name = path.rpartition("/")
+    return f"{parent}{slash}{{{name}}}"
+
+
 def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """One Parquet file, or all that are or will be under a folder, as a stream."""
-    if Folder(spark, path).is_file():
-        # The file source takes a folder or a pattern, but not the name of a file.
-        parent, slash, name = path.rpartition("/")
-        path = f"{parent}{slash}{{{name}}}"
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(stream_source(spark, path))
 
 
 def spread_if_small(rows: DataFrame, path: str) -> DataFrame:

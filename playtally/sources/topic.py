@@ -5,16 +5,19 @@ Either way a subscription is a stream of ``partition_id, msg_offset, arrived_at,
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from playtally.sources.files import Folder
 from playtally.sources.schemas import MESSAGES
 from playtally.sources.stores import BatchLog
-from playtally.sources.tables import stream_files
+from playtally.sources.tables import stream_source
 
 DEFAULT_TOPIC = "song-plays"
 START_POSITIONS = ("latest", "earliest")
 
+_LINES_PER_FILE = 100_000
+
 
 def _check_start(start: str) -> None:
     if start not in START_POSITIONS:
@@ -33,21 +36,28 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """A Kafka topic. Spark's Kafka connector package must be on the class path."""
+    """A Kafka topic. Spark's Kafka connector package must be on the class path.
+
+    ``batch_size`` limits the messages per micro-batch, and so the state that a backlog builds up.
+    """
 
     servers: str
     name: str = DEFAULT_TOPIC
+    batch_size: int | None = None
 
     def reader_options(self, start: str, tasks: int) -> dict[str, str]:
         """Source options. Offset ranges are split so that a few partitions feed many tasks."""
         _check_start(start)
-        return {
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
             "groupIdPrefix": "playtally",
             "minPartitions": str(tasks),
         }
+        if self.batch_size:
+            options["maxOffsetsPerTrigger"] = str(self.batch_size)
+        return options
 
     def subscribe(self, spark: SparkSession, job_dir: str, start: str = "latest") -> DataFrame:
         """The messages from ``start`` on. Spark keeps the position in the job's checkpoint."""
@@ -62,9 +72,17 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder that receives Parquet files of messages."""
+    """A folder that receives Parquet files of messages.
+
+    ``batch_size`` limits the files per micro-batch, which are taken oldest first.
+    """
 
     path: str
+    batch_size: int | None = None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The messages that the folder holds now."""
+        return self._messages(spark.read.option("recursiveFileLookup", True), self.path)
 
     def subscribe(self, spark: SparkSession, job_dir: str, start: str = "latest") -> DataFrame:
         """The messages from ``start`` on.
@@ -73,13 +91,19 @@ class FolderTopic:
         skips are saved under ``job_dir``, so messages that arrive during a stop are not lost.
         """
         _check_start(start)
-        if not Folder(spark, self.path).exists():
-            raise FileNotFoundError(self.path)
-        skipped = BatchLog(spark, f"{job_dir}/subscription", "partition_id BIGINT, skip_to BIGINT")
-        if not skipped.has(0):
-            self._save_start(spark, skipped, start)
-        messages = stream_files(spark, self.path, MESSAGES)
-        if skipped.note(0)["start"] == "earliest":
+        reader = spark.readStream.option("recursiveFileLookup", True)
+        if self.batch_size:
+            reader = reader.option("maxFilesPerTrigger", self.batch_size)
+        messages = self._messages(reader, stream_source(spark, self.path))
+
+        saved = Folder(spark, f"{job_dir}/subscription")
+        skipped = BatchLog(spark, saved / "skipped", "partition_id BIGINT, skip_to BIGINT")
+        if not saved.exists("start.json"):
+            if start == "latest":
+                ends = self.read(spark).groupBy("partition_id").max("msg_offset")
+                skipped.append(0, ends.toDF("partition_id", "skip_to"))
+            saved.write_json("start.json", start)
+        if saved.read_json("start.json") == "earliest":
             return messages
         return (
             messages.join(skipped.read(), "partition_id", "left")
@@ -87,20 +111,28 @@ class FolderTopic:
             .drop("skip_to")
         )
 
-    def _save_start(self, spark: SparkSession, skipped: BatchLog, start: str) -> None:
-        present = spark.read.schema(MESSAGES).option("recursiveFileLookup", True).parquet(self.path)
-        ends = present.groupBy("partition_id").max("msg_offset").toDF("partition_id", "skip_to")
-        skipped.append(0, ends if start == "latest" else ends.where("false"), start=start)
+    def _messages(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        return reader.schema(MESSAGES).parquet(path)
 
 
-@dataclass(frozen=True)
-class JsonLinesTopic:
-    """A folder of UTF-8 text files with one payload per line."""
+class JsonLinesTopic(FolderTopic):
+    """A folder of UTF-8 text files of moderate size, with one payload per line.
 
-    path: str
+    Each file counts as a partition whose offsets are its line numbers, and arrives when written.
+    """
 
     def publish(self, payloads: DataFrame) -> None:
-        payloads.select("payload").write.mode("append").text(self.path)
+        writer = payloads.select("payload").write.option("maxRecordsPerFile", _LINES_PER_FILE)
+        writer.mode("append").text(self.path)
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def payloads(self, spark: SparkSession) -> DataFrame:
+        """Just the ``payload`` of each message, for which no file has to be read in one piece."""
         return spark.read.schema("payload STRING").text(self.path)
+
+    def _messages(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+        files = reader.schema("text STRING").text(path, wholetext=True)
+        return files.selectExpr(
+            "xxhash64(_metadata.file_path) AS partition_id",
+            "_metadata.file_modification_time AS arrived_at",
+            r"posexplode(split(trim(TRAILING '\n' FROM text), '\n')) AS (line, payload)",
+        ).selectExpr("partition_id", "bigint(line) AS msg_offset", "arrived_at", "payload")

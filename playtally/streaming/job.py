@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import ExitStack
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,14 +20,18 @@ class StreamJob(ABC):
     """A restartable job. Starting one on a folder that has been used resumes where it stopped.
 
     Checkpoints, state and outputs live together because they only make sense together: outputs
-    are numbered by micro-batch, which is what makes a replayed micro-batch harmless.
+    are numbered by micro-batch, which is what makes a replayed micro-batch harmless. The state
+    depends on ``spec`` and on any ``pinned`` options, so a job refuses to resume with others.
     """
 
-    def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
+    def __init__(
+        self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY, **pinned: int
+    ) -> None:
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, job_dir)
         self.run_no = 0
+        self._options = {"job": type(self).__name__, **asdict(spec), **pinned}
 
     @abstractmethod
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
@@ -45,12 +50,14 @@ class StreamJob(ABC):
         writers = self.writers(stream)
         self._record_run()
         trigger = {"availableNow": True} if once else {"processingTime": CHECKPOINT_INTERVAL}
-        checkpoints = self.folder / "checkpoint"
-        with overridden(self.spark, self.settings()):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
-                for name, writer in writers.items()
-            ]
+        queries = []
+        with overridden(self.spark, self.settings()), ExitStack() as if_one_fails:
+            for name, writer in writers.items():
+                checkpoint = self.folder / f"checkpoint/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                if_one_fails.callback(queries[-1].stop)
+            if_one_fails.pop_all()
+        return queries
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived and then stop."""
@@ -58,11 +65,10 @@ class StreamJob(ABC):
 
     def _record_run(self) -> None:
         runs = Folder(self.spark, self.folder / "runs").create()
-        options = {"job": type(self).__name__, **asdict(self.spec)}
-        if runs.exists("1.json") and (first := runs.read_json("1.json")) != options:
-            raise ValueError(f"{self.folder.path} holds state for {first}, not for {options}")
+        if runs.exists("1.json") and (first := runs.read_json("1.json")) != self._options:
+            raise ValueError(f"{self.folder.path} holds state for {first}, not for {self._options}")
         self.run_no = 1 + sum(name.endswith(".json") for name in runs.names())
-        runs.write_json(f"{self.run_no}.json", options)
+        runs.write_json(f"{self.run_no}.json", self._options)
 
 
 class MicroBatchJob(StreamJob):

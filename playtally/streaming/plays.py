@@ -26,27 +26,23 @@ class DedupStream(MicroBatchJob):
     _IDENTITY = ("ts_ms", "song_id", "user_id")
     _UNMATCHABLE = "song_id IS NULL OR user_id IS NULL OR ts_ms IS NULL"
 
-    def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
-        super().__init__(spark, job_dir, spec)
+    def __init__(self, spark: SparkSession, job_dir: str) -> None:
+        super().__init__(spark, job_dir)
         schema = f"{_PLAY}, song_name STRING, artist STRING, play_date DATE"
         self._clean = BatchLog(spark, self.folder / "clean", schema, ["play_date"])
 
     def process(self, batch: DataFrame, number: int) -> None:
+        play_date = f"{utc_date('ts_ms')} AS play_date"
         copies = [*self._IDENTITY, f"if({self._UNMATCHABLE}, seq, NULL)"]
-        firsts = aggregate(batch, copies, f"min({LABEL}) AS first").selectExpr(
-            *self._IDENTITY, "first.*", f"{utc_date('ts_ms')} AS play_date"
-        )
+        firsts = aggregate(batch, copies, f"min({LABEL}) AS first")
+        firsts = firsts.selectExpr(*self._IDENTITY, "first.*", play_date)
         if number > 0:
+            seen = self._clean.read_dates_of(batch.selectExpr(play_date))
             matchable = firsts.where(f"NOT ({self._UNMATCHABLE})")
-            unseen = matchable.join(self._seen_on_dates_of(batch), [*self._IDENTITY], "left_anti")
+            unseen = matchable.join(seen, list(self._IDENTITY), "left_anti")
             firsts = unseen.unionByName(firsts.where(self._UNMATCHABLE))
         self._clean.append(number, firsts)
 
-    def _seen_on_dates_of(self, plays: DataFrame) -> DataFrame:
-        days = plays.selectExpr(f"unix_date({utc_date('ts_ms')})").dropna().distinct().collect()
-        listed = ", ".join(["NULL", *(str(day) for (day,) in days)])
-        return self._clean.read().where(f"unix_date(play_date) IN ({listed})")
-
     def output(self) -> DataFrame:
         return self._clean.read().drop("play_date")
 
@@ -89,7 +85,7 @@ class SessionStream(MicroBatchJob):
         spec: ChartSpec = HOURLY,
         gap_ms: int = SESSION_GAP_MS,
     ) -> None:
-        super().__init__(spark, job_dir, spec)
+        super().__init__(spark, job_dir, spec, gap_ms=gap_ms)
         self._gap_ms = gap_ms
         span = "first_ms BIGINT, last_ms BIGINT, play_count BIGINT"
         fragments = f"user_id STRING, song_id STRING, {span}"

@@ -18,8 +18,8 @@ from playtally.streaming.job import MicroBatchJob, high_water
 class MilestoneStream(MicroBatchJob):
     """Appends to ``milestones`` each song's 10th, 100th, 1,000th play and so on."""
 
-    def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
-        super().__init__(spark, job_dir, spec)
+    def __init__(self, spark: SparkSession, job_dir: str) -> None:
+        super().__init__(spark, job_dir)
         self._totals = VersionedTable(spark, self.folder / "totals", "song_id STRING, plays BIGINT")
         schema = """song_id STRING, milestone BIGINT,
             seq BIGINT, user_id STRING, arrived_at TIMESTAMP"""
@@ -47,11 +47,10 @@ class DecayedScoreStream(MicroBatchJob):
         self,
         spark: SparkSession,
         job_dir: str,
-        spec: ChartSpec = HOURLY,
         half_life_ms: int = 6 * HOUR_MS,
         min_score: float = 0.001,
     ) -> None:
-        super().__init__(spark, job_dir, spec)
+        super().__init__(spark, job_dir, half_life_ms=half_life_ms)
         self._half_life_ms = half_life_ms
         self._min_score = min_score
         schema = """song_id STRING, score DOUBLE, play_count BIGINT,

@@ -26,7 +26,7 @@ def test_ingest_puts_every_message_in_one_place_once(spark, tmp_path):
 
     assert tuples(ingested.plays(), "msg_offset") == [(seq,) for seq in range(1, 8)]
     assert tuples(ingested.quarantine(), "reason", "payload") == [("malformed", '{"song_id": "A"')]
-    assert (tmp_path / "version=2/arrival_date=2024-01-16/status=quarantined").is_dir()
+    assert (tmp_path / "batch=1/arrival_date=2024-01-16/status=quarantined").is_dir()
 
 
 def test_strict_validation_stores_nothing(spark, tmp_path):

@@ -40,12 +40,22 @@ def test_an_archive_can_be_backfilled(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out/reports")).count() == 2
 
 
-def test_plays_are_published_as_json_lines(run, tmp_path):
-    run("publish --input @/plays.parquet --folder @/lines")
+def test_published_plays_feed_the_leaderboard(run, tmp_path, capsys):
+    run("publish --input @/plays.parquet --json-lines @/lines")
     lines = "".join(path.read_text() for path in tmp_path.glob("lines/part-*")).splitlines()
     keys = ["song_id", "user_id", "timestamp", "song_name", "artist"]
     assert [list(json.loads(line)) for line in lines] == [keys] * 7
 
+    at_latest = "leaderboard --json-lines @/lines --job-dir @/job --once --slide 1h --batch-size 1"
+    run(at_latest)
+    run("publish --input @/plays.parquet --json-lines @/lines")
+    run(at_latest)
+    assert capsys.readouterr().out.splitlines()[1:] == [
+        "  1. Alpha (Live) by Artist A - 3 plays",
+        "  2. Beta by Artist B - 2 plays",
+        "",
+    ]
+
 
 def test_a_job_follows_a_folder_of_plays(spark, run, tmp_path):
     run("follow late-plays --input @/plays.parquet --job-dir @/job --once --slide 1m --delay 0s")

@@ -18,8 +18,9 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @pytest.fixture
-def no_broadcast(monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", -1)
+def no_broadcast(spark):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture(scope="module")

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playtally.plans import named_queries
+from playtally.session import overridden
 from tests.comparison import assert_matches_sql, connect
 
 QUERIES = named_queries()
@@ -15,28 +16,32 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
+# With broadcasts off, the awkward tables take the salted joins that large tables would.
+SETTINGS = {"awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "sample_dir": {}}
+
 
 @pytest.fixture(scope="module")
 def results(request, spark):
     """The selected queries' results. Small jobs leave cores idle, so a few run at a time."""
 
-    def run(name, data_dir):
-        return QUERIES[name](spark.newSession(), data_dir).toArrow()
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        with overridden(session, settings):
+            return QUERIES[name](session, data_dir).toArrow()
 
-    selected = (item for item in request.session.items if item.module is request.module)
-    cases = [item.callspec.params for item in selected]
     pool = ThreadPoolExecutor(5)
-    yield {
-        (case["name"], case["tables"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["tables"])
-        )
-        for case in cases
-    }
+    pending = {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            data_dir = request.getfixturevalue(tables)
+            pending[name, tables] = pool.submit(run, name, data_dir, SETTINGS[tables])
+    yield pending
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("tables", SETTINGS)
 def test_query_matches_its_sql(request, results, tables, name):
     actual = results.pop((name, tables)).result()
     assert actual.num_rows > 0
