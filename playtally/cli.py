@@ -26,13 +26,13 @@ from playtally.sources.topic import (
 )
 from playtally.streaming.charts import ChartStream
 from playtally.streaming.counts import SlidingCountStream
-from playtally.streaming.job import StreamJob, await_all
+from playtally.streaming.job import StreamJob
 from playtally.streaming.leaderboard import (
     LeaderboardStream,
     PerSongLeaderboardStream,
     SeededLeaderboardStream,
 )
-from playtally.streaming.open_windows import (
+from playtally.streaming.play_windows import (
     MarketChartStream,
     ProvisionalChartStream,
     ReplayAlertStream,
@@ -88,7 +88,7 @@ def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Args) -> None:
-    await_all(job.start(stream, once=args.once))
+    job.start(stream, once=args.once).awaitTermination()
 
 
 def _topic(args: Args, batch_size: int | None = None) -> KafkaTopic | FolderTopic:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 _BLANKS = r"[ \t\n\r]+"
 
 
-def fold(column: str) -> Column:
+def fold(column: Column | str) -> Column:
     """A text column in NFC and lower case, trimmed, with every run of blanks as one space.
 
     Spark has no Unicode normalisation, so that one step is a vectorised Python function.

@@ -2,11 +2,12 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.models.fitting import vector
 from playtally.operators.audience import PAIR, attributed
 from playtally.operators.grouping import aggregate, top_k
-from playtally.operators.joins import lookup
+from playtally.operators.joins import HotKeys, lookup
 from playtally.operators.ordering import Chunks, with_preceding
 from playtally.sources.scratch import materialize
 
@@ -14,6 +15,9 @@ SEGMENTS = 8
 
 _AXES = tuple(f"x{axis}" for axis in range(16))
 _SMOOTHING_STEPS = 3
+_LISTENERS_PER_SEGMENT = 1000
+_MAX_SEGMENTS = 128
+_PAGE = 1024
 
 
 def listened_pairs(plays: DataFrame) -> DataFrame:
@@ -32,13 +36,11 @@ def _taste_vectors(pairs: DataFrame) -> DataFrame:
     starts = (f"xxhash64({i}, user_id) / power(2, 63) AS {x}" for i, x in enumerate(_AXES))
     heard = pairs.selectExpr("song_id", *starts)
     length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in _AXES)}), 1e-12D) AS length"
-    listeners = None
-    for _ in range(_SMOOTHING_STEPS):
-        if listeners is not None:
-            heard = lookup(pairs, listeners, "user_id", "song_id")
+    heavy_listeners, hit_songs = HotKeys(pairs, "user_id"), HotKeys(pairs, "song_id")
+    for step in range(_SMOOTHING_STEPS):
         songs = aggregate(heard, ["song_id"], *(f"float(avg({x})) AS {x}" for x in _AXES))
         sums = aggregate(
-            lookup(pairs, materialize(songs, "song-vectors"), "song_id", "user_id"),
+            lookup(pairs, materialize(songs, "song-vectors"), "song_id", "user_id", hot=hit_songs),
             ["user_id"],
             "count(*) AS song_count",
             *(f"sum({x}) AS {x}" for x in _AXES),
@@ -47,59 +49,80 @@ def _taste_vectors(pairs: DataFrame) -> DataFrame:
             "user_id", "song_count", *(f"float({x} / length) AS {x}" for x in _AXES)
         )
         listeners = materialize(unit, "taste-vectors")
+        if step + 1 < _SMOOTHING_STEPS:
+            heard = lookup(pairs, listeners, "user_id", "song_id", hot=heavy_listeners)
     return listeners
 
 
-def taste_segments(pairs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each listener's ``segment``, from 1, and ``song_count``, by k-means on taste vectors."""
-    points = _taste_vectors(pairs).select("user_id", "song_count", vector(_AXES))
-    if points.isEmpty():
+def _clustered(vectors: DataFrame, segments: int) -> DataFrame:
+    points = vectors.select("user_id", "song_count", vector(_AXES))
+    if vectors.isEmpty():
         return points.selectExpr("user_id", "1L AS segment", "song_count")
-    model = KMeans(k=segments, seed=1, maxIter=10).fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=10, tol=0.01).fit(points)
     return model.transform(points).selectExpr("user_id", "prediction + 1L AS segment", "song_count")
 
 
-def recommendations(plays: DataFrame, k: int = 10, segments: int = SEGMENTS) -> DataFrame:
+def taste_segments(pairs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
+    """Each listener's ``segment``, from 1, and ``song_count``, by k-means on taste vectors."""
+    return _clustered(_taste_vectors(pairs), segments)
+
+
+def recommendations(plays: DataFrame, k: int = 10) -> DataFrame:
     """For each listener, the ``k`` unplayed songs with the most listeners in their segment.
 
-    The whole audience breaks ties, so every song has a place in every segment's list. A listener
-    of n songs is sure to find ``k`` new ones among the first n + k, which makes the result exact
-    at a cost that follows the number of pairs rather than listeners times songs.
+    A larger audience is cut into more segments, and the whole audience breaks ties. A listener of
+    n songs is sure to find ``k`` new ones among the first n + k of a list, which makes the result
+    exact at a cost that follows the number of pairs rather than listeners times songs.
     """
     pairs = listened_pairs(plays)
-    members = materialize(taste_segments(pairs, segments), "segments")
-    lists = materialize(_segment_lists(pairs, members, segments), "segment-lists")
-
-    # Places are dealt out in pages, so a heavy account's are not all made by one task.
-    page = 1024
-    pages = members.selectExpr(
-        "*", f"explode(sequence(0L, song_count + {k - 1}, {page}L)) AS first_place"
-    ).repartition("user_id", "first_place")
-    places = f"sequence(first_place, least(first_place + {page - 1}, song_count + {k - 1}))"
-    wanted = pages.selectExpr("user_id", "segment", f"explode({places}) AS place").selectExpr(
-        "user_id", f"place * {segments} + segment AS slot"
+    vectors = _taste_vectors(pairs)
+    segments = min(max(vectors.count() // _LISTENERS_PER_SEGMENT, SEGMENTS), _MAX_SEGMENTS)
+    members = materialize(_clustered(vectors, segments), "segments")
+    lists = materialize(_song_lists(pairs, members), "song-lists")
+
+    lengths = F.broadcast(aggregate(lists, ["segment"], "count(*) AS length"))
+    needs = members.join(lengths, "segment").selectExpr(
+        "user_id",
+        f"song_count + {k} AS depth",
+        f"explode(if(length < song_count + {k}, array(segment, 0), array(segment))) AS segment",
     )
-    unplayed = lookup(wanted, lists, "slot", "user_id").join(pairs, list(PAIR), "left_anti")
-    best = top_k(unplayed, k, ["user_id"], "score DESC, song_id")
+    slot = f"place * {segments + 1} + segment AS slot"
+    wanted = _places(needs).selectExpr("user_id", slot)
+    offered = lookup(wanted, lists.selectExpr(slot, "song_id", "score"), "slot", "user_id")
+    # A played song is marked by a negative score, so one shuffle drops both those and doubles.
+    candidates = aggregate(
+        offered.select(*PAIR, "score").union(pairs.selectExpr(*PAIR, "-1D")),
+        PAIR,
+        "max(score) AS score",
+        "min(score) < 0 AS played",
+    )
+    best = top_k(candidates.where("NOT played"), k, ["user_id"], "score DESC, song_id")
     return best.selectExpr("user_id", "rank", "song_id", "score")
 
 
-def _segment_lists(pairs: DataFrame, members: DataFrame, segments: int) -> DataFrame:
-    """All songs in each segment's order. ``slot`` encodes the segment and the place from 0."""
-    in_segment = (f"count_if(segment = {number + 1})" for number in range(segments))
+def _places(needs: DataFrame) -> DataFrame:
+    """A row for each ``place`` below ``depth``, dealt out in pages to spread a heavy account's."""
+    pages = needs.selectExpr("*", f"explode(sequence(0L, depth - 1, {_PAGE}L)) AS page")
+    return pages.repartition("user_id", "page").selectExpr(
+        "*", f"explode(sequence(page, least(page + {_PAGE}, depth) - 1)) AS place"
+    )
+
+
+def _song_lists(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each segment's songs with their ``score`` and ``place`` from 0. Segment 0 is everyone."""
+    fans = aggregate(
+        lookup(pairs, members, "user_id", "song_id"), ["song_id", "segment"], "count(*) AS fans"
+    )
     songs = aggregate(
-        lookup(pairs, members, "user_id", "song_id"),
-        ["song_id"],
-        f"array({', '.join(in_segment)}) AS fans",
-        "count(*) AS audience",
+        fans, ["song_id"], "sum(fans) AS audience", "collect_list(struct(segment, fans)) AS splits"
     )
-    scored = materialize(songs, "segment-fans").selectExpr(
-        "song_id", "audience", "posexplode(fans) AS (index, in_segment)"
+    scored = (
+        materialize(songs, "segment-fans")
+        .selectExpr("*", "inline(array_append(splits, struct(0L AS segment, 0L AS fans)))")
+        .selectExpr("segment", "-fans AS behind", "-audience AS behind_overall", "song_id")
     )
-    order = ["segment", "behind", "song_id"]
-    scored = scored.selectExpr(
-        "index + 1 AS segment", "-(in_segment + audience / (audience + 1)) AS behind", "song_id"
+    chunked = Chunks(scored, scored.columns).assign(scored)
+    order = "behind, behind_overall, song_id"
+    return with_preceding(chunked, "place", "sum", "1", order, by=["segment"]).selectExpr(
+        "segment", "place", "song_id", "behind_overall / (behind_overall - 1) - behind AS score"
     )
-    chunked = Chunks(scored, order).assign(scored)
-    placed = with_preceding(chunked, "place", "sum", "1", order="behind, song_id", by=["segment"])
-    return placed.selectExpr(f"place * {segments} + segment AS slot", "song_id", "-behind AS score")

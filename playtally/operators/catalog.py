@@ -1,6 +1,7 @@
 """The labels that plays carry, set against each other and against the song catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from playtally.functions.text import fold
 from playtally.operators.graph import linked_groups
@@ -62,16 +63,18 @@ def label_audit(plays: DataFrame, songs: DataFrame) -> DataFrame:
         "song_id", "song_name AS listed_name", "artist AS listed_artist", "true AS listed"
     )
     compared = lookup(_label_counts(plays), listed, "song_id", "song_name, artist", "left")
-    compared = compared.withColumns(
-        {
-            "alike_name": fold("song_name") == fold("listed_name"),
-            "alike_artist": fold("artist") == fold("listed_artist"),
-        }
+    plain_verdict = """CASE WHEN listed IS NULL THEN 'unknown'
+        WHEN concat(song_name, artist, listed_name, listed_artist) IS NULL THEN 'unlabelled'
+        WHEN song_name = listed_name AND artist = listed_artist THEN 'identical' END AS plain"""
+
+    def folded(label: str) -> Column:
+        return fold(F.expr(f"if(plain IS NULL, {label}, NULL)"))
+
+    alike = (folded("song_name") == folded("listed_name")) & (
+        folded("artist") == folded("listed_artist")
     )
-    verdict = """CASE WHEN listed IS NULL THEN 'unknown'
-        WHEN alike_name IS NULL OR alike_artist IS NULL THEN 'unlabelled'
-        WHEN song_name = listed_name AND artist = listed_artist THEN 'identical'
-        WHEN alike_name AND alike_artist THEN 'cosmetic' ELSE 'conflicting' END AS verdict"""
+    compared = compared.selectExpr("*", plain_verdict).withColumn("alike", alike)
+    verdict = "coalesce(plain, if(alike, 'cosmetic', 'conflicting')) AS verdict"
     judged = compared.selectExpr("song_id", "plays", verdict)
     totals = (f"sum(if(verdict = '{name}', plays, 0)) AS {name}_plays" for name in _VERDICTS)
     audit = aggregate(judged, ["song_id"], *totals, "bool_or(verdict != 'identical') AS differs")

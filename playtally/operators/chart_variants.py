@@ -6,6 +6,7 @@ from playtally.config import HOURLY, ChartSpec
 from playtally.functions.time import utc_date
 from playtally.operators.charts import window_charts
 from playtally.operators.grouping import aggregate, top_k
+from playtally.operators.joins import lookup
 from playtally.operators.windows import (
     LABEL,
     RANGE,
@@ -14,6 +15,7 @@ from playtally.operators.windows import (
     merge_tallies,
     per_window,
     tally,
+    window_counts,
 )
 from playtally.sources.scratch import materialize
 
@@ -96,16 +98,20 @@ def artist_charts(plays: DataFrame, songs: DataFrame, spec: ChartSpec = HOURLY)
     The catalogue names the artist where it can and the play where it cannot. Names are trimmed
     and lower-cased; joint credits are not split.
     """
-    sent = merge_tallies(tally(plays, spec, "artist"), ["song_id", "artist"])
-    credited = sent.join(songs.selectExpr("song_id", "artist AS listed"), "song_id", "left")
+    keys = songs.selectExpr("song_id", "lower(trim(artist)) AS listed_key")
+    credited = lookup(tally(plays, spec, "seq", "artist"), keys, "song_id", "seq", "left")
     keyed = credited.selectExpr(
-        "lower(trim(coalesce(listed, artist))) AS artist_key", "song_id", *RANGE, "play_count"
+        "song_id", "coalesce(listed_key, lower(trim(artist))) AS artist_key", *RANGE, "play_count"
     )
-    tallies = materialize(keyed.where("artist_key != ''"), "artist-tallies")
+    song = ["song_id", "artist_key"]
+    tallies = materialize(keyed, "artist-tallies").where("artist_key != ''")
     charts = materialize(window_charts(tallies.drop("song_id"), spec, item="artist_key"), "charts")
 
+    # Songs are only counted for artists who chart at some time.
+    artists = charts.select("artist_key").distinct()
+    theirs = lookup(tallies, artists, "artist_key", "song_id, last_window")
     entry = ["window_start_ms", "artist_key"]
-    song_counts = per_window(flatten(tallies, spec, ["song_id", "artist_key"]), spec)
+    song_counts = window_counts(theirs, spec, song)
     charted = song_counts.selectExpr(*entry, "song_id", "play_count AS plays").join(charts, entry)
     return aggregate(
         charted,

@@ -3,20 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.config import HOURLY, ChartSpec
 from playtally.functions.report import report_text
-from playtally.functions.time import ceil_to, floor_to
 from playtally.operators.grouping import aggregate, top_k
-from playtally.operators.windows import clip, flatten, labelled_tally, merge_tallies, per_window
+from playtally.operators.pruning import EntryBars
+from playtally.operators.windows import flatten, labelled_tally, merge_tallies, per_window
 
 ENTRY_COLUMNS = ("song_id", "song_name", "artist", "play_count")
 CHART_COLUMNS = ("window_start_ms", "window_end_ms", "rank", *ENTRY_COLUMNS)
 
-# Bounds the broadcast. A block that gets no bar is ranked in full, with the same result.
-_MAX_BARS = 200_000
-
 
 def song_charts(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
     """The ``k`` most played songs of every window, each labelled by its last play to arrive."""
@@ -32,46 +28,16 @@ def window_charts(
 ) -> DataFrame:
     """Rank the items with a positive ``score`` in every window, separately for each ``per``.
 
-    Ties go to the smaller item. Nearly all items are far from charting, and sorting them into
-    every window is the main cost of a chart. So windows are taken in blocks of half a window's
-    length, each block gets a bar that ``k`` items are certain to reach in all its windows, and
-    spans below the bar are dropped before they are spelled out. The result is exact.
+    Ties go to the smaller item. The result is exact, although items that cannot chart are pruned
+    on the way. ``tallies`` are read twice.
     """
-    block_ms = spec.slide_ms * ((spec.size_ms // spec.slide_ms + 1) // 2)
-    bars = _entry_bars(tallies, spec, block_ms, per, item, score).limit(_MAX_BARS)
-    spans = flatten(merge_tallies(tallies, [*per, item]), spec, [*per, item])
-    blocks = f"sequence({floor_to('first_window', block_ms)}, last_window, {block_ms}L)"
-    contenders = (
-        spans.where(f"{score} > 0")
-        .selectExpr("*", f"explode({blocks}) AS block")
-        .join(F.broadcast(bars), [*per, "block"], "left")
-        .where(f"bar IS NULL OR {score} > bar OR ({score} = bar AND {item} <= bar_item)")
-    )
-    within_block = clip(contenders, "block", f"block + {block_ms - spec.slide_ms}")
-    counts = per_window(within_block.drop("block", "bar", "bar_item"), spec)
+    key = [*per, item]
+    bars = EntryBars(tallies, spec, per, item, score)
+    spans = flatten(merge_tallies(bars.shortlisted(tallies), key), spec, key)
+    counts = per_window(bars.contending(spans.where(f"{score} > 0")), spec)
     return top_k(counts, spec.k, [*per, "window_start_ms"], f"{score} DESC, {item}")
 
 
-def _entry_bars(
-    tallies: DataFrame, spec: ChartSpec, block_ms: int, per: Sequence[str], item: str, score: str
-) -> DataFrame:
-    """Per block of windows, the ``k``-th best score that an item is sure of throughout it.
-
-    A gain is sure if its tally covers the whole block. A loss counts in any block it touches.
-    """
-    first = (
-        f"if({score} > 0, {ceil_to('first_window', block_ms)},"
-        f" {floor_to('first_window', block_ms)})"
-    )
-    last = f"last_window - if({score} > 0, {block_ms - spec.slide_ms}, 0)"
-    in_blocks = tallies.where(f"{score} != 0 AND {first} <= {last}").selectExpr(
-        *per, item, score, f"explode(sequence({first}, {last}, {block_ms}L)) AS block"
-    )
-    sure = aggregate(in_blocks, [*per, "block", f"{item} AS bar_item"], f"sum({score}) AS bar")
-    ranked = top_k(sure, spec.k, [*per, "block"], "bar DESC, bar_item")
-    return ranked.where(f"rank = {spec.k}").drop("rank")
-
-
 def nest(chart_rows: DataFrame, entry: Sequence[str] = ENTRY_COLUMNS) -> DataFrame:
     """One record per window, with its at most ``k`` entries in rank order as ``top_songs``."""
     ranked = f"sort_array(collect_list(struct(rank, struct({', '.join(entry)}) AS entry)))"

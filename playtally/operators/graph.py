@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from playtally.operators.grouping import aggregate
-from playtally.operators.joins import fits_broadcast, hot_keys, lookup
+from playtally.operators.joins import HotKeys, input_bytes, lookup
+from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
+# A task with fewer links than this would spend its time starting up.
+_LINK_BYTES = 512 * 1024
+
 
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     """Group the text values of ``member`` that share a ``link``, directly or through others.
@@ -89,23 +93,39 @@ def page_rank(
     node the same amount, namely an equal part of whatever did not flow along an edge, so each
     iteration is a single job that measures its own total as it is written.
     """
-    totals = materialize(aggregate(edges, ["node"], "sum(weight) AS total"), "out-weights")
-    shares = lookup(edges, totals, "node", "target").selectExpr("node", "target", "weight / total")
-    inflows = materialize(nodes.selectExpr("node", "0D AS inflow"), "inflows")
-    # An empty loop on every node keeps it in the table when nothing flows to it.
-    loops = inflows.selectExpr("node", "node AS target", "0D AS share")
-    links = materialize(loops.union(shares), "links")
-    hot = None if fits_broadcast(inflows) else hot_keys(links, "node")
-
-    size = max(inflows.count(), 1)
+    # Numbers are far cheaper to join on than names. They are fixed by being written.
+    numbered = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "nodes")
+    links = materialize(_numbered_links(numbered, edges), "links")
+    inflows = numbered.selectExpr("id", "0D AS inflow")
+    size = max(numbered.count(), 1)
     base = 1 / size
-    for _ in range(iterations):
-        flows = aggregate(
-            lookup(links, inflows, "node", "target", hot=hot),
-            ["target AS node"],
-            f"{damping}D * sum(share * (inflow + {base}D)) AS inflow",
-        )
-        flowed = Observation()
-        inflows = materialize(flows.observe(flowed, F.expr("sum(inflow) AS total")), "inflows")
-        base = (1 - (flowed.get["total"] or 0)) / size
-    return inflows.selectExpr("node", f"inflow + {base}D AS score")
+
+    # The links are partitioned once and stay put; only scores move.
+    hot = HotKeys(links, "id")
+    key = ["id", "salt"]
+    tasks = min(shuffle_partitions(links.sparkSession), input_bytes(links) // _LINK_BYTES + 1)
+    placed = hot.spread(links, "target").repartition(tasks, *key).sortWithinPartitions(*key)
+    placed.persist()
+    try:
+        for _ in range(iterations):
+            flows = aggregate(
+                placed.join(hot.copy(inflows), key),
+                ["target AS id"],
+                f"{damping}D * sum(share * (inflow + {base}D)) AS inflow",
+            )
+            flowed = Observation()
+            inflows = materialize(flows.observe(flowed, F.expr("sum(inflow) AS total")), "inflows")
+            base = (1 - (flowed.get["total"] or 0)) / size
+    finally:
+        placed.unpersist()
+    return numbered.join(inflows, "id").selectExpr("node", f"inflow + {base}D AS score")
+
+
+def _numbered_links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
+    """``id, target, share``, with an empty loop on each node so that none drops out of a sum."""
+    totals = aggregate(edges, ["node"], "sum(weight) AS total").join(numbered, "node")
+    leaving = lookup(edges, materialize(totals, "out-weights"), "node", "target")
+    targets = numbered.selectExpr("node AS target", "id AS target_id")
+    links = lookup(leaving, targets, "target", "node", hot=HotKeys(edges, "target"))
+    loops = numbered.selectExpr("id", "id AS target", "0D AS share")
+    return loops.union(links.selectExpr("id", "target_id", "weight / total"))

@@ -11,6 +11,7 @@ PLAY_COLUMNS = (*MESSAGE_KEY, "arrived_at", "song_id", "user_id", "ts_ms", "song
 REJECT_COLUMNS = (*MESSAGE_KEY, "arrived_at", "reason", "missing_fields", "payload")
 REJECT_SCHEMA = """partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP,
     reason STRING, missing_fields STRING, payload STRING"""
+ARRIVAL_ORDER_TYPE = "STRUCT<arrived_at: TIMESTAMP, partition_id: BIGINT, msg_offset: BIGINT>"
 
 
 def inspect_messages(messages: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,27 +1,66 @@
-"""Looking up rows by a key that may be hot."""
+"""Size checks, salting, and looking up rows by a key that may be hot."""
 
-from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.session import shuffle_partitions
 
-_MAX_HOT_KEYS = 1000
+_MAX_HOT_KEYS = 2000
+_MAX_SALTS = 4096
 _SALTS_PER_TASK = 4
 
 
+def _planned_bytes(plan: JavaObject) -> int:
+    return int(str(plan.stats().sizeInBytes()))
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files or other sources that ``rows`` are computed from."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(_planned_bytes(sources.apply(index)) for index in range(sources.size()))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return _planned_bytes(table._jdf.queryExecution().optimizedPlan()) <= limit
+
+
+class HotKeys:
+    """The values of ``key`` that hold more than half a task's share of ``rows``, and their salts.
+
+    They are found in one pass with a summary of bounded size, which may list some others too.
+    """
+
+    def __init__(self, rows: DataFrame, key: str) -> None:
+        self._rows, self._key = rows, key
+        self._tasks = shuffle_partitions(rows.sparkSession)
+        self._salts = min(_SALTS_PER_TASK * self._tasks, _MAX_SALTS)
+
+    @cached_property
+    def matches(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        share = max(0.5 / self._tasks, 1 / _MAX_HOT_KEYS)
+        frequent = self._rows.select(self._key).dropna().freqItems([self._key], share)
+        return F.col(self._key).isin(frequent.first()[0])
+
+    def spread(self, rows: DataFrame, by: str) -> DataFrame:
+        """Add a ``salt`` that spreads hot and null keys; it is 0 for all others.
 
+        It is a hash of ``by``, which must vary within a key. Unlike a random number, that sends
+        every row of a recomputed task where it went before.
+        """
+        salt = F.expr(f"pmod(hash({by}), {self._salts})")
+        crowded = self.matches | F.isnull(self._key)
+        return rows.withColumn("salt", F.when(crowded, salt).otherwise(0))
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """A short list that includes every key with more than half a task's share of the rows."""
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), 1 / _MAX_HOT_KEYS)
-    return rows.where(f"{key} IS NOT NULL").freqItems([key], share).first()[0]
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """Add ``salt``, repeating the rows of hot keys for each of its values."""
+        last = F.when(self.matches, self._salts - 1).otherwise(0)
+        return rows.withColumn("salt", F.explode(F.sequence(F.lit(0), last)))
 
 
 def lookup(
@@ -30,22 +69,15 @@ def lookup(
     key: str,
     spread_by: str,
     how: str = "inner",
-    hot: Sequence | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one or a few rows per ``key``.
 
-    A table of checked, small size is broadcast. Otherwise the rows of hot and null keys are
-    salted over all tasks, and only the table rows of those keys are copied to meet them. The
-    salt is a hash of ``spread_by``, a column that varies within a key, so a recomputed task sends
-    every row where it went before. Finding the hot keys takes a pass over ``rows``; pass ``hot``
-    to reuse them between joins.
+    A table of checked, small size is broadcast. Otherwise the rows of hot keys are salted by
+    ``spread_by``, and only the table rows of those keys are copied to meet them. Pass ``hot`` to
+    reuse the hot keys between joins.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    salts = _SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    is_hot = F.col(key).isin(list(hot_keys(rows, key) if hot is None else hot))
-    salt = F.expr(f"pmod(hash({spread_by}), {salts})")
-    salted = rows.withColumn("salt", F.when(is_hot | F.isnull(key), salt).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return salted.join(copies.hint("merge"), [key, "salt"], how).drop("salt")
+    hot = hot or HotKeys(rows, key)
+    return hot.spread(rows, spread_by).join(hot.copy(table), [key, "salt"], how).drop("salt")

@@ -7,21 +7,16 @@ chart is beaten by K songs for good, so every board can be worked out from the c
 from math import isqrt
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.config import HOURLY, ChartSpec
 from playtally.operators.charts import ENTRY_COLUMNS, window_charts
 from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.ordering import Chunks
-from playtally.operators.windows import (
-    COUNT_COLUMNS,
-    clip,
-    merge_tallies,
-    per_window,
-    tally,
-    window_counts,
-)
+from playtally.operators.windows import COUNT_COLUMNS, clip, counts_of_songs, per_window, tally
 from playtally.sources.scratch import materialize
 
+_ENTRY = ["window_start_ms", "song_id"]
 _SONG_TIMELINE = "PARTITION BY song_id ORDER BY window_start_ms"
 
 
@@ -122,66 +117,77 @@ def board_changes(boards: DataFrame) -> DataFrame:
     )
 
 
+def with_window_plays(boards: DataFrame, tallies: DataFrame, spec: ChartSpec) -> DataFrame:
+    """Add each entry's ``window_plays`` in its board's own window. Boards are read twice."""
+    songs = materialize(boards.select("song_id").distinct(), "board-songs")
+    played = counts_of_songs(songs, tallies, spec)
+    found = boards.join(played.selectExpr(*_ENTRY, "play_count AS plays"), _ENTRY, "left")
+    return found.selectExpr(*boards.columns, "coalesce(plays, 0) AS window_plays")
+
+
+def _with_chart_rank(boards: DataFrame, charts: DataFrame) -> DataFrame:
+    return boards.join(charts.selectExpr(*_ENTRY, "rank AS chart_rank"), _ENTRY, "left")
+
+
 def staleness(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
     """Per window, how far the board has drifted from that window's own chart."""
     tallies = tally(plays, spec)
     charts = materialize(window_charts(tallies, spec), "charts")
     boards = materialize(board_history(charts, spec), "boards")
-    on_a_board = boards.select("song_id").distinct()
-    key = ["window_start_ms", "song_id"]
-    played = window_counts(merge_tallies(tallies).join(on_a_board, "song_id"), spec)
-    compared = boards.join(charts.selectExpr(*key, "rank AS chart_rank"), key, "left").join(
-        played.selectExpr(*key, "play_count AS window_plays"), key, "left"
-    )
     return aggregate(
-        compared,
+        _with_chart_rank(with_window_plays(boards, tallies, spec), charts),
         ["window_start_ms"],
         "count(*) AS board_size",
         "count(chart_rank) AS shared_songs",
-        "count_if(window_plays IS NULL) AS silent_songs",
+        "count_if(window_plays = 0) AS silent_songs",
         "bool_or(rank = 1 AND chart_rank <=> 1) AS same_leader",
         "max(window_start_ms - peak_start_ms) AS oldest_peak_ms",
     )
 
 
-def board_revisions(charts: DataFrame, spec: ChartSpec, opening: DataFrame) -> DataFrame:
-    """Every state that the board passes through while songs close one by one, in chart order.
+def board_revisions(
+    charts: DataFrame, sizes: DataFrame, spec: ChartSpec, opening: DataFrame
+) -> DataFrame:
+    """Every board that is emitted while each window's songs close one by one, in chart order.
 
-    Revision 0 of a window is the board before it. Each song that improves the board starts the
-    next revision, so there are at most ``k`` more. ``risers`` lists those songs by their standing,
-    which is what :func:`revision_seen` needs.
+    A revision begins with a window's first song and with each song that improves the board, which
+    only a charting song can. That song is ``song_id``, its turn is ``first_closing``, and the
+    revision lasts for ``prints`` songs. ``sizes`` has the ``song_count`` of each window.
     """
-    boards = board_history(charts, spec, opening)
-    entry = f"struct(-play_count AS behind, song_id, struct({', '.join(ENTRY_COLUMNS)}) AS entry)"
-    roles = """stack(2,
-        if(peak_start_ms = window_start_ms, window_start_ms, NULL), true,
-        next_window_ms, false
-    ) AS (start_ms, rose)"""
-    first_window = charts.selectExpr("min(window_start_ms)").first()[0]
-    pool = boards.selectExpr(f"{entry} AS item", roles).union(
-        opening.selectExpr(entry, f"{first_window}L", "false")
-    )
-    windows = aggregate(
-        pool.where("start_ms IS NOT NULL"),
-        ["start_ms AS window_start_ms"],
-        "sort_array(collect_list(if(rose, item, NULL))) AS new",
-        "collect_list(if(rose, NULL, item)) AS old",
-    )
+    turns = "array_distinct(array_prepend(new.turn, 1L))"
     unchanged = "filter(old, o -> NOT array_contains(applied.song_id, o.song_id))"
-    return (
-        windows.selectExpr("*", "explode(sequence(0, size(new))) AS revision")
-        .selectExpr("*", "slice(new, 1, revision) AS applied")
+    revisions = (
+        _old_and_new_entries(charts, spec, opening)
+        .join(sizes, "window_start_ms")
+        .selectExpr("*", f"array_append({turns}, song_count + 1) AS turns")
+        .selectExpr("*", f"posexplode({turns}) AS (revision, first_closing)")
+        .selectExpr("*", "filter(new, n -> n.turn <= first_closing).item AS applied")
         .selectExpr(
             "window_start_ms",
-            f"window_start_ms + {spec.size_ms} AS window_end_ms",
-            "revision",
+            "first_closing",
+            "turns[revision + 1] - first_closing AS prints",
             f"slice(sort_array(concat({unchanged}, applied)), 1, {spec.k}).entry AS top_songs",
-            "transform(new, n -> struct(n.behind AS behind, n.song_id AS song_id)) AS risers",
         )
     )
-
-
-def revision_seen(counts: DataFrame) -> DataFrame:
-    """Add the ``revision`` that stands once a song has closed, given its window's ``risers``."""
-    closed = "filter(risers, riser -> riser <= struct(-play_count AS behind, song_id))"
-    return counts.selectExpr("* EXCEPT (risers)", f"size({closed}) AS revision")
+    closing = charts.selectExpr(*_ENTRY, "window_end_ms", "rank AS first_closing")
+    return revisions.join(closing, ["window_start_ms", "first_closing"])
+
+
+def _old_and_new_entries(charts: DataFrame, spec: ChartSpec, opening: DataFrame) -> DataFrame:
+    """Per window, the ``old`` board before it and the ``new`` entries it brings, by their turn."""
+    boards = _with_chart_rank(board_history(charts, spec, opening), charts)
+    item = f"struct(-play_count AS behind, song_id, struct({', '.join(ENTRY_COLUMNS)}) AS entry)"
+    new_then_old = """stack(2,
+        if(peak_start_ms = window_start_ms, window_start_ms, NULL), chart_rank,
+        next_window_ms, bigint(NULL)
+    ) AS (start_ms, turn)"""
+    first_window = charts.selectExpr("min(window_start_ms)").scalar()
+    entries = boards.selectExpr(f"{item} AS item", new_then_old).union(
+        opening.select(F.expr(item), first_window, F.lit(None))
+    )
+    return aggregate(
+        entries.where("start_ms IS NOT NULL"),
+        ["start_ms AS window_start_ms"],
+        "collect_list(if(turn IS NULL, item, NULL)) AS old",
+        "sort_array(collect_list(if(turn IS NULL, NULL, struct(turn, item)))) AS new",
+    )

@@ -7,7 +7,7 @@ from playtally.functions.time import floor_to
 from playtally.operators.audience import attributed
 from playtally.operators.graph import page_rank
 from playtally.operators.grouping import aggregate, top_k
-from playtally.operators.joins import lookup
+from playtally.operators.joins import HotKeys
 from playtally.operators.ordering import Chunks
 from playtally.operators.windows import countable
 from playtally.sources.scratch import materialize
@@ -51,28 +51,35 @@ def join_fragments(fragments: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     """Merge a listener's fragments that lie at most the gap apart.
 
     Gives one row per session and song, with the session's bounds, so the result can be merged
-    with later fragments in turn. Fragments that start in the same gap-long block of time always
-    share a session. Only the blocks, a few dozen per listener and day, are put in order, and a
-    session's songs are never gathered in one place.
+    with later fragments in turn. A hot listener is salted by song. Each salt also gets a
+    playless outline of all that listener's activity, one fragment per gap-long block of time,
+    and so finds the same sessions as the others.
     """
-    merged = ("min(first_ms) AS first_ms", "max(last_ms) AS last_ms")
-    block = f"concat({floor_to('first_ms', gap_ms)}, ':', user_id) AS block"
-    in_blocks = fragments.selectExpr("*", block)
-    timeline = "PARTITION BY user_id ORDER BY first_ms"
+    hot = HotKeys(fragments, "user_id")
+    outlines = aggregate(
+        fragments.where(hot.matches),
+        ["user_id", floor_to("first_ms", gap_ms)],
+        "min(first_ms) AS first_ms",
+        "max(last_ms) AS last_ms",
+    ).select("user_id", "first_ms", "last_ms")
+    salted = hot.spread(fragments, "song_id")
+    salted = salted.unionByName(hot.copy(outlines), allowMissingColumns=True)
+
+    timeline = "PARTITION BY user_id, salt ORDER BY first_ms, last_ms"
     reached = f"max(last_ms) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    session = "OVER (PARTITION BY user_id, session_first_ms)"
-    blocks = (
-        aggregate(in_blocks, ["user_id", "block"], *merged)
-        .selectExpr("*", f"if(first_ms - {reached} <= {gap_ms}, NULL, first_ms) AS opens_ms")
-        .selectExpr("*", f"max(opens_ms) OVER ({timeline}) AS session_first_ms")
-        .selectExpr("block", "session_first_ms", f"max(last_ms) {session} AS session_last_ms")
-    )
-    songs = aggregate(in_blocks, ["user_id", "block", "song_id"], "sum(play_count) AS plays")
-    return aggregate(
-        lookup(songs, materialize(blocks, "session-blocks"), "block", "song_id"),
-        ["user_id", "song_id", "session_first_ms AS first_ms", "session_last_ms AS last_ms"],
-        "sum(plays) AS play_count",
+    in_sessions = salted.selectExpr(
+        "*", f"if(first_ms - {reached} <= {gap_ms}, NULL, first_ms) AS opens_ms"
+    ).selectExpr("*", f"max(opens_ms) OVER ({timeline}) AS session_ms")
+    songs = aggregate(
+        in_sessions,
+        ["user_id", "salt", "session_ms", "song_id"],
+        "max(last_ms) AS last_ms",
+        "sum(play_count) AS play_count",
     )
+    session_end = "max(last_ms) OVER (PARTITION BY user_id, salt, session_ms) AS last_ms"
+    return songs.selectExpr(
+        "user_id", "song_id", "session_ms AS first_ms", session_end, "play_count"
+    ).where("song_id IS NOT NULL")
 
 
 def session_totals(joined: DataFrame) -> DataFrame:

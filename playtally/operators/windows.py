@@ -15,10 +15,12 @@ serve them all:
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from playtally.config import ChartSpec
 from playtally.functions.time import floor_to
 from playtally.operators.grouping import aggregate, ordered
+from playtally.operators.joins import fits_broadcast
 
 SONG = ("song_id",)
 RANGE = ("first_window", "last_window")
@@ -132,3 +134,20 @@ def window_counts(
 ) -> DataFrame:
     """The totals of every key in every window that one of its tallies reaches."""
     return per_window(flatten(merge_tallies(tallies, by), spec, by, clipped), spec)
+
+
+def songs_per_window(tallies: DataFrame, spec: ChartSpec) -> DataFrame:
+    """The exact ``song_count`` of every window."""
+    spans = flatten(tallies.select(*SONG, *RANGE).distinct(), spec)
+    alike = per_window(aggregate(spans, RANGE, "count(*) AS songs"), spec)
+    return aggregate(alike, ["window_start_ms"], "sum(songs) AS song_count")
+
+
+def counts_of_songs(songs: DataFrame, tallies: DataFrame, spec: ChartSpec) -> DataFrame:
+    """The window counts of just the listed songs, picked before the shuffle if they are few."""
+    plain = tallies.select(*SONG, *RANGE, "play_count")
+    if fits_broadcast(songs):
+        merged = merge_tallies(plain.join(F.broadcast(songs), "song_id", "left_semi"))
+    else:
+        merged = merge_tallies(plain).join(songs, "song_id", "left_semi")
+    return per_window(flatten(merged, spec), spec)

@@ -43,8 +43,7 @@ SONG_PEAK_COUNTS_SQL = f"""
 
 def peak_leaderboard(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
     """Rank the top songs of all time by their busiest window."""
-    peaks = leaderboard.span_peaks(_spans(read_table(spark, data_dir, "plays"), spec), spec)
-    board = leaderboard.board(peaks, spec.k)
+    board = leaderboard.board(song_charts(read_table(spark, data_dir, "plays"), spec), spec.k)
     return board.selectExpr("rank", *ENTRY_COLUMNS, "window_start_ms", "window_end_ms")
 
 

@@ -121,11 +121,12 @@ BOOTSTRAP_BOARD_THEN_STREAM_SQL = f"""
 def live_per_song_boards(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
     """From a topic's latest offsets, report the whole leaderboard whenever a song's window closes.
 
-    The job subscribes first, and the stored messages are then replayed into the topic.
+    The job subscribes first, and the stored messages are then replayed into the topic. A row is a
+    ``report`` that is printed when ``song_id`` closes, and ``prints`` times in a row in all.
     """
     job = PerSongLeaderboardStream(spark, scratch_folder(spark, "per-song-boards"), spec)
     replay = Replay(read_messages(spark, data_dir), "1")
     subscription = FolderTopic(replay.inbox).subscribe(spark, job.folder.path, start="latest")
     replay.deliver(1)
     job.catch_up(subscription)
-    return job.output()
+    return job.output().drop("top_songs")

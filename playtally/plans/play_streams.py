@@ -10,7 +10,7 @@ from playtally.sources.scratch import scratch_folder
 from playtally.sources.tables import read_table, spread_if_small, stream_table, table_path
 from playtally.streaming.counts import SlidingCountStream
 from playtally.streaming.job import StreamJob
-from playtally.streaming.open_windows import (
+from playtally.streaming.play_windows import (
     MarketChartStream,
     ProvisionalChartStream,
     ReplayAlertStream,

@@ -112,15 +112,19 @@ class VersionedTable(_NumberedWrites):
         self, spark: SparkSession, path: str, schema: str, split_by: Sequence[str] = ()
     ) -> None:
         super().__init__(spark, path, schema, split_by)
-        self._own_versions: set[int] = set()
+        self._own_versions: set[str] = set()
 
     def read(self) -> DataFrame:
         """The rows of the newest version; none if nothing has been written."""
-        return self._read_parts(self._parts())
+        return self._read(self._parts())
 
     def replace(self, rows: DataFrame, number: int | None = None, **note: Any) -> None:
         """Make ``rows`` the whole table."""
-        self._add_version(self._stage(rows), {}, number, note)
+        self._add_version(self._stage(rows), [], number, note)
+
+    def extend(self, rows: DataFrame, number: int | None = None, **note: Any) -> None:
+        """Add ``rows`` without rewriting anything."""
+        self._add_version(self._stage(rows), self._parts(), number, note)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, computed once, replacing the stored rows that have the same ``key``."""
@@ -129,7 +133,7 @@ class VersionedTable(_NumberedWrites):
         touched, kept = self._touched_by(new)
         if touched:
             keys = new.select(*key).distinct()
-            self._stage(self._read_parts(touched).join(keys, list(key), "left_anti"), staged)
+            self._stage(self._read(touched).join(keys, list(key), "left_anti"), staged)
         self._add_version(staged, kept, None, {})
 
     def accumulate(
@@ -143,34 +147,32 @@ class VersionedTable(_NumberedWrites):
         touched, kept = self._touched_by(rows)
         rows = rows.selectExpr(*self._schema.names)
         if touched:
-            rows = rows.union(self._read_parts(touched))
+            rows = rows.union(self._read(touched))
         self._add_version(self._stage(reduce(rows)), kept, number, note)
 
-    def _touched_by(self, rows: DataFrame) -> tuple[dict[str, int], dict[str, int]]:
+    def _parts(self) -> list[str]:
+        """The folders that make up the newest version, like ``version=3/day=2025-03-04``."""
+        return self.note().get("parts", [])
+
+    def _touched_by(self, rows: DataFrame) -> tuple[list[str], list[str]]:
         """The stored parts that ``rows`` fall in, and the others."""
         parts = self._parts()
         if not parts or not self._split_by:
-            return parts, {}
-        names = (f"{self._split_by[0]}={date}" for date in self._dates_of(rows))
-        return {name: parts.pop(name) for name in names if name in parts}, parts
-
-    def _parts(self) -> dict[str, int]:
-        """The folders that make up the newest version, each with the version that wrote it."""
-        return self.note().get("parts", {})
-
-    def _read_parts(self, parts: dict[str, int]) -> DataFrame:
-        return self._read(f"{self._name(number)}/{name}" for name, number in parts.items())
+            return parts, []
+        dates = set(self._dates_of(rows))
+        touched = {part for part in parts if part.rpartition("=")[2] in dates}
+        return sorted(touched), sorted(set(parts) - touched)
 
     def _add_version(
-        self, staged: str, kept: dict[str, int], number: int | None, note: dict[str, Any]
+        self, staged: str, kept: list[str], number: int | None, note: dict[str, Any]
     ) -> None:
         number = self.next_number() if number is None else number
         previous = self._parts()
         written = [n for n in self._folder.names(staged) if "=" in n] if self._split_by else [""]
-        parts = {**kept, **dict.fromkeys(written, number)}
+        parts = [*kept, *(f"{self._name(number)}/{name}" for name in written)]
         self._publish(staged, number, {**note, "parts": parts})
 
-        for superseded in self._own_versions - {*previous.values(), *parts.values()}:
-            self._folder.remove(self._name(superseded))
-            self._own_versions.remove(superseded)
-        self._own_versions.add(number)
+        in_use = {part.partition("/")[0] for part in (*previous, *parts)}
+        for superseded in self._own_versions - in_use:
+            self._folder.remove(superseded)
+        self._own_versions = self._own_versions & in_use | {self._name(number)}

@@ -1,68 +1,26 @@
 """The live chart job: raw messages in, one chart out for every window that closes."""
 
-from abc import abstractmethod
 from functools import cached_property
 from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.config import HOURLY, ChartSpec
-from playtally.operators.charts import ENTRY_COLUMNS, nest, unnest, with_report
-from playtally.operators.grouping import top_k
-from playtally.operators.ingest import (
-    REJECT_SCHEMA,
-    accepted,
-    in_arrival_order,
-    inspect_messages,
-    rejected,
-)
-from playtally.sources.files import Folder
-from playtally.sources.schemas import CHART_ENTRY
-from playtally.sources.scratch import materialize, temporary_scratch
+from playtally.operators import ingest
+from playtally.sources.scratch import materialize
 from playtally.sources.stores import BatchLog
-from playtally.streaming.counts import as_events, closed_window_counts, window_state_settings
-from playtally.streaming.job import StreamJob
+from playtally.streaming.sinks import ChartSink, print_reports
+from playtally.streaming.windowed import WindowJob, Windows
 
 
-class ChartSink:
-    """Published charts: a record per window with its songs, its report and the run that made it.
+class ChartStream(WindowJob):
+    """Appends the top songs of each window to ``charts``, whole and once, as it closes.
 
-    ``extra`` names further counts that each entry carries.
+    Rejected messages go to ``quarantine`` before they can move event time; with ``strict`` they
+    fail the job. If ``echo`` is given the reports are also printed to it, at least once each.
     """
 
-    def __init__(self, spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> None:
-        self._entry = (*ENTRY_COLUMNS, *extra)
-        entry = ", ".join([CHART_ENTRY, *(f"{name}: BIGINT" for name in extra)])
-        schema = f"""window_start_ms BIGINT, window_end_ms BIGINT,
-            top_songs ARRAY<STRUCT<{entry}>>, report STRING, run_no BIGINT"""
-        self._log = BatchLog(spark, path, schema)
-
-    def append(self, number: int, chart_rows: DataFrame, run_no: int) -> None:
-        records = with_report(nest(chart_rows, self._entry))
-        self._log.append(number, records.selectExpr("*", f"{run_no}L AS run_no"))
-
-    def rows(self) -> DataFrame:
-        """One row per chart and rank."""
-        return unnest(self._log.read().drop("report"))
-
-    def reports(self, number: int | None = None) -> DataFrame:
-        """The printable text of every chart, or of one micro-batch's."""
-        return self._log.read(number).selectExpr("window_start_ms", "window_end_ms", "report")
-
-
-def print_reports(reports: DataFrame, out: TextIO) -> None:
-    """Write the ``report`` column to ``out`` in its order, fetching a partition at a time."""
-    for (report,) in reports.select("report").toLocalIterator():
-        print(report, file=out, flush=True)
-
-
-class MessageWindowJob(StreamJob):
-    """Parses raw messages, counts plays per window and acts on the windows that close.
-
-    Rejected messages go to ``quarantine`` and never reach the watermark; with ``strict`` they
-    fail the job. If ``echo`` is given, the reports are also printed to it.
-    """
+    label_type = f"STRUCT<seq: {ingest.ARRIVAL_ORDER_TYPE}, song_name: STRING, artist: STRING>"
 
     def __init__(
         self,
@@ -75,66 +33,26 @@ class MessageWindowJob(StreamJob):
         super().__init__(spark, job_dir, spec)
         self._strict = strict
         self._echo = echo
-        self._quarantine = Folder(spark, self.folder / "quarantine").create().path
-
-    @abstractmethod
-    def publish(self, closed: DataFrame, number: int) -> None:
-        """Act on the condensed counts of the windows that micro-batch ``number`` closed."""
-
-    @abstractmethod
-    def printout(self, number: int) -> DataFrame:
-        """The reports of one micro-batch, in the order in which they are printed."""
-
-    def events(self, plays: DataFrame) -> DataFrame:
-        """What is counted, given the stream of accepted plays."""
-        return as_events(plays)
-
-    def condense(self, counts: DataFrame) -> DataFrame:
-        """What the job needs of the counts of closed windows; by default their charts."""
-        return self.charts(counts)
-
-    def charts(self, counts: DataFrame) -> DataFrame:
-        return top_k(counts, self.spec.k, ["window_start_ms"])
-
-    def settings(self) -> dict[str, str]:
-        return window_state_settings(self.spark)
-
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        inspected = inspect_messages(stream, self._strict)
-        counts = closed_window_counts(self.events(in_arrival_order(accepted(inspected))), self.spec)
-        quarantine = rejected(inspected).writeStream.format("parquet")
-        return {
-            "windows": counts.writeStream.foreachBatch(self._on_closed),
-            "quarantine": quarantine.option("path", self._quarantine),
-        }
-
-    def _on_closed(self, counts: DataFrame, number: int) -> None:
-        with temporary_scratch(self.spark):
-            # Writing the counts runs the stateful part of the micro-batch once and in full, which
-            # Spark needs to commit the state. Few micro-batches close a window.
-            closed = materialize(self.condense(counts), "closed", reader=self.spark)
-            if not closed.isEmpty():
-                self.publish(closed, number)
-                if self._echo:
-                    print_reports(self.printout(number), self._echo)
-
-    def quarantine(self) -> DataFrame:
-        """The messages rejected so far."""
-        return self.spark.read.schema(REJECT_SCHEMA).parquet(self._quarantine)
-
-
-class ChartStream(MessageWindowJob):
-    """Appends the top songs of each window to ``charts``, whole and once, as it closes."""
+        self.quarantine = BatchLog(spark, self.folder / "quarantine", ingest.REJECT_SCHEMA)
 
     @cached_property
     def sink(self) -> ChartSink:
         return ChartSink(self.spark, self.folder / "charts")
 
-    def publish(self, closed: DataFrame, number: int) -> None:
-        self.sink.append(number, closed, self.run_no)
+    def plays(self, batch: DataFrame, number: int) -> DataFrame:
+        inspected = ingest.inspect_messages(batch, self._strict)
+        parsed = materialize(ingest.without_good_payloads(inspected), "parsed")
+        self.quarantine.append(number, ingest.rejected(parsed))
+        return ingest.in_arrival_order(ingest.accepted(parsed))
+
+    def on_close(self, closed: Windows, number: int) -> None:
+        self.publish(closed, number)
+        if self._echo:
+            print_reports(self.sink.printout(number), self._echo)
 
-    def printout(self, number: int) -> DataFrame:
-        return self.sink.reports(number).orderBy("window_start_ms")
+    def publish(self, closed: Windows, number: int) -> None:
+        """Write to the sink what the job makes of the closed windows."""
+        self.sink.append(number, closed.charts(), self.run_no)
 
     def output(self) -> DataFrame:
         return self.sink.rows()

@@ -1,52 +1,39 @@
 """Sliding-window counts on a stream, with Spark's watermark and state store."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from playtally.config import EARLIEST_TS_MS, ChartSpec
+from playtally.config import EARLIEST_TS_MS, HOURLY, ChartSpec
 from playtally.operators.grouping import aggregate
 from playtally.operators.windows import COUNT_SCHEMA, LABEL, countable
 from playtally.sources.files import Folder
 from playtally.streaming.job import StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_DEFAULTS = {
+_STORE_DEFAULTS = {
     # Open windows of a large catalogue do not fit the heap.
-    f"{_STATE_STORE}.providerClass": (
+    "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def window_state_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for a query with :func:`closed_window_counts`. The session's state store wins."""
-    unset = {key: value for key, value in _STATE_DEFAULTS.items() if not spark.conf.get(key, None)}
-    # Otherwise the filter for late rows trails the watermark by one micro-batch.
-    return {**unset, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
-
-
-def as_events(plays: DataFrame) -> DataFrame:
-    """Countable plays in the form that :func:`closed_window_counts` takes."""
-    return countable(plays).selectExpr("song_id", "ts_ms", "1L AS plays", f"{LABEL} AS label")
-
-
-def closed_window_counts(events: DataFrame, spec: ChartSpec) -> DataFrame:
+def closed_window_counts(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
     """Each song's labelled count in each window, emitted once when the window closes.
 
     All songs of a window come out in the same micro-batch, and its state is then freed. A late
-    event misses its closed windows but counts in the others.
+    play misses its closed windows but counts in the others.
     """
     # Spark's watermark starts at the epoch and would drop anything earlier as late. Moving time
     # forward by a whole number of slides avoids that and leaves the windows as they are.
     shift_ms = ((spec.size_ms - EARLIEST_TS_MS) // spec.slide_ms + 1) * spec.slide_ms
-    timed = events.selectExpr("*", f"timestamp_millis(ts_ms + {shift_ms}) AS event_time")
+    timed = countable(plays).selectExpr("*", f"timestamp_millis(ts_ms + {shift_ms}) AS event_time")
     window = f"window(event_time, '{spec.size_ms} milliseconds', '{spec.slide_ms} milliseconds')"
     counts = aggregate(
         timed.withWatermark("event_time", f"{spec.delay_ms} milliseconds"),
         ["song_id", window],
-        "sum(plays) AS play_count",
-        "max(label) AS label",
+        "count(*) AS play_count",
+        f"max({LABEL}) AS label",
     )
     return counts.selectExpr(
         f"unix_millis(window.start) - {shift_ms} AS window_start_ms",
@@ -62,11 +49,13 @@ class SlidingCountStream(StreamJob):
     """From typed plays, appends every song's count in every closed window to ``counts``."""
 
     def settings(self) -> dict[str, str]:
-        return window_state_settings(self.spark)
+        store = {key: self.spark.conf.get(key, value) for key, value in _STORE_DEFAULTS.items()}
+        # Otherwise the filter for late rows trails the watermark by one micro-batch.
+        return {**store, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        counts = closed_window_counts(as_events(stream), self.spec)
-        return {"counts": counts.writeStream.format("parquet").option("path", self._sink())}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        counts = closed_window_counts(stream, self.spec)
+        return counts.writeStream.format("parquet").option("path", self._sink())
 
     def output(self) -> DataFrame:
         return self.spark.read.schema(COUNT_SCHEMA).parquet(self._sink())

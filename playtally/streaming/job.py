@@ -1,8 +1,6 @@
 """What all streaming jobs share: a folder, a trigger, and a record of their runs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from contextlib import ExitStack
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,34 +32,28 @@ class StreamJob(ABC):
         self._options = {"job": type(self).__name__, **asdict(spec), **pinned}
 
     @abstractmethod
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries by name, complete but for their checkpoint and trigger."""
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        """The job's query, complete but for its checkpoint and trigger."""
 
     @abstractmethod
     def output(self) -> DataFrame:
         """Everything that the job has published so far."""
 
     def settings(self) -> dict[str, str]:
-        """Session settings that apply to this job's queries only."""
+        """Session settings that apply to this job's query only."""
         return {}
 
-    def start(self, stream: DataFrame, once: bool = False) -> list[StreamingQuery]:
+    def start(self, stream: DataFrame, once: bool = False) -> StreamingQuery:
         """Start the job. It checkpoints every 30 seconds, or with ``once`` ends when caught up."""
-        writers = self.writers(stream)
-        self._record_run()
         trigger = {"availableNow": True} if once else {"processingTime": CHECKPOINT_INTERVAL}
-        queries = []
-        with overridden(self.spark, self.settings()), ExitStack() as if_one_fails:
-            for name, writer in writers.items():
-                checkpoint = self.folder / f"checkpoint/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
-                if_one_fails.callback(queries[-1].stop)
-            if_one_fails.pop_all()
-        return queries
+        writer = self.writer(stream).trigger(**trigger)
+        self._record_run()
+        with overridden(self.spark, self.settings()):
+            return writer.start(checkpointLocation=self.folder / "checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived and then stop."""
-        await_all(self.start(stream, once=True))
+        self.start(stream, once=True).awaitTermination()
 
     def _record_run(self) -> None:
         runs = Folder(self.spark, self.folder / "runs").create()
@@ -79,29 +71,21 @@ class MicroBatchJob(StreamJob):
     is missing and repeats nothing.
     """
 
+    # Spark cannot prune a micro-batch's columns by what is later done with it.
+    reads: tuple[str, ...] = ("*",)
+
     @abstractmethod
     def process(self, batch: DataFrame, number: int) -> None:
         """Take in one micro-batch."""
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"main": stream.writeStream.foreachBatch(self._process_in_scratch)}
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        return stream.select(*self.reads).writeStream.foreachBatch(self._process_in_scratch)
 
     def _process_in_scratch(self, batch: DataFrame, number: int) -> None:
         with temporary_scratch(self.spark):
             self.process(batch, number)
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
-
-
 def high_water(rows: DataFrame, time: str, before: int | None = None) -> int | None:
     """The greatest ``time`` seen so far, given the greatest ``before`` these rows."""
     latest = rows.selectExpr(f"max({time})").first()[0]

@@ -3,32 +3,23 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.config import EARLIEST_TS_MS
-from playtally.operators.charts import window_charts, with_report
-from playtally.operators.grouping import aggregate
 from playtally.operators.ingest import in_arrival_order
-from playtally.operators.joins import lookup
-from playtally.operators.leaderboard import board, board_history, board_revisions, revision_seen
-from playtally.operators.windows import (
-    COUNT_COLUMNS,
-    COUNT_SCHEMA,
-    countable,
-    labelled_tally,
-    window_range,
-)
-from playtally.sources.scratch import materialize
-from playtally.sources.stores import BatchLog, VersionedTable
-from playtally.sources.tables import stream_files
-from playtally.streaming.charts import ChartSink, MessageWindowJob
-from playtally.streaming.counts import as_events
+from playtally.operators.leaderboard import board, board_history, board_revisions, with_window_plays
+from playtally.operators.windows import COUNT_COLUMNS, COUNT_SCHEMA, countable, songs_per_window
+from playtally.sources.scratch import materialize, temporary_scratch
+from playtally.sources.stores import VersionedTable
+from playtally.streaming.charts import ChartStream
 from playtally.streaming.job import high_water
+from playtally.streaming.sinks import ChartSink, RevisionSink
+from playtally.streaming.windowed import Windows
 
 _BEFORE_FIRST_BATCH = -1
 
 
-class LeaderboardStream(MessageWindowJob):
+class LeaderboardStream(ChartStream):
     """Appends to ``boards`` the leaderboard as it stands after each window that closes.
 
     Between micro-batches the only state beyond the open windows is ``board``, of at most K songs.
@@ -42,23 +33,17 @@ class LeaderboardStream(MessageWindowJob):
     def sink(self) -> ChartSink:
         return ChartSink(self.spark, self.folder / "boards")
 
-    def publish(self, closed: DataFrame, number: int) -> None:
+    def publish(self, closed: Windows, number: int) -> None:
         if self.board.has(number):
             return
-        opening = self.board.read()
-        self.emit(number, closed, opening)
-        entries = closed.selectExpr(*COUNT_COLUMNS).union(opening)
+        opening, charts = self.board.read(), materialize(closed.charts(), "charts")
+        self.emit(closed, charts, opening, number)
+        entries = charts.selectExpr(*COUNT_COLUMNS).union(opening)
         self.board.replace(board(entries, self.spec.k), number)
 
-    def emit(self, number: int, closed: DataFrame, opening: DataFrame) -> None:
+    def emit(self, closed: Windows, charts: DataFrame, opening: DataFrame, number: int) -> None:
         """Write the boards that lead from ``opening`` through the newly closed windows."""
-        self.sink.append(number, board_history(closed, self.spec, opening), self.run_no)
-
-    def printout(self, number: int) -> DataFrame:
-        return self.sink.reports(number).orderBy("window_start_ms")
-
-    def output(self) -> DataFrame:
-        return self.sink.rows()
+        self.sink.append(number, board_history(charts, self.spec, opening), self.run_no)
 
 
 class SeededLeaderboardStream(LeaderboardStream):
@@ -67,106 +52,46 @@ class SeededLeaderboardStream(LeaderboardStream):
     Each board entry also tells the song's ``window_plays`` in the window that emitted it.
     """
 
-    _EVENTS = """song_id STRING, ts_ms BIGINT, plays BIGINT, label STRUCT<
-        seq: STRUCT<arrived_at: TIMESTAMP, partition_id: BIGINT, msg_offset: BIGINT>,
-        song_name: STRING, artist: STRING>"""
-
-    @cached_property
-    def _seed(self) -> BatchLog:
-        return BatchLog(self.spark, self.folder / "seed", self._EVENTS)
-
     @cached_property
     def sink(self) -> ChartSink:
         return ChartSink(self.spark, self.folder / "boards", extra=("window_plays",))
 
     def seed(self, archive: DataFrame) -> None:
-        """Save the archive's board and its open windows as starting state, unless that is done.
-
-        The plays of the open windows are later fed to the stream ahead of any message. They
-        include the latest play, so the stream's watermark also starts where the archive's ended.
-        """
-        if self._seed.has(0):
+        """Save the archive's board, open windows and latest time as state, unless that is done."""
+        if self.state.newest() is not None:
             return
-        latest_ms = high_water(countable(archive), "ts_ms", EARLIEST_TS_MS)
-        closed = self.spec.last_closed_window(latest_ms)
+        # Archived plays arrived before every message, in the order of their own numbers.
+        positions = ("timestamp(NULL) AS arrived_at", "0L AS partition_id", "seq AS msg_offset")
+        plays = countable(archive).selectExpr("* EXCEPT (seq, arrived_at)", *positions)
+        tallies = self.tallies(in_arrival_order(plays))
+        high_water_ms = high_water(plays, "ts_ms", EARLIEST_TS_MS)
         if not self.board.has(_BEFORE_FIRST_BATCH):
-            charts = window_charts(labelled_tally(archive, self.spec), self.spec)
-            opening = board(charts.where(f"window_start_ms <= {closed}"), self.spec.k)
-            self.board.replace(opening, _BEFORE_FIRST_BATCH)
+            with temporary_scratch(self.spark):
+                charts = self.closed_between(tallies, EARLIEST_TS_MS, high_water_ms).charts()
+                self.board.replace(board(charts, self.spec.k), _BEFORE_FIRST_BATCH)
+        self.save(tallies, high_water_ms, _BEFORE_FIRST_BATCH)
 
-        # Archived plays arrived before every message, in the order of their own numbers.
-        still_open = archive.where(f"ts_ms >= {closed + self.spec.slide_ms}").selectExpr(
-            "* EXCEPT (seq, arrived_at)",
-            "timestamp(NULL) AS arrived_at",
-            "0L AS partition_id",
-            "seq AS msg_offset",
-        )
-        merged = aggregate(
-            as_events(in_arrival_order(still_open)),
-            ["song_id", *window_range(self.spec)],
-            "max(ts_ms) AS ts_ms",
-            "sum(plays) AS plays",
-            "max(label) AS label",
-        )
-        self._seed.append(0, merged, last_closed_window=closed)
-
-    def events(self, plays: DataFrame) -> DataFrame:
-        if not self._seed.has(0):
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
+        if self.state.newest() is None:
             raise RuntimeError("seed the job from an archive before starting it")
-        seeds = stream_files(self.spark, self.folder / "seed", self._EVENTS)
-        return as_events(plays).union(seeds)
+        return super().writer(stream)
 
-    def condense(self, counts: DataFrame) -> DataFrame:
-        return counts.where(f"window_start_ms > {self._seed.note(0)['last_closed_window']}")
-
-    def emit(self, number: int, closed: DataFrame, opening: DataFrame) -> None:
-        key = ["window_start_ms", "song_id"]
-        boards = board_history(materialize(self.charts(closed), "charts"), self.spec, opening)
-        current = boards.join(closed.selectExpr(*key, "play_count AS plays"), key, "left")
-        entries = current.selectExpr("*", "coalesce(plays, 0) AS window_plays")
-        self.sink.append(number, entries, self.run_no)
+    def emit(self, closed: Windows, charts: DataFrame, opening: DataFrame, number: int) -> None:
+        boards = materialize(board_history(charts, self.spec, opening), "boards")
+        self.sink.append(number, with_window_plays(boards, closed.tallies, self.spec), self.run_no)
 
 
 class PerSongLeaderboardStream(LeaderboardStream):
     """Emits the whole leaderboard every time one song's window closes.
 
-    Within a window songs close in chart order. Very few of them change the board, so each
-    distinct board is stored once in ``revisions``, and ``closings`` says which one each song saw.
+    Within a window songs close in chart order. Each of them prints the board, but very few change
+    it, so ``revisions`` stores a board once with the number of times in a row that it is printed.
     """
 
     @cached_property
-    def _revisions(self) -> BatchLog:
-        schema = """window_start_ms BIGINT, revision INT, report STRING,
-            risers ARRAY<STRUCT<behind: BIGINT, song_id: STRING>>"""
-        return BatchLog(self.spark, self.folder / "revisions", schema)
+    def sink(self) -> RevisionSink:
+        return RevisionSink(self.spark, self.folder / "revisions")
 
-    @cached_property
-    def _closings(self) -> BatchLog:
-        schema = """window_start_ms BIGINT, window_end_ms BIGINT, song_id STRING,
-            play_count BIGINT, revision INT"""
-        return BatchLog(self.spark, self.folder / "closings", schema)
-
-    def condense(self, counts: DataFrame) -> DataFrame:
-        return counts
-
-    def emit(self, number: int, closed: DataFrame, opening: DataFrame) -> None:
-        charts = materialize(self.charts(closed), "charts")
-        self._revisions.append(number, with_report(board_revisions(charts, self.spec, opening)))
-        risers = self._revisions.read(number).where("revision = 0")
-        closings = lookup(
-            closed, risers.select("window_start_ms", "risers"), "window_start_ms", "song_id"
-        )
-        self._closings.append(number, revision_seen(closings))
-
-    def printout(self, number: int) -> DataFrame:
-        return self._emissions(number).orderBy("window_start_ms", F.desc("play_count"), "song_id")
-
-    def output(self) -> DataFrame:
-        """One row per closed window and song, with the ``report`` printed when it closed."""
-        return self._emissions(None)
-
-    def _emissions(self, number: int | None) -> DataFrame:
-        board_id = "concat(window_start_ms, '/', revision) AS board_id"
-        closings = self._closings.read(number).selectExpr("*", board_id)
-        reports = self._revisions.read(number).selectExpr(board_id, "report")
-        return lookup(closings, reports, "board_id", "song_id").drop("board_id", "revision")
+    def emit(self, closed: Windows, charts: DataFrame, opening: DataFrame, number: int) -> None:
+        sizes = songs_per_window(closed.tallies, self.spec)
+        self.sink.append(number, board_revisions(charts, sizes, self.spec, opening))

@@ -54,6 +54,8 @@ class LatePlayStream(MicroBatchJob):
     depend on how the stream is cut. It is saved with each batch of output.
     """
 
+    reads = ("seq", "song_id", "user_id", "ts_ms")
+
     def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
         super().__init__(spark, job_dir, spec)
         schema = f"{_PLAY}, watermark_ms BIGINT, windows_missed BIGINT"
@@ -78,6 +80,8 @@ class SessionStream(MicroBatchJob):
     when they come could belong to a session that has been published; they go to ``late``.
     """
 
+    reads = ("song_id", "user_id", "ts_ms")
+
     def __init__(
         self,
         spark: SparkSession,

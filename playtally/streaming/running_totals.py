@@ -18,6 +18,8 @@ from playtally.streaming.job import MicroBatchJob, high_water
 class MilestoneStream(MicroBatchJob):
     """Appends to ``milestones`` each song's 10th, 100th, 1,000th play and so on."""
 
+    reads = ("seq", "song_id", "user_id", "arrived_at")
+
     def __init__(self, spark: SparkSession, job_dir: str) -> None:
         super().__init__(spark, job_dir)
         self._totals = VersionedTable(spark, self.folder / "totals", "song_id STRING, plays BIGINT")
@@ -43,6 +45,8 @@ class MilestoneStream(MicroBatchJob):
 class DecayedScoreStream(MicroBatchJob):
     """Keeps in ``scores`` a popularity per song in which a play halves in weight as it ages."""
 
+    reads = ("song_id", "ts_ms")
+
     def __init__(
         self,
         spark: SparkSession,

@@ -22,12 +22,12 @@ class ArchiveStream(StreamJob):
         super().__init__(spark, job_dir)
         self.archive = Folder(spark, self.folder / "archive").create().path
 
-    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+    def writer(self, stream: DataFrame) -> DataStreamWriter:
         # Spelled out as text, since a timestamp in a folder name is in the session's time zone.
         hour = f"pmod({ARRIVAL_MS}, {DAY_MS}) DIV {HOUR_MS}"
         name = f"concat({utc_date(ARRIVAL_MS)}, 'T', lpad({hour}, 2, '0')) AS utc_hour"
         writer = stream.selectExpr("*", name).writeStream.format("parquet").partitionBy("utc_hour")
-        return {"archive": writer.option("path", self.archive)}
+        return writer.option("path", self.archive)
 
     def output(self) -> DataFrame:
         messages = self.spark.read.schema(f"{MESSAGES}, utc_hour STRING").parquet(self.archive)

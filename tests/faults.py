@@ -15,8 +15,8 @@ def fail_once(monkeypatch, owner: type, method: str) -> None:
 
 
 def forget_last_commit(job_dir: Path) -> None:
-    """Leave a job's checkpoints as a crash just before the end of its last micro-batch would."""
-    for commits in job_dir.glob("checkpoint/*/commits"):
-        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
+    """Leave a job's checkpoint as a crash just before the end of its last micro-batch would."""
+    commits = job_dir / "checkpoint/commits"
+    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)

@@ -66,7 +66,7 @@ def test_charts_are_printed_as_windows_close_and_rejects_do_not_move_time(topic)
     topic.send(as_messages([play(3, "B", 310)]))
     job = topic.run(ChartStream, echo=out)
     assert tuples(job.output(), "song_id", "play_count", "run_no") == [("A", 1, 2)]
-    assert tuples(job.quarantine(), "msg_offset", "reason") == [(50, "missing_field")]
+    assert tuples(job.quarantine.read(), "msg_offset", "reason") == [(50, "missing_field")]
     assert out.getvalue() == (
         "TopK Result [2024-01-15T09:05:00Z - 2024-01-15T10:05:00Z]:\n"
         "  1. Song A by Artist A - 1 plays\n\n"
@@ -75,7 +75,7 @@ def test_charts_are_printed_as_windows_close_and_rejects_do_not_move_time(topic)
 
 def test_a_replayed_batch_or_a_run_without_input_adds_nothing(topic):
     plays = [*SEVEN_PLAYS, play(8, "Z", 86_400)]
-    for delivery in (plays[:2], plays[2:]):
+    for delivery in (plays[:2], plays[2:4], plays[4:]):
         topic.send(as_messages(delivery))
         topic.run(ChartStream, SPEC)
     forget_last_commit(topic.job_dir)
@@ -133,11 +133,11 @@ def test_a_seeded_leaderboard_takes_over_from_the_archive_and_loads_it_once(topi
     ]
 
 
-def test_every_closing_song_reports_the_board_as_it_then_stands(topic):
-    plays = plays_in_order(seed=11)
+def test_every_closing_song_prints_the_board_as_it_then_stands(topic):
+    plays, out = plays_in_order(seed=11), io.StringIO()
     for delivery in (plays[:200], plays[200:]):
         topic.send(as_messages(delivery))
-        job = topic.run(PerSongLeaderboardStream, SPEC)
+        topic.run(PerSongLeaderboardStream, SPEC, echo=out)
 
     counts = brute_force.closed(brute_force.counts(plays, SPEC), plays, SPEC)
     one_by_one = {
@@ -145,16 +145,14 @@ def test_every_closing_song_reports_the_board_as_it_then_stands(topic):
         for start, songs in counts.items()
         for song, entry in brute_force.best(songs, len(songs)).items()
     }
-    expected = {
-        closing: [
+    expected = [
+        [
             f"  {rank}. {name} by Artist {song} - {peak} plays"
             for rank, (song, (peak, name)) in enumerate(brute_force.best(peaks, SPEC.k).items(), 1)
         ]
-        for closing, peaks in brute_force.peaks_so_far(one_by_one).items()
-    }
-    rows = tuples(job.output(), "window_start_ms", "song_id", "report")
-    printed = [((start, song), report.splitlines()[1:]) for start, song, report in rows]
-    assert printed == sorted(expected.items())
+        for peaks in brute_force.peaks_so_far(one_by_one).values()
+    ]
+    assert [report.splitlines()[1:] for report in out.getvalue().split("\n\n")[:-1]] == expected
 
 
 def test_a_subscription_from_latest_skips_the_past_but_not_a_stop(topic):
@@ -168,19 +166,17 @@ def test_a_subscription_from_latest_skips_the_past_but_not_a_stop(topic):
     assert (topic.job_dir / "archive/utc_hour=2024-01-15T10").is_dir()
 
 
-def test_a_started_job_keeps_running_and_leaves_the_session_as_it_was(topic):
-    before = topic.spark.conf.getAll
+def test_a_started_job_keeps_running_and_reads_each_message_once(topic):
     topic.send(as_messages(SEVEN_PLAYS))
-    queries = topic.job(ChartStream).start(topic.subscribe())
+    query = topic.job(ChartStream).start(topic.subscribe())
     try:
         deadline = time.monotonic() + 120
-        while not all(query.lastProgress for query in queries) and time.monotonic() < deadline:
+        while not query.lastProgress and time.monotonic() < deadline:
             time.sleep(0.2)
-        assert all(query.isActive and query.lastProgress.numInputRows == 7 for query in queries)
-        assert topic.spark.conf.getAll == before
+        assert query.isActive and query.lastProgress.numInputRows == 7
+        assert topic.job(ChartStream).output().count() == 25
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def test_kafka_records_become_messages(spark):

@@ -12,6 +12,7 @@ from playtally.config import (
     ChartSpec,
 )
 from playtally.functions.time import iso_instant
+from playtally.operators import pruning
 from playtally.operators.chart_variants import gainer_charts, listener_charts
 from playtally.operators.charts import nest, song_charts, unnest, window_charts, with_report
 from playtally.operators.lateness import delay_sweep, late_plays, live_tallies
@@ -90,11 +91,19 @@ def test_charts_longer_than_sparks_group_limit_are_exact(spark):
     assert rows == brute_force.ranked_rows(brute_force.counts(plays, spec), spec.k)
 
 
-def test_pruning_is_exact_with_negative_and_shortened_tallies(spark):
-    rng, spec = Random(3), ChartSpec(k=3, size_ms=12, slide_ms=1)
-    tallies = [
-        (f"s{rng.randrange(12)}", first, first + rng.randrange(12), rng.randrange(-5, 9))
-        for first in rng.choices(range(-30, 30), k=500)
+@pytest.mark.parametrize("size", [1, 5, 12])
+def test_pruning_is_exact_with_bursts_losses_and_shortened_tallies(spark, monkeypatch, size):
+    monkeypatch.setattr(pruning, "SHORTLIST_FROM_BYTES", 0)
+    rng, spec = Random(size), ChartSpec(k=3, size_ms=size, slide_ms=1)
+    steady = [
+        (f"hit{hit}", first, first + size - 1, 120 // size)
+        for hit in range(3)
+        for first in range(-60, 60)
+    ]
+    weights = [-40, 1, 1, 1, 1, 1, 1, 2, 19, 20, 21, 45, 130]
+    tallies = steady + [
+        (f"s{rng.randrange(90)}", first, first + rng.randrange(size), rng.choice(weights))
+        for first in rng.choices(range(-70, 70), k=900)
     ]
     totals = defaultdict(Counter)
     for song, first, last, plays in tallies:
@@ -105,7 +114,10 @@ def test_pruning_is_exact_with_negative_and_shortened_tallies(spark):
         for start in sorted(totals)
     }
     schema = "song_id STRING, first_window BIGINT, last_window BIGINT, play_count BIGINT"
-    charts = window_charts(spark.createDataFrame(tallies, schema), spec)
+    rows = spark.createDataFrame(tallies, schema)
+    bars = pruning.EntryBars(rows, spec, [], "song_id", "play_count")
+    assert bars.shortlisted(rows).count() < len(tallies) - 100
+    charts = window_charts(rows, spec)
     assert tuples(charts, *RANKED_COLUMNS[:-1]) == brute_force.ranked_rows(positive, spec.k)
 
 
