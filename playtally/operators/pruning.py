@@ -21,7 +21,7 @@ from playtally.operators.windows import clip
 from playtally.sources.scratch import materialize
 
 # Below this size of input, the extra jobs that make a shortlist cost more than they save.
-SHORTLIST_FROM_BYTES = 64 * 1024 * 1024
+SHORTLIST_FROM_BYTES = 32 * 1024 * 1024
 
 # Against a lower bar, chance alone would put too many items on the shortlist.
 _SHORTLIST_FROM_BAR = 7
@@ -71,15 +71,20 @@ class EntryBars:
         """Drop, before any shuffle, the tallies of items that are nowhere near a bar.
 
         The tallies of a window have at most three anchors, so an item that reaches the bar has
-        gained a third of it in one of them. Only tallies within two blocks of such a gain matter.
+        gained a third of it in one of them. Only tallies within two blocks of such a gain matter,
+        and those that reach a block without a high bar. A hash collision merely keeps one more.
         """
         if self._strong_totals is None:
             return tallies
         high = self._bars.where(f"bar >= {_SHORTLIST_FROM_BAR}")
-        guarded = self._lowest_bar(high, blocks_around=3).limit(_MAX_BARS)
+        if high.isEmpty():
+            return tallies
+        around = high.selectExpr(*self._per, "bar", self._nearby_blocks(1))
+        lowest = aggregate(around, self._block, "min(bar) AS bar", "count(*) AS bars")
+        guarded = lowest.where("bars = 3").limit(_MAX_BARS)
         key = f"hash({', '.join([*self._block, self._item])}) AS listed_key"
         shortlist = (
-            self._strong_totals.join(self._lowest_bar(high, blocks_around=1), self._block)
+            self._strong_totals.join(lowest, self._block)
             .where("3 * gained >= bar")
             .selectExpr(*self._per, self._item, self._nearby_blocks(2))
         )
@@ -99,12 +104,6 @@ class EntryBars:
         reach_ms = blocks_around * self._block_ms
         return f"explode(sequence(block - {reach_ms}, block + {reach_ms}, {self._block_ms}L)) block"
 
-    def _lowest_bar(self, bars: DataFrame, blocks_around: int) -> DataFrame:
-        """The lowest bar around each block whose neighbours all have one."""
-        nearby = bars.selectExpr(*self._per, "bar", self._nearby_blocks(blocks_around))
-        lowest = aggregate(nearby, self._block, "min(bar) AS bar", "count(*) AS bars")
-        return lowest.where(f"bars = {2 * blocks_around + 1}").drop("bars")
-
     def contending(self, spans: DataFrame) -> DataFrame:
         """Cut spans down to the blocks in which they reach the bar, before they are spelled out."""
         score, block_ms = self._score, self._block_ms
