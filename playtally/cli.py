@@ -25,7 +25,6 @@ from playtally.sources.topic import (
     KafkaTopic,
 )
 from playtally.streaming.charts import ChartStream
-from playtally.streaming.counts import SlidingCountStream
 from playtally.streaming.job import StreamJob
 from playtally.streaming.leaderboard import (
     LeaderboardStream,
@@ -36,6 +35,7 @@ from playtally.streaming.play_windows import (
     MarketChartStream,
     ProvisionalChartStream,
     ReplayAlertStream,
+    SlidingCountStream,
 )
 from playtally.streaming.plays import DedupStream, LatePlayStream, SessionStream
 from playtally.streaming.running_totals import (
@@ -44,6 +44,7 @@ from playtally.streaming.running_totals import (
     StationBoardStream,
 )
 from playtally.streaming.topic import ArchiveStream, TopicMetricsStream
+from playtally.streaming.watermarked import MessageCountStream
 
 Args = argparse.Namespace
 Parser = argparse.ArgumentParser
@@ -104,7 +105,12 @@ def _run_on_topic(job: StreamJob, args: Args) -> None:
 
 
 def _chart_options(args: Args) -> dict:
-    return {"spec": _spec(args), "strict": args.strict, "echo": None if args.quiet else sys.stdout}
+    return {
+        "spec": _spec(args),
+        "strict": args.strict,
+        "max_ahead_ms": args.max_ahead,
+        "echo": None if args.quiet else sys.stdout,
+    }
 
 
 def charts(spark: SparkSession, args: Args) -> None:
@@ -123,6 +129,11 @@ def leaderboard(spark: SparkSession, args: Args) -> None:
     _run_on_topic(job, args)
 
 
+def counts(spark: SparkSession, args: Args) -> None:
+    """Publish every song's count from the topic as each window closes."""
+    _run_on_topic(MessageCountStream(spark, args.job_dir, _spec(args)), args)
+
+
 def archive(spark: SparkSession, args: Args) -> None:
     """Land every message of the topic in an hourly archive."""
     _run_on_topic(ArchiveStream(spark, args.job_dir), args)
@@ -218,8 +229,11 @@ def _strict_argument(parser: Parser) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on any unusable message")
 
 
-def _quiet_argument(parser: Parser) -> None:
+def _live_chart_arguments(parser: Parser) -> None:
     parser.add_argument("--quiet", action="store_true", help="store reports without printing them")
+    parser.add_argument(
+        "--max-ahead", type=duration, help="reject plays dated this long after their arrival"
+    )
 
 
 def _input_argument(parser: Parser) -> None:
@@ -242,12 +256,13 @@ def build_parser() -> Parser:
             group(sub)
         return sub
 
-    live = (_subscriber_arguments, _chart_arguments, _strict_argument, _quiet_argument)
+    live = (_subscriber_arguments, _chart_arguments, _strict_argument, _live_chart_arguments)
     on_folder = (_input_argument, _stream_arguments, _chart_arguments)
     add(charts, *live)
     variant = add(leaderboard, *live).add_mutually_exclusive_group()
     variant.add_argument("--per-song", action="store_true", help="emit for every song that closes")
     variant.add_argument("--seed-from", metavar="PLAYS", help="archive of plays to start from")
+    add(counts, _subscriber_arguments, _chart_arguments)
     add(archive, _subscriber_arguments)
     add(metrics, _subscriber_arguments)
     add(follow, *on_folder).add_argument("name", choices=_PLAY_JOBS)

@@ -4,11 +4,14 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.config import HOURLY, ChartSpec
 from playtally.models.fitting import vector
 from playtally.operators.audience import PAIR, attributed
+from playtally.operators.charts import window_charts
 from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.joins import HotKeys, lookup
 from playtally.operators.ordering import Chunks, with_preceding
+from playtally.operators.windows import tally
 from playtally.sources.scratch import materialize
 
 SEGMENTS = 8
@@ -67,6 +70,14 @@ def taste_segments(pairs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     return _clustered(_taste_vectors(pairs), segments)
 
 
+def segment_charts(plays: DataFrame, members: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
+    """A chart per window and segment of ``members``. Plays of anyone else are left out."""
+    placed = lookup(plays, members.select("user_id", "segment"), "user_id", "seq")
+    return window_charts(tally(placed, spec, "segment"), spec, per=["segment"]).selectExpr(
+        "window_start_ms", "segment", "rank", "song_id", "play_count"
+    )
+
+
 def recommendations(plays: DataFrame, k: int = 10) -> DataFrame:
     """For each listener, the ``k`` unplayed songs with the most listeners in their segment.
 

@@ -103,3 +103,10 @@ def recording_groups(plays: DataFrame, songs: DataFrame) -> DataFrame:
     return lookup(members, sizes, "group_id", "song_id").selectExpr(
         "song_id", "group_id", "group_size", "group_plays"
     )
+
+
+def as_recordings(plays: DataFrame, groups: DataFrame) -> DataFrame:
+    """Plays with each song id replaced by that of its group in :func:`recording_groups`."""
+    aliases = groups.where("song_id != group_id").select("song_id", "group_id")
+    found = lookup(plays, materialize(aliases, "aliases"), "song_id", "seq", "left")
+    return found.selectExpr("* EXCEPT (song_id, group_id)", "coalesce(group_id, song_id) song_id")

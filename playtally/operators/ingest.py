@@ -14,12 +14,15 @@ REJECT_SCHEMA = """partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP,
 ARRIVAL_ORDER_TYPE = "STRUCT<arrived_at: TIMESTAMP, partition_id: BIGINT, msg_offset: BIGINT>"
 
 
-def inspect_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
+def inspect_messages(
+    messages: DataFrame, strict: bool = False, max_ahead_ms: int | None = None
+) -> DataFrame:
     """Add to every message its decoded fields and, if it is unusable, the ``reason``.
 
     The reason is the first that applies of ``empty``, ``malformed`` (it does not start with a
     strict JSON object), ``missing_field`` (named in ``missing_fields``) and ``bad_time`` (outside
-    the years 1 to 9999). With ``strict`` an unusable message fails the job instead.
+    the years 1 to 9999, or more than ``max_ahead_ms`` after its arrival if that is given). With
+    ``strict`` an unusable message fails the job instead.
     """
     is_object = payload.is_object("raw")
     needs_tags = f"{is_object} AND {payload.is_ambiguous('raw')}"
@@ -36,10 +39,11 @@ def inspect_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
             f"if({is_object}, concat_ws(',', {', '.join(absent)}), '') AS absent",
         )
     )
+    latest = LATEST_TS_MS if max_ahead_ms is None else f"{ARRIVAL_MS} + {max_ahead_ms}"
     reason = rf"""CASE
         WHEN NOT {is_object} THEN if(payload RLIKE r'\S', 'malformed', 'empty')
         WHEN absent != '' THEN 'missing_field'
-        WHEN ts_ms IS NULL OR ts_ms < {EARLIEST_TS_MS} OR ts_ms > {LATEST_TS_MS} THEN 'bad_time'
+        WHEN ts_ms IS NULL OR ts_ms < {EARLIEST_TS_MS} OR ts_ms > {latest} THEN 'bad_time'
         END"""
     results = (
         f"{', '.join(payload.TEXT_FIELDS)}, ts_ms,"

@@ -21,7 +21,7 @@ from playtally.operators.windows import clip
 from playtally.sources.scratch import materialize
 
 # Below this size of input, the extra jobs that make a shortlist cost more than they save.
-SHORTLIST_FROM_BYTES = 32 * 1024 * 1024
+SHORTLIST_FROM_BYTES = 256 * 1024 * 1024
 
 # Against a lower bar, chance alone would put too many items on the shortlist.
 _SHORTLIST_FROM_BAR = 7

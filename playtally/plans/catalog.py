@@ -2,8 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.config import HOURLY, ChartSpec
 from playtally.jobs.song_catalog import SongCatalog
-from playtally.operators.catalog import label_audit, label_versions, recording_groups
+from playtally.operators.catalog import as_recordings, label_audit, label_versions, recording_groups
+from playtally.operators.charts import song_charts
+from playtally.plans import sql_parts as sql
 from playtally.sources.scratch import scratch_folder
 from playtally.sources.tables import read_table
 
@@ -98,3 +101,16 @@ DUPLICATE_SONG_GROUPS_SQL = f"""
     FROM (SELECT song_id, min(other) AS group_id FROM reached GROUP BY ALL)
     JOIN (SELECT song_id, sum(played) AS played FROM sightings GROUP BY ALL) USING (song_id)
     WINDOW members AS (PARTITION BY group_id)"""
+
+
+def recording_chart(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
+    """Chart every window with all ids of a recording counted together, under the least of them."""
+    groups = duplicate_song_groups(spark, data_dir)
+    return song_charts(as_recordings(read_table(spark, data_dir, "plays"), groups), spec)
+
+
+RECORDING_CHART_SQL = f"""
+    WITH recordings AS (
+        SELECT * REPLACE (coalesce(group_id, song_id) AS song_id)
+        FROM {sql.COUNTED} LEFT JOIN ({DUPLICATE_SONG_GROUPS_SQL}) USING (song_id))
+    SELECT {sql.CHART_COLUMNS} FROM {sql.ranked(sql.song_counts(sql.windowed("recordings")))}"""

@@ -55,15 +55,15 @@ def watermark_delay_sweep(
 
 
 WATERMARK_DELAY_SWEEP_SQL = f"""
-    WITH outcomes AS (
+    WITH delays AS (SELECT unnest([0, 1, 10, 60, 300, 3600, 86400]::BIGINT[]) AS delay_s),
+    outcomes AS (
         SELECT delay_s, seq, count(*) FILTER (seen_ms >= window_end_ms + delay_s * 1000) AS missed
-        FROM {sql.windowed(sql.SEQUENCED)},
-             unnest([0, 1, 10, 60, 300, 3600, 86400]::BIGINT[]) delays(delay_s)
-        GROUP BY ALL)
+        FROM {sql.windowed(sql.SEQUENCED)}, delays GROUP BY ALL)
     SELECT delay_s, count(*) FILTER (missed = 0) AS plays_whole,
            count(*) FILTER (missed BETWEEN 1 AND 11) AS plays_partial,
-           count(*) FILTER (missed = 12) AS plays_lost, sum(missed)::BIGINT AS pairs_dropped
-    FROM outcomes GROUP BY ALL"""
+           count(*) FILTER (missed = 12) AS plays_lost,
+           coalesce(sum(missed), 0)::BIGINT AS pairs_dropped
+    FROM delays LEFT JOIN outcomes USING (delay_s) GROUP BY ALL"""
 
 
 def restate_late_charts(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:

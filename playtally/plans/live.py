@@ -16,6 +16,7 @@ from playtally.streaming.leaderboard import (
     PerSongLeaderboardStream,
     SeededLeaderboardStream,
 )
+from playtally.streaming.watermarked import MessageCountStream
 
 STOP_AT_MS = epoch_ms("2025-03-10T18:00Z")
 
@@ -25,6 +26,18 @@ _CLOSED_COUNTS_SQL = f"""{sql.PARSING},
         WHERE window_end_ms + 10000 <= (SELECT max(ts_ms) FROM parsed))"""
 
 
+def stream_message_counts(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
+) -> DataFrame:
+    """From the message stream, emit every song's count as Spark's watermark closes its window."""
+    job = MessageCountStream(spark, scratch_folder(spark, "live-counts"), spec)
+    job.catch_up(stream_messages(spark, data_dir))
+    return job.output()
+
+
+STREAM_MESSAGE_COUNTS_SQL = f"WITH {_CLOSED_COUNTS_SQL} SELECT * FROM closed"
+
+
 def stream_topk_per_window(
     spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY
 ) -> DataFrame:

@@ -7,13 +7,13 @@ from playtally.functions.time import ARRIVAL_DAY
 from playtally.plans import sql_parts as sql
 from playtally.sources.replay import Replay
 from playtally.sources.scratch import scratch_folder
-from playtally.sources.tables import read_table, spread_if_small, stream_table, table_path
-from playtally.streaming.counts import SlidingCountStream
-from playtally.streaming.job import StreamJob
+from playtally.sources.tables import read_table, stream_table
+from playtally.streaming.job import MicroBatchJob
 from playtally.streaming.play_windows import (
     MarketChartStream,
     ProvisionalChartStream,
     ReplayAlertStream,
+    SlidingCountStream,
 )
 from playtally.streaming.plays import DedupStream, LatePlayStream, SessionStream
 from playtally.streaming.running_totals import DecayedScoreStream, MilestoneStream
@@ -31,15 +31,14 @@ _DELIVERIES_SQL = f"""(
           FROM plays GROUP BY delivery_date))"""
 
 
-def _as_backlog(job: StreamJob, data_dir: str) -> DataFrame:
+def _as_backlog(job: MicroBatchJob, data_dir: str) -> DataFrame:
     job.catch_up(stream_table(job.spark, data_dir, "plays"))
     return job.output()
 
 
-def _day_by_day(job: StreamJob, data_dir: str) -> DataFrame:
+def _day_by_day(job: MicroBatchJob, data_dir: str) -> DataFrame:
     """Deliver each day's arrivals in turn, resuming the job from its checkpoint every time."""
-    plays = read_table(job.spark, data_dir, "plays")
-    replay = Replay(spread_if_small(plays, table_path(data_dir, "plays")), ARRIVAL_DAY)
+    replay = Replay(read_table(job.spark, data_dir, "plays"), ARRIVAL_DAY, job.reads)
     for day in replay.waiting():
         replay.deliver(day)
         job.catch_up(replay.stream())

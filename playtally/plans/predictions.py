@@ -2,12 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.config import epoch_ms
+from playtally.config import DAY_MS, ChartSpec, epoch_ms
 from playtally.models import bots, forecast, taste
+from playtally.sources.scratch import materialize
 from playtally.sources.tables import read_table
 
 CUTOFF_MS = epoch_ms("2025-03-09T00:00Z")
 
+_DAILY = ChartSpec(size_ms=DAY_MS, slide_ms=DAY_MS)
+
 
 def forecast_song_plays(
     spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS
@@ -34,6 +37,12 @@ def listener_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return taste.taste_segments(taste.listened_pairs(read_table(spark, data_dir, "plays")))
 
 
+def taste_segment_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart each day separately for each learned taste segment, in place of genre charts."""
+    members = materialize(listener_taste_segments(spark, data_dir), "segments")
+    return taste.segment_charts(read_table(spark, data_dir, "plays"), members, _DAILY)
+
+
 def recommend_songs(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS) -> DataFrame:
     """Recommend to each listener ten songs that they had not played before the cutoff."""
     return taste.recommendations(read_table(spark, data_dir, "plays").where(f"ts_ms < {cutoff_ms}"))

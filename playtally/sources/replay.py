@@ -1,5 +1,7 @@
 """Replaying a stored table to a streaming job, one delivery at a time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from playtally.sources.files import Folder
@@ -14,12 +16,12 @@ class Replay:
     sees part of one.
     """
 
-    def __init__(self, rows: DataFrame, delivery: str) -> None:
+    def __init__(self, rows: DataFrame, delivery: str, columns: Sequence[str] = ("*",)) -> None:
         self._spark = rows.sparkSession
-        self._schema = rows.schema.toDDL()
+        self._schema = rows.select(*columns).schema.toDDL()
         self._folder = Folder(self._spark, scratch_folder(self._spark, "replay"))
         self.inbox = Folder(self._spark, self._folder / "inbox").create().path
-        cut = rows.selectExpr("*", f"{delivery} AS delivery")
+        cut = rows.selectExpr(*columns, f"{delivery} AS delivery")
         cut.write.partitionBy("delivery").parquet(self._folder / "waiting")
 
     def stream(self) -> DataFrame:

@@ -9,6 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.session import is_single_machine
 from playtally.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
@@ -24,7 +25,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
     return _single_machine_root()
 

@@ -36,7 +36,7 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(stream_source(spark, path))
 
 
-def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
+def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
     """Deal out rows whose files are too small to give every core a split.
 
     It pays before costly per-row work such as parsing. Large inputs are left as they are.
@@ -50,10 +50,10 @@ def spread_if_small(rows: DataFrame, path: str) -> DataFrame:
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of a data folder, partitioned for parsing."""
     name = "play_messages"
-    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    return _spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages of a data folder as one streamed backlog, partitioned for parsing."""
     name = "play_messages"
-    return spread_if_small(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    return _spread_if_small(stream_table(spark, data_dir, name), table_path(data_dir, name))

@@ -17,7 +17,8 @@ class ChartStream(WindowJob):
     """Appends the top songs of each window to ``charts``, whole and once, as it closes.
 
     Rejected messages go to ``quarantine`` before they can move event time; with ``strict`` they
-    fail the job. If ``echo`` is given the reports are also printed to it, at least once each.
+    fail the job. ``max_ahead_ms`` keeps a device with a fast clock from closing everyone's windows.
+    If ``echo`` is given the reports are also printed to it, at least once each.
     """
 
     label_type = f"STRUCT<seq: {ingest.ARRIVAL_ORDER_TYPE}, song_name: STRING, artist: STRING>"
@@ -28,10 +29,12 @@ class ChartStream(WindowJob):
         job_dir: str,
         spec: ChartSpec = HOURLY,
         strict: bool = False,
+        max_ahead_ms: int | None = None,
         echo: TextIO | None = None,
     ) -> None:
         super().__init__(spark, job_dir, spec)
         self._strict = strict
+        self._max_ahead_ms = max_ahead_ms
         self._echo = echo
         self.quarantine = BatchLog(spark, self.folder / "quarantine", ingest.REJECT_SCHEMA)
 
@@ -40,7 +43,7 @@ class ChartStream(WindowJob):
         return ChartSink(self.spark, self.folder / "charts")
 
     def plays(self, batch: DataFrame, number: int) -> DataFrame:
-        inspected = ingest.inspect_messages(batch, self._strict)
+        inspected = ingest.inspect_messages(batch, self._strict, self._max_ahead_ms)
         parsed = materialize(ingest.without_good_payloads(inspected), "parsed")
         self.quarantine.append(number, ingest.rejected(parsed))
         return ingest.in_arrival_order(ingest.accepted(parsed))

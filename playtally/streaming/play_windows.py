@@ -7,7 +7,7 @@ from playtally.functions.time import ARRIVAL_MS, utc_date
 from playtally.operators.audience import heavy_replays
 from playtally.operators.grouping import top_k
 from playtally.operators.joins import lookup
-from playtally.operators.windows import window_counts
+from playtally.operators.windows import COUNT_SCHEMA
 from playtally.sources.scratch import materialize
 from playtally.sources.stores import BatchLog, VersionedTable
 from playtally.streaming.job import high_water
@@ -16,6 +16,23 @@ from playtally.streaming.windowed import WindowJob, Windows
 _RANKED = "rank BIGINT, song_id STRING, play_count BIGINT"
 
 
+class SlidingCountStream(WindowJob):
+    """Appends to ``counts`` every song's labelled count in each window, once, as it closes."""
+
+    reads = ("seq", "song_id", "ts_ms", "song_name", "artist")
+    label_type = "STRUCT<seq: BIGINT, song_name: STRING, artist: STRING>"
+
+    def __init__(self, spark: SparkSession, job_dir: str, spec: ChartSpec = HOURLY) -> None:
+        super().__init__(spark, job_dir, spec)
+        self._counts = BatchLog(spark, self.folder / "counts", COUNT_SCHEMA)
+
+    def on_close(self, closed: Windows, number: int) -> None:
+        self._counts.append(number, closed.counts())
+
+    def output(self) -> DataFrame:
+        return self._counts.read()
+
+
 class ProvisionalChartStream(WindowJob):
     """After every delivery, charts the open windows from the plays that have arrived so far.
 
@@ -35,8 +52,7 @@ class ProvisionalChartStream(WindowJob):
         arrived_ms = high_water(batch, ARRIVAL_MS)
         if arrived_ms is None or self.serving.has(number):
             return
-        counts = still_open.only(window_counts(still_open.tallies, self.spec))
-        charts = top_k(counts, self.spec.k, ["window_start_ms"])
+        charts = top_k(still_open.counts(), self.spec.k, ["window_start_ms"])
         dated = charts.selectExpr("*", f"{utc_date(f'{arrived_ms}L')} AS delivery_date")
         self.history.append(number, dated)
         self.serving.replace(self.history.read(number), number)

@@ -1,11 +1,17 @@
-"""Sliding-window counts on a stream, with Spark's watermark and state store."""
+"""Sliding-window counts on a stream, with Spark's watermark and state store.
+
+This gives a streaming DataFrame that any Spark sink or further streaming operator can take. The
+price is a state row for every song in each of its open windows.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from playtally.config import EARLIEST_TS_MS, HOURLY, ChartSpec
 from playtally.operators.grouping import aggregate
+from playtally.operators.ingest import accepted, in_arrival_order, inspect_messages
 from playtally.operators.windows import COUNT_SCHEMA, LABEL, countable
+from playtally.session import is_single_machine
 from playtally.sources.files import Folder
 from playtally.streaming.job import StreamJob
 
@@ -45,16 +51,25 @@ def closed_window_counts(plays: DataFrame, spec: ChartSpec = HOURLY) -> DataFram
     )
 
 
-class SlidingCountStream(StreamJob):
-    """From typed plays, appends every song's count in every closed window to ``counts``."""
+class MessageCountStream(StreamJob):
+    """From raw messages, appends every song's count in every closed window to ``counts``.
+
+    Messages that are not plays are left out before they can move the watermark.
+    """
 
     def settings(self) -> dict[str, str]:
-        store = {key: self.spark.conf.get(key, value) for key, value in _STORE_DEFAULTS.items()}
+        defaults = dict(_STORE_DEFAULTS)
+        if is_single_machine(self.spark):
+            # State partitions are never coalesced, and each of them commits every micro-batch.
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["spark.sql.shuffle.partitions"] = str(cores)
+        chosen = {key: self.spark.conf.get(key, value) for key, value in defaults.items()}
         # Otherwise the filter for late rows trails the watermark by one micro-batch.
-        return {**store, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+        return {**chosen, "spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        counts = closed_window_counts(stream, self.spec)
+        plays = in_arrival_order(accepted(inspect_messages(stream)))
+        counts = closed_window_counts(plays, self.spec)
         return counts.writeStream.format("parquet").option("path", self._sink())
 
     def output(self) -> DataFrame:

@@ -1,9 +1,9 @@
-"""The base of the jobs that chart sliding windows on a stream.
+"""The base of the jobs that count and chart sliding windows on a stream.
 
-Spark's windowed aggregation, which :mod:`playtally.streaming.counts` uses, keeps a state row for
-every key in each of its windows and cannot be read while a window is open. That suits a job that
-emits all those rows. A chart needs a hundred of them, so these jobs keep tallies instead, one row
-per key and slide, and chart the closing windows with the batch operators.
+Spark's windowed aggregation, which :mod:`playtally.streaming.watermarked` offers, shuffles and
+stores a row for every song in each of its windows, and cannot be read while a window is open. A
+chart needs a hundred of those rows. So these jobs keep tallies instead, one row per song and
+slide, and hand the closing windows to the batch operators. Both ways give the same counts.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,13 @@ from pyspark.sql import DataFrame
 
 from playtally.config import EARLIEST_TS_MS, LATEST_TS_MS, ChartSpec
 from playtally.operators.charts import window_charts
-from playtally.operators.windows import countable, labelled_tally, merge_tallies, tally
+from playtally.operators.windows import (
+    countable,
+    labelled_tally,
+    merge_tallies,
+    tally,
+    window_counts,
+)
 from playtally.sources.stores import VersionedTable
 from playtally.streaming.job import MicroBatchJob, high_water
 
@@ -33,6 +39,9 @@ class Windows:
         """Keep the rows of these windows; the tallies also reach, incompletely, into others."""
         return rows.where(f"window_start_ms BETWEEN {self.first_ms} AND {self.last_ms}")
 
+    def counts(self) -> DataFrame:
+        return self.only(window_counts(self.tallies, self.spec))
+
     def charts(self, *per: str) -> DataFrame:
         return self.only(window_charts(self.tallies, self.spec, per))
 

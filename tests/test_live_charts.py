@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.config import HOUR_MS, ChartSpec
+from playtally.operators.windows import COUNT_COLUMNS
 from playtally.sources.stores import VersionedTable
 from playtally.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
 from playtally.streaming.charts import ChartStream
@@ -16,6 +17,7 @@ from playtally.streaming.leaderboard import (
     SeededLeaderboardStream,
 )
 from playtally.streaming.topic import ArchiveStream
+from playtally.streaming.watermarked import MessageCountStream
 from tests import brute_force
 from tests.brute_force import RANKED_COLUMNS
 from tests.faults import fail_once, forget_last_commit
@@ -29,7 +31,7 @@ class Topic:
 
     def __init__(self, spark, root):
         self.spark, self.inbox, self.job_dir = spark, root / "topic", root / "job"
-        self.inbox.mkdir()
+        self.inbox.mkdir(parents=True)
 
     def send(self, messages):
         deliver(self.inbox, table("play_messages", messages))
@@ -85,6 +87,31 @@ def test_a_replayed_batch_or_a_run_without_input_adds_nothing(topic):
     assert tuples(charts, *RANKED_COLUMNS) == expected
 
 
+def test_charts_agree_with_sparks_own_watermark_on_late_and_ancient_plays(spark, tmp_path):
+    settings, every_song = spark.conf.getAll, ChartSpec(k=500)
+    plays = [play(-1, "E", 0, ts_ms=-1), *brute_force.random_plays(seed=12)]
+    outputs = []
+    for kind in (ChartStream, MessageCountStream):
+        topic = Topic(spark, tmp_path / kind.__name__)
+        for delivery in (plays[:150], plays[150:300], plays[300:]):
+            topic.send(as_messages(delivery))
+            job = topic.run(kind, every_song)
+        outputs.append(tuples(job.output(), *COUNT_COLUMNS))
+
+    complete = brute_force.closed(brute_force.counts(plays, every_song), plays, every_song)
+    plays_in_all = sum(count for songs in complete.values() for count, _ in songs.values())
+    assert outputs[0] == outputs[1]
+    assert 0 < sum(row[-1] for row in outputs[0]) < plays_in_all
+    assert spark.conf.getAll == settings
+
+
+def test_a_fast_clock_can_be_kept_from_closing_windows(topic):
+    topic.send(as_messages([play(1, "A", 61), play(2, "B", 86_400)]))
+    job = topic.run(ChartStream, max_ahead_ms=60_000)
+    assert job.output().collect() == []
+    assert tuples(job.quarantine.read(), "msg_offset", "reason") == [(2, "bad_time")]
+
+
 def test_a_strict_job_fails_on_a_reject_and_leaves_nothing_running(topic):
     topic.send([*as_messages(SEVEN_PLAYS), message(9, "")])
     with pytest.raises(StreamingQueryException, match="rejected message 0/9: empty"):

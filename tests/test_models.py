@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from playtally.config import HOUR_MS
-from playtally.models import bots, forecast
+from playtally.models import bots, forecast, taste
 from playtally.plans import predictions
 from playtally.plans import sql_parts as sql
 from playtally.plans.predictions import CUTOFF_MS
@@ -120,6 +120,20 @@ def test_segments_hold_a_songs_listeners_together(spark, sample_dir):
     assert cohesion >= 1.5 * ((fans.sum() / audience.sum()) ** 2).sum()
 
 
+def test_segment_charts_count_each_segments_own_listeners(spark, awkward_dir):
+    members = predictions.listener_taste_segments(spark, awkward_dir)
+    charts = taste.segment_charts(read_table(spark, awkward_dir, "plays"), members)
+    assert_matches_sql(
+        charts.toArrow(),
+        with_result(awkward_dir, members.toArrow()),
+        f"""WITH counts AS (
+            SELECT window_start_ms, segment, song_id, count(*) AS play_count
+            FROM {sql.windowed(sql.COUNTED)} JOIN result USING (user_id) GROUP BY ALL)
+        SELECT window_start_ms, segment, rank, song_id, play_count
+        FROM {sql.ranked("counts", by="window_start_ms, segment")}""",
+    )
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_recommendations_are_new_complete_and_better_than_popularity(request, spark, tables):
     data_dir = request.getfixturevalue(tables)

@@ -8,11 +8,11 @@ from playtally.plans import partners, play_streams, topic
 from playtally.sources.schemas import PLAYS, TABLES
 from playtally.sources.stores import VersionedTable
 from playtally.sources.tables import read_table, stream_files, table_path
-from playtally.streaming.counts import SlidingCountStream
 from playtally.streaming.play_windows import (
     MarketChartStream,
     ProvisionalChartStream,
     ReplayAlertStream,
+    SlidingCountStream,
 )
 from playtally.streaming.plays import DedupStream, LatePlayStream, SessionStream
 from playtally.streaming.running_totals import (
@@ -68,17 +68,14 @@ def feed(spark, tmp_path):
     return run
 
 
-def test_late_plays_count_only_in_open_windows_and_closed_ones_leave_no_state(spark, feed):
-    settings = spark.conf.getAll
+def test_late_plays_count_only_in_open_windows_and_closed_ones_leave_no_state(feed):
     feed(SlidingCountStream, [play(1, "A", 0), play(2, "B", 310), play(3, "E", 0, ts_ms=-1)])
     feed(SlidingCountStream, [play(4, "L", 200), play(5, "X", -7200)])
     job = feed(SlidingCountStream, [play(6, "Z", 86_400)])
 
     windows = dict(tuples(job.output().groupBy("song_id").count()))
     assert windows == {"A": 12, "B": 12, "E": 12, "L": 11}
-    state = spark.read.format("statestore").load(job.folder / "checkpoint")
-    assert tuples(state, "key.song_id") == [("Z",)] * 12
-    assert spark.conf.getAll == settings
+    assert tuples(job.state.read(), "song_id") == [("Z",)]
 
 
 def test_a_copy_is_recognised_after_any_time(feed):
