@@ -20,8 +20,9 @@ def _examples(rows: DataFrame, features: Sequence[str], target: str) -> DataFram
 
 
 def _weighted_sum(features: Sequence[str], weights: Sequence[float], intercept: float) -> str:
-    terms = (f"{weight}D * double({feature})" for feature, weight in zip(features, weights))
-    return " + ".join([f"{intercept}D", *terms])
+    """Weights are cut to seven digits; the rest depends on the order in which tasks finished."""
+    terms = (f"{weight:.7g}D * double({feature})" for feature, weight in zip(features, weights))
+    return " + ".join([f"{intercept:.7g}D", *terms])
 
 
 def fit_linear(rows: DataFrame, features: Sequence[str], target: str) -> str:

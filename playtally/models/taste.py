@@ -12,12 +12,14 @@ from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.joins import HotKeys, lookup
 from playtally.operators.ordering import Chunks, with_preceding
 from playtally.operators.windows import tally
+from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
 SEGMENTS = 8
 
 _AXES = tuple(f"x{axis}" for axis in range(16))
 _SMOOTHING_STEPS = 3
+_LISTENERS_PER_TASK = 2500
 _LISTENERS_PER_SEGMENT = 1000
 _MAX_SEGMENTS = 128
 _PAGE = 1024
@@ -58,8 +60,11 @@ def _taste_vectors(pairs: DataFrame) -> DataFrame:
 
 
 def _clustered(vectors: DataFrame, segments: int) -> DataFrame:
-    points = vectors.select("user_id", "song_count", vector(_AXES))
-    if vectors.isEmpty():
+    listeners, tasks = vectors.count(), shuffle_partitions(vectors.sparkSession)
+    # K-means picks its starts by position, so a fixed layout is what makes it repeatable.
+    laid_out = vectors.repartition(min(listeners // _LISTENERS_PER_TASK + 1, tasks), "user_id")
+    points = laid_out.sortWithinPartitions("user_id").select("user_id", "song_count", vector(_AXES))
+    if not listeners:
         return points.selectExpr("user_id", "1L AS segment", "song_count")
     model = KMeans(k=segments, seed=1, maxIter=10, tol=0.01).fit(points)
     return model.transform(points).selectExpr("user_id", "prediction + 1L AS segment", "song_count")

@@ -1,11 +1,11 @@
-"""Iterative graph algorithms. Each iteration is written out, so losing an executor loses little."""
+"""Iterative graph algorithms. Progress is written out, so losing an executor loses little."""
 
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.grouping import aggregate
@@ -15,6 +15,8 @@ from playtally.sources.scratch import materialize
 
 # A task with fewer links than this would spend its time starting up.
 _LINK_BYTES = 512 * 1024
+_ITERATIONS_PER_WRITE = 5
+_HUB = -1
 
 
 def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
@@ -90,42 +92,45 @@ def page_rank(
     """Weighted PageRank of ``node`` over edges ``node, target, weight``, from equal scores.
 
     A node without edges spreads its score over all nodes. That and the random jump give every
-    node the same amount, namely an equal part of whatever did not flow along an edge, so each
-    iteration is a single job that measures its own total as it is written.
+    node the same amount, which one extra *hub* node holds on behalf of all. An iteration is then a
+    single join and sum, with no global total to wait for in between.
     """
     # Numbers are far cheaper to join on than names. They are fixed by being written.
     numbered = materialize(nodes.selectExpr("node", "monotonically_increasing_id() AS id"), "nodes")
-    links = materialize(_numbered_links(numbered, edges), "links")
-    inflows = numbered.selectExpr("id", "0D AS inflow")
     size = max(numbered.count(), 1)
-    base = 1 / size
+    links = materialize(_links_with_hub(numbered, edges, size, damping), "links")
+    held = nodes.sparkSession.range(1).selectExpr(f"{_HUB}L AS id", f"{1 / size}D AS amount")
 
-    # The links are partitioned once and stay put; only scores move.
-    hot = HotKeys(links, "id")
-    key = ["id", "salt"]
+    # The links are partitioned once and stay put; only amounts move.
+    hot, key = HotKeys(links, "id"), ["id", "salt"]
     tasks = min(shuffle_partitions(links.sparkSession), input_bytes(links) // _LINK_BYTES + 1)
     placed = hot.spread(links, "target").repartition(tasks, *key).sortWithinPartitions(*key)
     placed.persist()
     try:
-        for _ in range(iterations):
-            flows = aggregate(
-                placed.join(hot.copy(inflows), key),
-                ["target AS id"],
-                f"{damping}D * sum(share * (inflow + {base}D)) AS inflow",
-            )
-            flowed = Observation()
-            inflows = materialize(flows.observe(flowed, F.expr("sum(inflow) AS total")), "inflows")
-            base = (1 - (flowed.get["total"] or 0)) / size
+        for left in reversed(range(iterations)):
+            flows = placed.join(hot.copy(held), key)
+            held = aggregate(flows, ["target AS id"], "sum(share * amount) AS amount")
+            if left % _ITERATIONS_PER_WRITE == 0:
+                held = materialize(held, "ranks")
     finally:
         placed.unpersist()
-    return numbered.join(inflows, "id").selectExpr("node", f"inflow + {base}D AS score")
+    common = held.where(f"id = {_HUB}").selectExpr("sum(amount)").scalar()
+    return numbered.join(held, "id", "left").select(
+        "node", (F.expr("coalesce(amount, 0)") + common).alias("score")
+    )
 
 
-def _numbered_links(numbered: DataFrame, edges: DataFrame) -> DataFrame:
-    """``id, target, share``, with an empty loop on each node so that none drops out of a sum."""
-    totals = aggregate(edges, ["node"], "sum(weight) AS total").join(numbered, "node")
-    leaving = lookup(edges, materialize(totals, "out-weights"), "node", "target")
+def _links_with_hub(numbered: DataFrame, edges: DataFrame, size: int, damping: float) -> DataFrame:
+    """``id, target, share``: the part of a node's amount that each iteration hands to another."""
+    totals = aggregate(edges, ["node"], "sum(weight) AS total")
+    sources = materialize(numbered.join(totals, "node", "left"), "out-weights")
     targets = numbered.selectExpr("node AS target", "id AS target_id")
-    links = lookup(leaving, targets, "target", "node", hot=HotKeys(edges, "target"))
-    loops = numbered.selectExpr("id", "id AS target", "0D AS share")
-    return loops.union(links.selectExpr("id", "target_id", "weight / total"))
+    leaving = lookup(edges, sources, "node", "target")
+    along_edges = lookup(leaving, targets, "target", "node", hot=HotKeys(edges, "target"))
+    leak = f"if(total IS NULL, 1, {1 - damping}D) / {size} AS share"
+    own = sources.selectExpr("id", f"{_HUB}L AS target", leak).union(
+        along_edges.selectExpr("id", "target_id", f"{damping}D * weight / total")
+    )
+    # The hub's amount belongs to every node, so it follows the links of all of them.
+    shared = aggregate(own, ["target"], "sum(share) AS share")
+    return own.union(shared.selectExpr(f"{_HUB}L", "target", "share"))

@@ -19,7 +19,8 @@ def top_k(rows: DataFrame, k: int, by: Sequence[str] = (), order: str = CHART_OR
     """The first ``k`` rows of each group in a total ``order``, numbered from 1 as ``rank``.
 
     Spark cuts every group to ``k`` rows before the shuffle, so a large group never lands in one
-    task. It stops doing so above a configured ``k``; salted groups then make the first cut.
+    task, and without groups only the final ``k`` rows are numbered. It stops doing so above a
+    configured ``k``; salted groups then make the first cut.
     """
     if k >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         salt = f"pmod(xxhash64({', '.join(rows.columns)}), {shuffle_partitions(rows.sparkSession)})"

@@ -9,6 +9,7 @@ bar, everything is kept.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,18 +38,20 @@ class EntryBars:
         self, tallies: DataFrame, spec: ChartSpec, per: Sequence[str], item: str, score: str
     ) -> None:
         self._spec, self._per, self._item, self._score = spec, list(per), item, score
-        self._block_ms = spec.slide_ms * -(-spec.size_ms // (2 * spec.slide_ms))
+        self._block_ms = spec.slide_ms * ceil(spec.size_ms / spec.slide_ms / 2)
         self._anchor = ceil_to("first_window", self._block_ms)
         self._block = [*per, "block"]
 
-        totals = self._block_totals(tallies)
-        cuts = top_k(totals, spec.k, self._block, f"sure DESC, {item}").where(f"rank = {spec.k}")
-        self._strong_totals = None
-        if input_bytes(tallies) >= SHORTLIST_FROM_BYTES:
-            strong = totals.where(f"3 * gained >= {_SHORTLIST_FROM_BAR}").selectExpr("*", "0L")
-            both = materialize(cuts.union(strong), "block-totals")
-            cuts, self._strong_totals = both.where("rank > 0"), both.where("rank = 0")
+        self._totals = self._block_totals(tallies)
+        self._large = input_bytes(tallies) >= SHORTLIST_FROM_BYTES
+        if self._large:
+            # Most totals are a single play, which can neither set a useful bar nor come near one.
+            self._totals = materialize(self._totals.where("gained > 1"), "block-totals")
+        ranked = top_k(self._totals, spec.k, self._block, f"sure DESC, {item}")
+        cuts = ranked.where(f"rank = {spec.k}")
         self._bars = cuts.selectExpr(*self._block, "sure AS bar", f"{item} AS bar_item")
+        if self._large:
+            self._bars = materialize(self._bars, "bars")
 
     def _block_totals(self, tallies: DataFrame) -> DataFrame:
         """Per item and block, the score it is ``sure`` of throughout, and what it ``gained``.
@@ -74,17 +77,15 @@ class EntryBars:
         gained a third of it in one of them. Only tallies within two blocks of such a gain matter,
         and those that reach a block without a high bar. A hash collision merely keeps one more.
         """
-        if self._strong_totals is None:
-            return tallies
         high = self._bars.where(f"bar >= {_SHORTLIST_FROM_BAR}")
-        if high.isEmpty():
+        if not self._large or high.isEmpty():
             return tallies
         around = high.selectExpr(*self._per, "bar", self._nearby_blocks(1))
         lowest = aggregate(around, self._block, "min(bar) AS bar", "count(*) AS bars")
         guarded = lowest.where("bars = 3").limit(_MAX_BARS)
         key = f"hash({', '.join([*self._block, self._item])}) AS listed_key"
         shortlist = (
-            self._strong_totals.join(lowest, self._block)
+            self._totals.join(lowest, self._block)
             .where("3 * gained >= bar")
             .selectExpr(*self._per, self._item, self._nearby_blocks(2))
         )

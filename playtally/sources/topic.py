@@ -6,6 +6,7 @@ Either way a subscription is a stream of ``partition_id, msg_offset, arrived_at,
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playtally.sources.files import Folder
@@ -105,8 +106,9 @@ class FolderTopic:
             saved.write_json("start.json", start)
         if saved.read_json("start.json") == "earliest":
             return messages
+        one_per_partition = F.broadcast(skipped.read())
         return (
-            messages.join(skipped.read(), "partition_id", "left")
+            messages.join(one_per_partition, "partition_id", "left")
             .where("skip_to IS NULL OR msg_offset > skip_to")
             .drop("skip_to")
         )

@@ -10,7 +10,7 @@ from playtally.plans import sql_parts as sql
 from playtally.plans.predictions import CUTOFF_MS
 from playtally.sources.tables import read_table
 from tests.comparison import assert_matches_sql, connect
-from tests.rows import frame, play
+from tests.rows import frame, play, tuples
 
 HOURLY_SQL = f"""(
     SELECT song_id, {sql.rounded_down("ts_ms", HOUR_MS)} AS hour_ms, count(*) AS play_count
@@ -162,6 +162,12 @@ def test_recommendations_are_new_complete_and_better_than_popularity(request, sp
         assert count("result NATURAL JOIN later") > count("popular NATURAL JOIN later")
 
 
+def test_recommendations_do_not_depend_on_later_plays_or_on_layout(spark, tiny_dir):
+    earlier = read_table(spark, tiny_dir, "plays").where(f"ts_ms < {CUTOFF_MS}")
+    shuffled = taste.recommendations(earlier.repartition(5, "artist"))
+    assert tuples(shuffled) == tuples(predictions.recommend_songs(spark, tiny_dir))
+
+
 @pytest.mark.parametrize("hours", [[], [-1], [0], [-2, -1, 0], [-20_000]], ids=str)
 def test_predictions_stay_finite_with_next_to_no_history(spark, hours):
     rows = [play(seq, "A", 0, ts_ms=CUTOFF_MS + hour * HOUR_MS) for seq, hour in enumerate(hours)]
