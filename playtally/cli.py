@@ -71,15 +71,11 @@ def duration(text: str) -> int:
     return int(match[1]) * _UNITS_MS[match[2]]
 
 
-def _spec(args: Args) -> ChartSpec:
-    return ChartSpec(args.k, args.window, args.slide, args.delay)
-
-
 def _spec_option(target: Callable, args: Args) -> dict[str, ChartSpec]:
     """The chart options as a keyword for a job or query, if it has a use for them."""
     if "spec" in inspect.signature(target).parameters:
-        return {"spec": _spec(args)}
-    if _spec(args) != HOURLY:
+        return {"spec": args.spec}
+    if args.spec != HOURLY:
         raise SystemExit(f"{args.name} takes no chart options")
     return {}
 
@@ -106,7 +102,7 @@ def _run_on_topic(job: StreamJob, args: Args) -> None:
 
 def _chart_options(args: Args) -> dict:
     return {
-        "spec": _spec(args),
+        "spec": args.spec,
         "strict": args.strict,
         "max_ahead_ms": args.max_ahead,
         "echo": None if args.quiet else sys.stdout,
@@ -131,7 +127,7 @@ def leaderboard(spark: SparkSession, args: Args) -> None:
 
 def counts(spark: SparkSession, args: Args) -> None:
     """Publish every song's count from the topic as each window closes."""
-    _run_on_topic(MessageCountStream(spark, args.job_dir, _spec(args)), args)
+    _run_on_topic(MessageCountStream(spark, args.job_dir, args.spec), args)
 
 
 def archive(spark: SparkSession, args: Args) -> None:
@@ -154,13 +150,13 @@ def follow(spark: SparkSession, args: Args) -> None:
 def market_charts(spark: SparkSession, args: Args) -> None:
     """Publish a chart per market from a folder that receives typed plays."""
     listeners = _read(spark, args.listeners, schemas.LISTENERS)
-    job = MarketChartStream(spark, args.job_dir, listeners, _spec(args))
+    job = MarketChartStream(spark, args.job_dir, listeners, args.spec)
     _run(job, stream_files(spark, args.input, schemas.PLAYS), args)
 
 
 def station_boards(spark: SparkSession, args: Args) -> None:
     """Keep a leaderboard per station from a folder that receives station charts."""
-    job = StationBoardStream(spark, args.job_dir, _spec(args))
+    job = StationBoardStream(spark, args.job_dir, args.spec)
     _run(job, stream_files(spark, args.input, schemas.STATION_CHARTS), args)
 
 
@@ -173,7 +169,7 @@ def ingest(spark: SparkSession, args: Args) -> None:
 def backfill(spark: SparkSession, args: Args) -> None:
     """Rebuild every window's report from stored raw messages."""
     messages = _read(spark, args.input, schemas.MESSAGES)
-    backfill_reports(messages, args.output, _spec(args), args.strict)
+    backfill_reports(messages, args.output, args.spec, args.strict)
 
 
 def publish(spark: SparkSession, args: Args) -> None:
@@ -195,8 +191,8 @@ def query(spark: SparkSession, args: Args) -> None:
 
 def _chart_arguments(parser: Parser) -> None:
     parser.add_argument("--k", type=int, default=HOURLY.k, help="songs per chart (100)")
-    parser.add_argument("--window", type=duration, default=HOURLY.size_ms, help="its length (60m)")
-    parser.add_argument("--slide", type=duration, default=HOURLY.slide_ms, help="its step (5m)")
+    parser.add_argument("--window", type=duration, default=HOURLY.size_ms, help="length (60m)")
+    parser.add_argument("--slide", type=duration, default=HOURLY.slide_ms, help="window step (5m)")
     parser.add_argument(
         "--delay", type=duration, default=HOURLY.delay_ms, help="allowance for disorder (10s)"
     )
@@ -279,6 +275,12 @@ def build_parser() -> Parser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(argv)
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    if "k" in args:
+        try:
+            args.spec = ChartSpec(args.k, args.window, args.slide, args.delay)
+        except ValueError as error:
+            parser.error(str(error))
     spark = SparkSession.getActiveSession() or build_session(f"playtally-{args.command.__name__}")
     args.command(spark, args)

@@ -9,9 +9,10 @@ _POWERS_OF_TEN = f"array({', '.join(f'{10**digits}L' for digits in range(1, 19))
 
 
 def milestones(plays: DataFrame, totals: DataFrame) -> DataFrame:
-    """The plays that bring their song to a power of ten, counting on from ``song_id, plays``.
+    """The plays that bring their song to a power of ten, counting on from ``totals``.
 
-    Counts per chunk show which chunk holds each milestone, and only there are plays numbered.
+    ``totals`` has each song's earlier ``plays``, in one row or several. Counts per chunk show
+    which chunk holds each milestone, and only there are plays numbered.
     """
     order = ["song_id", "seq"]
     chunked = Chunks(plays.selectExpr(*order), order).assign(plays)

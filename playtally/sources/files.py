@@ -30,7 +30,7 @@ class Folder:
         return self._files.exists(self._locate(name))
 
     def is_file(self, name: str = "") -> bool:
-        return self._files.getFileStatus(self._locate(name)).isFile()
+        return self.exists(name) and self._files.getFileStatus(self._locate(name)).isFile()
 
     def names(self, under: str = "") -> list[str]:
         """The sorted names directly inside the folder, or inside its subfolder ``under``."""

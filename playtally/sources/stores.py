@@ -13,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from playtally.sources.files import Folder
 
+Reducer = Callable[[DataFrame], DataFrame]
+
 _NOTE = "_note.json"
+_MAX_EXTENSIONS = 16
 
 
 class _NumberedWrites:
@@ -122,10 +125,6 @@ class VersionedTable(_NumberedWrites):
         """Make ``rows`` the whole table."""
         self._add_version(self._stage(rows), [], number, note)
 
-    def extend(self, rows: DataFrame, number: int | None = None, **note: Any) -> None:
-        """Add ``rows`` without rewriting anything."""
-        self._add_version(self._stage(rows), self._parts(), number, note)
-
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add ``rows``, computed once, replacing the stored rows that have the same ``key``."""
         staged = self._stage(rows)
@@ -137,11 +136,7 @@ class VersionedTable(_NumberedWrites):
         self._add_version(staged, kept, None, {})
 
     def accumulate(
-        self,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame],
-        number: int | None = None,
-        **note: Any,
+        self, rows: DataFrame, reduce: Reducer, number: int | None = None, **note: Any
     ) -> None:
         """Store what ``reduce`` makes of ``rows`` together with the stored rows."""
         touched, kept = self._touched_by(rows)
@@ -150,6 +145,19 @@ class VersionedTable(_NumberedWrites):
             rows = rows.union(self._read(touched))
         self._add_version(self._stage(reduce(rows)), kept, number, note)
 
+    def extend(
+        self, rows: DataFrame, reduce: Reducer, number: int | None = None, **note: Any
+    ) -> None:
+        """Like :meth:`accumulate`, but stored rows are only rewritten now and then.
+
+        Mostly ``reduce(rows)`` is just added beside them, so readers must do the last reduction.
+        """
+        parts = self._parts()
+        if len(parts) < _MAX_EXTENSIONS:
+            self._add_version(self._stage(reduce(rows)), parts, number, note)
+        else:
+            self.accumulate(rows, reduce, number, **note)
+
     def _parts(self) -> list[str]:
         """The folders that make up the newest version, like ``version=3/day=2025-03-04``."""
         return self.note().get("parts", [])

@@ -1,6 +1,6 @@
 """Jobs that fold a stream into a fixed amount of state per song or station.
 
-The state is a table that each micro-batch is merged into after being pre-aggregated. A keyed
+The state is a table that each micro-batch is added to after being pre-aggregated. A keyed
 state function would instead send all of a hit song's plays to one task.
 """
 
@@ -32,7 +32,7 @@ class MilestoneStream(MicroBatchJob):
             return
         plays = batch.where("song_id IS NOT NULL")
         self._milestones.append(number, milestones(plays, self._totals.read()))
-        self._totals.accumulate(
+        self._totals.extend(
             plays.selectExpr("song_id", "1L AS plays"),
             lambda rows: aggregate(rows, ["song_id"], "sum(plays) AS plays"),
             number,
@@ -69,7 +69,7 @@ class DecayedScoreStream(MicroBatchJob):
         if as_of_ms is None:
             return
         times = ("ts_ms AS last_played_ms", "ts_ms AS as_of_ms")
-        self._scores.accumulate(
+        self._scores.extend(
             plays.selectExpr("song_id", "1D AS score", "1L AS play_count", *times),
             lambda rows: decay_scores(rows, as_of_ms, self._half_life_ms),
             number,
@@ -78,7 +78,9 @@ class DecayedScoreStream(MicroBatchJob):
 
     def output(self) -> DataFrame:
         """The songs that have not faded away. The others stay in the state with their counts."""
-        return self._scores.read().where(f"score >= {self._min_score}D")
+        as_of_ms = self._scores.note().get("as_of_ms", 0)
+        scores = decay_scores(self._scores.read(), as_of_ms, self._half_life_ms)
+        return scores.where(f"score >= {self._min_score}D")
 
 
 class StationBoardStream(MicroBatchJob):

@@ -7,7 +7,7 @@ slide, and hand the closing windows to the batch operators. Both ways give the s
 """
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -23,8 +23,6 @@ from playtally.operators.windows import (
 from playtally.sources.stores import VersionedTable
 from playtally.streaming.job import MicroBatchJob, high_water
 
-_COMPACT_EVERY = 32
-
 
 @dataclass(frozen=True)
 class Windows:
@@ -89,11 +87,11 @@ class WindowJob(MicroBatchJob):
             self.on_close(closed, number)
         self.on_delivery(self.open_at(everything, high_water_ms), batch, number)
 
-        if any_closed or number % _COMPACT_EVERY == 0:
+        if any_closed:
             self.save(everything, high_water_ms, number)
         else:
-            added = self._merged_if_open(arrivals, high_water_ms)
-            self.state.extend(added, number, high_water_ms=high_water_ms)
+            merge = partial(self._merged_if_open, high_water_ms=high_water_ms)
+            self.state.extend(arrivals, merge, number, high_water_ms=high_water_ms)
 
     def tallies(self, plays: DataFrame) -> DataFrame:
         return (labelled_tally if self.label_type else tally)(plays, self.spec, *self.keys)

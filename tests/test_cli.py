@@ -26,6 +26,12 @@ def test_durations():
         build_parser().parse_args("backfill --input a --output b --window 60".split())
 
 
+def test_impossible_chart_options_are_a_usage_error(capsys):
+    with pytest.raises(SystemExit):
+        main("backfill --input a --output b --slide 2h".split())
+    assert "no longer than the window" in capsys.readouterr().err
+
+
 def test_charts_are_printed(run, capsys):
     run("charts --folder @/topic --start earliest --job-dir @/job --once --k 1 --slide 1h")
     assert capsys.readouterr().out == (

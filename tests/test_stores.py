@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from playtally.sources import stores
 from playtally.sources.scratch import materialize, scratch_folder, temporary_scratch
 from playtally.sources.stores import BatchLog, VersionedTable
 from tests.rows import tuples
@@ -48,6 +49,15 @@ def test_an_upsert_rewrites_only_the_dates_it_touches(spark, tmp_path):
     assert written == ["day=1970-01-02", "day=1970-01-03"]
 
 
+def test_extensions_are_compacted_before_they_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "_MAX_EXTENSIONS", 3)
+    table, sizes = VersionedTable(spark, str(tmp_path), SCHEMA), []
+    for _ in range(5):
+        table.extend(rows(spark, [1, 1], "same"), lambda stored: stored.distinct())
+        sizes.append(table.read().count())
+    assert sizes == [1, 2, 3, 1, 2]
+
+
 def test_a_failed_write_leaves_the_previous_version_readable(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), SCHEMA)
     assert table.read().collect() == []
