@@ -42,8 +42,8 @@ def label_versions(plays: DataFrame) -> DataFrame:
     """Each song's runs of plays with equal labels, in arrival order, numbered from 1."""
     rows = plays.where("song_id IS NOT NULL").selectExpr(*_LABELLED_SONG, "seq")
     same_labels = "next.song_name <=> song_name AND next.artist <=> artist"
-    replaced_at = f"if(next.song_id = song_id AND NOT ({same_labels}), next.seq, NULL)"
-    neighbours = Chunks(rows, ["song_id", "seq"]).with_next()
+    replaced_at = f"if({same_labels}, NULL, next.seq)"
+    neighbours = Chunks(rows, ["song_id", "seq"]).with_next(by=["song_id"])
     marked = neighbours.selectExpr(*rows.columns, "chunk", f"{replaced_at} AS replaced_at")
     numbered = with_preceding(
         marked, "earlier", "sum", "int(replaced_at IS NOT NULL)", order="seq", by=["song_id"]

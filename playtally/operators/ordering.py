@@ -63,13 +63,21 @@ class Chunks:
         # The generator stops filters on ``chunk`` from being pushed down with every step inlined.
         return rows.selectExpr("* EXCEPT (chunk)", "explode(array(chunk)) AS chunk")
 
-    def with_next(self) -> DataFrame:
-        """The rows with their ``chunk`` and ``next``, a struct of the row after them or null."""
-        within = F.expr(f"lead(this) OVER ({ordered(['chunk'], ', '.join(self._order))})")
-        across = F.get(self._constant(self._starts, self._rows.columns), "chunk")
-        rows = self.assign(self._rows).repartition("chunk")
-        rows = rows.selectExpr("*", f"struct({', '.join(self._rows.columns)}) AS this")
-        return rows.withColumn("next", F.coalesce(within, across)).drop("this")
+    def with_next(self, by: Sequence[str] = ()) -> DataFrame:
+        """The rows with their ``chunk`` and ``next``, the following row of their group or null.
+
+        Groups are given by the first order columns, ``by``.
+        """
+        columns = self._rows.columns
+        rows = self.assign(self._rows).repartition(*by, "chunk")
+        rows = rows.selectExpr("*", f"struct({', '.join(columns)}) AS this")
+        inside = ordered([*by, "chunk"], ", ".join(self._order[len(by) :]))
+        same_group = " AND ".join(["true", *(f"across.{key} = {key}" for key in by)])
+        return (
+            rows.selectExpr("*", f"lead(this) OVER ({inside}) AS within")
+            .withColumn("across", F.get(self._constant(self._starts, columns), "chunk"))
+            .selectExpr(*columns, "chunk", f"coalesce(within, if({same_group}, across, NULL)) next")
+        )
 
 
 def with_preceding(
@@ -86,7 +94,7 @@ def with_preceding(
     carried = totals.selectExpr(
         "chunk", *by, f"{function}(total) OVER ({ordered(by, 'chunk')} {earlier}) AS carried"
     ).where("carried IS NOT NULL")
-    within = f"{function}({value}) OVER ({ordered(['chunk', *by], order)} {earlier}) AS within"
+    within = f"{function}({value}) OVER ({ordered([*by, 'chunk'], order)} {earlier}) AS within"
     combined = {
         "sum": "coalesce(carried, 0) + coalesce(within, 0)",
         "min": "least(carried, within)",

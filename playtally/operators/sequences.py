@@ -16,10 +16,8 @@ from playtally.sources.scratch import materialize
 def transitions(plays: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
     """How often listeners went from ``song_id`` to a different ``next_song_id`` within the gap."""
     rows = attributed(countable(plays)).selectExpr("user_id", "ts_ms", "seq", "song_id")
-    neighbours = Chunks(rows, ["user_id", "ts_ms", "seq"]).with_next()
-    moves = neighbours.where(
-        f"next.user_id = user_id AND next.song_id != song_id AND next.ts_ms - ts_ms <= {gap_ms}"
-    )
+    neighbours = Chunks(rows, ["user_id", "ts_ms", "seq"]).with_next(by=["user_id"])
+    moves = neighbours.where(f"next.song_id != song_id AND next.ts_ms - ts_ms <= {gap_ms}")
     return aggregate(moves, ["song_id", "next.song_id AS next_song_id"], "count(*) AS transitions")
 
 

@@ -59,9 +59,8 @@ def partition_progress(inspected: DataFrame, spec: ChartSpec = HOURLY) -> DataFr
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The runs of offsets that are absent between two messages of a partition."""
     positions = messages.selectExpr(*MESSAGE_KEY, "unix_micros(arrived_at) AS arrival_us")
-    neighbours = Chunks(positions, MESSAGE_KEY).with_next()
-    gaps = neighbours.where("next.partition_id = partition_id AND next.msg_offset - 1 > msg_offset")
-    return gaps.selectExpr(
+    neighbours = Chunks(positions, MESSAGE_KEY).with_next(by=["partition_id"])
+    return neighbours.where("next.msg_offset - 1 > msg_offset").selectExpr(
         "partition_id",
         "msg_offset + 1 AS first_missing",
         "next.msg_offset - 1 AS last_missing",

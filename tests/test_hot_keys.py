@@ -38,6 +38,13 @@ def test_chunks_cut_through_a_hot_key_and_keep_neighbours(skewed):
     assert max(Counter(chunks).values()) < len(rows) / 20
 
 
+def test_neighbours_stay_within_their_group(skewed):
+    rows = sorted(Chunks(skewed, ["key", "seq"]).with_next(by=["key"]).collect())
+    for _, group in groupby(rows, lambda row: row.key):
+        members = list(group)
+        assert [row.next for row in members] == [*(row[:3] for row in members[1:]), None]
+
+
 @pytest.mark.parametrize("count", [1, 2, 5, 6000])
 def test_running_sums_cross_chunks(skewed, count):
     chunked = Chunks(skewed, ["key", "seq"], lambda rows: count).assign(skewed)
