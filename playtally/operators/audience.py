@@ -9,13 +9,7 @@ from playtally.operators.graph import linked_groups
 from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.joins import lookup
 from playtally.operators.ordering import Chunks, with_preceding
-from playtally.operators.windows import (
-    countable,
-    counts_of_songs,
-    flatten,
-    merge_tallies,
-    per_window,
-)
+from playtally.operators.windows import countable, counts_of, flatten, merge_tallies, per_window
 from playtally.sources.scratch import materialize
 
 PAIR = ("user_id", "song_id")
@@ -128,7 +122,7 @@ def heavy_replays(tallies: DataFrame, spec: ChartSpec, min_plays: int) -> DataFr
     alerts = materialize(per_window(heavy, spec), "replays")
 
     key = ["window_start_ms", "song_id"]
-    looped = counts_of_songs(alerts.select("song_id").distinct(), tallies, spec)
+    looped = counts_of(alerts.select("song_id").distinct(), tallies, spec)
     totals = looped.selectExpr(*key, "play_count AS song_plays")
     return alerts.join(totals, key).selectExpr(
         "window_start_ms", *PAIR, "play_count", "song_plays", "play_count / song_plays AS share"

@@ -11,11 +11,11 @@ from playtally.operators.windows import (
     LABEL,
     RANGE,
     countable,
+    counts_of,
     flatten,
     merge_tallies,
     per_window,
     tally,
-    window_counts,
 )
 from playtally.sources.scratch import materialize
 
@@ -103,15 +103,13 @@ def artist_charts(plays: DataFrame, songs: DataFrame, spec: ChartSpec = HOURLY)
     keyed = credited.selectExpr(
         "song_id", "coalesce(listed_key, lower(trim(artist))) AS artist_key", *RANGE, "play_count"
     )
-    song = ["song_id", "artist_key"]
     tallies = materialize(keyed, "artist-tallies").where("artist_key != ''")
     charts = materialize(window_charts(tallies.drop("song_id"), spec, item="artist_key"), "charts")
 
     # Songs are only counted for artists who chart at some time.
     artists = charts.select("artist_key").distinct()
-    theirs = lookup(tallies, artists, "artist_key", "song_id, last_window")
+    song_counts = counts_of(artists, tallies, spec, by=["song_id", "artist_key"])
     entry = ["window_start_ms", "artist_key"]
-    song_counts = window_counts(theirs, spec, song)
     charted = song_counts.selectExpr(*entry, "song_id", "play_count AS plays").join(charts, entry)
     return aggregate(
         charted,

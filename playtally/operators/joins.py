@@ -6,9 +6,10 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import shuffle_partitions
+from playtally.session import HOT_KEY_ROWS, shuffle_partitions, tuning
 
 _MAX_HOT_KEYS = 2000
+_SAMPLES_PER_HOT_KEY = 20
 _MAX_SALTS = 4096
 _SALTS_PER_TASK = 4
 
@@ -32,7 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 class HotKeys:
     """The values of ``key`` that hold more than half a task's share of ``rows``, and their salts.
 
-    They are found in one pass with a summary of bounded size, which may list some others too.
+    They are estimated from a sample when first needed. Missing one costs time but no rows.
     """
 
     def __init__(self, rows: DataFrame, key: str) -> None:
@@ -43,9 +44,12 @@ class HotKeys:
     @cached_property
     def matches(self) -> Column:
         """Whether a row has one of the hot keys."""
-        share = max(0.5 / self._tasks, 1 / _MAX_HOT_KEYS)
-        frequent = self._rows.select(self._key).dropna().freqItems([self._key], share)
-        return F.col(self._key).isin(frequent.first()[0])
+        fraction = min(1.0, _SAMPLES_PER_HOT_KEY / tuning(self._rows.sparkSession, HOT_KEY_ROWS))
+        sample = self._rows.select(self._key).dropna().sample(fraction, seed=1)
+        largest = sample.rollup(self._key).count().orderBy(F.desc("count"))
+        sizes = dict(largest.take(_MAX_HOT_KEYS + 1))
+        least = max(sizes.pop(None, 0) / (2 * self._tasks), _SAMPLES_PER_HOT_KEY)
+        return F.col(self._key).isin([key for key, size in sizes.items() if size >= least])
 
     def spread(self, rows: DataFrame, by: str) -> DataFrame:
         """Add a ``salt`` that spreads hot and null keys; it is 0 for all others.

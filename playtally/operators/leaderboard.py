@@ -13,7 +13,7 @@ from playtally.config import HOURLY, ChartSpec
 from playtally.operators.charts import ENTRY_COLUMNS, window_charts
 from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.ordering import Chunks
-from playtally.operators.windows import COUNT_COLUMNS, clip, counts_of_songs, per_window, tally
+from playtally.operators.windows import COUNT_COLUMNS, clip, counts_of, per_window, tally
 from playtally.sources.scratch import materialize
 
 _ENTRY = ["window_start_ms", "song_id"]
@@ -120,7 +120,7 @@ def board_changes(boards: DataFrame) -> DataFrame:
 def with_window_plays(boards: DataFrame, tallies: DataFrame, spec: ChartSpec) -> DataFrame:
     """Add each entry's ``window_plays`` in its board's own window. Boards are read twice."""
     songs = materialize(boards.select("song_id").distinct(), "board-songs")
-    played = counts_of_songs(songs, tallies, spec)
+    played = counts_of(songs, tallies, spec)
     found = boards.join(played.selectExpr(*_ENTRY, "play_count AS plays"), _ENTRY, "left")
     return found.selectExpr(*boards.columns, "coalesce(plays, 0) AS window_plays")
 

@@ -19,11 +19,9 @@ from playtally.functions.time import ceil_to, floor_to
 from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.joins import fits_broadcast, input_bytes
 from playtally.operators.windows import clip
+from playtally.session import SHORTLIST_FROM_BYTES, tuning
 from playtally.sources.scratch import materialize
 
-# Below this size of input, the extra jobs that make a shortlist cost more than they save.
-SHORTLIST_FROM_BYTES = 256 * 1024 * 1024
-
 # Against a lower bar, chance alone would put too many items on the shortlist.
 _SHORTLIST_FROM_BAR = 7
 
@@ -43,7 +41,7 @@ class EntryBars:
         self._block = [*per, "block"]
 
         self._totals = self._block_totals(tallies)
-        self._large = input_bytes(tallies) >= SHORTLIST_FROM_BYTES
+        self._large = input_bytes(tallies) >= tuning(tallies.sparkSession, SHORTLIST_FROM_BYTES)
         if self._large:
             # Most totals are a single play, which can neither set a useful bar nor come near one.
             self._totals = materialize(self._totals.where("gained > 1"), "block-totals")

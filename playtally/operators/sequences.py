@@ -49,20 +49,9 @@ def join_fragments(fragments: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     """Merge a listener's fragments that lie at most the gap apart.
 
     Gives one row per session and song, with the session's bounds, so the result can be merged
-    with later fragments in turn. A hot listener is salted by song. Each salt also gets a
-    playless outline of all that listener's activity, one fragment per gap-long block of time,
-    and so finds the same sessions as the others.
+    with later fragments in turn.
     """
-    hot = HotKeys(fragments, "user_id")
-    outlines = aggregate(
-        fragments.where(hot.matches),
-        ["user_id", floor_to("first_ms", gap_ms)],
-        "min(first_ms) AS first_ms",
-        "max(last_ms) AS last_ms",
-    ).select("user_id", "first_ms", "last_ms")
-    salted = hot.spread(fragments, "song_id")
-    salted = salted.unionByName(hot.copy(outlines), allowMissingColumns=True)
-
+    salted = _salted_fragments(fragments, gap_ms)
     timeline = "PARTITION BY user_id, salt ORDER BY first_ms, last_ms"
     reached = f"max(last_ms) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     in_sessions = salted.selectExpr(
@@ -80,6 +69,23 @@ def join_fragments(fragments: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     ).where("song_id IS NOT NULL")
 
 
+def _salted_fragments(fragments: DataFrame, gap_ms: int) -> DataFrame:
+    """Split hot listeners by song in such a way that every part finds the same sessions.
+
+    Fragments that start in the same gap-long block of time always share a session. So a hot
+    listener's are first merged per song and block, and each salt also gets a playless outline of
+    all that listener's blocks.
+    """
+    hot = HotKeys(fragments, "user_id")
+    bounds = ("min(first_ms) AS first_ms", "max(last_ms) AS last_ms")
+    block = ["user_id", f"{floor_to('first_ms', gap_ms)} AS block"]
+    heavy = fragments.where(hot.matches)
+    merged = aggregate(heavy, [*block, "song_id"], *bounds, "sum(play_count) AS play_count")
+    outlines = hot.copy(aggregate(heavy, block, *bounds).drop("block"))
+    plays = fragments.where(~hot.matches).unionByName(merged.drop("block"))
+    return hot.spread(plays, "song_id").unionByName(outlines, allowMissingColumns=True)
+
+
 def session_totals(joined: DataFrame) -> DataFrame:
     """One row per session of :func:`join_fragments`, with its plays and its distinct songs."""
     session = ["user_id", "first_ms", "last_ms"]

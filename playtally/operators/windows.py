@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playtally.config import ChartSpec
 from playtally.functions.time import floor_to
 from playtally.operators.grouping import aggregate, ordered
-from playtally.operators.joins import fits_broadcast
+from playtally.operators.joins import HotKeys, fits_broadcast, lookup
 
 SONG = ("song_id",)
 RANGE = ("first_window", "last_window")
@@ -143,11 +143,18 @@ def songs_per_window(tallies: DataFrame, spec: ChartSpec) -> DataFrame:
     return aggregate(alike, ["window_start_ms"], "sum(songs) AS song_count")
 
 
-def counts_of_songs(songs: DataFrame, tallies: DataFrame, spec: ChartSpec) -> DataFrame:
-    """The window counts of just the listed songs, picked before the shuffle if they are few."""
-    plain = tallies.select(*SONG, *RANGE, "play_count")
-    if fits_broadcast(songs):
-        merged = merge_tallies(plain.join(F.broadcast(songs), "song_id", "left_semi"))
+def counts_of(
+    listed: DataFrame, tallies: DataFrame, spec: ChartSpec, by: Sequence[str] = SONG
+) -> DataFrame:
+    """Window counts for just the distinct values in the one column of ``listed``.
+
+    If they are few, the others are dropped before the shuffle.
+    """
+    (key,) = listed.columns
+    plain = tallies.select(*by, *RANGE, "play_count")
+    if fits_broadcast(listed):
+        merged = merge_tallies(plain.join(F.broadcast(listed), key), by)
     else:
-        merged = merge_tallies(plain).join(songs, "song_id", "left_semi")
-    return per_window(flatten(merged, spec), spec)
+        spread_by = ", ".join([*by, *RANGE])
+        merged = lookup(merge_tallies(plain, by), listed, key, spread_by, hot=HotKeys(plain, key))
+    return per_window(flatten(merged, spec, by), spec)

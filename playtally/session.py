@@ -19,6 +19,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own session settings. They change how work is done, never a result.
+HOT_KEY_ROWS = "spark.playtally.hotKeyRows"
+SHORTLIST_FROM_BYTES = "spark.playtally.shortlistFromBytes"
+
+_TUNING_DEFAULTS = {
+    # A key with fewer rows is no burden to one task, whatever its share.
+    HOT_KEY_ROWS: 20_000,
+    # For smaller inputs, the extra jobs that shortlist a chart's songs cost more than they save.
+    SHORTLIST_FROM_BYTES: 256 * 1024 * 1024,
+}
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, overridden by ``settings``."""
@@ -26,6 +37,11 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def tuning(spark: SparkSession, setting: str) -> int:
+    """The session's value of one of the library's own settings."""
+    return int(spark.conf.get(setting, str(_TUNING_DEFAULTS[setting])))
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

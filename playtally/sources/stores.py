@@ -75,7 +75,8 @@ class _NumberedWrites:
     def _read(self, names: Iterable[str]) -> DataFrame:
         paths = [self._folder / name for name in names]
         if not paths:
-            return self._spark.createDataFrame([], self._schema).where("false")
+            no_row = f"CAST(NULL AS {self._schema.simpleString()}) AS row"
+            return self._spark.range(0).selectExpr(no_row).select("row.*").where("false")
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder.path)
         return reader.parquet(*paths).selectExpr(*self._schema.names)
 

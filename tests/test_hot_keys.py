@@ -10,7 +10,7 @@ import pytest
 from playtally.operators import joins
 from playtally.operators.graph import linked_groups, page_rank
 from playtally.operators.ordering import Chunks, with_preceding
-from playtally.session import overridden
+from playtally.session import HOT_KEY_ROWS, overridden
 from playtally.sources.scratch import materialize
 from tests.rows import tuples
 
@@ -19,7 +19,7 @@ FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 @pytest.fixture
 def no_broadcast(spark):
-    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1"}):
         yield
 
 
@@ -69,6 +69,15 @@ def test_salted_lookup_equals_a_join_and_spreads_hot_and_null_keys(spark, no_bro
     assert max(tasks.values()) < tasks.total() / 4
 
 
+def test_a_key_is_hot_only_with_both_many_rows_and_a_large_share(spark):
+    def hot_keys(size):
+        rows = spark.range(size).selectExpr("if(id % 3 = 0, -1, id % 50) AS k")
+        return tuples(rows.where(joins.HotKeys(rows, "k").matches).distinct())
+
+    assert hot_keys(3_000) == []
+    assert hot_keys(3_000_000) == [(-1,)]
+
+
 def test_only_small_tables_are_broadcast(spark, skewed):
     assert joins.fits_broadcast(skewed)
     assert not joins.fits_broadcast(spark.range(10**9))

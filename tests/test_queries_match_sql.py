@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from playtally.plans import named_queries
-from playtally.session import overridden
+from playtally.session import HOT_KEY_ROWS, overridden
 from tests.comparison import assert_matches_sql, connect
 
 QUERIES = named_queries()
@@ -16,8 +16,9 @@ STATEMENTS = {
     if (statement := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
-# With broadcasts off, the awkward tables take the salted joins that large tables would.
-SETTINGS = {"awkward_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1"}, "sample_dir": {}}
+# The awkward tables are made to take the salted joins that large tables would.
+SALTED = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1"}
+SETTINGS = {"awkward_dir": SALTED, "sample_dir": {}}
 
 
 @pytest.fixture(scope="module")

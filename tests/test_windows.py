@@ -12,12 +12,12 @@ from playtally.config import (
     ChartSpec,
 )
 from playtally.functions.time import iso_instant
-from playtally.operators import pruning
 from playtally.operators.chart_variants import gainer_charts, listener_charts
 from playtally.operators.charts import nest, song_charts, unnest, window_charts, with_report
 from playtally.operators.lateness import delay_sweep, late_plays, live_tallies
+from playtally.operators.pruning import EntryBars
 from playtally.operators.windows import assign_windows, labelled_tally, window_counts
-from playtally.session import overridden
+from playtally.session import SHORTLIST_FROM_BYTES, overridden
 from tests import brute_force
 from tests.brute_force import RANKED_COLUMNS
 from tests.rows import SEVEN_PLAYS, T0, frame, play, tuples
@@ -92,8 +92,7 @@ def test_charts_longer_than_sparks_group_limit_are_exact(spark):
 
 
 @pytest.mark.parametrize("size", [1, 5, 12])
-def test_pruning_is_exact_with_bursts_losses_and_shortened_tallies(spark, monkeypatch, size):
-    monkeypatch.setattr(pruning, "SHORTLIST_FROM_BYTES", 0)
+def test_pruning_is_exact_with_bursts_losses_and_shortened_tallies(spark, size):
     rng, spec = Random(size), ChartSpec(k=3, size_ms=size, slide_ms=1)
     steady = [
         (f"hit{hit}", first, first + size - 1, 120 // size)
@@ -115,9 +114,10 @@ def test_pruning_is_exact_with_bursts_losses_and_shortened_tallies(spark, monkey
     }
     schema = "song_id STRING, first_window BIGINT, last_window BIGINT, play_count BIGINT"
     rows = spark.createDataFrame(tallies, schema)
-    bars = pruning.EntryBars(rows, spec, [], "song_id", "play_count")
-    assert bars.shortlisted(rows).count() < len(tallies) - 100
-    charts = window_charts(rows, spec)
+    with overridden(spark, {SHORTLIST_FROM_BYTES: "0"}):
+        shortlisted = EntryBars(rows, spec, [], "song_id", "play_count").shortlisted(rows)
+        charts = window_charts(rows, spec)
+    assert shortlisted.count() < len(tallies) - 100
     assert tuples(charts, *RANKED_COLUMNS[:-1]) == brute_force.ranked_rows(positive, spec.k)
 
 
