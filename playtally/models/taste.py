@@ -17,9 +17,12 @@ from playtally.sources.scratch import materialize
 
 SEGMENTS = 8
 
+# The columns of a taste vector, and how often the vectors are averaged over shared songs.
 _AXES = tuple(f"x{axis}" for axis in range(16))
 _SMOOTHING_STEPS = 3
 _LISTENERS_PER_TASK = 2500
+
+# Recommendations use finer segments as the audience grows. The limit also bounds a broadcast.
 _LISTENERS_PER_SEGMENT = 1000
 _MAX_SEGMENTS = 128
 _PAGE = 1024

@@ -99,7 +99,7 @@ def artist_charts(plays: DataFrame, songs: DataFrame, spec: ChartSpec = HOURLY)
     and lower-cased; joint credits are not split.
     """
     keys = songs.selectExpr("song_id", "lower(trim(artist)) AS listed_key")
-    credited = lookup(tally(plays, spec, "seq", "artist"), keys, "song_id", "seq", "left")
+    credited = lookup(tally(plays, spec, "seq", "artist"), keys, "song_id", "seq", how="left")
     keyed = credited.selectExpr(
         "song_id", "coalesce(listed_key, lower(trim(artist))) AS artist_key", *RANGE, "play_count"
     )

@@ -122,13 +122,13 @@ def test_segments_hold_a_songs_listeners_together(spark, sample_dir):
 
 def test_segment_charts_count_each_segments_own_listeners(spark, awkward_dir):
     members = predictions.listener_taste_segments(spark, awkward_dir)
-    charts = taste.segment_charts(read_table(spark, awkward_dir, "plays"), members)
     assert_matches_sql(
-        charts.toArrow(),
+        predictions.taste_segment_charts(spark, awkward_dir).toArrow(),
         with_result(awkward_dir, members.toArrow()),
         f"""WITH counts AS (
-            SELECT window_start_ms, segment, song_id, count(*) AS play_count
-            FROM {sql.windowed(sql.COUNTED)} JOIN result USING (user_id) GROUP BY ALL)
+            SELECT {sql.rounded_down("ts_ms", 24 * HOUR_MS)} AS window_start_ms, segment, song_id,
+                   count(*) AS play_count
+            FROM {sql.COUNTED} JOIN result USING (user_id) GROUP BY ALL)
         SELECT window_start_ms, segment, rank, song_id, play_count
         FROM {sql.ranked("counts", by="window_start_ms, segment")}""",
     )
