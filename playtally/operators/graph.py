@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from playtally.operators.grouping import aggregate
 from playtally.operators.joins import HotKeys, input_bytes, lookup
 from playtally.session import shuffle_partitions
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, ship_library
 
+_EDGES_PER_TASK = 500_000
 # A task with fewer links than this would spend its time starting up.
 _LINK_BYTES = 512 * 1024
 _ITERATIONS_PER_WRITE = 5
@@ -28,30 +29,35 @@ def linked_groups(memberships: DataFrame, member: str, link: str) -> DataFrame:
     hubs = aggregate(memberships, [link], f"min({member}) AS hub", "count(*) AS members")
     hubs = materialize(hubs.where("members > 1").drop("members"), "hubs")
     edges = lookup(memberships, hubs, link, member).selectExpr(f"{member} AS a", "hub AS b")
-    nodes = _components(edges.where("a != b"))
+    nodes = components(edges.where("a != b"))
     names = materialize(aggregate(nodes, ["leader"], "min(node) AS group_id"), "group-ids")
     return lookup(nodes, names, "leader", "node").selectExpr(f"node AS {member}", "group_id")
 
 
-def _components(edges: DataFrame) -> DataFrame:
-    """``node, leader``, where connected nodes have the same leader.
+def components(edges: DataFrame, edges_per_task: int = _EDGES_PER_TASK) -> DataFrame:
+    """``node, leader`` for the ends ``a, b`` of ``edges``; connected nodes have the same leader.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Nodes merge into a neighbour under a fresh pseudo-random order each time,
-    so even a chain of n nodes takes about log n iterations.
+    so even a chain of n nodes takes about log n iterations. It ends when the contracted graph is
+    no more than one task's share.
     """
     steps = []
     for iteration in count():
-        forests = materialize(_task_forests(edges, iteration), "forests")
+        edges = materialize(edges, "edges")
+        if edges.count() <= edges_per_task:
+            break
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
+        forests = _forests(both_ways.sortWithinPartitions("a"), iteration, edges_per_task)
+        forests = materialize(forests, "forests")
         chosen = f"min(struct(xxhash64(root, {iteration}), root)).root AS leader"
         leaders = materialize(aggregate(forests, ["node"], chosen), "leaders")
         steps.append(leaders)
         ends = forests.join(leaders, "node").selectExpr("leader AS a", "root AS node").distinct()
         contracted = lookup(ends, leaders, "node", "a").selectExpr("a", "leader AS b")
-        edges = materialize(contracted.where("a != b").distinct(), "edges")
-        if edges.isEmpty():
-            break
-    nodes = steps.pop()
+        edges = contracted.where("a != b").distinct()
+    last = _forests(edges.coalesce(1), iteration, edges_per_task)
+    nodes = materialize(last.withColumnRenamed("root", "leader"), "components")
     for earlier in reversed(steps):
         later = nodes.selectExpr("node AS leader", "leader AS final")
         resolved = lookup(earlier, later, "leader", "node", "left").selectExpr(
@@ -61,29 +67,44 @@ def _components(edges: DataFrame) -> DataFrame:
     return nodes
 
 
-def _task_forests(edges: DataFrame, iteration: int) -> DataFrame:
-    """``node, root``: tasks join up each batch of edges they hold, which saves whole iterations."""
+def least_connected(a: np.ndarray, b: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the least node it reaches over edges ``a, b``."""
+    roots = np.arange(size)
+    while (roots[a] != roots[b]).any():
+        low, high = np.minimum(roots[a], roots[b]), np.maximum(roots[a], roots[b])
+        np.minimum.at(roots, high, low)
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
+def _forests(edges: DataFrame, iteration: int, edges_at_once: int) -> DataFrame:
+    """``node, root``: tasks join up the edges they hold, which saves whole iterations."""
+
+    def forest(held: pd.DataFrame) -> pd.DataFrame:
+        ends, nodes = pd.factorize(np.concatenate([held["a"], held["b"]]))
+        priorities = np.empty(len(nodes), dtype=np.int64)
+        priorities[ends] = np.concatenate([held["a_priority"], held["b_priority"]])
+        order = np.argsort(priorities)
+        nodes, (a, b) = nodes[order], np.argsort(order)[ends].reshape(2, -1)
+        return pd.DataFrame({"node": nodes, "root": nodes[least_connected(a, b, len(nodes))]})
 
-    def forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def forests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
         for batch in batches:
-            ends, nodes = pd.factorize(np.concatenate([batch["a"], batch["b"]]))
-            priorities = np.empty(len(nodes), dtype=np.int64)
-            priorities[ends] = np.concatenate([batch["a_priority"], batch["b_priority"]])
-            order = np.argsort(priorities)
-            nodes, (a, b) = nodes[order], np.argsort(order)[ends].reshape(2, -1)
-            roots = np.arange(len(nodes))
-            while (roots[a] != roots[b]).any():
-                low, high = np.sort([roots[a], roots[b]], axis=0)
-                np.minimum.at(roots, high, low)
-                while (roots[roots] != roots).any():
-                    roots = roots[roots]
-            yield pd.DataFrame({"node": nodes, "root": nodes[roots]})
-
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (a, b)").hint("rebalance", "a")
-    prioritised = both_ways.sortWithinPartitions("a").selectExpr(
+            held.append(batch)
+            if sum(map(len, held)) >= edges_at_once:
+                yield forest(pd.concat(held))
+                held = []
+        if held:
+            yield forest(pd.concat(held))
+
+    ship_library(edges.sparkSession)
+    node = edges.schema["a"].dataType.simpleString()
+    prioritised = edges.selectExpr(
         "*", f"xxhash64(a, {iteration}) AS a_priority", f"xxhash64(b, {iteration}) AS b_priority"
     )
-    return prioritised.mapInPandas(forest, "node STRING, root STRING")
+    return prioritised.mapInPandas(forests, f"node {node}, root {node}")
 
 
 def page_rank(
@@ -128,9 +149,9 @@ def _links_with_hub(numbered: DataFrame, edges: DataFrame, size: int, damping: f
     leaving = lookup(edges, sources, "node", "target")
     along_edges = lookup(leaving, targets, "target", "node", hot=HotKeys(edges, "target"))
     leak = f"if(total IS NULL, 1, {1 - damping}D) / {size} AS share"
-    own = sources.selectExpr("id", f"{_HUB}L AS target", leak).union(
-        along_edges.selectExpr("id", "target_id", f"{damping}D * weight / total")
+    own = sources.selectExpr("id", f"{_HUB}L AS target", leak).unionByName(
+        along_edges.selectExpr("id", "target_id AS target", f"{damping}D * weight / total AS share")
     )
     # The hub's amount belongs to every node, so it follows the links of all of them.
     shared = aggregate(own, ["target"], "sum(share) AS share")
-    return own.union(shared.selectExpr(f"{_HUB}L", "target", "share"))
+    return own.unionByName(shared.selectExpr(f"{_HUB}L AS id", "target", "share"))

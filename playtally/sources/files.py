@@ -58,11 +58,14 @@ class Folder:
             stream.close()
 
     def write_json(self, name: str, value: Any) -> None:
+        self.write_bytes(name, json.dumps(value).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"_draft-{uuid4().hex}"
         stream = self._files.create(self._locate(draft), False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

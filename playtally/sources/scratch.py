@@ -1,24 +1,30 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import tempfile
+import io
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from pathlib import Path
+from tempfile import TemporaryDirectory
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.session import is_single_machine
+from playtally.session import is_single_machine, overridden
 from playtally.sources.files import Folder
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_applications_with_library: set[str] = set()
 
 
 @cache
-def _single_machine_root() -> str:
-    return tempfile.mkdtemp(prefix="playtally-")
+def _single_machine_root() -> TemporaryDirectory:
+    """A folder for this process alone, which goes when the process ends."""
+    return TemporaryDirectory(prefix="playtally-", ignore_cleanup_errors=True)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,7 +33,7 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not is_single_machine(spark):
         raise RuntimeError(f"set {_SETTING} to a folder that all executors share")
-    return _single_machine_root()
+    return _single_machine_root().name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -55,8 +61,26 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to scratch space and return them as read from there.
 
     This computes a result once for several consumers and cuts its lineage in a way that
-    survives the loss of executors. It also tells the planner the result's real size.
+    survives the loss of executors. It also tells the planner the result's real size, and lets
+    Spark free the shuffle files that led to it at once.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = scratch_folder(spark, purpose)
+    with overridden(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let Python tasks import this library, also on executors where it is not installed."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_library:
+        return
+    package, archive = Path(__file__).parents[1], io.BytesIO()
+    with ZipFile(archive, "w") as modules:
+        for module in package.rglob("*.py"):
+            modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+    root, name = Folder(spark, _shared_root(spark)), f"library-{uuid4().hex}.zip"
+    root.write_bytes(name, archive.getvalue())
+    context.addPyFile(root / name)
+    _applications_with_library.add(context.applicationId)
