@@ -11,8 +11,8 @@ import numpy as np
 
 _EPSILON = 1e-7
 _COLUMNS_PER_PRICING = 32
-_PRICINGS_PER_LENGTH = 2
-_LEAST_PRICINGS = 100
+# Column generation tails off: later pricings save thousandths of a percent.
+_MAX_PRICINGS = 200
 
 
 def plan_patterns(
@@ -53,30 +53,46 @@ def solve_relaxation(
     ``lengths`` descend. This is the revised simplex method: the duals price the lengths, and a
     pattern that is worth more than one sequence enters the basis.
     """
-    patterns, uses = _starting_basis(lengths, demand, capacity)
-    inverse = np.linalg.inv(patterns.T)
+    basis = _greedy_basis(lengths, demand, capacity)
     lower_bound = lengths @ demand / capacity
-    for _ in range(max(_PRICINGS_PER_LENGTH * len(lengths), _LEAST_PRICINGS)):
-        prices = inverse.sum(axis=0)
-        candidates = list(_best_patterns(lengths, prices, capacity))
-        lower_bound = max(lower_bound, uses.sum() / (prices @ candidates[0]))
-        if uses.sum() <= (1 + tolerance + _EPSILON) * lower_bound:
+    for _ in range(_MAX_PRICINGS):
+        candidates = list(_best_patterns(lengths, basis.prices, capacity))
+        lower_bound = max(lower_bound, basis.uses.sum() / (basis.prices @ candidates[0]))
+        if basis.uses.sum() <= (1 + tolerance + _EPSILON) * lower_bound:
             break
         for pattern in candidates:
-            if (gain := prices @ pattern - 1) <= _EPSILON:
-                continue
-            held = np.flatnonzero(pattern)
-            direction = inverse[:, held] @ pattern[held]
+            if basis.prices @ pattern > 1 + _EPSILON:
+                basis.enter(pattern)
+    return basis.patterns, basis.uses
+
+
+class _Basis:
+    """The patterns in use, how often, and what each length costs under them.
+
+    At first every piece has a sequence of its own.
+    """
+
+    def __init__(self, demand: np.ndarray) -> None:
+        self.patterns = np.eye(len(demand), dtype=np.int64)
+        self.uses = demand.astype(float)
+        self.prices = np.ones(len(demand))
+        self._inverse = np.eye(len(demand))
+
+    def enter(self, pattern: np.ndarray, leaving: int | None = None) -> None:
+        """Use ``pattern`` in place of the one at ``leaving``, by default the first to run out."""
+        held = np.flatnonzero(pattern)
+        direction = (self._inverse[:, held] * pattern[held]).sum(axis=1)
+        if leaving is None:
             falling = np.flatnonzero(direction > _EPSILON)
             # Among equal ratios the largest pivot leaves, which keeps the inverse accurate.
-            leaving = falling[np.argmin((uses[falling] + _EPSILON) / direction[falling])]
-            step, row = uses[leaving] / direction[leaving], inverse[leaving] / direction[leaving]
-            changed = np.flatnonzero(np.abs(direction) > _EPSILON**2)
-            inverse[changed] -= np.outer(direction[changed], row)
-            uses = np.maximum(uses - step * direction, 0)
-            prices -= gain * row
-            patterns[leaving], uses[leaving], inverse[leaving] = pattern, step, row
-    return patterns, uses
+            leaving = falling[np.argmin((self.uses[falling] + _EPSILON) / direction[falling])]
+        step = self.uses[leaving] / direction[leaving]
+        row = self._inverse[leaving] / direction[leaving]
+        changed = np.flatnonzero(np.abs(direction) > _EPSILON**2)
+        self._inverse[changed] -= np.outer(direction[changed], row)
+        self.uses = np.maximum(self.uses - step * direction, 0)
+        self.prices = self.prices - (self.prices @ pattern - 1) * row
+        self.patterns[leaving], self.uses[leaving], self._inverse[leaving] = pattern, step, row
 
 
 def _first_fit(lengths: np.ndarray, available: np.ndarray, room: int) -> np.ndarray:
@@ -88,21 +104,16 @@ def _first_fit(lengths: np.ndarray, available: np.ndarray, room: int) -> np.ndar
     return pattern
 
 
-def _starting_basis(
-    lengths: np.ndarray, demand: np.ndarray, capacity: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns. Each uses up a length that no later one holds, so they are independent."""
-    left, available = demand.astype(float), capacity // lengths
-    patterns, uses = [], []
+def _greedy_basis(lengths: np.ndarray, demand: np.ndarray, capacity: int) -> _Basis:
+    """First-fit patterns, each used until one of its lengths has no piece left."""
+    basis, available = _Basis(demand), capacity // lengths
     for _ in lengths:
         pattern = _first_fit(lengths, available, capacity)
         held = np.flatnonzero(pattern)
-        scarcest = held[np.argmin(left[held] / pattern[held])]
-        patterns.append(pattern)
-        uses.append(left[scarcest] / pattern[scarcest])
-        left = np.maximum(left - uses[-1] * pattern, 0)
+        scarcest = held[np.argmin(basis.uses[held] / pattern[held])]
+        basis.enter(pattern, scarcest)
         available[scarcest] = 0
-    return np.array(patterns), np.array(uses)
+    return basis
 
 
 def _best_patterns(lengths: np.ndarray, prices: np.ndarray, capacity: int) -> Iterator[np.ndarray]:

@@ -12,14 +12,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import flat_values
+from playtally.llm.frames import whole_text
+from playtally.llm.jaccard_join import JoinSettings, near_duplicate_groups
 from playtally.llm.language_id import fit_languages, identify_languages
+from playtally.llm.lm_scoring import CorpusModel
 from playtally.llm.packing import pack_documents
+from playtally.llm.piece_lattice import decode_pieces, encode_pieces
+from playtally.llm.quality import classify_quality, trusted_ids
 from playtally.llm.repetition import check_repetition
 from playtally.llm.secret_scan import scan_secrets
 from playtally.sources.tables import table_path
 
 BYTE_BPE = "byte_bpe_50k.json"
 BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
+PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 0
 
 
@@ -94,3 +100,34 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
         checksum("token_ids").alias("ids_crc32"),
         *("doc_tokens", "sequence_id", "offset"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 85% Jaccard similarity of four-word shingles."""
+    settings = JoinSettings(width=4, threshold=0.85)
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), settings)
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of those labelled good, and whether it is kept."""
+    trusted = trusted_ids(read_corpus_table(spark, data_dir, "labels"))
+    return classify_quality(read_corpus_table(spark, data_dir), trusted).drop("document_key")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of them."""
+    docs = read_corpus_table(spark, data_dir).select("doc_id", _held_out(10), "text")
+    return CorpusModel(docs.where("NOT held_out")).score(docs)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL)
+    docs = read_corpus_table(spark, data_dir)
+    docs = docs.select("doc_id", "text", F.xxhash64(whole_text()).alias("text_hash"))
+    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+        "doc_id",
+        "bigint(size(piece_ids)) AS n_pieces",
+        "piece_ids",
+        "xxhash64(text) = text_hash AS round_trip",
+    )
