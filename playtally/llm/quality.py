@@ -14,15 +14,14 @@ from playtally.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class PerplexityLimit:
-    """Where a language's limit lies: ``reach`` times as far above ``quantile`` as the median is
-    below it, on a log scale.
+    """A language's limit is ``headroom`` times the ``quantile`` of its documents' perplexities.
 
-    With a ``reach`` of 0 a fixed share of every language goes, however clean it is. The default
-    rejects only what lies far from the bulk of its language.
+    With a headroom of 1 a fixed share of every language goes, however clean it is. The default
+    rejects only what lies far above the bulk of its language, as long as most of that is sound.
     """
 
-    quantile: float = 0.75
-    reach: float = 6.0
+    quantile: float = 0.5
+    headroom: float = 1.6
     # A language with fewer documents to take quantiles from gets the limit of all together.
     min_documents: int = 20
 
@@ -77,8 +76,8 @@ def _limits(scored: DataFrame, limit: PerplexityLimit) -> tuple[DataFrame, float
     """
     level = "ceil(1000 * ln(perplexity)) / 1000D AS level"
     histogram = aggregate(scored, ["group", level], "count(*) AS documents")
-    upper, median = (f"percentile(level, {share}D, documents)" for share in (limit.quantile, 0.5))
-    fence = f"exp({upper} + {limit.reach}D * ({upper} - {median})) AS max_perplexity"
+    quantile = f"exp(percentile(level, {limit.quantile}D, documents))"
+    fence = f"{limit.headroom}D * {quantile} AS max_perplexity"
     limits = aggregate(histogram, ["group"], fence, "sum(documents) AS total")
     limits = limits.where(F.col("total") >= limit.min_documents).drop("total")
     return materialize(limits, "limits"), histogram.selectExpr(fence).first()[0]
