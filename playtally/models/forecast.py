@@ -1,11 +1,9 @@
 """One hour ahead: how often the leading songs will be played, and which songs will chart.
 
-Both models learn from the hours before a cutoff, which must be a full hour, and are applied to
+Both models learn from all hours before a cutoff, which must be a full hour, and are applied to
 the hours from it on. An hour's features come only from plays before that hour.
 """
 
-from statistics import median
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,14 +11,14 @@ from playtally.config import HOUR_MS, HOURLY
 from playtally.functions.time import floor_to
 from playtally.models.fitting import fit_linear, fit_probability
 from playtally.operators.grouping import aggregate, top_k
+from playtally.operators.joins import lookup
 from playtally.operators.windows import countable
 from playtally.sources.scratch import materialize
 
-# Listening habits older than this say little about the next hour.
-TRAINING_HOURS = 28 * 24
-
 _HALF_LIVES_H = {"short": 2, "medium": 12, "long": 96}
 _SURGE_FACTOR = 5
+# Weights double with every half-life, so they start afresh in each era to stay within a double.
+_HALF_LIVES_PER_ERA = 400
 _SONG_TIMELINE = "PARTITION BY song_id ORDER BY hour"
 
 
@@ -33,16 +31,16 @@ def _hourly_plays(plays: DataFrame, cutoff_ms: int, hours: int) -> DataFrame:
     return materialize(aggregate(in_reach, ["song_id", hour], "count(*) AS plays"), "hourly-plays")
 
 
-def _service_totals(hourly: DataFrame) -> dict[int, int]:
-    """The plays of all songs in each hour of the training and forecast span."""
-    return dict(hourly.where(f"hour >= {-TRAINING_HOURS}").groupBy("hour").sum("plays").collect())
+def _service_totals(hourly: DataFrame) -> DataFrame:
+    """``hour, total``: the plays of all songs in each hour that has any."""
+    return aggregate(hourly, ["hour"], "sum(plays) AS total")
 
 
-def _daily_rhythm(totals: dict[int, int]) -> list[float]:
-    """The usual plays in each of the 24 hours before the cutoff. Medians ignore one-off surges."""
-    by_hour = [[totals[h] for h in totals if h < 0 and h % 24 == hour] for hour in range(24)]
-    anytime = [plays for seen in by_hour for plays in seen] or [1]
-    return [median(seen or anytime) for seen in by_hour]
+def _daily_rhythm(hourly: DataFrame) -> list[float]:
+    """The usual plays in each of the 24 hours of a day. Medians ignore one-off surges."""
+    past = _service_totals(hourly).where("hour < 0").selectExpr("pmod(hour, 24) AS of_day", "total")
+    medians = dict(past.rollup("of_day").agg(F.median("total")).collect())
+    return [medians.get(hour) or medians.get(None) or 1 for hour in range(24)]
 
 
 def _usual_plays(rhythm: list[float], hour: str) -> str:
@@ -59,7 +57,7 @@ def play_forecasts(
     to how busy the coming hour of the day usually is.
     """
     hourly = _hourly_plays(plays, cutoff_ms, hours)
-    series = _with_levels(_leading_series(hourly, hours, songs), _service_totals(hourly))
+    series = _with_levels(_leading_series(hourly, hours, songs), _daily_rhythm(hourly))
     series = materialize(series, "series")
 
     # The blend is learned as a correction to the medium level, so its weights add up to one.
@@ -78,35 +76,54 @@ def play_forecasts(
 
 
 def _leading_series(hourly: DataFrame, hours: int, songs: int) -> DataFrame:
-    """The ``actual`` plays of the top songs before the cutoff, with silent hours filled in."""
+    """The ``actual`` plays of the top songs before the cutoff, and the service's ``total``.
+
+    From its first play on, a song has a row for each hour in which anything was played, and for
+    each hour to forecast. So a play dated decades back adds one hour, not all those in between.
+    """
     before_cutoff = aggregate(
-        hourly.where("hour < 0"),
-        ["song_id"],
-        "sum(plays) AS play_count",
-        f"min(if(hour < {-TRAINING_HOURS}, -1, hour)) AS first_hour",
+        hourly.where("hour < 0"), ["song_id"], "sum(plays) AS play_count", "min(hour) AS first_hour"
+    )
+    leaders = materialize(top_k(before_cutoff, songs), "leaders")
+    listed = leaders.selectExpr("collect_list(struct(song_id, first_hour))").scalar()
+    ahead = hourly.sparkSession.range(-1, hours).selectExpr("id AS hour", "0L AS total")
+    grid = _service_totals(hourly).unionByName(ahead).select("*", listed.alias("leaders"))
+    silent = grid.selectExpr("hour", "total", "inline(leaders)").where("hour >= first_hour")
+    played = hourly.join(F.broadcast(leaders), "song_id", "left_semi")
+    return aggregate(
+        played.unionByName(silent, allowMissingColumns=True),
+        ["song_id", "hour"],
+        "coalesce(sum(plays), 0) AS actual",
+        "max(total) AS total",
     )
-    leaders = F.broadcast(top_k(before_cutoff, songs))
-    silent = leaders.selectExpr("song_id", f"explode(sequence(first_hour, {hours - 1}L))", "0L")
-    played = hourly.where(f"hour >= {-TRAINING_HOURS}").join(leaders, "song_id", "left_semi")
-    return aggregate(played.union(silent), ["song_id", "hour"], "sum(plays) AS actual")
 
 
-def _with_levels(series: DataFrame, totals: dict[int, int]) -> DataFrame:
+def _with_levels(series: DataFrame, rhythm: list[float]) -> DataFrame:
     """Add the plays that each memory expects of an hour. Service-wide surges are not remembered."""
-    rhythm = _daily_rhythm(totals)
-    surges = [hour for hour, plays in totals.items() if plays > _SURGE_FACTOR * rhythm[hour % 24]]
-    series = series.withColumns(
-        {"usual": F.expr(_usual_plays(rhythm, "hour")), "surge": F.col("hour").isin(surges)}
-    )
+    usual = _usual_plays(rhythm, "hour")
+    series = series.selectExpr("*", f"{usual} usual", f"total > {_SURGE_FACTOR} * {usual} AS surge")
 
     def level(half_life: int) -> str:
-        weight = f"if(surge, 0, power(2, hour / {half_life}))"
-        past = f"OVER ({_SONG_TIMELINE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        ratio = f"try_divide(sum(actual * {weight}) {past}, sum(usual * {weight}) {past})"
-        return f"coalesce(usual * {ratio}, 0)"
+        plays, expected = (_decayed_sum(value, half_life) for value in ("actual", "usual"))
+        return f"coalesce(usual * try_divide({plays}, {expected}), 0)"
 
     levels = (f"{level(hours)} AS {name}_level" for name, hours in _HALF_LIVES_H.items())
-    return series.selectExpr("*", f"lag(actual) OVER ({_SONG_TIMELINE}) AS previous", *levels)
+    previous = f"sum(actual) OVER ({_SONG_TIMELINE} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING)"
+    return series.repartition("song_id").selectExpr("*", f"{previous} AS previous", *levels)
+
+
+def _decayed_sum(value: str, half_life: int) -> str:
+    """The sum over a song's earlier hours, weighted by their age, up to a factor of the row.
+
+    Whatever lies more than an era back weighs less than a double can add to a recent hour.
+    """
+    era_hours = half_life * _HALF_LIVES_PER_ERA
+    era = f"floor(hour / {era_hours})"
+    weighted = f"sum(if(surge, 0, {value} * power(2, pmod(hour, {era_hours}) / {half_life})))"
+    this_era = f"song_id, {era} ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    last_era = f"song_id ORDER BY {era} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
+    return f"""(coalesce({weighted} OVER (PARTITION BY {this_era}), 0)
+        + coalesce({weighted} OVER (PARTITION BY {last_era}), 0) / power(2, {_HALF_LIVES_PER_ERA}))"""
 
 
 def chart_chances(
@@ -117,15 +134,16 @@ def chart_chances(
     Features set a song's recent plays against what it last took to chart. Where counts are low
     ties decide many places, so the song's side of the last tie-break is a feature too.
     """
-    hourly = _hourly_plays(plays, cutoff_ms, hours).where(f"hour >= {-TRAINING_HOURS}")
-    # One row per hour of the training and forecast span.
+    hourly = _hourly_plays(plays, cutoff_ms, hours)
     cuts = aggregate(
         top_k(hourly, k, ["hour"], "plays DESC, song_id"),
         ["hour"],
         "max(struct(-plays AS behind, song_id)) AS cut",
         f"count(*) = {k} AS full",
     )
-    rhythm = _daily_rhythm(_service_totals(hourly))
+    next_cuts = cuts.selectExpr("hour - 1 AS hour", "cut AS next_cut")
+    cuts = materialize(cuts.join(next_cuts, "hour", "left"), "cuts")
+    rhythm = _daily_rhythm(hourly)
     histories = hourly.selectExpr(
         "*",
         f"sum(plays) OVER ({_SONG_TIMELINE} RANGE 5 PRECEDING) AS last_6",
@@ -133,9 +151,8 @@ def chart_chances(
         f"count(*) OVER ({_SONG_TIMELINE} RANGE 23 PRECEDING) AS hours_played",
         f"sum(plays) OVER ({_SONG_TIMELINE} RANGE BETWEEN 1 FOLLOWING AND 1 FOLLOWING) AS upcoming",
     )
-    next_cuts = cuts.selectExpr("hour - 1 AS hour", "cut AS next_cut")
     charted = "upcoming IS NOT NULL AND struct(-upcoming AS behind, song_id) <= next_cut"
-    cases = histories.join(F.broadcast(cuts), "hour").join(F.broadcast(next_cuts), "hour", "left")
+    cases = lookup(histories, cuts, "hour", "song_id")
     cases = materialize(cases.selectExpr("*", f"{charted} AS charted"), "chart-cases")
 
     features = (

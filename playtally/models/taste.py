@@ -1,5 +1,7 @@
 """Taste segments learned from who plays what, and recommendations drawn from them."""
 
+from itertools import accumulate
+
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +23,6 @@ SEGMENTS = 8
 _AXES = tuple(f"x{axis}" for axis in range(16))
 _SMOOTHING_STEPS = 3
 _LISTENERS_PER_TASK = 2500
-
-# Recommendations use finer segments as the audience grows. The limit also bounds a broadcast.
-_LISTENERS_PER_SEGMENT = 1000
-_MAX_SEGMENTS = 128
 _PAGE = 1024
 
 
@@ -62,20 +60,30 @@ def _taste_vectors(pairs: DataFrame) -> DataFrame:
     return listeners
 
 
-def _clustered(vectors: DataFrame, segments: int) -> DataFrame:
+def _clustered(vectors: DataFrame, clusters: int) -> DataFrame:
+    """Add ``prediction``, one of at most ``clusters`` numbers."""
+    if len(vectors.select(*_AXES).distinct().take(2)) < 2 or clusters < 2:
+        return vectors.withColumn("prediction", F.lit(0))
     listeners, tasks = vectors.count(), shuffle_partitions(vectors.sparkSession)
     # K-means picks its starts by position, so a fixed layout is what makes it repeatable.
     laid_out = vectors.repartition(min(listeners // _LISTENERS_PER_TASK + 1, tasks), "user_id")
     points = laid_out.sortWithinPartitions("user_id").select("user_id", "song_count", vector(_AXES))
-    if not listeners:
-        return points.selectExpr("user_id", "1L AS segment", "song_count")
-    model = KMeans(k=segments, seed=1, maxIter=10, tol=0.01).fit(points)
-    return model.transform(points).selectExpr("user_id", "prediction + 1L AS segment", "song_count")
+    return KMeans(k=clusters, seed=1, maxIter=10, tol=0.01).fit(points).transform(points)
 
 
 def taste_segments(pairs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
-    """Each listener's ``segment``, from 1, and ``song_count``, by k-means on taste vectors."""
-    return _clustered(_taste_vectors(pairs), segments)
+    """Each listener's ``segment``, from 1, and ``song_count``, by k-means on taste vectors.
+
+    Where there are fewer tastes than segments, the largest are split by a hash of ``user_id``.
+    """
+    clustered = _clustered(_taste_vectors(pairs), segments)
+    sizes = dict(clustered.groupBy("prediction").count().collect())
+    parts = [int(cluster in sizes) for cluster in range(segments)]
+    while sizes and sum(parts) < segments:
+        parts[max(sorted(sizes), key=lambda cluster: sizes[cluster] / parts[cluster])] += 1
+    first = F.get(F.lit(list(accumulate(parts, initial=1))), "prediction")
+    part = F.pmod(F.xxhash64("user_id"), F.get(F.lit(parts), "prediction"))
+    return clustered.select("user_id", (first + part).alias("segment"), "song_count")
 
 
 def segment_charts(plays: DataFrame, members: DataFrame, spec: ChartSpec = HOURLY) -> DataFrame:
@@ -86,17 +94,15 @@ def segment_charts(plays: DataFrame, members: DataFrame, spec: ChartSpec = HOURL
     )
 
 
-def recommendations(plays: DataFrame, k: int = 10) -> DataFrame:
+def recommendations(plays: DataFrame, k: int = 10, segments: int = SEGMENTS) -> DataFrame:
     """For each listener, the ``k`` unplayed songs with the most listeners in their segment.
 
-    A larger audience is cut into more segments, and the whole audience breaks ties. A listener of
+    A large audience can bear more ``segments``. The whole audience breaks ties. A listener of
     n songs is sure to find ``k`` new ones among the first n + k of a list, which makes the result
     exact at a cost that follows the number of pairs rather than listeners times songs.
     """
     pairs = listened_pairs(plays)
-    vectors = _taste_vectors(pairs)
-    segments = min(max(vectors.count() // _LISTENERS_PER_SEGMENT, SEGMENTS), _MAX_SEGMENTS)
-    members = materialize(_clustered(vectors, segments), "segments")
+    members = materialize(taste_segments(pairs, segments), "segments")
     lists = materialize(_song_lists(pairs, members), "song-lists")
 
     lengths = F.broadcast(aggregate(lists, ["segment"], "count(*) AS length"))
@@ -110,7 +116,7 @@ def recommendations(plays: DataFrame, k: int = 10) -> DataFrame:
     offered = lookup(wanted, lists.selectExpr(slot, "song_id", "score"), "slot", "user_id")
     # A played song is marked by a negative score, so one shuffle drops both those and doubles.
     candidates = aggregate(
-        offered.select(*PAIR, "score").union(pairs.selectExpr(*PAIR, "-1D")),
+        offered.select(*PAIR, "score").unionByName(pairs.selectExpr(*PAIR, "-1D AS score")),
         PAIR,
         "max(score) AS score",
         "min(score) < 0 AS played",

@@ -43,6 +43,9 @@ def taste_segment_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     return taste.segment_charts(read_table(spark, data_dir, "plays"), members, _DAILY)
 
 
-def recommend_songs(spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS) -> DataFrame:
+def recommend_songs(
+    spark: SparkSession, data_dir: str, cutoff_ms: int = CUTOFF_MS, segments: int = taste.SEGMENTS
+) -> DataFrame:
     """Recommend to each listener ten songs that they had not played before the cutoff."""
-    return taste.recommendations(read_table(spark, data_dir, "plays").where(f"ts_ms < {cutoff_ms}"))
+    earlier = read_table(spark, data_dir, "plays").where(f"ts_ms < {cutoff_ms}")
+    return taste.recommendations(earlier, segments=segments)

@@ -178,3 +178,46 @@ def test_predictions_stay_finite_with_next_to_no_history(spark, hours):
     chances = forecast.chart_chances(plays, CUTOFF_MS).toPandas()
     assert len(chances) == sum(hour >= -1 for hour in hours)
     assert chances.probability.between(0, 1).all()
+
+
+def test_models_learn_from_history_of_any_age(spark, sample_dir):
+    """Everything but the last hour before the cutoff is moved back by ten years of whole days."""
+    moved = f"ts_ms - if(ts_ms < {CUTOFF_MS - HOUR_MS}, {3650 * 24 * HOUR_MS}, 0) AS ts_ms"
+    plays = read_table(spark, sample_dir, "plays").selectExpr("song_id", moved)
+    rows = forecast.chart_chances(plays, CUTOFF_MS).toPandas()
+    assert ((rows.probability - rows.charted) ** 2).mean() < 0.95 * rows.charted.var(ddof=0)
+    rows = forecast.play_forecasts(plays, CUTOFF_MS).toPandas()
+    assert ((rows.forecast - rows.actual) ** 2).sum() < ((rows.previous - rows.actual) ** 2).sum()
+
+
+def test_a_steady_song_is_forecast_exactly_after_a_year_and_a_play_at_the_epoch(spark):
+    times = [0, *(CUTOFF_MS + hour * HOUR_MS for hour in range(-9000, 24) for _ in range(3))]
+    plays = frame(spark, "plays", [play(seq, "A", 0, ts_ms=ms) for seq, ms in enumerate(times)])
+    forecasts = forecast.play_forecasts(plays, CUTOFF_MS).toPandas().forecast
+    assert list(forecasts) == pytest.approx([3] * 24)
+
+
+def fans_of(spark, listeners, tastes):
+    """Listeners who each play all five songs of one taste."""
+    return spark.range(listeners * 5).selectExpr(
+        "id AS seq",
+        "concat('u', id DIV 5) AS user_id",
+        f"concat('s', id DIV 5 % {tastes}, id % 5) AS song_id",
+        "0L AS ts_ms",
+    )
+
+
+@pytest.mark.parametrize("listeners", [0, 1, 2])
+def test_taste_models_run_with_next_to_no_listeners(spark, listeners):
+    plays = fans_of(spark, listeners, tastes=2)
+    members = taste.taste_segments(taste.listened_pairs(plays))
+    assert members.where("segment BETWEEN 1 AND 8").count() == listeners
+    assert taste.segment_charts(plays, members).count() == listeners * 5 * 12
+    assert taste.recommendations(plays).count() == (10 if listeners == 2 else 0)
+
+
+def test_few_tastes_are_split_to_use_every_segment(spark):
+    members = taste.taste_segments(taste.listened_pairs(fans_of(spark, 600, tastes=4))).collect()
+    tastes_by_segment = {(row.segment, int(row.user_id[1:]) % 4) for row in members}
+    assert sorted(segment for segment, _ in tastes_by_segment) == list(range(1, 9))
+    assert sorted(own for _, own in tastes_by_segment) == [0, 0, 1, 1, 2, 2, 3, 3]
