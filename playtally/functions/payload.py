@@ -2,8 +2,8 @@
 
 Senders are not trusted to use the right JSON types, so every field is first read as text.
 That loses three distinctions: null from absent, ``true`` from ``"true"``, and an object or array
-from a string that looks like one. :func:`tagged_fields` recovers them with a second parse, which
-callers run only on the few payloads that need it.
+from a string that looks like one. It also rounds fractions. :func:`tagged_fields` recovers all this
+with a second parse, which callers run only on the few payloads that need it.
 """
 
 # The keys of a play message, in the order they are sent.
@@ -14,8 +14,9 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
-_STRING_OR_NULL_TOKEN = r'"((?:[^"\\]++|\\.)*+)"|(null)'
-_NUMERIC = r"^\s*+[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+$"
+_STRING_NULL_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(null|-?\d[-+.eE\d]*+)'
+# The groups are the sign, the whole digits, the fraction's digits and the exponent.
+_NUMERIC = r"^\s*+([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?\d++))?\s*+\z"
 
 
 def raw_fields(payload: str) -> str:
@@ -39,10 +40,11 @@ def is_ambiguous(raw: str) -> str:
 def tagged_fields(payload: str) -> str:
     """The five fields of a well-formed payload, as text whose first character tells the type.
 
-    Before parsing, every string (keys too) gains a leading ``~`` and every null becomes the
-    string ``null~``. A field of the result is therefore null only if its key is absent.
+    Before parsing, every string (keys too) gains a leading ``~`` and every null or number
+    becomes a string of its own text with a trailing ``~``. A field of the result is therefore null
+    only if its key is absent.
     """
-    marked = f"""regexp_replace({payload}, r'{_STRING_OR_NULL_TOKEN}', '"$2~$1"')"""
+    marked = f"""regexp_replace({payload}, r'{_STRING_NULL_OR_NUMBER}', '"$2~$1"')"""
     marked_schema = ", ".join(f"`~{field}` STRING" for field in FIELDS)
     plain_names = ", ".join(f"{field}: STRING" for field in FIELDS)
     return f"CAST(from_json({marked}, '{marked_schema}') AS STRUCT<{plain_names}>)"
@@ -54,7 +56,7 @@ def json_type(tagged: str) -> str:
         WHEN '~' THEN 'string' WHEN 'n' THEN 'null'
         WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
         WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-        ELSE if({tagged} RLIKE '^-?[0-9]+$', 'integer', 'fraction') END"""
+        ELSE if({tagged} RLIKE '^-?[0-9]+~$', 'integer', 'fraction') END"""
 
 
 def as_text(raw: str, tagged: str) -> str:
@@ -68,18 +70,27 @@ def as_text(raw: str, tagged: str) -> str:
 def as_millis(raw: str, tagged: str) -> str:
     """A time field's value: numbers and numeric strings truncated, 1 for true, otherwise 0.
 
-    It is null for a number that does not fit 64 bits. The parser gives a number beyond even
-    the range of a double as quoted text, which is what the second branch catches.
+    It is null for a number that does not fit 64 bits.
     """
-    number = f"try_cast({raw} AS DOUBLE)"
+    text = f"if(left({tagged}, 1) = '~', {raw}, trim(TRAILING '~' FROM {tagged}))"
     return f"""coalesce(try_cast({raw} AS BIGINT), CASE
-        WHEN {raw} RLIKE r'{_NUMERIC}'
-            THEN if(abs({number}) < power(2, 63), try_cast({number} AS BIGINT), NULL)
-        WHEN left({tagged}, 1) = '"' THEN NULL
+        WHEN {text} RLIKE r'{_NUMERIC}' THEN {_truncated(text)}
         WHEN {tagged} = 'true' THEN 1
         ELSE 0 END)"""
 
 
+def _truncated(number: str) -> str:
+    """The whole part of a number's text, cut from its digits so that nothing is rounded."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({number}, r'{_NUMERIC}', {group})" for group in (1, 2, 3, 4)
+    )
+    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    places = f"length({digits}) - length({fraction}) + coalesce(try_cast({exponent} AS DOUBLE), 0)"
+    # Twenty places are too many for 64 bits, unless all are zero.
+    kept = f"rpad({digits}, int(greatest(least({places}, 20), 0)), '0')"
+    return f"try_cast({sign} || '0' || {kept} AS BIGINT)"
+
+
 def encode_play() -> str:
     """The one-line payload of a row of plays. Nulls are written out, never omitted."""
     fields = "struct(song_id, user_id, ts_ms AS timestamp, song_name, artist)"

@@ -91,8 +91,10 @@ PARSING = r"""
         SELECT partition_id, msg_offset, member.key AS field, member.value ->> '$' AS text,
                CASE member.type WHEN 'VARCHAR' THEN 'string' WHEN 'DOUBLE' THEN 'fraction'
                    WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
-                   ELSE lower(member.type) END AS json_type
-        FROM objects, json_each(document) AS member
+                   ELSE lower(member.type) END AS json_type, quoted.value ->> '$' AS spelling
+        FROM objects, json_each(document) AS member, json_each(regexp_replace(
+            document, '"((?:[^"\\]|\\.)*)"|(-?\d[-+.eE\d]*)', '"\1\2"', 'g')) AS quoted
+        WHERE quoted.id = member.id
         QUALIFY row_number() OVER (
             PARTITION BY partition_id, msg_offset, member.key ORDER BY member.id DESC) = 1),
     fields AS (
@@ -102,7 +104,7 @@ PARSING = r"""
             WHEN json_type = 'boolean' THEN if(text = 'true', '1', '0')
             WHEN regexp_full_match(text, '\s*[+-]?\d+\s*') THEN try_cast(text AS BIGINT)::TEXT
             WHEN regexp_full_match(text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
-                THEN try_cast(trunc(try_cast(text AS DOUBLE)) AS BIGINT)::TEXT
+                THEN try_cast(trunc(try_cast(spelling AS DECIMAL(38, 18))) AS BIGINT)::TEXT
             ELSE '0' END AS coerced
         FROM members WHERE field IN ('song_id', 'user_id', 'timestamp', 'song_name', 'artist')),
     decoded AS (

@@ -37,6 +37,17 @@ CASES = [
     (payload(timestamp=f'"{T0}"'), {"ts_ms": T0}),
     (payload(timestamp=f"{T0}.9"), {"ts_ms": T0}),
     (payload(timestamp='"-1.9e0"'), {"ts_ms": -1}),
+    (payload(timestamp="1741564799999.9999"), {"ts_ms": 1741564799999}),
+    (payload(timestamp='"1741564799999.9999"'), {"ts_ms": 1741564799999}),
+    (payload(timestamp="253402300799999.99"), {"ts_ms": 253402300799999, "reason": None}),
+    (payload(timestamp="1741564949180123456.5"), {"ts_ms": 1741564949180123456}),
+    (payload(timestamp=f"-1.{'9' * 60}"), {"ts_ms": -1}),
+    (payload(timestamp="0.0017415647999999999E+15"), {"ts_ms": 1741564799999}),
+    (payload(timestamp="17e11"), {"ts_ms": 1700000000000}),
+    (payload(timestamp='" +.5e1 "'), {"ts_ms": 5}),
+    (payload(timestamp="-1e-999"), {"ts_ms": 0}),
+    (payload(timestamp='"0e99999999999999999999"'), {"ts_ms": 0}),
+    (payload(timestamp='"12~"'), {"ts_ms": 0}),
     (payload(timestamp="true"), {"ts_ms": 1}),
     (payload(timestamp='"true"'), {"ts_ms": 0}),
     (payload(timestamp='"Infinity"'), {"ts_ms": 0, "reason": None}),
