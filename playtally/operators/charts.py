@@ -25,15 +25,16 @@ def window_charts(
     per: Sequence[str] = (),
     item: str = "song_id",
     score: str = "play_count",
+    clipped: bool = False,
 ) -> DataFrame:
     """Rank the items with a positive ``score`` in every window, separately for each ``per``.
 
     Ties go to the smaller item. The result is exact, although items that cannot chart are pruned
-    on the way. ``tallies`` are read twice.
+    on the way. ``tallies`` are read twice. Pass ``clipped`` if labelled ones were shortened.
     """
     key = [*per, item]
     bars = EntryBars(tallies, spec, per, item, score)
-    spans = flatten(merge_tallies(bars.shortlisted(tallies), key), spec, key)
+    spans = flatten(merge_tallies(tallies, key), spec, key, clipped)
     counts = per_window(bars.contending(spans.where(f"{score} > 0")), spec)
     return top_k(counts, spec.k, [*per, "window_start_ms"], f"{score} DESC, {item}")
 

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from playtally.session import HOT_KEY_ROWS, shuffle_partitions, tuning
 
-_MAX_HOT_KEYS = 2000
 _SAMPLES_PER_HOT_KEY = 20
 _MAX_SALTS = 4096
 _SALTS_PER_TASK = 4
@@ -47,7 +46,8 @@ class HotKeys:
         fraction = min(1.0, _SAMPLES_PER_HOT_KEY / tuning(self._rows.sparkSession, HOT_KEY_ROWS))
         sample = self._rows.select(self._key).dropna().sample(fraction, seed=1)
         largest = sample.rollup(self._key).count().orderBy(F.desc("count"))
-        sizes = dict(largest.take(_MAX_HOT_KEYS + 1))
+        # The total comes first, and no more than two keys per task can hold half its share.
+        sizes = dict(largest.take(1 + 2 * self._tasks))
         least = max(sizes.pop(None, 0) / (2 * self._tasks), _SAMPLES_PER_HOT_KEY)
         return F.col(self._key).isin([key for key, size in sizes.items() if size >= least])
 

@@ -1,116 +1,64 @@
 """Setting aside, exactly and early, the items that cannot make a chart.
 
-Nearly all items are far from charting, and counting and sorting them in every window would be
-the main cost of a chart. So windows are taken in *blocks* of half a window's length, and a cheap
-first pass gives each block a *bar*: a score that K items are sure to reach in all its windows.
-What provably stays below the bar is dropped. The idea is that of Cao and Wang, "Efficient Top-K
-Query Calculation in Distributed Networks" (2004). Pruning only ever saves work: where there is no
-bar, everything is kept.
+Nearly all items are far from charting, and sorting them in every window would be the main cost of
+a chart. So windows are taken in *blocks* of half a window's length, and a cheap first pass gives
+each block a *bar*: a score that K items are sure to reach in all its windows. What stays below the
+bar is dropped. The idea is that of Cao and Wang, "Efficient Top-K Query Calculation in Distributed
+Networks" (2004). Pruning only ever saves work: where there is no bar, everything is kept.
 """
 
 from collections.abc import Sequence
 from math import ceil
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from playtally.config import ChartSpec
 from playtally.functions.time import ceil_to, floor_to
 from playtally.operators.grouping import aggregate, top_k
-from playtally.operators.joins import fits_broadcast, input_bytes
 from playtally.operators.windows import clip
-from playtally.session import SHORTLIST_FROM_BYTES, tuning
 from playtally.sources.scratch import materialize
 
-# Against a lower bar, chance alone would put too many items on the shortlist.
-_SHORTLIST_FROM_BAR = 7
-
-# Bounds the broadcast; it is over eleven years of half-hour blocks.
-_MAX_BARS = 200_000
-
 
 class EntryBars:
-    """The bars that ``tallies`` set for charts of ``item`` by ``score``, one for each ``per``."""
+    """The bars that ``tallies`` set for charts of ``item`` by ``score``, one for each ``per``.
+
+    They are stored, so that the planner joins them by their real size.
+    """
 
     def __init__(
         self, tallies: DataFrame, spec: ChartSpec, per: Sequence[str], item: str, score: str
     ) -> None:
-        self._spec, self._per, self._item, self._score = spec, list(per), item, score
-        self._block_ms = spec.slide_ms * ceil(spec.size_ms / spec.slide_ms / 2)
-        self._anchor = ceil_to("first_window", self._block_ms)
+        self._spec, self._item, self._score = spec, item, score
         self._block = [*per, "block"]
+        self._block_ms = block_ms = spec.slide_ms * ceil(spec.size_ms / spec.slide_ms / 2)
+        self._touched = f"sequence({floor_to('first_window', block_ms)}, last_window, {block_ms}L)"
 
-        self._totals = self._block_totals(tallies)
-        self._large = input_bytes(tallies) >= tuning(tallies.sparkSession, SHORTLIST_FROM_BYTES)
-        if self._large:
-            # Most totals are a single play, which can neither set a useful bar nor come near one.
-            self._totals = materialize(self._totals.where("gained > 1"), "block-totals")
-        ranked = top_k(self._totals, spec.k, self._block, f"sure DESC, {item}")
+        ranked = top_k(self._sure_scores(tallies), spec.k, self._block, f"sure DESC, {item}")
         cuts = ranked.where(f"rank = {spec.k}")
-        self._bars = cuts.selectExpr(*self._block, "sure AS bar", f"{item} AS bar_item")
-        if self._large:
-            self._bars = materialize(self._bars, "bars")
+        bars = cuts.selectExpr(*self._block, "sure AS bar", f"{item} AS bar_item")
+        self._bars = materialize(bars, "bars")
 
-    def _block_totals(self, tallies: DataFrame) -> DataFrame:
-        """Per item and block, the score it is ``sure`` of throughout, and what it ``gained``.
+    def _sure_scores(self, tallies: DataFrame) -> DataFrame:
+        """Per item and block, the score that it is ``sure`` of throughout.
 
-        A gain belongs to its anchor, the first block that starts within or after it, and is sure
-        there if it covers that block. A loss counts against every block that it touches.
+        A gain belongs to the first block that starts within or after it, and is sure there if it
+        covers that block. A loss counts against every block that it touches.
         """
-        score, block_ms = self._score, self._block_ms
-        touched = f"sequence({floor_to('first_window', block_ms)}, last_window, {block_ms}L)"
-        covers = f"block + {block_ms - self._spec.slide_ms} <= last_window"
-        blocks = f"explode(if({score} < 0, {touched}, array({self._anchor}))) AS block"
+        score, anchor = self._score, ceil_to("first_window", self._block_ms)
+        covers = f"block + {self._block_ms - self._spec.slide_ms} <= last_window"
+        blocks = f"explode(if({score} < 0, {self._touched}, array({anchor}))) AS block"
         return aggregate(
             tallies.selectExpr("*", blocks),
             [*self._block, self._item],
             f"sum(if({score} < 0 OR {covers}, {score}, 0)) AS sure",
-            f"sum(greatest({score}, 0)) AS gained",
         )
 
-    def shortlisted(self, tallies: DataFrame) -> DataFrame:
-        """Drop, before any shuffle, the tallies of items that are nowhere near a bar.
-
-        The tallies of a window have at most three anchors, so an item that reaches the bar has
-        gained a third of it in one of them. Only tallies within two blocks of such a gain matter,
-        and those that reach a block without a high bar. A hash collision merely keeps one more.
-        """
-        high = self._bars.where(f"bar >= {_SHORTLIST_FROM_BAR}")
-        if not self._large or high.isEmpty():
-            return tallies
-        around = high.selectExpr(*self._per, "bar", self._nearby_blocks(1))
-        lowest = aggregate(around, self._block, "min(bar) AS bar", "count(*) AS bars")
-        guarded = lowest.where("bars = 3").limit(_MAX_BARS)
-        key = f"hash({', '.join([*self._block, self._item])}) AS listed_key"
-        shortlist = (
-            self._totals.join(lowest, self._block)
-            .where("3 * gained >= bar")
-            .selectExpr(*self._per, self._item, self._nearby_blocks(2))
-        )
-        shortlist = materialize(shortlist.selectExpr(key).distinct(), "shortlist")
-        if not fits_broadcast(shortlist):
-            return tallies
-        return (
-            tallies.selectExpr("*", f"{self._anchor} AS block")
-            .join(F.broadcast(guarded), self._block, "left")
-            .selectExpr("*", key)
-            .join(F.broadcast(shortlist.selectExpr("*", "true AS listed")), "listed_key", "left")
-            .where("bar IS NULL OR listed")
-            .select(*tallies.columns)
-        )
-
-    def _nearby_blocks(self, blocks_around: int) -> str:
-        reach_ms = blocks_around * self._block_ms
-        return f"explode(sequence(block - {reach_ms}, block + {reach_ms}, {self._block_ms}L)) block"
-
     def contending(self, spans: DataFrame) -> DataFrame:
         """Cut spans down to the blocks in which they reach the bar, before they are spelled out."""
-        score, block_ms = self._score, self._block_ms
-        touched = f"sequence({floor_to('first_window', block_ms)}, last_window, {block_ms}L)"
+        score, last = self._score, f"block + {self._block_ms - self._spec.slide_ms}"
         contenders = (
-            spans.selectExpr("*", f"explode({touched}) AS block")
-            .join(F.broadcast(self._bars.limit(_MAX_BARS)), self._block, "left")
+            spans.selectExpr("*", f"explode({self._touched}) AS block")
+            .join(self._bars, self._block, "left")
             .where(f"bar IS NULL OR {score} > bar OR ({score} = bar AND {self._item} <= bar_item)")
         )
-        within_block = clip(contenders, "block", f"block + {block_ms - self._spec.slide_ms}")
-        return within_block.select(*spans.columns)
+        return clip(contenders, "block", last).select(*spans.columns)

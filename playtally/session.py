@@ -1,4 +1,8 @@
-"""Spark session helpers. The library works with any session; none of these settings is required."""
+"""Spark session helpers.
+
+The library works with any classic session, and none of these settings is required. It does not
+work over Spark Connect, because it asks the session's JVM for file systems and plan sizes.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -21,13 +25,10 @@ RECOMMENDED_SETTINGS = {
 
 # The library's own session settings. They change how work is done, never a result.
 HOT_KEY_ROWS = "spark.playtally.hotKeyRows"
-SHORTLIST_FROM_BYTES = "spark.playtally.shortlistFromBytes"
 
 _TUNING_DEFAULTS = {
     # A key with fewer rows is no burden to one task, whatever its share.
     HOT_KEY_ROWS: 20_000,
-    # For smaller inputs, the extra jobs that shortlist a chart's songs cost more than they save.
-    SHORTLIST_FROM_BYTES: 256 * 1024 * 1024,
 }
 
 

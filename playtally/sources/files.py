@@ -37,9 +37,6 @@ class Folder:
         entries = self._files.listStatus(self._locate(under))
         return sorted(entry.getPath().getName() for entry in entries)
 
-    def size_bytes(self) -> int:
-        return self._files.getContentSummary(self._locate("")).getLength()
-
     def rename(self, name: str, new_name: str) -> None:
         """Publish ``name`` as ``new_name``, which must not exist yet."""
         if self.exists(new_name):

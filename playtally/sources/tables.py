@@ -5,8 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.sources.files import Folder
 from playtally.sources.schemas import TABLES
 
-_SMALL_BYTES_PER_CORE = 4 * 1024 * 1024
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -36,24 +34,11 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return reader.parquet(stream_source(spark, path))
 
 
-def _spread_if_small(rows: DataFrame, path: str) -> DataFrame:
-    """Deal out rows whose files are too small to give every core a split.
-
-    It pays before costly per-row work such as parsing. Large inputs are left as they are.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    small = Folder(spark, path).size_bytes() < cores * _SMALL_BYTES_PER_CORE
-    return rows.repartition(cores) if small else rows
-
-
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages of a data folder, partitioned for parsing."""
-    name = "play_messages"
-    return _spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
+    """The raw messages of a data folder."""
+    return read_table(spark, data_dir, "play_messages")
 
 
 def stream_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages of a data folder as one streamed backlog, partitioned for parsing."""
-    name = "play_messages"
-    return _spread_if_small(stream_table(spark, data_dir, name), table_path(data_dir, name))
+    """The raw messages of a data folder as one streamed backlog."""
+    return stream_table(spark, data_dir, "play_messages")

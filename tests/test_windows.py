@@ -16,8 +16,14 @@ from playtally.operators.chart_variants import gainer_charts, listener_charts
 from playtally.operators.charts import nest, song_charts, unnest, window_charts, with_report
 from playtally.operators.lateness import delay_sweep, late_plays, live_tallies
 from playtally.operators.pruning import EntryBars
-from playtally.operators.windows import assign_windows, labelled_tally, window_counts
-from playtally.session import SHORTLIST_FROM_BYTES, overridden
+from playtally.operators.windows import (
+    assign_windows,
+    flatten,
+    labelled_tally,
+    merge_tallies,
+    per_window,
+    window_counts,
+)
 from tests import brute_force
 from tests.brute_force import RANKED_COLUMNS
 from tests.rows import SEVEN_PLAYS, T0, frame, play, tuples
@@ -114,10 +120,10 @@ def test_pruning_is_exact_with_bursts_losses_and_shortened_tallies(spark, size):
     }
     schema = "song_id STRING, first_window BIGINT, last_window BIGINT, play_count BIGINT"
     rows = spark.createDataFrame(tallies, schema)
-    with overridden(spark, {SHORTLIST_FROM_BYTES: "0"}):
-        shortlisted = EntryBars(rows, spec, [], "song_id", "play_count").shortlisted(rows)
-        charts = window_charts(rows, spec)
-    assert shortlisted.count() < len(tallies) - 100
+    spans = flatten(merge_tallies(rows), spec)
+    contending = EntryBars(rows, spec, [], "song_id", "play_count").contending(spans)
+    assert per_window(contending, spec).count() < per_window(spans, spec).count() - 100
+    charts = window_charts(rows, spec)
     assert tuples(charts, *RANKED_COLUMNS[:-1]) == brute_force.ranked_rows(positive, spec.k)
 
 
