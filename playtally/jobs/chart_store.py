@@ -82,7 +82,7 @@ def restate_charts(plays: DataFrame, charts_dir: str, spec: ChartSpec = HOURLY)
         )
         for edition in ("live", "final")
     )
-    editions = materialize(live.union(final), "editions")
+    editions = materialize(live.unionByName(final), "editions")
     changes = aggregate(
         editions,
         ["window_start_ms", "song_id"],

@@ -1,6 +1,7 @@
 """Count tables that are kept up to date load by load instead of being recomputed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playtally.config import HOURLY, ChartSpec
 from playtally.functions.time import ARRIVAL_MS, floor_to, utc_date
@@ -106,8 +107,8 @@ class RetractableCounts:
         for number in range(self._counts.note()["retractions"], self._ledger.next_number()):
             theirs = lookup(countable(plays), self._ledger.read(number), "user_id", "seq")
             self._removed.append(number, merge_tallies(tally(theirs, self._spec)))
-            negated = self._removed.read(number).selectExpr("song_id", *RANGE, "-play_count")
-            remaining = merge_tallies(self.counts().union(negated)).where("play_count != 0")
+            negated = self._removed.read(number).withColumn("play_count", -F.col("play_count"))
+            remaining = merge_tallies(self.counts().unionByName(negated)).where("play_count != 0")
             self._counts.replace(remaining, retractions=number + 1)
 
     def counts(self) -> DataFrame:
@@ -119,8 +120,8 @@ class RetractableCounts:
         song = ("song_id", *RANGE)
         tallies = self.counts().selectExpr(*song, "play_count", "play_count AS all_plays")
         for number in range(self._counts.note()["retractions"]):
-            removed = self._removed.read(number)
-            tallies = tallies.union(removed.selectExpr(*song, "0L", "play_count"))
+            removed = self._removed.read(number).withColumnRenamed("play_count", "all_plays")
+            tallies = tallies.unionByName(removed.selectExpr("*", "0L AS play_count"))
         key = ["window_start_ms", "song_id"]
         before = window_charts(tallies, self._spec, score="all_plays")
         return (

@@ -83,7 +83,7 @@ def label_audit(plays: DataFrame, songs: DataFrame) -> DataFrame:
 
 def recording_groups(plays: DataFrame, songs: DataFrame) -> DataFrame:
     """Group the song ids that ever had the same folded name and artist, through any chain."""
-    sightings = _label_counts(plays).union(songs.selectExpr(*_LABELLED_SONG, "0L"))
+    sightings = _label_counts(plays).unionByName(songs.selectExpr(*_LABELLED_SONG, "0L AS plays"))
     folded = sightings.where("song_id != ''").withColumns(
         {"song_name": fold("song_name"), "artist": fold("artist")}
     )

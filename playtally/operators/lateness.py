@@ -137,9 +137,9 @@ def delay_sweep(
         "delay_ms", "missed", f"(last_window - first_window) DIV {spec.slide_ms} + 1 AS windows"
     )
     listed = f"explode(array({', '.join(f'{delay}L' for delay in delays_ms)}))"
-    every_delay = plays.sparkSession.range(1).selectExpr(listed, "NULL", "NULL")
+    every_delay = plays.sparkSession.range(1).selectExpr(f"{listed} AS delay_ms")
     return aggregate(
-        outcomes.union(every_delay),
+        outcomes.unionByName(every_delay, allowMissingColumns=True),
         [f"delay_ms DIV {SECOND_MS} AS delay_s"],
         "count_if(missed = 0) AS plays_whole",
         "count_if(missed > 0 AND missed < windows) AS plays_partial",

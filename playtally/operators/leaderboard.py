@@ -52,7 +52,7 @@ def board_history(
     chunks = Chunks(windows, ["window_start_ms"], count=isqrt)
     entries = chunks.assign(charts.drop("rank", "window_end_ms"))
     if opening is not None:
-        entries = entries.union(opening.selectExpr(*entries.columns[:-1], "-1 AS chunk"))
+        entries = entries.unionByName(opening.selectExpr(*entries.columns[:-1], "-1 AS chunk"))
     contenders = _contenders(_records(entries, chunks.last), spec.k)
 
     steps = chunks.with_next().selectExpr(
@@ -86,7 +86,8 @@ def _contenders(records: DataFrame, k: int) -> DataFrame:
     carried = top_k(records.where("last_chunk > chunk"), k, ["chunk"]).selectExpr(
         *columns, "explode(sequence(chunk + 1, last_chunk)) AS chunk"
     )
-    pool = top_k(carried, k, ["chunk"]).union(records.selectExpr(*columns, "chunk", "NULL"))
+    own = records.selectExpr(*columns, "chunk", "NULL AS rank")
+    pool = top_k(carried, k, ["chunk"]).unionByName(own)
     standing = "struct(-play_count AS behind, song_id)"
     cut = f"max(if(rank = {k}, {standing}, NULL)) OVER (PARTITION BY chunk) AS cut"
     strong = pool.selectExpr("*", cut).where(f"cut IS NULL OR {standing} <= cut")
@@ -182,8 +183,9 @@ def _old_and_new_entries(charts: DataFrame, spec: ChartSpec, opening: DataFrame)
         next_window_ms, bigint(NULL)
     ) AS (start_ms, turn)"""
     first_window = charts.selectExpr("min(window_start_ms)").scalar()
-    entries = boards.selectExpr(f"{item} AS item", new_then_old).union(
-        opening.select(F.expr(item), first_window, F.lit(None))
+    entries = boards.selectExpr(f"{item} AS item", new_then_old).unionByName(
+        opening.select(F.expr(f"{item} AS item"), first_window.alias("start_ms")),
+        allowMissingColumns=True,
     )
     return aggregate(
         entries.where("start_ms IS NOT NULL"),

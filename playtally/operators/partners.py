@@ -94,6 +94,7 @@ def fold_station_boards(boards: DataFrame, station_charts: DataFrame, k: int) ->
     """
     kept = ("station_id", *ENTRY_COLUMNS, "chart_id")
     entries = unnest(station_charts).where("song_id IS NOT NULL AND play_count IS NOT NULL")
-    pool = entries.selectExpr(*kept, "rank AS position").union(boards.selectExpr(*kept, "0L"))
+    standing = boards.selectExpr(*kept, "0L AS position")
+    pool = entries.selectExpr(*kept, "rank AS position").unionByName(standing)
     best = top_k(pool, 1, ["song_id", "station_id"], "play_count DESC, chart_id, position")
     return top_k(best.selectExpr(*kept), k, ["station_id"])

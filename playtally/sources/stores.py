@@ -143,7 +143,7 @@ class VersionedTable(_NumberedWrites):
         touched, kept = self._touched_by(rows)
         rows = rows.selectExpr(*self._schema.names)
         if touched:
-            rows = rows.union(self._read(touched))
+            rows = rows.unionByName(self._read(touched))
         self._add_version(self._stage(reduce(rows)), kept, number, note)
 
     def extend(

@@ -38,7 +38,7 @@ class LeaderboardStream(ChartStream):
             return
         opening, charts = self.board.read(), materialize(closed.charts(), "charts")
         self.emit(closed, charts, opening, number)
-        entries = charts.selectExpr(*COUNT_COLUMNS).union(opening)
+        entries = charts.selectExpr(*COUNT_COLUMNS).unionByName(opening)
         self.board.replace(board(entries, self.spec.k), number)
 
     def emit(self, closed: Windows, charts: DataFrame, opening: DataFrame, number: int) -> None:
