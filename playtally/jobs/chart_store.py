@@ -7,7 +7,6 @@ from playtally.functions.time import utc_date
 from playtally.operators.charts import nest, song_charts, window_charts, with_report
 from playtally.operators.grouping import aggregate
 from playtally.operators.ingest import (
-    REJECT_SCHEMA,
     accepted,
     in_arrival_order,
     inspect_messages,
@@ -16,11 +15,11 @@ from playtally.operators.ingest import (
 )
 from playtally.operators.lateness import live_tallies
 from playtally.operators.windows import RANGE, merge_tallies
+from playtally.sources.files import Folder
 from playtally.sources.schemas import CHART
 from playtally.sources.scratch import materialize, temporary_scratch
-from playtally.sources.stores import VersionedTable
+from playtally.sources.stores import VersionedTable, publish_edition
 
-REPORTS = "window_start_ms BIGINT, window_end_ms BIGINT, report STRING"
 RANKED_SONGS = "window_start_ms BIGINT, rank BIGINT, song_id STRING, play_count BIGINT"
 
 
@@ -34,10 +33,6 @@ class WindowTable:
         """Store the windows in ``rows``, replacing what was stored for those windows."""
         self._table.upsert(_dated(rows), ["window_start_ms"])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` all that is stored."""
-        self._table.replace(_dated(rows))
-
     def read(self) -> DataFrame:
         return self._table.read().drop("window_date")
 
@@ -52,18 +47,17 @@ def backfill_reports(
 ) -> DataFrame:
     """Rebuild the report of every window from stored raw messages, and return the reports.
 
-    They are written to ``reports`` under ``output_dir`` and the rejected messages to
-    ``quarantine``, replacing those of an earlier run.
+    They are written to ``reports`` under ``output_dir``, split by date, and the rejected messages
+    to ``quarantine``. Both are plain Parquet tables that show only the latest run.
     """
     spark = messages.sparkSession
-    reports = WindowTable(spark, f"{output_dir}/reports", REPORTS)
-    quarantine = VersionedTable(spark, f"{output_dir}/quarantine", REJECT_SCHEMA)
+    output = Folder(spark, output_dir)
     with temporary_scratch(spark):
         inspected = materialize(without_good_payloads(inspect_messages(messages, strict)), "parsed")
-        quarantine.replace(rejected(inspected))
+        publish_edition(rejected(inspected), output, "quarantine")
         charts = nest(song_charts(in_arrival_order(accepted(inspected)), spec))
-        reports.replace(with_report(charts).drop("top_songs"))
-    return reports.read()
+        reports = _dated(with_report(charts).drop("top_songs"))
+        return publish_edition(reports, output, "reports", "window_date").drop("window_date")
 
 
 def restate_charts(plays: DataFrame, charts_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:

@@ -10,6 +10,8 @@ from playtally.operators.grouping import aggregate
 from playtally.operators.joins import lookup
 from playtally.operators.leaderboard import peaks
 from playtally.operators.windows import COUNT_SCHEMA, LABEL, RANGE, countable, merge_tallies, tally
+from playtally.sources.files import Folder
+from playtally.sources.scratch import scratch_folder, temporary_scratch
 from playtally.sources.stores import BatchLog, VersionedTable
 
 _TALLIES = "song_id STRING, first_window BIGINT, last_window BIGINT, play_count BIGINT"
@@ -28,11 +30,27 @@ class SlotCounts:
 
     def load(self, load_id: str, plays: DataFrame) -> None:
         """Add ``plays`` to the counts, unless a load with this id has been applied."""
+        self._apply(load_id, self._singles(plays))
+
+    def load_by_day(self, plays: DataFrame) -> None:
+        """Apply an archive as one load per arrival date, oldest first, reading it only once."""
+        spark = plays.sparkSession
+        counts = _add_up_slots(self._singles(plays), "first_load AS load")
+        with temporary_scratch(spark):
+            days = Folder(spark, scratch_folder(spark, "daily-counts"))
+            counts.write.partitionBy("load").parquet(days.path)
+            for name in (name for name in days.names() if name.startswith("load=")):
+                day = spark.read.schema(self._SCHEMA).parquet(days / name)
+                self._apply(name.removeprefix("load="), day)
+
+    def _apply(self, load_id: str, counts: DataFrame) -> None:
         applied = self._table.note().get("loads", [])
-        if load_id in applied:
-            return
+        if load_id not in applied:
+            self._table.accumulate(counts, _add_up_slots, loads=[*applied, load_id])
+
+    def _singles(self, plays: DataFrame) -> DataFrame:
         slot = floor_to("ts_ms", self._slot_ms)
-        singles = countable(plays).selectExpr(
+        return countable(plays).selectExpr(
             f"{slot} AS slot_start_ms",
             "song_id",
             "1L AS play_count",
@@ -41,7 +59,6 @@ class SlotCounts:
             f"{utc_date(ARRIVAL_MS)} AS last_load",
             f"{utc_date(slot)} AS slot_date",
         )
-        self._table.accumulate(singles, _add_up_slots, loads=[*applied, load_id])
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(
@@ -55,10 +72,10 @@ class SlotCounts:
         )
 
 
-def _add_up_slots(rows: DataFrame) -> DataFrame:
+def _add_up_slots(rows: DataFrame, *by: str) -> DataFrame:
     return aggregate(
         rows,
-        ["song_id", "slot_start_ms", "slot_date"],
+        ["song_id", "slot_start_ms", "slot_date", *by],
         "sum(play_count) AS play_count",
         "max(label) AS label",
         "min(first_load) AS first_load",

@@ -7,14 +7,20 @@ from playtally.operators.ingest import (
     MESSAGE_KEY,
     PLAY_COLUMNS,
     REJECT_COLUMNS,
+    REPAIRABLE,
     inspect_messages,
+    rejected,
+    repaired,
     without_good_payloads,
 )
+from playtally.sources.scratch import materialize, temporary_scratch
 from playtally.sources.stores import BatchLog
 
 _SCHEMA = """partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP,
     song_id STRING, user_id STRING, ts_ms BIGINT, song_name STRING, artist STRING,
-    reason STRING, missing_fields STRING, payload STRING, arrival_date DATE, status STRING"""
+    reason STRING, missing_fields STRING, payload STRING, repaired STRING,
+    arrival_date DATE, status STRING"""
+_ARRIVAL_DATE = f"{utc_date(ARRIVAL_MS)} AS arrival_date"
 
 
 class IngestedMessages:
@@ -29,22 +35,52 @@ class IngestedMessages:
 
     def load(self, messages: DataFrame, strict: bool = False) -> None:
         """Add the new ones among ``messages``. With ``strict`` any reject fails the whole load."""
-        self._log.append(self._log.next_number(), self._sort_out(messages, strict))
+        self._append(self._sort_out(messages, strict), self._quarantine_from())
 
     def validate(self, messages: DataFrame, strict: bool = False) -> None:
         """Like :meth:`load`, but only the quarantine is written."""
-        rejects = self._sort_out(messages, strict).where("status = 'quarantined'")
-        self._log.append(self._log.next_number(), rejects)
+        rejects = self._sort_out(messages, strict).where("reason IS NOT NULL")
+        self._append(rejects, self._quarantine_from())
+
+    def recover(self, songs: DataFrame) -> None:
+        """Turn the quarantined messages that name their song into plays, labelled from ``songs``.
+
+        One batch publishes those plays together with what stays in quarantine, and so takes the
+        place of the quarantine of all earlier batches.
+        """
+        with temporary_scratch(songs.sparkSession):
+            messages = self.quarantine().select(*MESSAGE_KEY, "arrived_at", "payload")
+            inspected = materialize(inspect_messages(messages), "rejects")
+            if not inspected.where(REPAIRABLE).isEmpty():
+                hopeless = rejected(inspected.where(f"NOT ({REPAIRABLE})"))
+                rows = repaired(inspected, songs).unionByName(hopeless, allowMissingColumns=True)
+                self._append(rows, quarantine_from=self._log.next_number())
+        self._log.hide("status=quarantined", before=self._quarantine_from())
 
     def plays(self) -> DataFrame:
+        """All plays. Only recovered ones can lack a listener or a label."""
         return self._log.read().where("status = 'accepted'").selectExpr(*PLAY_COLUMNS)
 
+    def recovered(self) -> DataFrame:
+        """The plays that came out of quarantine, with the keys that were ``repaired``."""
+        rows = self._log.read().where("status = 'accepted' AND repaired IS NOT NULL")
+        return rows.selectExpr(*PLAY_COLUMNS, "repaired")
+
     def quarantine(self) -> DataFrame:
-        return self._log.read().where("status = 'quarantined'").selectExpr(*REJECT_COLUMNS)
+        current = self._log.read_from(self._quarantine_from())
+        return current.where("status = 'quarantined'").selectExpr(*REJECT_COLUMNS)
+
+    def _quarantine_from(self) -> int:
+        return self._log.note().get("quarantine_from", 0)
+
+    def _append(self, rows: DataFrame, quarantine_from: int) -> None:
+        status = "if(reason IS NULL, 'accepted', 'quarantined') AS status"
+        rows = rows.selectExpr("*", _ARRIVAL_DATE, status)
+        self._log.append(self._log.next_number(), rows, quarantine_from=quarantine_from)
 
     def _sort_out(self, messages: DataFrame, strict: bool) -> DataFrame:
-        dated = messages.selectExpr("*", f"{utc_date(ARRIVAL_MS)} AS arrival_date")
         if self._log.has(0):
-            dated = dated.join(self._log.read_dates_of(dated), list(MESSAGE_KEY), "left_anti")
-        inspected = without_good_payloads(inspect_messages(dated, strict))
-        return inspected.selectExpr("*", "if(reason IS NULL, 'accepted', 'quarantined') AS status")
+            stored = self._log.read_dates_of(messages.selectExpr(_ARRIVAL_DATE))
+            messages = messages.join(stored, list(MESSAGE_KEY), "left_anti")
+        inspected = without_good_payloads(inspect_messages(messages, strict))
+        return inspected.selectExpr("*", "string(NULL) AS repaired")

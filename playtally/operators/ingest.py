@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame
 from playtally.config import EARLIEST_TS_MS, LATEST_TS_MS
 from playtally.functions import payload
 from playtally.functions.time import ARRIVAL_MS
+from playtally.operators.joins import lookup
 
 MESSAGE_KEY = ("partition_id", "msg_offset")
 PLAY_COLUMNS = (*MESSAGE_KEY, "arrived_at", "song_id", "user_id", "ts_ms", "song_name", "artist")
 REJECT_COLUMNS = (*MESSAGE_KEY, "arrived_at", "reason", "missing_fields", "payload")
 REJECT_SCHEMA = """partition_id BIGINT, msg_offset BIGINT, arrived_at TIMESTAMP,
     reason STRING, missing_fields STRING, payload STRING"""
+REPAIRABLE = "reason IN ('missing_field', 'bad_time') AND song_id IS NOT NULL"
 ARRIVAL_ORDER_TYPE = "STRUCT<arrived_at: TIMESTAMP, partition_id: BIGINT, msg_offset: BIGINT>"
 
 
@@ -73,6 +75,30 @@ def rejected(inspected: DataFrame) -> DataFrame:
     return inspected.where("reason IS NOT NULL").selectExpr(*REJECT_COLUMNS)
 
 
+def repaired(inspected: DataFrame, songs: DataFrame) -> DataFrame:
+    """Plays made of the rejected messages that name their song, with the keys ``repaired``.
+
+    Absent labels come from ``songs``, and an absent or impossible time from the arrival.
+    """
+    labels = songs.selectExpr("song_id", "song_name AS listed_name", "artist AS listed_artist")
+    named = lookup(inspected.where(REPAIRABLE), labels, "song_id", ", ".join(MESSAGE_KEY), "left")
+    timely = f"ts_ms BETWEEN {EARLIEST_TS_MS} AND {LATEST_TS_MS} AND reason != 'bad_time'"
+    keys = (
+        f"if({timely if key == 'timestamp' else f'{key} IS NOT NULL'}, NULL, '{key}')"
+        for key in payload.FIELDS
+    )
+    return named.selectExpr(
+        *MESSAGE_KEY,
+        "arrived_at",
+        "song_id",
+        "user_id",
+        f"if({timely}, ts_ms, {ARRIVAL_MS}) AS ts_ms",
+        "coalesce(song_name, listed_name) AS song_name",
+        "coalesce(artist, listed_artist) AS artist",
+        f"concat_ws(',', {', '.join(keys)}) AS repaired",
+    )
+
+
 def in_arrival_order(plays: DataFrame) -> DataFrame:
     """Give plays from the topic a ``seq``, so that the same one is last however a job is run."""
     return plays.selectExpr("*", "struct(arrived_at, partition_id, msg_offset) AS seq")

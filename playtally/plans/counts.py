@@ -1,11 +1,8 @@
 """Play counts of the archive, per window and in stored tables."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.config import DAY_MS, HOURLY, ChartSpec
-from playtally.functions.time import ARRIVAL_DAY
+from playtally.config import HOURLY, ChartSpec
 from playtally.jobs.count_tables import RetractableCounts, SlotCounts
 from playtally.operators.audience import totals_rollup
 from playtally.operators.windows import (
@@ -74,12 +71,8 @@ PLAY_TOTALS_ROLLUP_SQL = f"""
 
 def upsert_slot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of 5-minute counts from one load per day, merging in late plays."""
-    plays = read_table(spark, data_dir, "plays")
     counts = SlotCounts(spark, scratch_folder(spark, "slot-counts"))
-    for (day,) in sorted(plays.selectExpr(ARRIVAL_DAY).distinct().collect()):
-        start, end = (f"timestamp_millis({edge * DAY_MS})" for edge in (day, day + 1))
-        load_id = str(date(1970, 1, 1) + timedelta(day))
-        counts.load(load_id, plays.where(f"arrived_at >= {start} AND arrived_at < {end}"))
+    counts.load_by_day(read_table(spark, data_dir, "plays"))
     return counts.read()
 
 

@@ -36,6 +36,29 @@ VALIDATE_PLAYS_SQL = f"""
     FROM inspected WHERE reason IS NOT NULL"""
 
 
+def recover_quarantined_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the messages, then complete the rejected ones that name their song into plays."""
+    ingested = IngestedMessages(spark, scratch_folder(spark, "ingested"))
+    ingested.load(read_messages(spark, data_dir))
+    ingested.recover(read_table(spark, data_dir, "songs"))
+    return ingested.recovered().drop("arrived_at")
+
+
+RECOVER_QUARANTINED_PLAYS_SQL = f"""
+    WITH {PARSING},
+    rejects AS (
+        SELECT *, ts_ms BETWEEN -62135596800000 AND 253402300799999 AS timely FROM inspected
+        WHERE reason IN ('missing_field', 'bad_time') AND NOT list_contains(absent, 'song_id'))
+    SELECT partition_id, msg_offset, song_id, user_id,
+           if(timely, ts_ms, epoch_us(arrived_at) // 1000) AS ts_ms,
+           coalesce(rejects.song_name, songs.song_name) AS song_name,
+           coalesce(rejects.artist, songs.artist) AS artist,
+           array_to_string(list_filter(['user_id', 'timestamp', 'song_name', 'artist'],
+               lambda key: if(key = 'timestamp', timely IS NOT true, list_contains(absent, key))),
+               ',') AS repaired
+    FROM rejects LEFT JOIN songs USING (song_id)"""
+
+
 def coerce_play_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every wrongly typed field that ingestion accepts, so that its sender can be traced."""
     return coercions(inspect_messages(read_messages(spark, data_dir)))

@@ -4,6 +4,7 @@ Every write goes to a hidden folder and is then renamed to a numbered one, so re
 it or none. Like Spark's streaming checkpoints this needs atomic renames and a single writer.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 from uuid import uuid4
@@ -63,7 +64,7 @@ class _NumberedWrites:
         return staged
 
     def _dates_of(self, rows: DataFrame) -> list[str]:
-        """The values that ``rows`` have in the first ``split_by`` column, a date."""
+        """The dates or hours that ``rows`` have in the first ``split_by`` column: folder names."""
         dates = rows.select(self._split_by[0]).dropna().distinct()
         return [date for (date,) in dates.selectExpr(f"string({self._split_by[0]})").collect()]
 
@@ -95,6 +96,20 @@ class BatchLog(_NumberedWrites):
         """All rows, or those of one batch."""
         return self._read(["" if number is None else self._name(number)])
 
+    def read_from(self, first: int) -> DataFrame:
+        """The rows of batch ``first`` and all later ones."""
+        return self._read(self._name(number) for number in self.numbers() if number >= first)
+
+    def hide(self, part: str, before: int) -> None:
+        """Take an inner part, like ``status=old``, of the earlier batches out of the table.
+
+        Its files are kept beside it, under a name that readers skip.
+        """
+        batches = [self._name(number) for number in self.numbers() if number < before]
+        for outer in (f"{b}/{name}" for b in batches for name in self._folder.names(b) if "=" in name):
+            if self._folder.exists(f"{outer}/{part}"):
+                self._folder.rename(f"{outer}/{part}", f"{outer}/_{part.replace('=', '-')}")
+
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """Of a log that is split by date, only the dates on which ``rows`` fall."""
         dates = ", ".join(["NULL", *(f"DATE'{date}'" for date in self._dates_of(rows))])
@@ -104,8 +119,8 @@ class BatchLog(_NumberedWrites):
 class VersionedTable(_NumberedWrites):
     """A table that changes by publishing a new version while the old one stays readable.
 
-    If it is split, the first ``split_by`` column must be a date. A change then rewrites only the
-    dates it touches, and the version's note says which earlier version holds each other date.
+    If it is split, the first ``split_by`` column must be a date or an hour. A change then rewrites
+    only the dates it touches, and the version's note says which earlier version holds each other.
     Versions that this object wrote itself are removed once two newer ones no longer need them;
     those left by earlier runs are never removed.
     """
@@ -122,6 +137,10 @@ class VersionedTable(_NumberedWrites):
         """The rows of the newest version; none if nothing has been written."""
         return self._read(self._parts())
 
+    def read_dates_of(self, rows: DataFrame) -> DataFrame:
+        """Only the dates on which ``rows`` fall. The others are not even listed."""
+        return self._read(self._touched_by(rows)[0])
+
     def replace(self, rows: DataFrame, number: int | None = None, **note: Any) -> None:
         """Make ``rows`` the whole table."""
         self._add_version(self._stage(rows), [], number, note)
@@ -154,10 +173,11 @@ class VersionedTable(_NumberedWrites):
         Mostly ``reduce(rows)`` is just added beside them, so readers must do the last reduction.
         """
         parts = self._parts()
-        if len(parts) < _MAX_EXTENSIONS:
-            self._add_version(self._stage(reduce(rows)), parts, number, note)
-        else:
-            self.accumulate(rows, reduce, number, **note)
+        sizes = Counter(part.partition("/")[2] for part in parts)
+        kept = [part for part in parts if sizes[part.partition("/")[2]] < _MAX_EXTENSIONS]
+        if crowded := sorted(set(parts) - set(kept)):
+            rows = rows.selectExpr(*self._schema.names).unionByName(self._read(crowded))
+        self._add_version(self._stage(reduce(rows)), kept, number, note)
 
     def _parts(self) -> list[str]:
         """The folders that make up the newest version, like ``version=3/day=2025-03-04``."""
@@ -185,3 +205,18 @@ class VersionedTable(_NumberedWrites):
         for superseded in self._own_versions - in_use:
             self._folder.remove(superseded)
         self._own_versions = self._own_versions & in_use | {self._name(number)}
+
+
+def publish_edition(rows: DataFrame, folder: Folder, name: str, *split_by: str) -> DataFrame:
+    """Make ``rows`` all that the plain Parquet table ``name`` holds, and return it.
+
+    The edition before is kept in ``_superseded``. The table is missing for the moment between the
+    two renames, but never partly written.
+    """
+    staged = f"_staged/{uuid4().hex}"
+    rows.write.parquet(folder / staged, partitionBy=list(split_by) or None)
+    if folder.exists(name):
+        editions = Folder(rows.sparkSession, folder / f"_superseded/{name}").create().names()
+        folder.rename(name, f"_superseded/{name}/{max(map(int, editions), default=0) + 1}")
+    folder.rename(staged, name)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder / name)

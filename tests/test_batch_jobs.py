@@ -9,11 +9,12 @@ from playtally.jobs.ingest import IngestedMessages
 from playtally.jobs.song_catalog import SongCatalog
 from playtally.operators.charts import nest, song_charts, unnest
 from playtally.operators.windows import COUNT_COLUMNS, labelled_tally, window_counts
-from playtally.sources.stores import VersionedTable
+from playtally.sources.stores import BatchLog, VersionedTable
 from tests import brute_force
 from tests.brute_force import RANKED_COLUMNS
 from tests.faults import fail_once
 from tests.rows import SEVEN_PLAYS, T0, as_messages, frame, message, play, tuples
+from tests.workload import rows_moved
 
 # The cut-off payload is made up for the tests.
 MESSAGES = [*as_messages(SEVEN_PLAYS), message(100_000, '{"song_id": "A"')]
@@ -29,6 +30,43 @@ def test_ingest_puts_every_message_in_one_place_once(spark, tmp_path):
     assert (tmp_path / "batch=1/arrival_date=2024-01-16/status=quarantined").is_dir()
 
 
+def test_recovery_moves_messages_from_the_quarantine_to_the_plays_once(spark, tmp_path, monkeypatch):
+    # Incomplete payloads, made up for the test.
+    rejects = [
+        message(20, '{"song_id": "A", "artist": null, "timestamp": 1e30}'),
+        message(21, '{"song_id": "unlisted", "user_id": 7, "timestamp": 5}'),
+        message(22, '{"Song_ID": "A"}'),
+    ]
+    messages = frame(spark, "play_messages", [*MESSAGES, *rejects])
+    songs = frame(spark, "songs", [{"song_id": "A", "song_name": "Alpha", "artist": "Ann"}])
+    ingested = IngestedMessages(spark, str(tmp_path))
+    ingested.load(messages)
+    fail_once(monkeypatch, BatchLog, "hide")
+    with pytest.raises(OSError, match="simulated outage"):
+        ingested.recover(songs)
+    ingested.recover(songs)
+    ingested.load(messages)
+
+    assert [row[3:] for row in tuples(ingested.recovered())] == [
+        ("A", None, T0 + 20_000, "Alpha", "null", "user_id,timestamp,song_name"),
+        ("unlisted", "7", 5, None, None, "song_name,artist"),
+    ]
+    left = [(row["msg_offset"], row["payload"]) for row in (rejects[2], MESSAGES[-1])]
+    assert tuples(ingested.quarantine(), "msg_offset", "payload") == left
+    as_parquet = spark.read.parquet(str(tmp_path)).groupBy("status").count()
+    assert tuples(as_parquet) == [("accepted", 9), ("quarantined", 2)]
+
+
+def test_daily_loads_read_the_archive_once(spark, tmp_path):
+    plays = [play(day * 86_400 + n, "A", day * 86_400) for day in range(5) for n in range(1000)]
+    frame(spark, "plays", plays).repartition(2).write.parquet(str(tmp_path / "plays"))
+    counts = SlotCounts(spark, str(tmp_path / "counts"))
+    with rows_moved(spark, tmp_path / "log") as moved:
+        counts.load_by_day(spark.read.parquet(str(tmp_path / "plays")))
+    assert len(plays) <= moved["read"] < 1.1 * len(plays)
+    assert tuples(counts.read(), "play_count") == [(1000,)] * 5
+
+
 def test_strict_validation_stores_nothing(spark, tmp_path):
     ingested = IngestedMessages(spark, str(tmp_path))
     with pytest.raises(Exception, match="malformed"):
@@ -44,7 +82,9 @@ def test_a_backfill_replaces_the_reports_of_the_one_before(spark, tmp_path):
         ["  1. Alpha (Live) by Artist A - 3 plays"],
         ["  1. Gamma by Artist C - 1 plays"],
     ]
-    assert (tmp_path / "reports/version=1/window_date=2024-01-15").is_dir()
+    assert (tmp_path / "reports/window_date=2024-01-15").is_dir()
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+    assert spark.read.parquet(str(tmp_path / "_superseded/reports/1")).count() == 25
 
 
 def test_storing_a_chart_again_replaces_that_window_only(spark, tmp_path):
