@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame
 
 from playtally.operators.grouping import aggregate
+from playtally.operators.joins import lookup
 from playtally.operators.ordering import Chunks
+from playtally.sources.scratch import materialize
 
 _POWERS_OF_TEN = f"array({', '.join(f'{10**digits}L' for digits in range(1, 19))})"
+_REACHES_ONE = f"exists({_POWERS_OF_TEN}, m -> m > earlier AND m <= earlier + plays)"
 
 
-def milestones(plays: DataFrame, totals: DataFrame) -> DataFrame:
+def milestones(plays: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFrame:
     """The plays that bring their song to a power of ten, counting on from ``totals``.
 
-    ``totals`` has each song's earlier ``plays``, in one row or several. Counts per chunk show
-    which chunk holds each milestone, and only there are plays numbered.
+    ``counts`` has each song's number of ``plays`` among these, and ``totals`` its earlier ones, in
+    one row or several. Only the few songs that pass a milestone are looked at further. Counts per
+    chunk show which chunk holds it, and only there are plays numbered.
     """
+    before = aggregate(totals.join(counts, "song_id", "left_semi"), ["song_id"], "sum(plays) earlier")
+    passing = counts.join(before, "song_id", "left").fillna({"earlier": 0}).where(_REACHES_ONE)
+    passing = materialize(passing.drop("plays"), "passing-songs")
+    plays = materialize(lookup(plays, passing.select("song_id"), "song_id", "seq"), "their-plays")
+
     order = ["song_id", "seq"]
     chunked = Chunks(plays.selectExpr(*order), order).assign(plays)
-    sizes = aggregate(chunked, ["song_id", "chunk"], "count(*) AS plays").union(
-        totals.selectExpr("song_id", "-1 AS chunk", "plays")
+    sizes = aggregate(chunked, ["song_id", "chunk"], "count(*) AS plays").unionByName(
+        passing.selectExpr("song_id", "-1 AS chunk", "earlier AS plays")
     )
     earlier = "sum(plays) OVER (PARTITION BY song_id ORDER BY chunk) - plays AS earlier"
-    reaches_one = f"exists({_POWERS_OF_TEN}, m -> m > earlier AND m <= earlier + plays)"
-    targets = sizes.selectExpr("*", earlier).where(f"chunk >= 0 AND {reaches_one}")
+    targets = sizes.selectExpr("*", earlier).where(f"chunk >= 0 AND {_REACHES_ONE}")
     position = "earlier + row_number() OVER (PARTITION BY song_id, chunk ORDER BY seq)"
     return (
         chunked.join(targets, ["song_id", "chunk"])

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.config import HOURLY, SESSION_GAP_MS, ChartSpec
-from playtally.functions.time import utc_date
+from playtally.config import HOUR_MS, HOURLY, SESSION_GAP_MS, ChartSpec
+from playtally.functions.time import floor_to, utc_date
 from playtally.operators.grouping import aggregate
+from playtally.operators.joins import lookup
 from playtally.operators.lateness import late_plays
 from playtally.operators.sequences import join_fragments, session_fragments, session_totals
 from playtally.operators.windows import LABEL, countable
@@ -18,9 +19,9 @@ _PLAY = "seq BIGINT, song_id STRING, user_id STRING, ts_ms BIGINT"
 class DedupStream(MicroBatchJob):
     """Appends to ``clean`` the first copy of every play, however much later the others come.
 
-    Copies agree in song, listener and time; a play that lacks one of them is always kept. The
-    clean table is itself the memory of what has been seen. It is split by the date of the play,
-    so a micro-batch is only compared with the dates it touches.
+    Copies agree in song, listener and time; a play that lacks one of them is always kept. Those
+    three are remembered in ``seen``, split by the hour of the play. A micro-batch reads only the
+    hours it touches, and shuffles only the keys that have one of its play times.
     """
 
     _IDENTITY = ("ts_ms", "song_id", "user_id")
@@ -30,18 +31,25 @@ class DedupStream(MicroBatchJob):
         super().__init__(spark, job_dir)
         schema = f"{_PLAY}, song_name STRING, artist STRING, play_date DATE"
         self._clean = BatchLog(spark, self.folder / "clean", schema, ["play_date"])
+        keys = "ts_ms BIGINT, song_id STRING, user_id STRING, hour_ms BIGINT"
+        self._seen = VersionedTable(spark, self.folder / "seen", keys, ["hour_ms"])
 
     def process(self, batch: DataFrame, number: int) -> None:
-        play_date = f"{utc_date('ts_ms')} AS play_date"
+        if self._seen.has(number):
+            return
+        hour = f"{floor_to('ts_ms', HOUR_MS)} AS hour_ms"
         copies = [*self._IDENTITY, f"if({self._UNMATCHABLE}, seq, NULL)"]
         firsts = aggregate(batch, copies, f"min({LABEL}) AS first")
-        firsts = firsts.selectExpr(*self._IDENTITY, "first.*", play_date)
+        firsts = firsts.selectExpr(*self._IDENTITY, "first.*", f"{utc_date('ts_ms')} AS play_date")
         if number > 0:
-            seen = self._clean.read_dates_of(batch.selectExpr(play_date))
+            times = materialize(batch.selectExpr("ts_ms", hour).distinct(), "play-times")
+            seen = self._seen.read_dates_of(times).join(times, "ts_ms", "left_semi")
             matchable = firsts.where(f"NOT ({self._UNMATCHABLE})")
             unseen = matchable.join(seen, list(self._IDENTITY), "left_anti")
             firsts = unseen.unionByName(firsts.where(self._UNMATCHABLE))
         self._clean.append(number, firsts)
+        kept = self._clean.read(number).where(f"NOT ({self._UNMATCHABLE})")
+        self._seen.extend(kept.selectExpr(*self._IDENTITY, hour), lambda keys: keys, number)
 
     def output(self) -> DataFrame:
         return self._clean.read().drop("play_date")
@@ -76,8 +84,9 @@ class SessionStream(MicroBatchJob):
     """Appends each listening session to ``sessions`` once no play can extend it any more.
 
     Open sessions are kept as a row per session and song, so that the endless session of a shared
-    account is spread over tasks like any other data. Plays that are already behind the watermark
-    when they come could belong to a session that has been published; they go to ``late``.
+    account is spread over tasks like any other data. A late play joins or extends an open session
+    like any other. Only one that could touch a published session goes to ``late``: it is no more
+    than the gap after the end of its listener's last one, which ``ends`` remembers.
     """
 
     reads = ("song_id", "user_id", "ts_ms")
@@ -98,6 +107,7 @@ class SessionStream(MicroBatchJob):
             spark, self.folder / "sessions", f"user_id STRING, {span}, song_count BIGINT"
         )
         self.late = BatchLog(spark, self.folder / "late", fragments)
+        self._ends = VersionedTable(spark, self.folder / "ends", "user_id STRING, end_ms BIGINT")
 
     def process(self, batch: DataFrame, number: int) -> None:
         if self._open.has(number):
@@ -108,14 +118,29 @@ class SessionStream(MicroBatchJob):
         if high_water_ms is None:
             return
         if before is not None:
-            is_late = f"first_ms <= {before - self.spec.delay_ms}"
-            self.late.append(number, fragments.where(is_late))
-            fragments = fragments.where(f"NOT {is_late}").union(self._open.read())
+            self.late.append(number, self._too_late(fragments, before - self.spec.delay_ms))
+            # The stored verdicts hold in a replay too, when ``ends`` may already have moved on.
+            fragments = fragments.join(self.late.read(number), fragments.columns, "left_anti")
+            fragments = fragments.unionByName(self._open.read())
 
         joined = materialize(join_fragments(fragments, self._gap_ms), "sessions")
         ended = f"last_ms <= {high_water_ms - self.spec.delay_ms - self._gap_ms}"
         self._sessions.append(number, session_totals(joined.where(ended)))
+        if not self._ends.has(number):
+            published = self._sessions.read(number).selectExpr("user_id", "last_ms AS end_ms")
+            self._ends.extend(published, _last_ends, number)
         self._open.replace(joined.where(f"NOT {ended}"), number, high_water_ms=high_water_ms)
 
+    def _too_late(self, fragments: DataFrame, watermark_ms: int) -> DataFrame:
+        behind = fragments.where(f"first_ms <= {watermark_ms}")
+        listeners = materialize(behind.select("user_id").distinct(), "late-listeners")
+        ends = _last_ends(self._ends.read().join(listeners, "user_id", "left_semi"))
+        judged = lookup(behind, materialize(ends, "session-ends"), "user_id", "song_id, first_ms")
+        return judged.where(f"first_ms <= end_ms + {self._gap_ms}")
+
     def output(self) -> DataFrame:
         return self._sessions.read()
+
+
+def _last_ends(ends: DataFrame) -> DataFrame:
+    return aggregate(ends, ["user_id"], "max(end_ms) AS end_ms")

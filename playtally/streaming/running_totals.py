@@ -11,6 +11,7 @@ from playtally.operators.grouping import aggregate
 from playtally.operators.partners import fold_station_boards
 from playtally.operators.popularity import decay_scores, milestones
 from playtally.operators.windows import countable
+from playtally.sources.scratch import materialize
 from playtally.sources.stores import BatchLog, VersionedTable
 from playtally.streaming.job import MicroBatchJob, high_water
 
@@ -31,11 +32,10 @@ class MilestoneStream(MicroBatchJob):
         if self._totals.has(number):
             return
         plays = batch.where("song_id IS NOT NULL")
-        self._milestones.append(number, milestones(plays, self._totals.read()))
+        counts = materialize(aggregate(plays, ["song_id"], "count(*) AS plays"), "song-counts")
+        self._milestones.append(number, milestones(plays, counts, self._totals.read()))
         self._totals.extend(
-            plays.selectExpr("song_id", "1L AS plays"),
-            lambda rows: aggregate(rows, ["song_id"], "sum(plays) AS plays"),
-            number,
+            counts, lambda rows: aggregate(rows, ["song_id"], "sum(plays) AS plays"), number
         )
 
     def output(self) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playtally.plans import partners, play_streams, topic
+from playtally.session import overridden
 from playtally.sources.schemas import PLAYS, TABLES
 from playtally.sources.stores import VersionedTable
 from playtally.sources.tables import read_table, stream_files, table_path
@@ -24,6 +25,7 @@ from playtally.streaming.topic import TopicMetricsStream
 from tests.comparison import assert_matches_sql, connect
 from tests.faults import fail_once, forget_last_commit
 from tests.rows import T0, deliver, play, table, tuples
+from tests.workload import rows_moved
 
 # Job, its input table, the order of delivery, and the statement of its result.
 JOBS = [
@@ -95,6 +97,35 @@ def test_sessions_span_exactly_the_gap_and_are_never_reopened(feed):
     assert tuples(job.late.read(), "first_ms") == [(T0,)]
 
 
+def test_late_plays_join_open_sessions_also_across_a_crash(feed, monkeypatch):
+    feed(SessionStream, [play(1, "A", 0), play(2, "A", 100)])
+    late = [play(3, "B", 50), play(4, "A", -9000, user_id="u2"), play(5, "A", 9000, user_id="u3")]
+    fail_once(monkeypatch, VersionedTable, "replace")
+    with pytest.raises(StreamingQueryException, match="simulated outage"):
+        feed(SessionStream, late)
+    job = feed(SessionStream, [play(6, "A", 1900), play(7, "A", 1900.001)])
+
+    assert tuples(job.output()) == [
+        ("u1", T0, T0 + 100_000, 3, 2),
+        ("u1", T0 + 1_900_001, T0 + 1_900_001, 1, 1),
+        ("u2", T0 - 9_000_000, T0 - 9_000_000, 1, 1),
+    ]
+    assert tuples(job.late.read(), "first_ms") == [(T0 + 1_900_000,)]
+
+
+@pytest.mark.parametrize("kind", [DedupStream, MilestoneStream])
+def test_a_micro_batch_does_not_shuffle_the_stored_history(spark, feed, tmp_path, kind):
+    feed(kind, [play(seq, f"song {seq}", seq / 100) for seq in range(60_000)])
+    # As on a cluster, the batch is small enough to broadcast and the history is not.
+    with (
+        overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}),
+        rows_moved(spark, tmp_path / "log") as moved,
+    ):
+        job = feed(kind, [play(60_000 + seq, "song 1", seq / 100) for seq in range(10)])
+    assert 0 < moved["shuffled"] < 200
+    assert job.output().where("seq >= 60000").count() == (9 if kind is DedupStream else 1)
+
+
 def test_serving_holds_the_newest_snapshot_and_history_each_once(feed, monkeypatch):
     feed(ProvisionalChartStream, [play(1, "A", 0)])
     fail_once(monkeypatch, VersionedTable, "replace")
