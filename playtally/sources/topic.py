@@ -3,10 +3,12 @@
 Either way a subscription is a stream of ``partition_id, msg_offset, arrived_at, payload``.
 """
 
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, field
 
+import pandas as pd
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from playtally.sources.files import Folder
@@ -18,6 +20,7 @@ DEFAULT_TOPIC = "song-plays"
 START_POSITIONS = ("latest", "earliest")
 
 _LINES_PER_FILE = 100_000
+_FILE_AS_PARTITION = "xxhash64(_metadata.file_path) AS partition_id"
 
 
 def _check_start(start: str) -> None:
@@ -40,20 +43,31 @@ class KafkaTopic:
     """A Kafka topic. Spark's Kafka connector package must be on the class path.
 
     ``batch_size`` limits the messages per micro-batch, and so the state that a backlog builds up.
+    Without a ``group_id`` Spark makes up a consumer group. ``client_options`` are Kafka's own
+    settings, such as ``security.protocol``, and go to consumers and producers alike.
     """
 
     servers: str
     name: str = DEFAULT_TOPIC
     batch_size: int | None = None
+    group_id: str | None = None
+    client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    def _connection(self) -> dict[str, str]:
+        settings = {**self.client_options, "bootstrap.servers": self.servers}
+        return {f"kafka.{key}": value for key, value in settings.items()}
+
+    def writer_options(self) -> dict[str, str]:
+        return {**self._connection(), "topic": self.name}
 
     def reader_options(self, start: str, tasks: int) -> dict[str, str]:
         """Source options. Offset ranges are split so that a few partitions feed many tasks."""
         _check_start(start)
         options = {
-            "kafka.bootstrap.servers": self.servers,
+            **self._connection(),
+            **({"kafka.group.id": self.group_id} if self.group_id else {"groupIdPrefix": "playtally"}),
             "subscribe": self.name,
             "startingOffsets": start,
-            "groupIdPrefix": "playtally",
             "minPartitions": str(tasks),
         }
         if self.batch_size:
@@ -67,8 +81,8 @@ class KafkaTopic:
 
     def publish(self, payloads: DataFrame) -> None:
         """Send each ``payload`` as a message without a key."""
-        options = {"kafka.bootstrap.servers": self.servers, "topic": self.name}
-        payloads.selectExpr("payload AS value").write.format("kafka").options(**options).save()
+        values = payloads.selectExpr("payload AS value")
+        values.write.format("kafka").options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)
@@ -85,6 +99,10 @@ class FolderTopic:
         """The messages that the folder holds now."""
         return self._messages(spark.read.option("recursiveFileLookup", True), self.path)
 
+    def partitions(self, spark: SparkSession) -> tuple[int, ...]:
+        """The partitions that have a message now."""
+        return tuple(sorted(row.partition_id for row in self._ends(spark).collect()))
+
     def subscribe(self, spark: SparkSession, job_dir: str, start: str = "latest") -> DataFrame:
         """The messages from ``start`` on.
 
@@ -101,26 +119,30 @@ class FolderTopic:
         skipped = BatchLog(spark, saved / "skipped", "partition_id BIGINT, skip_to BIGINT")
         if not saved.exists("start.json"):
             if start == "latest":
-                ends = self.read(spark).groupBy("partition_id").max("msg_offset")
-                skipped.append(0, ends.toDF("partition_id", "skip_to"))
+                skipped.append(0, self._ends(spark))
             saved.write_json("start.json", start)
         if saved.read_json("start.json") == "earliest":
             return messages
-        one_per_partition = F.broadcast(skipped.read())
         return (
-            messages.join(one_per_partition, "partition_id", "left")
+            messages.join(skipped.read(), "partition_id", "left")
             .where("skip_to IS NULL OR msg_offset > skip_to")
             .drop("skip_to")
         )
 
+    def _ends(self, spark: SparkSession) -> DataFrame:
+        """``partition_id, skip_to``: the offset up to which each partition is filled now."""
+        ends = self.read(spark).groupBy("partition_id").max("msg_offset")
+        return ends.toDF("partition_id", "skip_to")
+
     def _messages(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
         return reader.schema(MESSAGES).parquet(path)
 
 
 class JsonLinesTopic(FolderTopic):
-    """A folder of UTF-8 text files of moderate size, with one payload per line.
+    """A folder of UTF-8 text files of any size, with one payload per line.
 
-    Each file counts as a partition whose offsets are its line numbers, and arrives when written.
+    Each file counts as a partition and arrives when written. It is read in splits, and a line's
+    offset is its number in the split after the split's first byte, so offsets rise with gaps.
     """
 
     def publish(self, payloads: DataFrame) -> None:
@@ -128,13 +150,29 @@ class JsonLinesTopic(FolderTopic):
         writer.mode("append").text(self.path)
 
     def payloads(self, spark: SparkSession) -> DataFrame:
-        """Just the ``payload`` of each message, for which no file has to be read in one piece."""
+        """Just the ``payload`` of each message, which saves numbering the lines."""
         return spark.read.schema("payload STRING").text(self.path)
 
+    def _ends(self, spark: SparkSession) -> DataFrame:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        return files.selectExpr(_FILE_AS_PARTITION, f"{2**63 - 1}L AS skip_to")
+
     def _messages(self, reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-        files = reader.schema("text STRING").text(path, wholetext=True)
-        return files.selectExpr(
-            "xxhash64(_metadata.file_path) AS partition_id",
-            "_metadata.file_modification_time AS arrived_at",
-            r"posexplode(split(trim(TRAILING '\n' FROM text), '\n')) AS (line, payload)",
-        ).selectExpr("partition_id", "bigint(line) AS msg_offset", "arrived_at", "payload")
+        # Spark has no row number that works on a stream.
+        def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            seen = Counter()
+            for batch in batches:
+                for split, lines in batch.groupby(["partition_id", "msg_offset"]):
+                    first = split[1] + seen[split] + 1
+                    seen[split] += len(lines)
+                    yield lines.assign(msg_offset=range(first, first + len(lines)))
+
+        lines = reader.schema("payload STRING").text(path).selectExpr(
+            _FILE_AS_PARTITION,
+            "_metadata.file_block_start AS msg_offset",
+            "unix_micros(_metadata.file_modification_time) AS arrived_us",
+            "make_valid_utf8(payload) AS payload",
+        )
+        return lines.mapInPandas(numbered, lines.schema).selectExpr(
+            "partition_id", "msg_offset", "timestamp_micros(arrived_us) AS arrived_at", "payload"
+        )
