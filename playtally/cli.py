@@ -43,6 +43,7 @@ from playtally.streaming.running_totals import (
     MilestoneStream,
     StationBoardStream,
 )
+from playtally.streaming.slowest_partition import SlowestPartition
 from playtally.streaming.topic import ArchiveStream, TopicMetricsStream
 from playtally.streaming.watermarked import MessageCountStream
 
@@ -71,6 +72,14 @@ def duration(text: str) -> int:
     return int(match[1]) * _UNITS_MS[match[2]]
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The two halves of ``KEY=VALUE``."""
+    key, equals, value = text.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError("expected KEY=VALUE")
+    return key, value
+
+
 def _spec_option(target: Callable, args: Args) -> dict[str, ChartSpec]:
     """The chart options as a keyword for a job or query, if it has a use for them."""
     if "spec" in inspect.signature(target).parameters:
@@ -90,7 +99,8 @@ def _run(job: StreamJob, stream: DataFrame, args: Args) -> None:
 
 def _topic(args: Args, batch_size: int | None = None) -> KafkaTopic | FolderTopic:
     if args.kafka:
-        return KafkaTopic(args.kafka, args.topic, batch_size)
+        group_id = getattr(args, "group_id", None)
+        return KafkaTopic(args.kafka, args.topic, batch_size, group_id, dict(args.kafka_option))
     if args.json_lines:
         return JsonLinesTopic(args.json_lines, batch_size)
     return FolderTopic(args.folder, batch_size)
@@ -100,28 +110,43 @@ def _run_on_topic(job: StreamJob, args: Args) -> None:
     _run(job, _topic(args, args.batch_size).subscribe(job.spark, args.job_dir, args.start), args)
 
 
-def _chart_options(args: Args) -> dict:
+def _wait_for(spark: SparkSession, args: Args) -> SlowestPartition | None:
+    if not args.slowest_partition:
+        if args.partitions or args.idle_timeout is not None:
+            raise SystemExit("--partitions and --idle-timeout need --slowest-partition")
+        return None
+    if args.json_lines:
+        raise SystemExit("a folder of JSON lines has no partitions to wait for")
+    if args.kafka and not args.partitions:
+        raise SystemExit("--slowest-partition on Kafka needs --partitions")
+    known = range(args.partitions) if args.partitions else _topic(args).partitions(spark)
+    return SlowestPartition(tuple(known), args.idle_timeout)
+
+
+def _chart_options(spark: SparkSession, args: Args) -> dict:
     return {
         "spec": args.spec,
         "strict": args.strict,
         "max_ahead_ms": args.max_ahead,
         "echo": None if args.quiet else sys.stdout,
+        "as_text": args.text_files,
+        "wait_for": _wait_for(spark, args),
     }
 
 
 def charts(spark: SparkSession, args: Args) -> None:
     """Publish each window's top songs from the topic as the window closes."""
-    _run_on_topic(ChartStream(spark, args.job_dir, **_chart_options(args)), args)
+    _run_on_topic(ChartStream(spark, args.job_dir, **_chart_options(spark, args)), args)
 
 
 def leaderboard(spark: SparkSession, args: Args) -> None:
     """Keep the all-time top songs by their busiest window, from the topic."""
     if args.seed_from:
-        job = SeededLeaderboardStream(spark, args.job_dir, **_chart_options(args))
+        job = SeededLeaderboardStream(spark, args.job_dir, **_chart_options(spark, args))
         job.seed(_read(spark, args.seed_from, schemas.PLAYS))
     else:
         kind = PerSongLeaderboardStream if args.per_song else LeaderboardStream
-        job = kind(spark, args.job_dir, **_chart_options(args))
+        job = kind(spark, args.job_dir, **_chart_options(spark, args))
     _run_on_topic(job, args)
 
 
@@ -166,6 +191,11 @@ def ingest(spark: SparkSession, args: Args) -> None:
     IngestedMessages(spark, args.output).load(messages, args.strict)
 
 
+def recover(spark: SparkSession, args: Args) -> None:
+    """Complete the quarantined messages that name their song, and add them to the plays."""
+    IngestedMessages(spark, args.output).recover(_read(spark, args.songs, schemas.SONGS))
+
+
 def backfill(spark: SparkSession, args: Args) -> None:
     """Rebuild every window's report from stored raw messages."""
     messages = _read(spark, args.input, schemas.MESSAGES)
@@ -210,11 +240,20 @@ def _topic_arguments(parser: Parser, parquet: bool = False) -> None:
     if parquet:
         where.add_argument("--folder", help="folder of messages in Parquet")
     parser.add_argument("--topic", default=DEFAULT_TOPIC, help="Kafka topic (%(default)s)")
+    parser.add_argument(
+        "--kafka-option",
+        type=setting,
+        action="append",
+        default=[],
+        metavar="KEY=VALUE",
+        help="a Kafka client setting; may be repeated",
+    )
 
 
 def _subscriber_arguments(parser: Parser) -> None:
     _topic_arguments(parser, parquet=True)
     _stream_arguments(parser)
+    parser.add_argument("--group-id", help="Kafka consumer group")
     parser.add_argument("--batch-size", type=int, help="most messages, or files, per micro-batch")
     parser.add_argument(
         "--start", choices=START_POSITIONS, default="latest", help="where a new job starts (latest)"
@@ -230,6 +269,13 @@ def _live_chart_arguments(parser: Parser) -> None:
     parser.add_argument(
         "--max-ahead", type=duration, help="reject plays dated this long after their arrival"
     )
+    parser.add_argument("--text-files", action="store_true", help="also write reports as text")
+    clock = parser.add_argument_group("event time")
+    clock.add_argument(
+        "--slowest-partition", action="store_true", help="close a window once all have passed it"
+    )
+    clock.add_argument("--partitions", type=int, help="how many the topic has (those in --folder)")
+    clock.add_argument("--idle-timeout", type=duration, help="stop waiting for a silent one (never)")
 
 
 def _input_argument(parser: Parser) -> None:
@@ -265,6 +311,7 @@ def build_parser() -> Parser:
     add(market_charts, *on_folder).add_argument("--listeners", required=True)
     add(station_boards, *on_folder)
     add(ingest, _input_argument, _output_argument, _strict_argument)
+    add(recover, _output_argument).add_argument("--songs", required=True, help="the catalogue")
     add(backfill, _input_argument, _output_argument, _chart_arguments, _strict_argument)
     add(publish, _input_argument, _topic_arguments)
     named = add(query, _chart_arguments)

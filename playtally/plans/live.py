@@ -8,7 +8,7 @@ from playtally.operators.charts import CHART_COLUMNS
 from playtally.plans import sql_parts as sql
 from playtally.sources.replay import Replay
 from playtally.sources.scratch import scratch_folder
-from playtally.sources.tables import read_messages, read_table, stream_messages
+from playtally.sources.tables import read_messages, read_table, stream_messages, table_path
 from playtally.sources.topic import FolderTopic
 from playtally.streaming.charts import ChartStream
 from playtally.streaming.leaderboard import (
@@ -16,6 +16,7 @@ from playtally.streaming.leaderboard import (
     PerSongLeaderboardStream,
     SeededLeaderboardStream,
 )
+from playtally.streaming.slowest_partition import SlowestPartition
 from playtally.streaming.watermarked import MessageCountStream
 
 STOP_AT_MS = epoch_ms("2025-03-10T18:00Z")
@@ -51,6 +52,37 @@ STREAM_TOPK_PER_WINDOW_SQL = f"""
     WITH {_CLOSED_COUNTS_SQL} SELECT {sql.CHART_COLUMNS} FROM {sql.ranked("closed")}"""
 
 
+def stream_slowest_partition_charts(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY, idle_ms: int | None = None
+) -> DataFrame:
+    """Publish each chart once every partition has passed its window, and count the dropped plays."""
+    topic = FolderTopic(table_path(data_dir, "play_messages"))
+    wait_for = SlowestPartition(topic.partitions(spark), idle_ms)
+    job = ChartStream(spark, scratch_folder(spark, "patient-charts"), spec, wait_for=wait_for)
+    job.catch_up(topic.subscribe(spark, job.folder.path, start="earliest"))
+    return job.audited().select(*CHART_COLUMNS, "dropped_count", "closed_at")
+
+
+STREAM_SLOWEST_PARTITION_CHARTS_SQL = f"""
+    WITH {sql.PARSING},
+    assigned AS (FROM {sql.windowed("parsed")}),
+    passings AS (
+        SELECT window_end_ms, partition_id, min(seq) AS seq, min(arrived_at) AS arrived_at
+        FROM (SELECT DISTINCT window_end_ms FROM assigned)
+        JOIN parsed ON ts_ms >= window_end_ms + 10000 GROUP BY ALL),
+    closings AS (
+        SELECT window_end_ms, max(seq) AS closing, max(arrived_at) AS closed_at FROM passings
+        GROUP BY ALL HAVING count(*) = (SELECT count(DISTINCT partition_id) FROM play_messages)),
+    counts AS (
+        SELECT window_start_ms, window_end_ms, song_id, closed_at,
+               arg_max(song_name, seq) FILTER (seq < closing) AS song_name,
+               arg_max(artist, seq) FILTER (seq < closing) AS artist,
+               count(*) FILTER (seq < closing) AS play_count,
+               count(*) FILTER (seq > closing) AS dropped_count
+        FROM assigned JOIN closings USING (window_end_ms) GROUP BY ALL HAVING play_count > 0)
+    SELECT {sql.CHART_COLUMNS}, dropped_count, closed_at FROM {sql.ranked("counts")}"""
+
+
 def chart_sink(spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY) -> DataFrame:
     """Run the live chart job and give the text that its sink prints for each window."""
     job = ChartStream(spark, scratch_folder(spark, "live-charts"), spec)

@@ -1,15 +1,19 @@
 """The live chart job: raw messages in, one chart out for every window that closes."""
 
 from functools import cached_property
-from typing import TextIO
+from typing import Any, TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.config import HOURLY, ChartSpec
 from playtally.operators import ingest
+from playtally.operators.grouping import aggregate
+from playtally.operators.windows import merge_tallies, window_counts
+from playtally.sources.files import Folder
 from playtally.sources.scratch import materialize
 from playtally.sources.stores import BatchLog
-from playtally.streaming.sinks import ChartSink, print_reports
+from playtally.streaming.sinks import ChartSink, print_reports, write_reports
+from playtally.streaming.slowest_partition import PartitionClock, SlowestPartition
 from playtally.streaming.windowed import WindowJob, Windows
 
 
@@ -18,7 +22,11 @@ class ChartStream(WindowJob):
 
     Rejected messages go to ``quarantine`` before they can move event time; with ``strict`` they
     fail the job. ``max_ahead_ms`` keeps a device with a fast clock from closing everyone's windows.
-    If ``echo`` is given the reports are also printed to it, at least once each.
+    If ``echo`` is given the reports are also printed to it, at least once each. With ``as_text``
+    the executors write the same text to files in ``text``, which suits any amount of it.
+
+    Event time follows the latest play of any partition, unless ``wait_for`` is given. Then the job
+    also stores when each window closed, in ``closings``, and the plays it ``dropped``.
     """
 
     label_type = f"STRUCT<seq: {ingest.ARRIVAL_ORDER_TYPE}, song_name: STRING, artist: STRING>"
@@ -31,8 +39,13 @@ class ChartStream(WindowJob):
         strict: bool = False,
         max_ahead_ms: int | None = None,
         echo: TextIO | None = None,
+        as_text: bool = False,
+        wait_for: SlowestPartition | None = None,
     ) -> None:
-        super().__init__(spark, job_dir, spec)
+        super().__init__(spark, job_dir, spec, **({"slowest_partition": 1} if wait_for else {}))
+        self.clips = wait_for is not None
+        self._wait_for = wait_for
+        self._as_text = as_text
         self._strict = strict
         self._max_ahead_ms = max_ahead_ms
         self._echo = echo
@@ -42,14 +55,38 @@ class ChartStream(WindowJob):
     def sink(self) -> ChartSink:
         return ChartSink(self.spark, self.folder / "charts")
 
+    @cached_property
+    def closings(self) -> BatchLog:
+        schema = f"window_start_ms BIGINT, closing {ingest.ARRIVAL_ORDER_TYPE}"
+        return BatchLog(self.spark, self.folder / "closings", schema)
+
+    @cached_property
+    def dropped(self) -> BatchLog:
+        schema = "window_start_ms BIGINT, song_id STRING, play_count BIGINT"
+        return BatchLog(self.spark, self.folder / "dropped", schema)
+
     def plays(self, batch: DataFrame, number: int) -> DataFrame:
         inspected = ingest.inspect_messages(batch, self._strict, self._max_ahead_ms)
         parsed = materialize(ingest.without_good_payloads(inspected), "parsed")
-        self.quarantine.append(number, ingest.rejected(parsed))
+        if not (rejects := ingest.rejected(parsed)).isEmpty():
+            self.quarantine.append(number, rejects)
         return ingest.in_arrival_order(ingest.accepted(parsed))
 
+    def advance(
+        self, plays: DataFrame, note: dict[str, Any], number: int
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        if not self._wait_for:
+            return super().advance(plays, note, number)
+        clock, tallies = PartitionClock(plays, note, self._wait_for, self.spec), self.tallies(plays)
+        self.closings.append(number, clock.closings(tallies.unionByName(self.state.read())))
+        counted, missed = clock.split(tallies, self.closings.read(number))
+        self.dropped.append(number, window_counts(missed, self.spec))
+        return materialize(merge_tallies(counted), "counted"), clock.note
+
     def on_close(self, closed: Windows, number: int) -> None:
         self.publish(closed, number)
+        if self._as_text:
+            write_reports(self.sink.printout(number), Folder(self.spark, self.folder / "text"), number)
         if self._echo:
             print_reports(self.sink.printout(number), self._echo)
 
@@ -59,3 +96,11 @@ class ChartStream(WindowJob):
 
     def output(self) -> DataFrame:
         return self.sink.rows()
+
+    def audited(self) -> DataFrame:
+        """With ``wait_for``, the output with each entry's ``dropped_count`` and ``closed_at``."""
+        entry = ["window_start_ms", "song_id"]
+        drops = aggregate(self.dropped.read(), entry, "sum(play_count) AS dropped_count")
+        closed = self.closings.read().selectExpr(entry[0], "closing.arrived_at AS closed_at")
+        joined = self.output().join(closed, entry[0]).join(drops, entry, "left")
+        return joined.fillna({"dropped_count": 0})

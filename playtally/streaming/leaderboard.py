@@ -69,7 +69,7 @@ class SeededLeaderboardStream(LeaderboardStream):
             with temporary_scratch(self.spark):
                 charts = self.closed_between(tallies, EARLIEST_TS_MS, high_water_ms).charts()
                 self.board.replace(board(charts, self.spec.k), _BEFORE_FIRST_BATCH)
-        self.save(tallies, high_water_ms, _BEFORE_FIRST_BATCH)
+        self.save(tallies, _BEFORE_FIRST_BATCH, high_water_ms)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         if self.state.newest() is None:

@@ -1,13 +1,20 @@
 """Where the live jobs publish their charts, as data and as text for printing."""
 
 from typing import TextIO
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.charts import ENTRY_COLUMNS, nest, unnest, with_report
+from playtally.sources.files import Folder
 from playtally.sources.schemas import CHART, CHART_ENTRY
 from playtally.sources.stores import BatchLog
 
+_PRINT_ORDER = ("window_start_ms", "turn")
+_FETCH_BYTES = 16 * 1024 * 1024
+_FILE_BYTES = 256 * 1024 * 1024
+_PRINTS_PER_PAGE = 1000
+
 
 class ChartSink:
     """A record per window with its songs, its report and the run that made it.
@@ -35,8 +42,8 @@ class ChartSink:
         return self._log.read().select("window_start_ms", "window_end_ms", "report")
 
     def printout(self, number: int) -> DataFrame:
-        """The reports of one micro-batch, in the order in which they are printed."""
-        return self._log.read(number).orderBy("window_start_ms").select("report")
+        """A micro-batch's ``report`` texts, each with its ``turn`` in the window and ``prints``."""
+        return self._log.read(number).selectExpr("*", "0L AS turn", "1L AS prints")
 
 
 class RevisionSink:
@@ -53,12 +60,39 @@ class RevisionSink:
         return self._log.read()
 
     def printout(self, number: int) -> DataFrame:
-        """The reports of one micro-batch, one for every song that closed, in that order."""
-        revisions = self._log.read(number).orderBy("window_start_ms", "first_closing")
-        return revisions.selectExpr("report", "explode(sequence(1L, prints))").select("report")
-
-
-def print_reports(reports: DataFrame, out: TextIO) -> None:
-    """Write reports to ``out`` in their order, fetching a partition at a time."""
-    for (report,) in reports.toLocalIterator():
-        print(report, file=out, flush=True)
+        """Like :meth:`ChartSink.printout`, with one print for every song that closed."""
+        return self._log.read(number).withColumnRenamed("first_closing", "turn")
+
+
+def _in_order(printout: DataFrame, size: str, limit: int) -> DataFrame:
+    """``report, prints`` in printing order, in partitions whose ``size`` is about ``limit``."""
+    parts = (printout.selectExpr(f"sum({size})").first()[0] or 0) // limit + 1
+    ranges = printout.repartitionByRange(parts, *_PRINT_ORDER)
+    return ranges.sortWithinPartitions(*_PRINT_ORDER).select("report", "prints")
+
+
+def print_reports(printout: DataFrame, out: TextIO) -> None:
+    """Write reports to ``out``. Each is fetched once, in a partition of bounded size."""
+    rows = _in_order(printout, "octet_length(report)", _FETCH_BYTES)
+    for report, prints in rows.toLocalIterator():
+        for _ in range(prints):
+            print(report, file=out)
+        out.flush()
+
+
+def write_reports(printout: DataFrame, folder: Folder, number: int) -> None:
+    """Let the executors write a micro-batch's printed text, once, to files that sort in order."""
+    name, staged = f"batch={number}", f"_staged/{uuid4().hex}"
+    if folder.exists(name):
+        return
+    pages = printout.selectExpr("*", f"explode(sequence(0L, prints - 1, {_PRINTS_PER_PAGE}L)) page")
+    pages = pages.selectExpr(
+        "window_start_ms",
+        "struct(turn, page) AS turn",
+        "report",
+        f"least(prints - page, {_PRINTS_PER_PAGE}) AS prints",
+    )
+    rows = _in_order(pages, "octet_length(report) * prints", _FILE_BYTES)
+    spelled_out = rows.selectExpr("report", "explode(sequence(1L, prints))").select("report")
+    spelled_out.write.text(folder / staged)
+    folder.rename(staged, name)

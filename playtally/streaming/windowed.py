@@ -8,6 +8,7 @@ slide, and hand the closing windows to the batch operators. Both ways give the s
 
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -32,16 +33,17 @@ class Windows:
     spec: ChartSpec
     first_ms: int
     last_ms: int
+    clipped: bool = False
 
     def only(self, rows: DataFrame) -> DataFrame:
         """Keep the rows of these windows; the tallies also reach, incompletely, into others."""
         return rows.where(f"window_start_ms BETWEEN {self.first_ms} AND {self.last_ms}")
 
     def counts(self) -> DataFrame:
-        return self.only(window_counts(self.tallies, self.spec))
+        return self.only(window_counts(self.tallies, self.spec, clipped=self.clipped))
 
     def charts(self, *per: str) -> DataFrame:
-        return self.only(window_charts(self.tallies, self.spec, per))
+        return self.only(window_charts(self.tallies, self.spec, per, clipped=self.clipped))
 
 
 class WindowJob(MicroBatchJob):
@@ -54,11 +56,20 @@ class WindowJob(MicroBatchJob):
 
     keys: tuple[str, ...] = ()
     label_type: str | None = None
+    # Whether :meth:`advance` shortens tallies.
+    clips = False
 
     def plays(self, batch: DataFrame, number: int) -> DataFrame:
         """The plays of a micro-batch, with any ``keys``. They are read several times."""
         return batch
 
+    def advance(
+        self, plays: DataFrame, note: dict[str, Any], number: int
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """The tallies of ``plays``, and the state's next note with its ``high_water_ms``."""
+        before_ms = note.get("high_water_ms", EARLIEST_TS_MS)
+        return self.tallies(plays), {"high_water_ms": high_water(plays, "ts_ms", before_ms)}
+
     def on_close(self, closed: Windows, number: int) -> None:
         """Act on the windows that a micro-batch has closed."""
 
@@ -75,10 +86,10 @@ class WindowJob(MicroBatchJob):
     def process(self, batch: DataFrame, number: int) -> None:
         if self.state.has(number):
             return
-        plays = countable(self.plays(batch, number))
-        before_ms = self.state.note().get("high_water_ms", EARLIEST_TS_MS)
-        high_water_ms = high_water(plays, "ts_ms", before_ms)
-        arrivals = self.tallies(plays)
+        before = self.state.note()
+        arrivals, note = self.advance(countable(self.plays(batch, number)), before, number)
+        before_ms = before.get("high_water_ms", EARLIEST_TS_MS)
+        high_water_ms = note["high_water_ms"]
         everything = arrivals.unionByName(self.state.read())
 
         closed = self.closed_between(everything, before_ms, high_water_ms)
@@ -88,10 +99,10 @@ class WindowJob(MicroBatchJob):
         self.on_delivery(self.open_at(everything, high_water_ms), batch, number)
 
         if any_closed:
-            self.save(everything, high_water_ms, number)
+            self.save(everything, number, **note)
         else:
             merge = partial(self._merged_if_open, high_water_ms=high_water_ms)
-            self.state.extend(arrivals, merge, number, high_water_ms=high_water_ms)
+            self.state.extend(arrivals, merge, number, **note)
 
     def tallies(self, plays: DataFrame) -> DataFrame:
         return (labelled_tally if self.label_type else tally)(plays, self.spec, *self.keys)
@@ -103,10 +114,10 @@ class WindowJob(MicroBatchJob):
     def open_at(self, tallies: DataFrame, high_water_ms: int) -> Windows:
         return self._windows(tallies, high_water_ms, LATEST_TS_MS)
 
-    def save(self, tallies: DataFrame, high_water_ms: int, number: int) -> None:
+    def save(self, tallies: DataFrame, number: int, high_water_ms: int, **note: Any) -> None:
         """Make the state those of ``tallies`` that still reach an open window."""
         merged = self._merged_if_open(tallies, high_water_ms)
-        self.state.replace(merged, number, high_water_ms=high_water_ms)
+        self.state.replace(merged, number, high_water_ms=high_water_ms, **note)
 
     def _merged_if_open(self, tallies: DataFrame, high_water_ms: int) -> DataFrame:
         return merge_tallies(self.open_at(tallies, high_water_ms).tallies, ["song_id", *self.keys])
@@ -114,4 +125,4 @@ class WindowJob(MicroBatchJob):
     def _windows(self, tallies: DataFrame, open_at_ms: int, last_ms: int) -> Windows:
         first_ms = self.spec.last_closed_window(open_at_ms) + self.spec.slide_ms
         reaching = tallies.where(f"last_window >= {first_ms} AND first_window <= {last_ms}")
-        return Windows(reaching, self.spec, first_ms, last_ms)
+        return Windows(reaching, self.spec, first_ms, last_ms, self.clips)

@@ -32,16 +32,18 @@ def test_impossible_chart_options_are_a_usage_error(capsys):
     assert "no longer than the window" in capsys.readouterr().err
 
 
-def test_charts_are_printed(run, capsys):
-    run("charts --folder @/topic --start earliest --job-dir @/job --once --k 1 --slide 1h")
+@pytest.mark.parametrize("clock", ["", "--slowest-partition --idle-timeout 1h"])
+def test_charts_are_printed(run, capsys, clock):
+    run(f"charts --folder @/topic --start earliest --job-dir @/job --once --k 1 --slide 1h {clock}")
     assert capsys.readouterr().out == (
         "TopK Result [2024-01-15T10:00:00Z - 2024-01-15T11:00:00Z]:\n"
         "  1. Alpha (Live) by Artist A - 3 plays\n\n"
     )
 
 
-def test_an_archive_can_be_backfilled(spark, run, tmp_path):
+def test_an_archive_can_be_backfilled_again_with_other_options(spark, run, tmp_path):
     run("archive --folder @/topic --start earliest --job-dir @/job --once")
+    run("backfill --input @/job/archive --output @/out")
     run("backfill --input @/job/archive --output @/out --window 2h --slide 2h")
     assert spark.read.parquet(str(tmp_path / "out/reports")).count() == 2
 

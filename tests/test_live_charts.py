@@ -3,23 +3,31 @@
 import io
 import time
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playtally.config import HOUR_MS, ChartSpec
+from playtally.config import HOUR_MS, MINUTE_MS, ChartSpec
+from playtally.operators.charts import CHART_COLUMNS
 from playtally.operators.windows import COUNT_COLUMNS
+from playtally.plans.live import STREAM_SLOWEST_PARTITION_CHARTS_SQL
+from playtally.session import overridden
 from playtally.sources.stores import VersionedTable
-from playtally.sources.topic import FolderTopic, KafkaTopic, from_kafka_records
+from playtally.sources.tables import table_path
+from playtally.sources.topic import FolderTopic, JsonLinesTopic, KafkaTopic, from_kafka_records
 from playtally.streaming.charts import ChartStream
 from playtally.streaming.leaderboard import (
     LeaderboardStream,
     PerSongLeaderboardStream,
     SeededLeaderboardStream,
 )
+from playtally.streaming.sinks import print_reports
+from playtally.streaming.slowest_partition import SlowestPartition
 from playtally.streaming.topic import ArchiveStream
 from playtally.streaming.watermarked import MessageCountStream
 from tests import brute_force
 from tests.brute_force import RANKED_COLUMNS
+from tests.comparison import assert_matches_sql, connect
 from tests.faults import fail_once, forget_last_commit
 from tests.rows import SEVEN_PLAYS, T0, as_messages, deliver, frame, message, play, table, tuples
 
@@ -164,7 +172,9 @@ def test_every_closing_song_prints_the_board_as_it_then_stands(topic):
     plays, out = plays_in_order(seed=11), io.StringIO()
     for delivery in (plays[:200], plays[200:]):
         topic.send(as_messages(delivery))
-        topic.run(PerSongLeaderboardStream, SPEC, echo=out)
+        topic.run(PerSongLeaderboardStream, SPEC, echo=out, as_text=True)
+    files = sorted(topic.job_dir.glob("text/batch=*/part-*"))
+    assert "".join(path.read_text() for path in files) == out.getvalue()
 
     counts = brute_force.closed(brute_force.counts(plays, SPEC), plays, SPEC)
     one_by_one = {
@@ -182,6 +192,64 @@ def test_every_closing_song_prints_the_board_as_it_then_stands(topic):
     assert [report.splitlines()[1:] for report in out.getvalue().split("\n\n")[:-1]] == expected
 
 
+def test_a_report_is_fetched_once_however_often_it_is_printed(spark, monkeypatch):
+    printout = spark.sql("SELECT 0 AS window_start_ms, 0 AS turn, 'text' AS report, 5000L AS prints")
+    fetch, fetched, out = type(printout).toLocalIterator, [], io.StringIO()
+    monkeypatch.setattr(
+        type(printout), "toLocalIterator", lambda rows: fetched.extend(fetch(rows)) or fetched
+    )
+    print_reports(printout, out)
+    assert out.getvalue() == "text\n" * 5000
+    assert fetched == [("text", 5000)]
+
+
+def test_waiting_for_the_slowest_partition_does_not_depend_on_deliveries(topic, awkward_dir):
+    order = [(name, "ascending") for name in ("arrived_at", "partition_id", "msg_offset")]
+    messages = pq.read_table(table_path(awkward_dir, "play_messages")).sort_by(order)
+    wait_for = SlowestPartition(tuple(messages["partition_id"].unique().to_pylist()))
+    for start, stop in [(0, 150), (150, 260), (260, 400), (400, len(messages))]:
+        deliver(topic.inbox, messages[start:stop])
+        job = topic.run(ChartStream, wait_for=wait_for)
+        if start == 150:
+            forget_last_commit(topic.job_dir)
+    charts = job.audited().select(*CHART_COLUMNS, "dropped_count", "closed_at").toArrow()
+    assert sum(charts["dropped_count"].to_pylist()) > 0
+    assert_matches_sql(charts, connect(awkward_dir), STREAM_SLOWEST_PARTITION_CHARTS_SQL)
+
+
+@pytest.mark.parametrize("idle_ms", [None, 20 * MINUTE_MS])
+def test_a_stalled_partition_loses_plays_only_to_an_idle_timeout(topic, idle_ms):
+    def sent(partition, minutes, not_before=0):
+        """A play every minute, of a song that only this partition carries."""
+        plays = [play(60 * max(at, not_before) + at, f"p{partition}", 60 * at) for at in minutes]
+        return [{**row, "partition_id": partition} for row in as_messages(plays)]
+
+    spec = ChartSpec(size_ms=10 * MINUTE_MS, slide_ms=10 * MINUTE_MS)
+    wait_for = SlowestPartition((0, 1), idle_ms)
+    topic.send([*sent(0, range(45)), *sent(1, range(5))])
+    during = topic.run(ChartStream, spec, wait_for=wait_for).output().count()
+    topic.send([*sent(0, range(45, 52)), *sent(1, range(5, 52), not_before=45)])
+    job = topic.run(ChartStream, spec, wait_for=wait_for)
+
+    counted = dict(tuples(job.output().groupBy("song_id").sum("play_count")))
+    dropped = dict(tuples(job.dropped.read().groupBy("song_id").sum("play_count")))
+    if idle_ms is None:
+        assert (during, counted, dropped) == (0, {"p0": 50, "p1": 50}, {})
+    else:
+        assert (during, counted, dropped) == (5, {"p0": 50, "p1": 15}, {"p1": 35})
+
+
+def test_a_file_of_json_lines_is_read_in_splits_and_keeps_its_order(spark, tmp_path):
+    lines = ["" if number % 3 else f"é{number}" for number in range(30_000)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines) + "\n", encoding="utf-8")
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "40k"}):
+        messages = JsonLinesTopic(str(tmp_path)).read(spark)
+        rows = tuples(messages.selectExpr("msg_offset", "payload", "spark_partition_id()"))
+    offsets, payloads, tasks = zip(*rows)
+    assert list(payloads) == lines
+    assert len(set(offsets)) == len(lines) and len(set(tasks)) > 1
+
+
 def test_a_subscription_from_latest_skips_the_past_but_not_a_stop(topic):
     topic.send([message(1, "before"), message(2, "before")])
     topic.run(ArchiveStream, start="latest")
@@ -216,3 +284,12 @@ def test_kafka_records_become_messages(spark):
     assert tuples(messages, "payload") == [(None,), ("A�",), ("é",)]
     options = KafkaTopic("broker:9092").reader_options("latest", tasks=64)
     assert (options["subscribe"], options["startingOffsets"]) == ("song-plays", "latest")
+
+
+def test_kafka_gets_the_callers_group_and_client_settings():
+    topic = KafkaTopic("broker:9092", group_id="charts", client_options={"security.protocol": "SSL"})
+    options = topic.reader_options("earliest", tasks=64)
+    assert options["kafka.group.id"] == "charts" and "groupIdPrefix" not in options
+    for given in (options, topic.writer_options()):
+        assert given["kafka.security.protocol"] == "SSL"
+        assert given["kafka.bootstrap.servers"] == "broker:9092"
