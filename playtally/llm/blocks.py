@@ -139,7 +139,7 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             texts.append(decompress(payload.as_buffer()))
             size += len(texts[-1])
             if size >= _SLICE_BYTES or stop == len(batch):
-                yield batch[stop - len(texts) : stop], pa.array(texts, pa.binary()).view(pa.string())
+                yield batch[stop - len(texts) : stop], pa.array(texts, pa.string())
                 texts, size = [], 0
 
 

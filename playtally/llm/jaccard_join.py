@@ -31,7 +31,7 @@ _FEATURES_AT_ONCE = 4096
 
 @dataclass(frozen=True)
 class JoinSettings:
-    """Texts link when the Jaccard similarity of their ``width``-word shingles reaches ``threshold``.
+    """Texts link when their ``width``-word shingles reach a Jaccard similarity of ``threshold``.
 
     A block holds about ``block_sets`` sets, or fewer with ``block_shingles`` shingles between
     them. That bounds a task's memory and has no effect on the result.
@@ -196,7 +196,8 @@ def _sets_of(
 
     wanted = nodes.join(aggregate(candidates, ["set_id"], "min(hub) AS hub"), "set_id")
     found = texts.join(materialize(wanted, "wanted"), "document_key").dropDuplicates(["set_id"])
-    weight = f"greatest(length(shingles) / 8 / {settings.block_shingles}, 1 / {settings.block_sets})"
+    block_bytes = 8 * settings.block_shingles
+    weight = f"greatest(length(shingles) / {block_bytes}, 1 / {settings.block_sets})"
     sets = annotate(found, shingled, "shingles BINARY")
     return materialize(sets.selectExpr("set_id", "hub", "shingles", f"{weight} AS weight"), "sets")
 
@@ -209,10 +210,11 @@ def _linked(candidates: DataFrame, sets: DataFrame, settings: JoinSettings) -> D
     Around each of their hubs it compares the sets outside the largest component with all others.
     """
     blocks = materialize(aggregate(sets, ["hub"], "ceil(sum(weight)) AS blocks"), "blocks")
+    own_tiles = "if(block = 0, sequence(1, greatest(blocks - 1, 1)), array(block))"
     tiles = (
         lookup(sets, blocks, "hub", "set_id")
         .selectExpr("*", "pmod(set_id, blocks) AS block")
-        .selectExpr("*", "explode(if(block = 0, sequence(1, greatest(blocks - 1, 1)), array(block))) tile")
+        .selectExpr("*", f"explode({own_tiles}) AS tile")
     )
     links = materialize(_verified(tiles, settings), "links")
     leaders = components(links)
@@ -222,8 +224,8 @@ def _linked(candidates: DataFrame, sets: DataFrame, settings: JoinSettings) -> D
     apart = materialize(apart, "open-signatures")
     if apart.isEmpty():
         return leaders
-    cells = lookup(placed, apart, "signature", "set_id").select("hub", "set_id", "leader").distinct()
-    cells = materialize(cells.join(sets.select("set_id", "weight"), "set_id"), "cells")
+    cells = lookup(placed, apart, "signature", "set_id").select("hub", "set_id", "leader")
+    cells = materialize(cells.distinct().join(sets.select("set_id", "weight"), "set_id"), "cells")
     tiles = _tiles_around_cores(cells).join(sets.select("set_id", "shingles"), "set_id")
     return components(links.unionByName(_verified(tiles, settings)))
 
@@ -238,13 +240,14 @@ def _tiles_around_cores(cells: DataFrame) -> DataFrame:
         "ceil(max(weight)) AS core_blocks",
         "ceil(sum(weight) - max(weight)) AS loose_blocks",
     )
-    block = "if(leader = core, loose_blocks + pmod(set_id, core_blocks), pmod(set_id, loose_blocks))"
+    block = """if(leader = core,
+        loose_blocks + pmod(set_id, core_blocks), pmod(set_id, loose_blocks))"""
     others = "sequence(0, loose_blocks - 1 + if(leader = core, 0, core_blocks))"
     return (
         lookup(cells, materialize(shapes, "shapes"), "hub", "set_id")
         .selectExpr("hub", "set_id", f"{block} AS block", f"explode({others}) AS other")
         .where("block != other")
-        .selectExpr("hub", "set_id", "concat(least(block, other), '-', greatest(block, other)) tile")
+        .selectExpr("hub", "set_id", "least(block, other) || '-' || greatest(block, other) AS tile")
     )
 
 

@@ -4,7 +4,8 @@ Sets of Jaccard similarity ``t`` differ in at most ``(1 - t) / t`` times the sma
 Sizes fall into bands from one power of two to the next. A band cuts the hash range into groups,
 and each group into three parts; every two of the three give a signature. One difference in a group
 leaves one of its signatures intact, and it takes two to change all. A band has more than half as
-many groups as there can be differences, so similar sets share a signature in the smaller one's band.
+many groups as there can be differences, so similar sets share a signature in the band of the
+smaller one.
 """
 
 import math

@@ -6,7 +6,7 @@ A word's substrings are joined to the piece table, its edges are gathered, and S
 A byte-pair model does not maximise a sum of scores; it always makes the best merge available.
 Any other segmentation forbids one of those merges and makes a later one or none in its place. So
 an edge weighs the sorted list of the merges inside its piece, a path the merged lists of its edges,
-and the least list wins. With that order, Viterbi gives exactly the ids of the SentencePiece library.
+and the least list wins. In that order, Viterbi gives exactly the ids of the SentencePiece library.
 """
 
 from pathlib import Path

@@ -42,7 +42,7 @@ def check_repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules()
     ``min_repeat_words`` words that the same text holds twice; the two may overlap.
 
     - ``n_words``, ``word_chars``: the words and their code points.
-    - ``n_symbols``, ``n_dup_lines``: markup characters, and non-blank lines equal to an earlier one.
+    - ``n_symbols``, ``n_dup_lines``: markup characters, and non-blank lines seen before.
     - ``repeat_spans``: the union of all repeats, in code points, with the end exclusive.
     - ``n_repeat_words``, ``repeat_chars``: the words in those spans and their code points.
     - ``longest_repeat``: the words of the longest repeat, or 0.

@@ -78,7 +78,7 @@ def scan_secrets(docs: DataFrame, ranks_path: str, rules: SecretRules = SecretRu
     ``ranks_path`` is a tiktoken rank file, read where the job starts. Spans count code points, end
     exclusive, and come by start and then in the order of their kinds:
 
-    - ``assign``: a name such as ``password`` with a value of 12 or more characters, which is masked.
+    - ``assign``: a name such as ``password`` and a value of 12 or more characters, which is masked.
     - ``access``: an access key id.
     - ``hex``: 16 or more lower-case hexadecimal digits.
     - ``random``: a string that tokenises badly, is not a known form of digest or identifier, and

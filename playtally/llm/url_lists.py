@@ -39,8 +39,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     a known action are ignored, and a null list name is the empty one.
     """
     expiry = "expires_at" if "expires_at" in entries.columns else "NULL"
-    events = entries.where(F.size(_labels("pattern")) > 0).select(
-        F.concat_ws("/", F.array_join(_labels("pattern"), "."), _segments("pattern")).alias("pattern"),
+    host = F.array_join(_labels("pattern"), ".")
+    events = entries.where(host != "").select(
+        F.concat_ws("/", host, _segments("pattern")).alias("pattern"),
         F.expr("coalesce(string(list_name), '') AS list_name"),
         F.expr("unix_micros(timestamp(dated_at)) AS at"),
         F.expr(f"unix_micros(timestamp({expiry})) AS expiry"),

@@ -2,6 +2,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
@@ -18,7 +19,7 @@ def test_suffix_array_and_common_prefixes(symbols):
     order, common = suffix_array(np.array(symbols))
     suffixes = [symbols[start:] for start in order]
     assert suffixes == sorted(symbols[start:] for start in range(len(symbols)))
-    assert list(common[1:]) == [len(os.path.commonprefix(two)) for two in zip(suffixes, suffixes[1:])]
+    assert list(common[1:]) == [len(os.path.commonprefix(two)) for two in pairwise(suffixes)]
 
 
 def repeated_places(words, width):

@@ -12,7 +12,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 @pytest.fixture
 def scan(spark):
-    return lambda texts: by_id(scan_secrets(documents(spark, texts), tokenizer_file(BYTE_BPE_RANKS)))
+    ranks = tokenizer_file(BYTE_BPE_RANKS)
+    return lambda texts: by_id(scan_secrets(documents(spark, texts), ranks))
 
 
 def random_key(seed, size=32):

@@ -7,7 +7,8 @@ from tests.llm.corpus import with_clashes
 
 
 def entries(spark, rows):
-    listed = spark.createDataFrame(rows, "list_name STRING, pattern STRING, action STRING, a INT, b INT")
+    schema = "list_name STRING, pattern STRING, action STRING, a INT, b INT"
+    listed = spark.createDataFrame(rows, schema)
     times = ("timestamp_seconds(a) AS dated_at", "timestamp_seconds(b) AS expires_at")
     return listed.coalesce(2).selectExpr("*", *times)
 
