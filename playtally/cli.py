@@ -275,7 +275,7 @@ def _live_chart_arguments(parser: Parser) -> None:
         "--slowest-partition", action="store_true", help="close a window once all have passed it"
     )
     clock.add_argument("--partitions", type=int, help="how many the topic has (those in --folder)")
-    clock.add_argument("--idle-timeout", type=duration, help="stop waiting for a silent one (never)")
+    clock.add_argument("--idle-timeout", type=duration, help="give up on a silent one (never)")
 
 
 def _input_argument(parser: Parser) -> None:

@@ -122,8 +122,8 @@ def _decayed_sum(value: str, half_life: int) -> str:
     weighted = f"sum(if(surge, 0, {value} * power(2, pmod(hour, {era_hours}) / {half_life})))"
     this_era = f"song_id, {era} ORDER BY hour ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     last_era = f"song_id ORDER BY {era} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    return f"""(coalesce({weighted} OVER (PARTITION BY {this_era}), 0)
-        + coalesce({weighted} OVER (PARTITION BY {last_era}), 0) / power(2, {_HALF_LIVES_PER_ERA}))"""
+    own, older = (f"coalesce({weighted} OVER (PARTITION BY {w}), 0)" for w in (this_era, last_era))
+    return f"({own} + {older} / power(2, {_HALF_LIVES_PER_ERA}))"
 
 
 def chart_chances(

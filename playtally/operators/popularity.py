@@ -18,7 +18,8 @@ def milestones(plays: DataFrame, counts: DataFrame, totals: DataFrame) -> DataFr
     one row or several. Only the few songs that pass a milestone are looked at further. Counts per
     chunk show which chunk holds it, and only there are plays numbered.
     """
-    before = aggregate(totals.join(counts, "song_id", "left_semi"), ["song_id"], "sum(plays) earlier")
+    relevant = totals.join(counts, "song_id", "left_semi")
+    before = aggregate(relevant, ["song_id"], "sum(plays) AS earlier")
     passing = counts.join(before, "song_id", "left").fillna({"earlier": 0}).where(_REACHES_ONE)
     passing = materialize(passing.drop("plays"), "passing-songs")
     plays = materialize(lookup(plays, passing.select("song_id"), "song_id", "seq"), "their-plays")

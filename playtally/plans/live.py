@@ -55,7 +55,7 @@ STREAM_TOPK_PER_WINDOW_SQL = f"""
 def stream_slowest_partition_charts(
     spark: SparkSession, data_dir: str, spec: ChartSpec = HOURLY, idle_ms: int | None = None
 ) -> DataFrame:
-    """Publish each chart once every partition has passed its window, and count the dropped plays."""
+    """Publish each chart once every partition has passed its window, and count dropped plays."""
     topic = FolderTopic(table_path(data_dir, "play_messages"))
     wait_for = SlowestPartition(topic.partitions(spark), idle_ms)
     job = ChartStream(spark, scratch_folder(spark, "patient-charts"), spec, wait_for=wait_for)

@@ -105,10 +105,10 @@ class BatchLog(_NumberedWrites):
 
         Its files are kept beside it, under a name that readers skip.
         """
-        batches = [self._name(number) for number in self.numbers() if number < before]
-        for outer in (f"{b}/{name}" for b in batches for name in self._folder.names(b) if "=" in name):
-            if self._folder.exists(f"{outer}/{part}"):
-                self._folder.rename(f"{outer}/{part}", f"{outer}/_{part.replace('=', '-')}")
+        for batch in (self._name(number) for number in self.numbers() if number < before):
+            for outer in (f"{batch}/{name}" for name in self._folder.names(batch) if "=" in name):
+                if self._folder.exists(f"{outer}/{part}"):
+                    self._folder.rename(f"{outer}/{part}", f"{outer}/_{part.replace('=', '-')}")
 
     def read_dates_of(self, rows: DataFrame) -> DataFrame:
         """Of a log that is split by date, only the dates on which ``rows`` fall."""

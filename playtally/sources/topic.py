@@ -65,11 +65,14 @@ class KafkaTopic:
         _check_start(start)
         options = {
             **self._connection(),
-            **({"kafka.group.id": self.group_id} if self.group_id else {"groupIdPrefix": "playtally"}),
             "subscribe": self.name,
             "startingOffsets": start,
             "minPartitions": str(tasks),
         }
+        if self.group_id:
+            options["kafka.group.id"] = self.group_id
+        else:
+            options["groupIdPrefix"] = "playtally"
         if self.batch_size:
             options["maxOffsetsPerTrigger"] = str(self.batch_size)
         return options

@@ -86,7 +86,8 @@ class ChartStream(WindowJob):
     def on_close(self, closed: Windows, number: int) -> None:
         self.publish(closed, number)
         if self._as_text:
-            write_reports(self.sink.printout(number), Folder(self.spark, self.folder / "text"), number)
+            texts = Folder(self.spark, self.folder / "text")
+            write_reports(self.sink.printout(number), texts, number)
         if self._echo:
             print_reports(self.sink.printout(number), self._echo)
 

@@ -93,7 +93,8 @@ class PartitionClock:
         saved = ", ".join(f"{key}L, {seen[0]}L" for key, seen in self._earlier.items())
         saved = f"coalesce({f'map({saved})[partition_id]' if saved else 'NULL'}, {EARLIEST_TS_MS}L)"
         earlier = "ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        already = f"greatest(max(passed) OVER (PARTITION BY partition_id {earlier}), {passed(saved)})"
+        in_batch = f"max(passed) OVER (PARTITION BY partition_id {earlier})"
+        already = f"greatest({in_batch}, {passed(saved)})"
         return (
             firsts.selectExpr("*", f"{already} + {spec.slide_ms} AS window_start_ms")
             .where("passed >= window_start_ms")
@@ -104,7 +105,8 @@ class PartitionClock:
         """Cut the tallies of single plays into the windows they count in and those they miss."""
         spec = self._spec
         first_open = spec.last_closed_window(self._before_ms) + spec.slide_ms
-        slides = f"sequence(window_start_ms, window_start_ms + {spec.size_ms - 1}, {spec.slide_ms}L)"
+        last_ms = f"window_start_ms + {spec.size_ms - 1}"
+        slides = f"sequence(window_start_ms, {last_ms}, {spec.slide_ms}L)"
         by_slide = aggregate(
             closings.selectExpr("*", f"explode({slides}) AS last_window"),
             ["last_window"],

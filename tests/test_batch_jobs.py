@@ -30,7 +30,7 @@ def test_ingest_puts_every_message_in_one_place_once(spark, tmp_path):
     assert (tmp_path / "batch=1/arrival_date=2024-01-16/status=quarantined").is_dir()
 
 
-def test_recovery_moves_messages_from_the_quarantine_to_the_plays_once(spark, tmp_path, monkeypatch):
+def test_recovery_moves_quarantined_messages_to_the_plays_once(spark, tmp_path, monkeypatch):
     # Incomplete payloads, made up for the test.
     rejects = [
         message(20, '{"song_id": "A", "artist": null, "timestamp": 1e30}'),

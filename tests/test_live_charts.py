@@ -193,7 +193,7 @@ def test_every_closing_song_prints_the_board_as_it_then_stands(topic):
 
 
 def test_a_report_is_fetched_once_however_often_it_is_printed(spark, monkeypatch):
-    printout = spark.sql("SELECT 0 AS window_start_ms, 0 AS turn, 'text' AS report, 5000L AS prints")
+    printout = spark.sql("SELECT 0 window_start_ms, 0 turn, 'text' report, 5000L prints")
     fetch, fetched, out = type(printout).toLocalIterator, [], io.StringIO()
     monkeypatch.setattr(
         type(printout), "toLocalIterator", lambda rows: fetched.extend(fetch(rows)) or fetched
@@ -287,7 +287,8 @@ def test_kafka_records_become_messages(spark):
 
 
 def test_kafka_gets_the_callers_group_and_client_settings():
-    topic = KafkaTopic("broker:9092", group_id="charts", client_options={"security.protocol": "SSL"})
+    secure = {"security.protocol": "SSL"}
+    topic = KafkaTopic("broker:9092", group_id="charts", client_options=secure)
     options = topic.reader_options("earliest", tasks=64)
     assert options["kafka.group.id"] == "charts" and "groupIdPrefix" not in options
     for given in (options, topic.writer_options()):
