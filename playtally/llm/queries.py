@@ -108,6 +108,36 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_corpus_table(spark, data_dir), settings)
 
 
+# The same result in plain DuckDB SQL, with no regard for scale.
+SIMILAR_DOCUMENTS_SQL = r"""
+    WITH RECURSIVE texts AS (
+        SELECT doc_id, regexp_extract_all(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+') AS words
+        FROM documents),
+    words AS (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+               len(words) AS n_words
+        FROM texts),
+    shingles AS (
+        SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word, 1) OVER own, lead(word, 2) OVER own,
+                                          lead(word, 3) OVER own) AS shingle
+        FROM words WINDOW own AS (PARTITION BY doc_id ORDER BY place)
+        QUALIFY place = 1 OR place + 3 <= n_words),
+    sizes AS (SELECT doc_id, count(*) AS size FROM shingles GROUP BY ALL),
+    sized AS (FROM shingles JOIN sizes USING (doc_id)),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 85 * (a.size + b.size - count(*))),
+    reach AS (
+        SELECT doc_id, doc_id AS other FROM documents UNION
+        SELECT reach.doc_id, links.other FROM reach JOIN links ON reach.other = links.doc_id)
+    SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id
+    FROM documents LEFT JOIN sizes USING (doc_id)
+    JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY ALL) USING (doc_id)"""
+
+
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether it is kept."""
     trusted = trusted_ids(read_corpus_table(spark, data_dir, "labels"))
