@@ -11,11 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally.llm.arrays import slices
-from playtally.sources.scratch import ship_library
+from playtally.sources.scratch import materialize, ship_library
 
 # Result columns by name, each a list, a NumPy array or an Arrow array.
 Columns = Mapping[str, Any]
 
+# Some tens of megabytes as a hash table.
+_BROADCAST_KEYS = 500_000
+
 
 def whole_text(column: Column | str = "text") -> Column:
     """A text as valid UTF-8, with the empty text for null."""
@@ -61,6 +64,15 @@ def document_key() -> Column:
     return F.struct("doc_id", F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Narrow rows, made ready for a join to the texts: broadcast if their count allows it.
+
+    That spares the corpus a shuffle. More rows than that are joined like any other table.
+    """
+    stored = materialize(keys, "keys")
+    return F.broadcast(stored) if stored.count() <= _BROADCAST_KEYS else stored
+
+
 def without_documents(docs: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose key is not in the ``document_key`` column of ``unwanted``.
 
@@ -69,4 +81,5 @@ def without_documents(docs: DataFrame, unwanted: DataFrame, once: bool = False)
     name = unused_name()
     keyed = docs.withColumn(name, document_key())
     keyed = keyed.dropDuplicates([name]) if once else keyed
-    return keyed.join(unwanted.select(F.col("document_key").alias(name)), name, "anti").drop(name)
+    keys = broadcast_if_few(unwanted.select(F.col("document_key").alias(name)))
+    return keyed.join(keys, name, "anti").drop(name)

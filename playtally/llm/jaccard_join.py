@@ -15,16 +15,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import binaries, flat_bytes, mix, owners, run_starts, slices
-from playtally.llm.frames import Columns, annotate, document_key, whole_text, without_documents
-from playtally.llm.partenum import PARTS, set_ids, shingle_sets, signatures
+from playtally.llm.frames import (
+    Columns,
+    annotate,
+    broadcast_if_few,
+    document_key,
+    whole_text,
+    without_documents,
+)
+from playtally.llm.partenum import (
+    BAND,
+    GROUP,
+    MIN_THRESHOLD,
+    PARTS,
+    set_ids,
+    shingle_sets,
+    signatures,
+)
 from playtally.operators.graph import components, least_connected
 from playtally.operators.grouping import aggregate
 from playtally.operators.joins import lookup
 from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
-_POSTING = ["signature", "set_id", "band", "group", "needed"]
-_RECORD = np.dtype([*zip(_POSTING, ["<i8", "<i8", "u1", "<i4", "<i4"]), ("shared", "?")])
+_POSTING = ["signature", "set_id", "needed"]
+_RECORD = np.dtype([*zip(_POSTING, ["<i8", "<i8", "<i4"]), ("shared", "?")])
 _SHINGLES_PER_SHARD = 1_000_000
 _FEATURES_AT_ONCE = 4096
 
@@ -39,12 +54,12 @@ class JoinSettings:
 
     width: int = 5
     threshold: float = 0.8
-    block_sets: int = 500
+    block_sets: int = 256
     block_shingles: int = 500_000
 
     def __post_init__(self) -> None:
-        if self.width < 1 or not 0 < self.threshold <= 1:
-            raise ValueError("width must be positive and threshold in (0, 1]")
+        if self.width < 1 or not MIN_THRESHOLD <= self.threshold <= 1:
+            raise ValueError(f"width must be positive and threshold from {MIN_THRESHOLD} to 1")
 
     @property
     def ratio(self) -> Fraction:
@@ -71,8 +86,8 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Rows that agree in id and text are one document. Texts without words all stay.
     """
-    copies = _grouped(docs, settings).where("document_key != first_key").select("document_key")
-    return without_documents(docs, materialize(copies, "copies"), once=True)
+    copies = _grouped(docs, settings).where("document_key != first_key")
+    return without_documents(docs, copies, once=True)
 
 
 def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -168,15 +183,16 @@ def _candidates(postings: DataFrame) -> DataFrame:
     scores reach ``needed``. The signatures before that place, the boilerplate, can go. The ``hub``
     is the least set that keeps the signature.
     """
-    own = "PARTITION BY set_id, band"
-    hopeful = postings.distinct().selectExpr("*", f"count(*) OVER ({own}) >= needed AS hopeful")
+    own = f"PARTITION BY set_id, {BAND}"
+    postings = postings.repartition("set_id").distinct()
+    hopeful = postings.selectExpr("*", f"count(*) OVER ({own}) >= needed AS hopeful")
     hopeful = materialize(hopeful.where("hopeful").drop("hopeful"), "postings")
     sizes = aggregate(hopeful, ["signature"], "count(*) AS sets").where("sets > 1")
     order = "ORDER BY sets DESC, signature"
     rare = (
         lookup(hopeful, materialize(sizes, "signatures"), "signature", "set_id")
-        .repartition("set_id", "band")
-        .selectExpr("*", f"row_number() OVER ({own}, `group` {order}) IN (1, {PARTS}) AS scores")
+        .repartition("set_id")
+        .selectExpr("*", f"row_number() OVER ({own}, {GROUP} {order}) IN (1, {PARTS}) AS scores")
         .selectExpr("*", f"count_if(scores) OVER ({own} {order}) AS score")
         .where("score >= needed")
     )
@@ -195,7 +211,7 @@ def _sets_of(
         return {"shingles": binaries(*shingle_sets(some, settings.width))}
 
     wanted = nodes.join(aggregate(candidates, ["set_id"], "min(hub) AS hub"), "set_id")
-    found = texts.join(materialize(wanted, "wanted"), "document_key").dropDuplicates(["set_id"])
+    found = texts.join(broadcast_if_few(wanted), "document_key").dropDuplicates(["set_id"])
     block_bytes = 8 * settings.block_shingles
     weight = f"greatest(length(shingles) / {block_bytes}, 1 / {settings.block_sets})"
     sets = annotate(found, shingled, "shingles BINARY")

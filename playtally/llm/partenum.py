@@ -19,6 +19,12 @@ import pyarrow.compute as pc
 from playtally.llm.arrays import Words, bounds_of, mix, owners, per_item, places, run_starts
 
 PARTS = 3
+MIN_THRESHOLD = 0.01
+
+# A signature ends in its band, and before that its group in a few more bits than the band says.
+_BAND_BITS, _MORE_GROUP_BITS = 6, 6
+BAND = f"signature & {2**_BAND_BITS - 1}"
+GROUP = f"signature & (shiftleft(1L, int({BAND}) + {_BAND_BITS + _MORE_GROUP_BITS}) - 1)"
 
 # Groups beyond the least number. With them a chance match or some boilerplate is not enough.
 _SPARE_GROUPS = Fraction(1, 5)
@@ -48,7 +54,7 @@ def set_ids(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 def signatures(
     shingles: np.ndarray, bounds: np.ndarray, threshold: Fraction
 ) -> Iterator[np.ndarray]:
-    """Matrices with the rows ``signature, set_id, band, group, needed``; a column is a signature.
+    """Matrices with the rows ``signature, set_id, needed``; a column is a signature.
 
     A group scores 1 for a pair of sets if they share one of its signatures, and 2 if they share
     all. ``needed`` is the least total in the band that this set has with any similar set.
@@ -68,11 +74,12 @@ def signatures(
         part = (own >> 34).view(np.int64) * np.repeat(PARTS * groups, size) >> 30
         digests = np.zeros((group_bounds[-1], PARTS), np.uint64)
         np.add.at(digests.ravel(), np.repeat(PARTS * group_bounds[:-1], size) + part, own)
-        signer, group = owners(group_bounds), places(group_bounds)
-        name = mix(((band[signer] << 40) + PARTS * group)[:, None] + np.arange(PARTS))
-        all_but_one = mix(digests.sum(axis=1, keepdims=True) - digests + name)
-        about = np.stack([ids[signing][signer], band[signer], group, needed[signer]])
-        yield np.vstack([all_but_one.view(np.int64).ravel(), np.repeat(about, PARTS, axis=1)])
+        all_but_one = mix(digests.sum(axis=1, keepdims=True) - digests)
+        signer, group = owners(PARTS * group_bounds), np.repeat(places(group_bounds), PARTS)
+        # The part that is left out keeps the signatures of one group apart even if hashes collide.
+        signed = (all_but_one.view(np.int64) << 2 | np.arange(PARTS)).ravel()
+        signed = (signed << band[signer] + _MORE_GROUP_BITS | group) << _BAND_BITS | band[signer]
+        yield np.stack([signed, ids[signing][signer], needed[signer]])
 
 
 def _differences(smaller_size: np.ndarray, threshold: Fraction) -> np.ndarray:

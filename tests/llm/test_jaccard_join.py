@@ -25,10 +25,10 @@ def test_sets_at_the_threshold_share_enough_signatures(common, percent, lean, se
         for own in sets
     )
     band = min(map(len, sets)).bit_length()
-    first, second = first[:, first[2] == band], second[:, second[2] == band]
-    shared = Counter(first[3, np.isin(first[0], second[0])])
-    score = sum(1 + (count == PARTS) for count in shared.values())
-    assert score >= max(first[4, 0], second[4, 0]) >= 1
+    first, second = first[:, first[0] % 64 == band], second[:, second[0] % 64 == band]
+    shared = (first[0] == second[0]).reshape(-1, PARTS)
+    score = shared.any(axis=1).sum() + shared.all(axis=1).sum()
+    assert score >= max(first[2, 0], second[2, 0]) >= 1
 
 
 def brute_force(texts, join):
