@@ -18,27 +18,35 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import flat_values, lists
 from playtally.llm.blocks import Keys, TextBlocks
-from playtally.llm.frames import Columns
-from playtally.llm.piece_model import KEY_PER_PLACE, MAX_WORD_CHARS, PieceModel, piece_model
+from playtally.llm.frames import Columns, whole_text
+from playtally.llm.piece_model import (
+    KEY_PER_PLACE,
+    MAX_WORD_CHARS,
+    PIECE_KEYS,
+    PLACE_BITS,
+    RANK_BITS,
+    SPACE_MARK,
+    STEP_SHIFT,
+    PieceModel,
+    piece_model,
+)
 from playtally.session import shuffle_partitions
-from playtally.sources.scratch import materialize, ship_library
+from playtally.sources.scratch import materialize
 
 _WORDS_PER_TASK = 50_000
-_DOCUMENTS_AT_ONCE = 256
 
-# Edges come by their end, so ``best`` has the best path to every place up to the current one. A
-# list closes with the largest number, which makes a further merge better than none.
+# Edges come by their end, so ``best`` has the best path to every place up to the current one. The
+# keys of a path's pieces close its list: they give its ids, and make a further merge beat none.
 _VITERBI = f"""
     aggregate(
         sort_array(edges),
-        CAST(array(struct(array({2**63 - 1}L), array()))
-            AS ARRAY<STRUCT<merges: ARRAY<BIGINT>, ids: ARRAY<INT>>>),
+        CAST(array(array()) AS ARRAY<ARRAY<BIGINT>>),
         (best, edge) -> array_append(
             slice(best, 1, edge.stop),
-            least(get(best, edge.stop), struct(
-                sort_array(concat(best[edge.start].merges, edge.merges)) AS merges,
-                concat(best[edge.start].ids, edge.ids) AS ids))),
-        best -> element_at(best, -1).ids)
+            least(get(best, edge.stop), sort_array(concat(best[edge.start], edge.weight)))),
+        best -> transform(
+            filter(element_at(best, -1), entry -> entry >= {PIECE_KEYS}L),
+            entry -> int(shiftright(entry, {PLACE_BITS}) % {2**RANK_BITS})))
 """
 
 
@@ -75,8 +83,7 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
     """``key, ids`` for distinct, non-empty words ``key``, in built-in functions only."""
     spark = words.sparkSession
-    pieces = spark.createDataFrame(model.merge_table())
-    longest = max(map(len, model.ids))
+    longest = max(map(len, model.table["piece"].to_pylist()))
     # A word stays in its task from here on, so its many edges are never shuffled.
     tasks = max(words.count() // _WORDS_PER_TASK, shuffle_partitions(spark))
     substrings = (
@@ -85,21 +92,19 @@ def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
         .selectExpr("*", f"explode(sequence(greatest(stop - {longest}, 0), stop - 1)) AS start")
         .selectExpr("*", "substring(key, start + 1, stop - start) AS piece")
     )
+    byte_keys = F.lit([PIECE_KEYS | byte_id << PLACE_BITS for byte_id in model.byte_ids])
     as_bytes = F.transform(
         F.regexp_extract_all(F.hex("piece"), F.lit("(..)")),
-        lambda digits: F.get(F.lit(model.byte_ids), F.conv(digits, 16, 10).cast("int")),
+        lambda byte, step: byte_keys[F.conv(byte, 16, 10).cast("int")] + step * 2**STEP_SHIFT,
     )
-    edge = F.struct(
-        "stop",
-        "start",
-        F.expr(f"coalesce(transform(merges, m -> m + start * {KEY_PER_PLACE}L), array()) merges"),
-        F.when(F.isnull("id"), as_bytes).otherwise(F.array("id")).alias("ids"),
+    in_place = F.transform(
+        F.coalesce("weight", as_bytes), lambda entry: entry + F.col("start") * KEY_PER_PLACE
     )
     return (
-        substrings.join(F.broadcast(pieces), "piece", "left")
-        .where("id IS NOT NULL OR stop - start = 1")
+        substrings.join(F.broadcast(spark.createDataFrame(model.table)), "piece", "left")
+        .where("weight IS NOT NULL OR stop - start = 1")
         .groupBy("key")
-        .agg(F.collect_list(edge).alias("edges"))
+        .agg(F.collect_list(F.struct("stop", "start", in_place.alias("weight"))).alias("edges"))
         .selectExpr("key", f"{_VITERBI} AS ids")
     )
 
@@ -110,13 +115,12 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     A null list is the empty text, and control symbols spell nothing. An id that is null or outside
     the vocabulary is the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-    serialised = Path(model_path).read_bytes()
-    ship_library(encoded.sparkSession)
-
-    @F.arrow_udf("BINARY")
-    def spelled(piece_ids: pa.Array) -> pa.Array:
-        starts = range(0, len(piece_ids), _DOCUMENTS_AT_ONCE)
-        some = (piece_ids.slice(start, _DOCUMENTS_AT_ONCE) for start in starts)
-        return pa.concat_arrays([piece_model(serialised).decode(ids) for ids in some])
-
-    return encoded.withColumn("text", F.make_valid_utf8(spelled("piece_ids").cast("string")))
+    model = piece_model(Path(model_path).read_bytes())
+    # A byte on its own is no text, so pieces are joined in hexadecimal.
+    digits = [surface.hex() for surface in model.surfaces()]
+    table, unknown = F.split(F.lit(",".join(digits)), ","), digits[model.processor.unk_id()]
+    spelled = F.array_join(F.transform("piece_ids", lambda at: F.get(table, at)), "", unknown)
+    text = whole_text(F.unhex(spelled))
+    if model.prefix:
+        text = F.regexp_replace(text, f"^{SPACE_MARK}", "")
+    return encoded.withColumn("text", F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))

@@ -7,20 +7,23 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from playtally.llm.arrays import binaries, bounds_of, flat_bytes
+from playtally.llm.arrays import binaries, flat_bytes
 
-# Places in a word must fit the bits that a merge's key has for them.
-MAX_WORD_CHARS = 255
-
-_SPACE_MARK = "▁"
-# No piece holds this code point, so it shields a word from the space that encoding puts first.
-_NO_CHARACTER = "\U0010ffff"
 # A merge's key is five fields: rank and place of its leading merge, step, own rank and place.
-_PLACE_BITS, _RANK_BITS, _STEP_BITS = 8, 19, 8
-_OWN_BITS = _PLACE_BITS + _RANK_BITS
-_LEAD_SHIFT = _OWN_BITS + _STEP_BITS
+PLACE_BITS, RANK_BITS, _STEP_BITS = 8, 19, 8
+STEP_SHIFT = PLACE_BITS + RANK_BITS
+_LEAD_SHIFT = STEP_SHIFT + _STEP_BITS
+# A key from here on sorts after every merge and names a finished piece: its id is its own rank.
+PIECE_KEYS = 1 << _LEAD_SHIFT + STEP_SHIFT
 # What a key grows by when its piece starts one character later.
 KEY_PER_PLACE = (1 << _LEAD_SHIFT) + 1
+MAX_WORD_CHARS = 2**PLACE_BITS - 1
+
+SPACE_MARK = "▁"
+# No piece holds this code point, so it shields a word from the space that encoding puts first.
+_NO_CHARACTER = "\U0010ffff"
+# Each of the library's normalisation rules changes something in this text.
+_UNTIDY = " A  ﬁ\t"
 
 
 class PieceModel:
@@ -28,39 +31,52 @@ class PieceModel:
 
     def __init__(self, serialised: bytes) -> None:
         self.processor = model = SentencePieceProcessor(model_proto=serialised)
-        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
-        self.ids = {
-            model.id_to_piece(at).replace(_SPACE_MARK, " "): at
-            for at in range(len(model))
-            if not any(test(at) for test in special)
-        }
         self.byte_ids = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         if not all(map(model.is_byte, self.byte_ids)):
             raise ValueError("the model must spell unknown characters as bytes")
+        self.prefix = " " if model.normalize("a").startswith(SPACE_MARK) else ""
+        self._verbatim = model.normalize(_UNTIDY).replace(SPACE_MARK, " ") == self.prefix + _UNTIDY
 
-    def merge_table(self) -> pa.Table:
-        """``piece, id, merges`` for the pieces that merging can make.
+    def ids(self) -> dict[str, int]:
+        """The id of each ordinary piece."""
+        model = self.processor
+        special = (model.is_control, model.is_unknown, model.is_byte, model.is_unused)
+        ordinary = (at for at in range(len(model)) if not any(test(at) for test in special))
+        return {model.id_to_piece(at).replace(SPACE_MARK, " "): at for at in ordinary}
 
-        ``merges`` are the sorted keys of the merges that build a piece at the start of a word.
+    @cached_property
+    def table(self) -> pa.Table:
+        """``piece, weight`` for the pieces that merging can make.
+
+        A weight is the sorted keys of the merges that build a piece at the start of a word, and
+        then the key of the piece itself.
         """
-        scores = {piece: self.processor.get_score(at) for piece, at in self.ids.items()}
+        ids = self.ids()
+        scores = {piece: self.processor.get_score(at) for piece, at in ids.items()}
         rank_of = {score: rank for rank, score in enumerate(sorted({*scores.values()})[::-1])}
         ranks = {piece: rank_of[score] for piece, score in scores.items()}
         rows = [
-            {"piece": piece, "id": at, "merges": merges}
-            for piece, at in self.ids.items()
+            {"piece": piece, "weight": [*merges, PIECE_KEYS | at << PLACE_BITS]}
+            for piece, at in ids.items()
             if len(merges := _merge_keys(piece, ranks)) == len(piece) - 1
         ]
-        columns = {"piece": pa.string(), "id": pa.int32(), "merges": pa.list_(pa.int64())}
-        return pa.Table.from_pylist(rows, pa.schema(columns))
+        return pa.Table.from_pylist(rows)
+
+    def surfaces(self) -> list[bytes]:
+        """What each id spells, with the model's own mark for a space."""
+        surfaces = [b""] * len(self.processor)
+        surfaces[self.processor.unk_id()] = self.processor.decode(self.processor.unk_id()).encode()
+        for at in self.ids().values():
+            surfaces[at] = self.processor.id_to_piece(at).encode()
+        for byte, at in enumerate(self.byte_ids):
+            surfaces[at] = bytes([byte])
+        return surfaces
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The normalised texts, cut between any two characters that no piece has side by side."""
-        normalised = (self.processor.normalize(text) for text in texts.to_pylist())
-        spaced = [text.replace(_SPACE_MARK, " ") for text in normalised]
-        data, bounds = flat_bytes(pa.array(spaced, pa.string()))
+        data, bounds = flat_bytes(pa.array(map(self._normalised, texts.to_pylist()), pa.string()))
         is_cut = np.ones(len(data) + 1, bool)
-        is_cut[1:-1] = self._never_joined.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[1:-1] = self._never_joined[data[:-1].astype(np.uint16) << 8 | data[1:]]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return binaries(data, cuts).view(pa.string()), np.searchsorted(cuts, bounds)
@@ -71,34 +87,18 @@ class PieceModel:
         ids = [self.processor.encode(_NO_CHARACTER + word)[skipped:] for word in words.to_pylist()]
         return pa.array(ids, pa.list_(pa.int32()))
 
-    def decode(self, piece_ids: pa.Array) -> pa.Array:
-        """The bytes that each list of ids spells, without the space that encoding puts first."""
-        bounds = bounds_of(piece_ids.value_lengths().fill_null(0).to_numpy())
-        ids = piece_ids.flatten().fill_null(-1).to_numpy()
-        ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self.processor.unk_id())
-        data, piece_bounds = flat_bytes(self._surfaces.take(ids))
-        added = b" " if self.processor.normalize("a").startswith(_SPACE_MARK) else b""
-        texts = binaries(data, piece_bounds[bounds]).to_pylist()
-        return pa.array([text.removeprefix(added) for text in texts], pa.binary())
+    def _normalised(self, text: str) -> str:
+        tidy = self.prefix + text if text and self._verbatim else self.processor.normalize(text)
+        return tidy.replace(SPACE_MARK, " ")
 
     @cached_property
     def _never_joined(self) -> np.ndarray:
         """By pair of bytes: whether a character starts at the second, and no piece holds both."""
         apart = np.ones((256, 256), bool)
         apart[:, 0x80:0xC0] = False
-        pairs = {pair for piece in self.ids for pair in pairwise(piece.encode())}
+        pairs = {pair for piece in self.ids() for pair in pairwise(piece.encode())}
         apart[tuple(zip(*pairs))] = False
-        return apart
-
-    @cached_property
-    def _surfaces(self) -> pa.Array:
-        surfaces = [b""] * len(self.processor)
-        surfaces[self.processor.unk_id()] = self.processor.decode(self.processor.unk_id()).encode()
-        for piece, at in self.ids.items():
-            surfaces[at] = piece.encode()
-        for byte, at in enumerate(self.byte_ids):
-            surfaces[at] = bytes([byte])
-        return pa.array(surfaces, pa.binary())
+        return apart.ravel()
 
 
 @lru_cache(maxsize=1)
@@ -115,12 +115,12 @@ def _merge_keys(piece: str, ranks: dict[str, int]) -> list[int]:
     """
     cuts, keys, lead, step = list(range(len(piece) + 1)), [], -1, 0
     while options := [
-        (ranks[piece[start:end]] << _PLACE_BITS | start, middle)
+        (ranks[piece[start:end]] << PLACE_BITS | start, middle)
         for start, middle, end in zip(cuts, cuts[1:], cuts[2:])
         if piece[start:end] in ranks
     ]:
         own, middle = min(options)
         lead, step = (own, 0) if own > lead else (lead, step + 1)
-        keys.append(lead << _LEAD_SHIFT | step << _OWN_BITS | own)
+        keys.append(lead << _LEAD_SHIFT | step << STEP_SHIFT | own)
         cuts.remove(middle)
     return keys
