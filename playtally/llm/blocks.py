@@ -64,10 +64,10 @@ class TextBlocks:
         spark = docs.sparkSession
         ship_library(spark)
         size = docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-        blocks = max(size // _BLOCK_BYTES, spark.sparkContext.defaultParallelism)
+        self._blocks = max(size // _BLOCK_BYTES, spark.sparkContext.defaultParallelism)
         self._keys = keys
         self._rows = docs.select(
-            F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"),
+            F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._blocks)).cast("int").alias("block"),
             F.expr("struct(* EXCEPT (text)) AS carried"),
             compressed(whole_text()).alias("payload"),
         )
@@ -81,8 +81,8 @@ class TextBlocks:
             asked = pa.table({"block": pa.repeat(block[0], len(wanted)), "key": wanted})
             yield from asked.to_batches()
 
-        blocks = self._rows.drop("carried").groupBy("block")
-        asked = blocks.applyInArrow(ask, f"block BIGINT, key {keys.sql_type}")
+        blocks = self._rows.drop("carried").repartitionById(self._blocks, "block")
+        asked = blocks.groupBy("block").applyInArrow(ask, f"block INT, key {keys.sql_type}")
         return materialize(asked, "requests")
 
     def resolve(
@@ -121,10 +121,11 @@ class TextBlocks:
                 own = record_batch(columns, to_arrow_schema(results))
                 yield own.add_column(0, "carried", rows["carried"])
 
-        tables = answers.groupBy("block").applyInArrow(bundle, "block BIGINT, payload BINARY")
+        tables = answers.groupBy("block").applyInArrow(bundle, "block INT, payload BINARY")
         both = self._rows.unionByName(materialize(tables, "answers"), allowMissingColumns=True)
+        dealt = both.repartitionById(self._blocks, "block")
         # A block's table comes first, so that its documents can stream past it.
-        in_order = both.repartition("block").sortWithinPartitions("block", F.isnotnull("carried"))
+        in_order = dealt.sortWithinPartitions("block", F.isnotnull("carried"))
         output = StructType([both.schema["carried"], *results])
         finished = in_order.groupBy("block").applyInArrow(finish, output)
         return finished.select("carried.*", *results.names)

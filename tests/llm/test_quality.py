@@ -50,7 +50,9 @@ def model(spark):
 
 def test_perplexities_equal_the_textbook_recursion(spark, model):
     texts = [*ODD_TEXTS, TRAINING[0], prose(99, 8000, "south"), prose(1, 30, "east")]
-    rows = by_id(model.perplexities(with_clashes(documents(spark, texts), "perplexity", "block")))
+    scored = model.perplexities(with_clashes(documents(spark, texts), "perplexity", "block"))
+    assert scored._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    rows = by_id(scored)
     assert [row.perplexity for row in rows] == pytest.approx(textbook_perplexities(texts), rel=1e-5)
     assert {(row.block, row["a.b"]) for row in rows} == {("clash", "clash")}
 
