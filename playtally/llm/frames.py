@@ -73,13 +73,18 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= _BROADCAST_KEYS else stored
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame, once: bool = False) -> DataFrame:
-    """The rows of ``docs`` whose key is not in the ``document_key`` column of ``unwanted``.
+def without_documents(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose key is not in the ``document_key`` column of ``listed``."""
+    name = unused_name()
+    return _matched(docs, listed, name, "anti").drop(name)
 
-    With ``once``, rows that agree in id and text also become one.
-    """
+
+def one_row_each(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each key in the ``document_key`` column of ``listed``."""
     name = unused_name()
-    keyed = docs.withColumn(name, document_key())
-    keyed = keyed.dropDuplicates([name]) if once else keyed
-    keys = broadcast_if_few(unwanted.select(F.col("document_key").alias(name)))
-    return keyed.join(keys, name, "anti").drop(name)
+    return _matched(docs, listed, name, "semi").dropDuplicates([name]).drop(name)
+
+
+def _matched(docs: DataFrame, listed: DataFrame, name: str, how: str) -> DataFrame:
+    keys = broadcast_if_few(listed.select(F.col("document_key").alias(name)))
+    return docs.withColumn(name, document_key()).join(keys, name, how)

@@ -20,6 +20,7 @@ from playtally.llm.frames import (
     annotate,
     broadcast_if_few,
     document_key,
+    one_row_each,
     whole_text,
     without_documents,
 )
@@ -86,8 +87,11 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
 
     Rows that agree in id and text are one document. Texts without words all stay.
     """
-    copies = _grouped(docs, settings).where("document_key != first_key")
-    return without_documents(docs, copies, once=True)
+    is_copy = "max(document_key != first_key) AS is_copy"
+    keys = aggregate(_grouped(docs, settings), ["document_key"], is_copy, "count(*) AS rows")
+    affected = materialize(keys.where("is_copy OR rows > 1"), "copies")
+    repeated = one_row_each(docs, affected.where("NOT is_copy"))
+    return without_documents(docs, affected).unionByName(repeated)
 
 
 def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.frames import document_key
+from playtally.llm.frames import broadcast_if_few, document_key
 from playtally.llm.kneser_ney import KneserNey
 from playtally.operators.grouping import aggregate
 from playtally.operators.joins import lookup
@@ -45,7 +45,7 @@ def classify_quality(
     trusted, or all are, there is nothing to compare and only blank texts go. Other columns are
     ignored.
     """
-    known = materialize(trusted.select("doc_id").dropna().distinct(), "trusted")
+    known = broadcast_if_few(trusted.selectExpr("doc_id", "1 AS mark").dropna().distinct())
     rows = docs.select(
         "doc_id",
         F.col("lang").cast("string"),
@@ -54,7 +54,7 @@ def classify_quality(
         "text",
     )
     model = KneserNey(rows.join(known, "doc_id", "semi"), order)
-    scored = model.perplexities(rows).join(known.selectExpr("*", "1 AS mark"), "doc_id", "left")
+    scored = model.perplexities(rows).join(known, "doc_id", "left")
     scored = scored.selectExpr("* EXCEPT (mark)", "isnotnull(mark) AS trusted")
     scored = materialize(scored, "perplexities").withColumn("group", F.to_json(F.array("lang")))
     limits, overall = _limits(scored.where("has_words AND NOT trusted"), limit)
