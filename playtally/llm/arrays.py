@@ -77,6 +77,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def in_runs(starts: np.ndarray) -> np.ndarray:
+    """Whether each value is in a run of several, given where the runs start."""
+    return ~(starts & np.roll(starts, -1))
+
+
 def rows_in(table: pa.Array, wanted: pa.Array) -> np.ndarray:
     """Where each of a few distinct ``wanted`` values is in a larger ``table``, or -1."""
     hits = pc.index_in(table, wanted).fill_null(-1).to_numpy()

@@ -5,7 +5,6 @@ compared exactly in tiles of bounded size. A tile gives back only a spanning for
 so no step writes out the pairs of a large group.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -14,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import binaries, flat_bytes, mix, owners, run_starts, slices
+from playtally.llm.arrays import binaries, flat_bytes, in_runs, owners, run_starts
 from playtally.llm.frames import (
     Columns,
     annotate,
@@ -24,23 +23,14 @@ from playtally.llm.frames import (
     whole_text,
     without_documents,
 )
-from playtally.llm.partenum import (
-    BAND,
-    GROUP,
-    MIN_THRESHOLD,
-    PARTS,
-    set_ids,
-    shingle_sets,
-    signatures,
-)
+from playtally.llm.partenum import BAND, GROUP, MIN_THRESHOLD, PARTS, set_ids, shingle_sets
+from playtally.llm.postings import shared_postings
 from playtally.operators.graph import components, least_connected
 from playtally.operators.grouping import aggregate
 from playtally.operators.joins import lookup
 from playtally.session import shuffle_partitions
 from playtally.sources.scratch import materialize
 
-_POSTING = ["signature", "set_id", "needed"]
-_RECORD = np.dtype([*zip(_POSTING, ["<i8", "<i8", "<i4"]), ("shared", "?")])
 _SHINGLES_PER_SHARD = 1_000_000
 _FEATURES_AT_ONCE = 4096
 
@@ -109,7 +99,7 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
 
     shingles = members.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
     shards = max(shingles // _SHINGLES_PER_SHARD, shuffle_partitions(docs.sparkSession))
-    candidates = _candidates(_shared_postings(texts, shards, settings))
+    candidates = _candidates(shared_postings(texts, settings.width, settings.ratio, shards))
     leaders = _linked(candidates, _sets_of(candidates, nodes, texts, settings), settings)
 
     led = _with_leader(nodes, leaders)
@@ -119,66 +109,6 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     return grouped.withColumn("first_key", F.coalesce("first_key", "document_key"))
 
 
-def _shared_postings(texts: DataFrame, shards: int, settings: JoinSettings) -> DataFrame:
-    """The postings of the signatures that two or more different sets have.
-
-    Nearly all signatures occur once, so they travel to their shard in bundles and never become
-    rows. One that repeats within a slice of texts is known to be shared: one of its postings
-    tells its shard so, and the others are scattered, which keeps a frequent signature off any
-    single task.
-    """
-
-    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                sets = shingle_sets(batch["text"][part], settings.width)
-                postings = np.hstack(list(signatures(*sets, settings.ratio)))
-                yield _bundles(postings, shards)
-
-    bundles = texts.select("text").mapInArrow(post, "shard BIGINT, postings BINARY")
-    return bundles.groupBy("shard").applyInArrow(_sift, ", ".join(f"{n} BIGINT" for n in _POSTING))
-
-
-def _repeated(first: np.ndarray) -> np.ndarray:
-    """Whether each value is in a run of several, given where the runs start."""
-    return ~(first & np.roll(first, -1))
-
-
-def _bundles(postings: np.ndarray, shards: int) -> pa.RecordBatch:
-    signature, set_id = postings[:2]
-    order = np.argsort(signature)
-    first = run_starts(signature[order])
-    starts = np.flatnonzero(first)
-    # Copies of one set repeat a signature without making it shared.
-    differs = set_id[order] != set_id[order[starts]][np.cumsum(first) - 1]
-    shared, route = np.empty(len(order), bool), signature.copy()
-    shared[order] = np.logical_or.reduceat(differs, starts)[np.cumsum(first) - 1]
-    route[order[differs]] ^= set_id[order[differs]]
-    sent = np.sort(order[first | differs])
-    shard = (mix(route[sent]) % shards).astype(np.min_scalar_type(shards))
-    by_shard = np.argsort(shard, kind="stable")
-    sent, shard = sent[by_shard], shard[by_shard]
-    records = np.rec.fromarrays([*postings[:, sent], shared[sent]], _RECORD)
-    starts = np.flatnonzero(run_starts(shard))
-    bundled = binaries(records, np.append(starts, len(sent)))
-    return pa.record_batch({"shard": shard[starts].astype(np.int64), "postings": bundled})
-
-
-def _sift(bundles: pa.Table) -> pa.Table:
-    """A shard's postings, once each, without the signatures that only one set has."""
-
-    def shared(postings: np.ndarray, order: np.ndarray) -> np.ndarray:
-        repeated = _repeated(run_starts(postings["signature"][order]))
-        return postings[order[repeated | postings["shared"][order]]]
-
-    postings = flat_bytes(bundles["postings"].combine_chunks())[0].view(_RECORD)
-    postings = shared(postings, np.argsort(postings["signature"]))
-    signature, set_id = postings["signature"], postings["set_id"]
-    order = np.lexsort([~postings["shared"], set_id, signature])
-    postings = shared(postings, order[run_starts(signature[order]) | run_starts(set_id[order])])
-    return pa.table({name: postings[name].astype(np.int64) for name in _POSTING})
-
-
 def _candidates(postings: DataFrame) -> DataFrame:
     """``signature, set_id, hub``: any two similar sets share one of these signatures.
 
@@ -296,7 +226,7 @@ def _overlaps(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sizes of the intersections of different sets, as products of 0-1 matrices."""
     order = np.argsort(shingles)
     first = run_starts(shingles[order])
-    row, column = owners(bounds)[order[_repeated(first)]], np.cumsum(first[_repeated(first)]) - 1
+    row, column = owners(bounds)[order[in_runs(first)]], np.cumsum(first[in_runs(first)]) - 1
     common = np.zeros((len(bounds) - 1,) * 2, np.int64)
     cuts = np.flatnonzero(np.diff(column // _FEATURES_AT_ONCE)) + 1
     for rows, columns in zip(np.split(row, cuts), np.split(column % _FEATURES_AT_ONCE, cuts)):

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import Words, bounds_of, lists, mix, owners, per_item, run_starts
+from playtally.llm.arrays import Words, bounds_of, in_runs, lists, mix, owners, per_item, run_starts
 from playtally.llm.frames import Columns, annotate
 
 # Characters that are typical of markup and spam.
@@ -80,7 +80,7 @@ def suffix_array(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rank[order[tied]] = np.maximum.accumulate(np.where(first, tied, 0))
         ranks_by_width[width] = rank.astype(np.int32)
         common[tied[~first]] = width
-        tied = tied[~(first & np.append(first[1:], True))]
+        tied = tied[in_runs(first)]
         suffixes = order[tied]
         keys = rank[suffixes] * size + rank[suffixes + width]
         by_key = np.argsort(keys)

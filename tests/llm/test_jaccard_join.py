@@ -4,13 +4,15 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playtally.llm.arrays import bounds_of, mix
 from playtally.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups
-from playtally.llm.partenum import PARTS, signatures
+from playtally.llm.partenum import PARTS, shingle_sets, signatures
+from playtally.llm.postings import Sender
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, shingles_of, with_clashes
 
 
@@ -31,6 +33,16 @@ def test_sets_at_the_threshold_share_enough_signatures(common, percent, lean, se
     assert score >= max(first[2, 0], second[2, 0]) >= 1
 
 
+def test_copies_and_boilerplate_load_no_shard_more_than_the_others():
+    sender, load, footer = Sender(Fraction(4, 5), shards=200), Counter(), prose(1, 30)
+    for part in range(300):
+        texts = [footer, *(f"page{part}-{own} {footer}" for own in range(4))]
+        for bundle in sender.bundles(*shingle_sets(pa.array(texts), 5)).to_pylist():
+            load[bundle["shard"]] += len(bundle["postings"])
+    assert max(load.values()) < 1.5 * load.total() / 200
+    assert len(sender.bundles(*shingle_sets(pa.array([footer]), 5))) == 0
+
+
 def brute_force(texts, join):
     sets = [shingles_of(text, join.width) for text in texts]
     group = list(range(len(texts)))
