@@ -149,7 +149,10 @@ def _tally(keys: Keys, parts: Iterable[pa.Array]) -> pa.Table:
 
     def merged(tables: list[pa.Table]) -> pa.Table:
         groups = pa.concat_tables(tables).group_by("key", use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        sums = groups.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        # Workers outlive their task, and Arrow would keep the hash table's memory from NumPy.
+        pa.default_memory_pool().release_unused()
+        return sums
 
     held = []
     for texts in parts:

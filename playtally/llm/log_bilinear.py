@@ -13,6 +13,7 @@ import numpy as np
 from playtally.llm.arrays import places
 
 _BATCH_TOKENS = 2048
+_CONTEXTS_AT_ONCE = 256
 _NOISE_SAMPLES = 25
 _LEARNING_RATE = 0.1
 # AdaGrad starts from this sum of squares, which damps the first steps of rare symbols.
@@ -52,7 +53,7 @@ class LogBilinear:
 
     def learn(self, rows: np.ndarray, random: np.random.Generator) -> None:
         """One pass over ``rows`` of trigrams, in shuffled batches that each share their noise."""
-        vars(self).pop("_tables", None)
+        vars(self).pop("_log_totals", None)
         steps = -(-len(rows) // _BATCH_TOKENS)
         noise = random.choice(len(self.noise), (steps, _NOISE_SAMPLES), p=self.noise)
         log_noise = np.log(_NOISE_SAMPLES * self.noise).astype(np.float32)
@@ -63,28 +64,45 @@ class LogBilinear:
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the normalised probability of each trigram's first symbol."""
-        near, far, log_totals = self._tables
-        symbol, previous, earlier = rows.T
-        scores = near[previous, symbol] + far[earlier, symbol]
-        return (scores - log_totals[previous, earlier]).astype(float)
+        results = []
+        for batch in np.array_split(rows, len(rows) // _BATCH_TOKENS + 1):
+            symbol, previous, earlier = batch.T
+            predicted = self._context_vectors(batch[:, 1:]) @ self._mixing
+            scores = np.einsum("ij,ij->i", predicted, self._outputs.take(symbol, axis=0))
+            results.append(scores + self._bias[symbol] - self._log_totals[previous, earlier])
+        return np.concatenate(results, dtype=float)
+
+    def _context_vectors(self, contexts: np.ndarray) -> np.ndarray:
+        return self._inputs.take(contexts, axis=0).reshape(-1, 2 * self.dimensions)
 
     @cached_property
-    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each context symbol's part of every score, and the normaliser of every context.
+    def _log_totals(self) -> np.ndarray:
+        """The logarithm of the normaliser of every context of two symbols.
 
-        The exponential of a sum is a product, so all normalisers are a single matrix product.
+        Each of the two adds its part to a score. The exponential of a sum is a product, so the
+        sums over all outcomes are a matrix product.
         """
-        near, far = (self._inputs @ half @ self._outputs.T for half in np.split(self._mixing, 2))
-        near += self._bias
-        near -= near.max(axis=1, keepdims=True)
-        far -= far.max(axis=1, keepdims=True)
-        return near, far, np.log(np.exp(near) @ np.exp(far).T)
+
+        def factors(vectors: np.ndarray, bias: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+            parts = vectors @ self._outputs.T
+            parts += bias
+            parts -= (largest := parts.max(axis=1, keepdims=True))
+            return np.exp(parts, out=parts), largest
+
+        previous, earlier = (self._inputs @ half for half in np.split(self._mixing, 2))
+        far, far_scale = factors(earlier, 0.0)
+        totals = np.empty_like(far)
+        for start in range(0, len(totals), _CONTEXTS_AT_ONCE):
+            some = slice(start, start + _CONTEXTS_AT_ONCE)
+            near, near_scale = factors(previous[some], self._bias)
+            totals[some] = np.log(near @ far.T) + near_scale + far_scale.T
+        return totals
 
     def _gradient(
         self, targets: np.ndarray, contexts: np.ndarray, drawn: np.ndarray, offset: np.ndarray
     ) -> np.ndarray:
         """Of the log-likelihood of telling ``targets`` from the ``drawn`` noise."""
-        context_vectors = self._inputs.take(contexts, axis=0).reshape(len(targets), -1)
+        context_vectors = self._context_vectors(contexts)
         predicted = context_vectors @ self._mixing
         real, fake = self._outputs.take(targets, axis=0), self._outputs[drawn]
         pull = _sigmoid(-np.einsum("ij,ij->i", predicted, real) - offset[targets])[:, None]
