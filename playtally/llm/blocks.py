@@ -6,7 +6,7 @@ and the answers go back to their block as its own small table.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,12 +19,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from playtally.llm.arrays import rows_in, slices
-from playtally.llm.frames import Columns, record_batch, whole_text
-from playtally.sources.scratch import materialize, ship_library
+from playtally.llm.frames import Columns, prepare_tasks, record_batch, whole_text
+from playtally.sources.scratch import materialize
 
 _BLOCK_BYTES = 64 * 1024 * 1024
 _SLICE_BYTES = 2 * 1024 * 1024
 _UNMERGED_COUNTS = 500_000
+_BATCHES_PER_TALLY = 8
+_ROWS_PER_BATCH = 100_000
 
 
 class Keys(NamedTuple):
@@ -38,12 +40,12 @@ def count_keys(docs: DataFrame, keys: Keys) -> DataFrame:
     """``key, count`` over all texts. Tasks count before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"]
-            parts = (texts[part] for part in slices(texts, _SLICE_BYTES))
-            yield from _tally(keys, parts).to_batches()
+        for first in batches:
+            some = (batch["text"] for batch in islice(chain([first], batches), _BATCHES_PER_TALLY))
+            parts = (texts[part] for texts in some for part in slices(texts, _SLICE_BYTES))
+            yield from _tally(keys, parts).to_batches(_ROWS_PER_BATCH)
 
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     texts = docs.select(whole_text().alias("text"))
     partial = texts.mapInArrow(count, f"key {keys.sql_type}, count BIGINT")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
@@ -62,7 +64,7 @@ class TextBlocks:
             return pa.array((compress(text.as_buffer()) for text in texts), pa.binary())
 
         spark = docs.sparkSession
-        ship_library(spark)
+        prepare_tasks(spark)
         size = docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
         self._blocks = max(size // _BLOCK_BYTES, spark.sparkContext.defaultParallelism)
         self._keys = keys
@@ -79,7 +81,7 @@ class TextBlocks:
         def ask(block: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = _tally(keys, (texts for _, texts in _opened(batches)))["key"]
             asked = pa.table({"block": pa.repeat(block[0], len(wanted)), "key": wanted})
-            yield from asked.to_batches()
+            yield from asked.to_batches(_ROWS_PER_BATCH)
 
         blocks = self._rows.drop("carried").repartitionById(self._blocks, "block")
         asked = blocks.groupBy("block").applyInArrow(ask, f"block INT, key {keys.sql_type}")
@@ -120,6 +122,8 @@ class TextBlocks:
                 columns = summarise(table, at[found.indices.to_numpy()], bounds)
                 own = record_batch(columns, to_arrow_schema(results))
                 yield own.add_column(0, "carried", rows["carried"])
+            del table
+            pa.default_memory_pool().release_unused()
 
         tables = answers.groupBy("block").applyInArrow(bundle, "block INT, payload BINARY")
         both = self._rows.unionByName(materialize(tables, "answers"), allowMissingColumns=True)

@@ -5,7 +5,7 @@ from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,18 @@ Columns = Mapping[str, Any]
 
 # Some tens of megabytes as a hash table.
 _BROADCAST_KEYS = 500_000
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 1024 * 1024
+
+
+def prepare_tasks(spark: SparkSession) -> None:
+    """Ship the library, and bound the session's Arrow batches unless it has a bound of its own.
+
+    Spark's default suits narrow rows. A batch of documents is held several times over, in the JVM's
+    direct memory and in Python, and both lie outside the executor's heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -48,7 +60,7 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 def annotate(docs: DataFrame, measure: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from a bounded slice of texts."""
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)

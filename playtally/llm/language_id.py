@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import bounds_of, byte_windows, flat_bytes, lists, per_item, slices
-from playtally.llm.frames import Columns, annotate, whole_text
-from playtally.sources.scratch import ship_library
+from playtally.llm.frames import Columns, annotate, prepare_tasks, whole_text
 
 UNDETERMINED = "und"
 
@@ -148,7 +147,7 @@ def _gram_counts(examples: DataFrame, languages: int) -> np.ndarray:
             seen = np.flatnonzero(total)
             yield pa.record_batch({"cell": label * _BUCKETS + seen, "grams": total[seen]})
 
-    ship_library(examples.sparkSession)
+    prepare_tasks(examples.sparkSession)
     partial = examples.mapInArrow(count, "cell BIGINT, grams BIGINT")
     cells = partial.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
     counts = np.zeros((languages, _BUCKETS))

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 from playtally.llm.arrays import binaries, bounds_of, flat_bytes, lists, owners, places, slices
 from playtally.llm.byte_bpe import byte_bpe
 from playtally.llm.cutting_stock import plan_patterns
-from playtally.llm.frames import whole_text
+from playtally.llm.frames import prepare_tasks, whole_text
 from playtally.session import shuffle_partitions
-from playtally.sources.scratch import materialize, ship_library
+from playtally.sources.scratch import materialize
 
 # The linear program keeps a square matrix with a row for every length.
 MAX_CAPACITY = 4096
 
-_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 5 * 1024 * 1024
 _SALTS_PER_TASK = 8
 _SLOT_COLUMNS = ["length", "first_rank", "end_rank", "copies", "first_sequence", "first_offset"]
 
@@ -75,7 +75,7 @@ def _pieces(docs: DataFrame, definition: str, end_id: int, capacity: int) -> Dat
                     }
                 )
 
-    ship_library(docs.sparkSession)
+    prepare_tasks(docs.sparkSession)
     doc_id = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(
         cut, f"doc_id {doc_id}, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
