@@ -62,13 +62,15 @@ def _taste_vectors(pairs: DataFrame) -> DataFrame:
 
 def _clustered(vectors: DataFrame, clusters: int) -> DataFrame:
     """Add ``prediction``, one of at most ``clusters`` numbers."""
-    if len(vectors.select(*_AXES).distinct().take(2)) < 2 or clusters < 2:
-        return vectors.withColumn("prediction", F.lit(0))
     listeners, tasks = vectors.count(), shuffle_partitions(vectors.sparkSession)
+    if min(listeners, clusters) < 2:
+        return vectors.withColumn("prediction", F.lit(0))
     # K-means picks its starts by position, so a fixed layout is what makes it repeatable.
     laid_out = vectors.repartition(min(listeners // _LISTENERS_PER_TASK + 1, tasks), "user_id")
     points = laid_out.sortWithinPartitions("user_id").select("user_id", "song_count", vector(_AXES))
-    return KMeans(k=clusters, seed=1, maxIter=10, tol=0.01).fit(points).transform(points)
+    # Spark's block solver fails if there are fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=1, maxIter=10, tol=0.01, solver="row").fit(points)
+    return model.transform(points)
 
 
 def taste_segments(pairs: DataFrame, segments: int = SEGMENTS) -> DataFrame:

@@ -207,13 +207,14 @@ def fans_of(spark, listeners, tastes):
     )
 
 
-@pytest.mark.parametrize("listeners", [0, 1, 2])
-def test_taste_models_run_with_next_to_no_listeners(spark, listeners):
-    plays = fans_of(spark, listeners, tastes=2)
+@pytest.mark.parametrize("listeners, tastes", [(0, 1), (1, 1), (2, 1), (2, 2)])
+def test_taste_models_run_with_next_to_no_listeners(spark, listeners, tastes):
+    plays = fans_of(spark, listeners, tastes)
     members = taste.taste_segments(taste.listened_pairs(plays))
     assert members.where("segment BETWEEN 1 AND 8").count() == listeners
-    assert taste.segment_charts(plays, members).count() == listeners * 5 * 12
-    assert taste.recommendations(plays).count() == (10 if listeners == 2 else 0)
+    charts = taste.segment_charts(plays, members).collect()
+    assert sum(row.play_count for row in charts) == listeners * 5 * 12
+    assert taste.recommendations(plays).count() == (10 if tastes == 2 else 0)
 
 
 def test_few_tastes_are_split_to_use_every_segment(spark):
