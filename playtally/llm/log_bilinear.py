@@ -38,9 +38,9 @@ class LogBilinear:
         self.noise, self.dimensions = noise, dimensions
         symbols = len(noise)
         if state is None:
-            embeddings = np.random.default_rng(0).normal(0, 0.1, 2 * symbols * dimensions)
+            inputs = np.random.default_rng(0).normal(0, 0.2, symbols * dimensions)
             mixing = np.tile(np.eye(dimensions) / 2, (2, 1))
-            weights = np.concatenate([embeddings, mixing.ravel(), np.log(noise)])
+            weights = np.concatenate([inputs, np.zeros_like(inputs), mixing.ravel(), np.log(noise)])
             state = np.concatenate([weights, np.full_like(weights, _FIRST_SQUARES)])
         self.state = state.astype(np.float32)
         self._weights, self._squares = self.state.reshape(2, -1)
