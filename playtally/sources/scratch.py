@@ -64,8 +64,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     survives the loss of executors. It also tells the planner the result's real size, and lets
     Spark free the shuffle files that led to it at once.
     """
+    return materialize_at(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def materialize_at(rows: DataFrame, path: str) -> DataFrame:
+    """Like :func:`materialize`, at a new path that may outlast the current temporary scratch."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose)
     with overridden(spark, _FREE_SHUFFLE_FILES):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)

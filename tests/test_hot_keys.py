@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from playtally.operators import joins
-from playtally.operators.graph import linked_groups, page_rank
+from playtally.operators.graph import components, linked_groups, page_rank
 from playtally.operators.ordering import Chunks, with_preceding
 from playtally.session import HOT_KEY_ROWS, overridden
 from playtally.sources.scratch import materialize
@@ -92,6 +92,15 @@ def test_groups_of_a_long_chain_and_a_hub_across_tasks(spark):
     assert groups == sorted({(member, f"{member[0]}000") for member, _ in [*chain, *hub]})
 
 
+def test_graphs_larger_than_one_tasks_share_are_contracted(spark):
+    chains = spark.range(3000).where("id % 1000 > 0").selectExpr("id AS a", "id - 1 AS b")
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        leaders = tuples(components(chains, edges_per_task=300))
+    assert [node for node, _ in leaders] == list(range(3000))
+    assert len({leader for _, leader in leaders}) == 3
+    assert all(node // 1000 == leader // 1000 for node, leader in leaders)
+
+
 def test_page_rank_equals_the_matrix_form_without_broadcasts(spark, no_broadcast):
     rng, size = Random(1), 30
     weights = np.zeros((size, size))

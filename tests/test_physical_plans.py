@@ -60,8 +60,14 @@ def test_the_leaderboard_needs_no_global_sort(plan):
 
 def test_unused_labels_are_not_read_and_filters_reach_the_scan(plan):
     text = plan("rolling_day_chart")
-    assert set(re.findall(r"ReadSchema: (.*)", text)) == {"struct<song_id:string,ts_ms:bigint>"}
-    assert all("IsNotNull(song_id)" in pushed for pushed in re.findall("PushedFilters: .*", text))
+    plays, bars = "song_id:string,ts_ms:bigint", "block:bigint,bar:bigint,bar_item:string"
+    assert set(re.findall(r"ReadSchema: struct<(.*)>", text)) == {plays, bars}
+    (pushed,) = re.findall(rf"PushedFilters: (.*)\nReadSchema: struct<{plays}>", text)
+    assert "IsNotNull(song_id)" in pushed
+
+
+def test_a_chart_has_no_step_in_a_single_partition(plan):
+    assert "SinglePartition" not in plan("topk_per_window")
 
 
 def test_filters_do_not_parse_a_payload_again(plan):
