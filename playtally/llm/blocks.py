@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from playtally.llm.arrays import rows_in, slices
 from playtally.llm.frames import Columns, prepare_tasks, record_batch, whole_text
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, materialize_at, scratch_folder, temporary_scratch
+
+Answer = Callable[[DataFrame], DataFrame]
 
 _BLOCK_BYTES = 64 * 1024 * 1024
 _SLICE_BYTES = 2 * 1024 * 1024
@@ -74,7 +76,7 @@ class TextBlocks:
             compressed(whole_text()).alias("payload"),
         )
 
-    def requests(self) -> DataFrame:
+    def _requests(self) -> DataFrame:
         """``block, key`` for the distinct keys of each block."""
         keys = self._keys
 
@@ -87,19 +89,11 @@ class TextBlocks:
         asked = blocks.groupBy("block").applyInArrow(ask, f"block INT, key {keys.sql_type}")
         return materialize(asked, "requests")
 
-    def resolve(
-        self,
-        answers: DataFrame,
-        summarise: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
-        schema: str,
-    ) -> DataFrame:
-        """Each row's columns other than ``text``, and those of ``schema``.
+    def _tables(self, answer: Answer) -> tuple[DataFrame, pa.Schema]:
+        """``block, payload`` with each block's answers in one value, and the answers' schema.
 
-        ``answers`` has one row per request, with any further columns. For a slice of texts,
-        ``summarise`` gets the block's answers, the row in them of every key, and the keys' bounds.
+        Whatever was stored on the way to them is removed again.
         """
-        keys, results = self._keys, StructType.fromDDL(schema)
-        no_answers = pa.RecordBatch.from_pylist([], to_arrow_schema(answers.schema))
 
         def bundle(block: tuple, table: pa.Table) -> pa.Table:
             table, stream = table.drop_columns("block").combine_chunks(), pa.BufferOutputStream()
@@ -108,6 +102,28 @@ class TextBlocks:
                 writer.write_table(table)
             return pa.table({"block": [block[0]], "payload": [stream.getvalue().to_pybytes()]})
 
+        spark = self._rows.sparkSession
+        lasting = scratch_folder(spark, "answers")
+        with temporary_scratch(spark):
+            answers = answer(self._requests())
+            tables = answers.groupBy("block").applyInArrow(bundle, "block INT, payload BINARY")
+            return materialize_at(tables, lasting), to_arrow_schema(answers.schema)
+
+    def resolve(
+        self,
+        answer: Answer,
+        summarise: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
+        schema: str,
+    ) -> DataFrame:
+        """Each row's columns other than ``text``, and those of ``schema``.
+
+        ``answer`` adds columns to the requests ``block, key``. For a slice of texts, ``summarise``
+        gets the block's answers, the row in them of every key, and the keys' bounds.
+        """
+        keys, results = self._keys, StructType.fromDDL(schema)
+        tables, fields = self._tables(answer)
+        no_answers = pa.RecordBatch.from_pylist([], fields)
+
         def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first, table = next(batches), no_answers
             if not first["carried"][0].is_valid:
@@ -125,8 +141,7 @@ class TextBlocks:
             del table
             pa.default_memory_pool().release_unused()
 
-        tables = answers.groupBy("block").applyInArrow(bundle, "block INT, payload BINARY")
-        both = self._rows.unionByName(materialize(tables, "answers"), allowMissingColumns=True)
+        both = self._rows.unionByName(tables, allowMissingColumns=True)
         dealt = both.repartitionById(self._blocks, "block")
         # A block's table comes first, so that its documents can stream past it.
         in_order = dealt.sortWithinPartitions("block", F.isnotnull("carried"))

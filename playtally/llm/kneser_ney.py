@@ -75,10 +75,12 @@ class KneserNey:
 
     def perplexities(self, docs: DataFrame) -> DataFrame:
         """The rows with ``perplexity`` per byte in place of ``text``; its end counts as a byte."""
+
+        def answer(requests: DataFrame) -> DataFrame:
+            return requests.join(self.log_probabilities(requests.select("key").distinct()), "key")
+
         blocks = TextBlocks(docs.drop("perplexity"), self._keys)
-        requests = blocks.requests()
-        answers = requests.join(self.log_probabilities(requests.select("key").distinct()), "key")
-        return blocks.resolve(answers, _perplexity, "perplexity DOUBLE")
+        return blocks.resolve(answer, _perplexity, "perplexity DOUBLE")
 
 
 def _byte_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:

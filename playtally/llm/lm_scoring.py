@@ -121,10 +121,12 @@ class CorpusModel:
                 "score": per_item(of_symbol + weights - np.log10(mass[symbols]), bounds),
             }
 
+        def answer(requests: DataFrame) -> DataFrame:
+            return requests.join(self._counts, "key", "left").fillna({"count": 0})
+
         blocks = TextBlocks(docs.drop(*_RESULTS), _TOKENS)
-        answers = blocks.requests().join(self._counts, "key", "left").fillna({"count": 0})
         schema = "n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"
-        return blocks.resolve(answers, summarise, f"{schema}, score DOUBLE")
+        return blocks.resolve(answer, summarise, f"{schema}, score DOUBLE")
 
     def _learn(self, texts: DataFrame) -> None:
         """Each task trains a copy on its texts, and the copies are averaged by their tokens."""

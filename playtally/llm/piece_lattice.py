@@ -67,17 +67,17 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     def directly(words: pa.Array) -> pa.Array:
         return piece_model(serialised).encode_words(words)
 
+    def answer(requests: DataFrame) -> DataFrame:
+        words = materialize(requests.select("key").distinct(), "words")
+        # The fold is quadratic in a word's length. The library does the few that are too long.
+        fits = F.length("key") <= MAX_WORD_CHARS
+        encoded = segment_words(words.where(fits), piece_model(serialised)).unionByName(
+            words.where(~fits).withColumn("ids", directly("key"))
+        )
+        return requests.join(materialize(encoded, "word-ids"), "key")
+
     keys = Keys(lambda texts: piece_model(serialised).words(texts), "STRING")
-    blocks = TextBlocks(docs.drop("piece_ids"), keys)
-    requests = blocks.requests()
-    words = materialize(requests.select("key").distinct(), "words")
-    # The fold takes time quadratic in a word's length. The library does the few that are too long.
-    fits = F.length("key") <= MAX_WORD_CHARS
-    encoded = segment_words(words.where(fits), piece_model(serialised)).unionByName(
-        words.where(~fits).withColumn("ids", directly("key"))
-    )
-    answers = requests.join(materialize(encoded, "word-ids"), "key")
-    return blocks.resolve(answers, gather, "piece_ids ARRAY<INT>")
+    return TextBlocks(docs.drop("piece_ids"), keys).resolve(answer, gather, "piece_ids ARRAY<INT>")
 
 
 def segment_words(words: DataFrame, model: PieceModel) -> DataFrame:
