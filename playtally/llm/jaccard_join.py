@@ -29,7 +29,7 @@ from playtally.operators.graph import components, least_connected
 from playtally.operators.grouping import aggregate
 from playtally.operators.joins import lookup
 from playtally.session import shuffle_partitions
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, materialize_at, scratch_folder, temporary_scratch
 
 _SHINGLES_PER_SHARD = 1_000_000
 _FEATURES_AT_ONCE = 4096
@@ -94,19 +94,25 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     texts = docs.select(document_key().alias("document_key"), whole_text().alias("text"))
     members = annotate(texts, describe, "set_id BIGINT, n_shingles BIGINT").drop("text")
     members = materialize(members, "members")
+    lasting = scratch_folder(docs.sparkSession, "groups")
+    with temporary_scratch(docs.sparkSession):
+        groups = materialize_at(_first_keys(members, texts, settings), lasting)
+    grouped = lookup(members, groups, "set_id", "document_key", "left")
+    return grouped.withColumn("first_key", F.coalesce("first_key", "document_key"))
+
+
+def _first_keys(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``set_id, first_key`` for the distinct sets that are not empty."""
     least = "min(struct(isnull(document_key.doc_id), document_key)).document_key"
     nodes = aggregate(members.where("n_shingles > 0"), ["set_id"], f"{least} AS document_key")
-
     shingles = members.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
-    shards = max(shingles // _SHINGLES_PER_SHARD, shuffle_partitions(docs.sparkSession))
+    shards = max(shingles // _SHINGLES_PER_SHARD, shuffle_partitions(texts.sparkSession))
+
     candidates = _candidates(shared_postings(texts, settings.width, settings.ratio, shards))
     leaders = _linked(candidates, _sets_of(candidates, nodes, texts, settings), settings)
-
     led = _with_leader(nodes, leaders)
     firsts = materialize(aggregate(led, ["leader"], f"{least} AS first_key"), "firsts")
-    groups = lookup(led, firsts, "leader", "set_id").select("set_id", "first_key")
-    grouped = lookup(members, materialize(groups, "groups"), "set_id", "document_key", "left")
-    return grouped.withColumn("first_key", F.coalesce("first_key", "document_key"))
+    return lookup(led, firsts, "leader", "set_id").select("set_id", "first_key")
 
 
 def _candidates(postings: DataFrame) -> DataFrame:
