@@ -9,6 +9,9 @@ an edge weighs the sorted list of the merges inside its piece, a path the merged
 and the least list wins. In that order, Viterbi gives exactly the ids of the SentencePiece library.
 """
 
+import base64
+import json
+from functools import partial, reduce
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +28,6 @@ from playtally.llm.piece_model import (
     PIECE_KEYS,
     PLACE_BITS,
     RANK_BITS,
-    SPACE_MARK,
     STEP_SHIFT,
     PieceModel,
     piece_model,
@@ -116,11 +118,17 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     the vocabulary is the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
     model = piece_model(Path(model_path).read_bytes())
-    # A byte on its own is no text, so pieces are joined in hexadecimal.
-    digits = [surface.hex() for surface in model.surfaces()]
-    table, unknown = F.split(F.lit(",".join(digits)), ","), digits[model.processor.unk_id()]
-    spelled = F.array_join(F.transform("piece_ids", lambda at: F.get(table, at)), "", unknown)
-    text = whole_text(F.unhex(spelled))
+    surfaces = model.surfaces()
+    # A byte on its own is no text, so pieces enter the plan in base64 and are checked when joined.
+    listed = json.dumps([base64.b64encode(surface).decode() for surface in surfaces])
+    table = F.from_json(F.lit(listed), "ARRAY<BINARY>").cast("ARRAY<STRING>")
+    unknown = surfaces[model.processor.unk_id()].decode()
+    text = whole_text(F.array_join(F.transform("piece_ids", partial(F.get, table)), "", unknown))
     if model.prefix:
-        text = F.regexp_replace(text, f"^{SPACE_MARK}", "")
-    return encoded.withColumn("text", F.replace(text, F.lit(SPACE_MARK), F.lit(" ")))
+        # Encoding puts a space first, but only ever as part of an ordinary piece.
+        literal = [model.byte_ids[ord(" ")], model.processor.unk_id()]
+        silent = [at for at, surface in enumerate(surfaces) if not surface]
+        first = F.get(reduce(F.array_remove, silent, F.col("piece_ids")), 0)
+        added = F.get(table, first).startswith(" ") & ~first.isin(literal)
+        text = F.substr(text, F.when(added, 2).otherwise(1))
+    return encoded.withColumn("text", text)

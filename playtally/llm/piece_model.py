@@ -63,11 +63,11 @@ class PieceModel:
         return pa.Table.from_pylist(rows)
 
     def surfaces(self) -> list[bytes]:
-        """What each id spells, with the model's own mark for a space."""
+        """What each id spells. A control symbol spells nothing."""
         surfaces = [b""] * len(self.processor)
         surfaces[self.processor.unk_id()] = self.processor.decode(self.processor.unk_id()).encode()
-        for at in self.ids().values():
-            surfaces[at] = self.processor.id_to_piece(at).encode()
+        for piece, at in self.ids().items():
+            surfaces[at] = piece.encode()
         for byte, at in enumerate(self.byte_ids):
             surfaces[at] = bytes([byte])
         return surfaces

@@ -40,6 +40,16 @@ def test_decoding_odd_ids(spark, path):
     assert texts == ["", "", "hi", *[library.decode([0])] * 4, "�"]
 
 
+def test_spaces_and_their_mark_decode_as_in_the_library(spark, path):
+    library = SentencePieceProcessor(model_file=path)
+    space, *mark = (library.piece_to_id(f"<0x{byte:02X}>") for byte in " ▁".encode())
+    word, indented = library.encode("hi"), library.encode("  hi")
+    lists = [[space, *word], [1, space, *word], [*mark, *word, *mark], [1, 2, *indented], indented]
+    encoded = spark.createDataFrame(enumerate(lists), "doc_id INT, piece_ids ARRAY<INT>")
+    texts = [row.text for row in by_id(decode_pieces(encoded.coalesce(1), path))]
+    assert texts == library.decode(lists)
+
+
 def test_odd_tables(spark, path):
     docs = with_clashes(documents(spark, [None, None, ""], ids=[1, 1, None]), "piece_ids", "key")
     rows = by_id(encode_pieces(docs, path))
