@@ -34,15 +34,19 @@ class Chunks:
         self._rows = rows.selectExpr(*order, *(name for name in rows.columns if name not in order))
         total = rows.count()
         wanted = count(total) if count else _CHUNKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-        wanted = min(max(wanted, 1), _MAX_CHUNKS)
-        sample = self._rows.sample(min(1.0, wanted * _SAMPLES_PER_CHUNK / max(total, 1)), seed=1)
+        self._starts = self._split_points(total, min(wanted, total, _MAX_CHUNKS))
+        self.last = len(self._starts)
+
+    def _split_points(self, total: int, wanted: int) -> list[str]:
+        """The first rows of the chunks from 1 on, as JSON. A single chunk has none to look for."""
+        if wanted <= 1:
+            return []
+        sample = self._rows.sample(min(1.0, wanted * _SAMPLES_PER_CHUNK / total), seed=1)
         evenly = f"(item, i) -> i > 0 AND pmod(i, ceil(size(sorted) / {wanted})) = 0"
         picked = sample.selectExpr("sort_array(collect_list(struct(*))) AS sorted").selectExpr(
             f"transform(filter(sorted, {evenly}), item -> to_json(item))"
         )
-        # The first rows of the chunks from 1 on, as JSON.
-        self._starts: list[str] = picked.first()[0]
-        self.last = len(self._starts)
+        return picked.first()[0]
 
     def _constant(self, starts: Sequence[str], columns: Sequence[str]) -> Column:
         schema = ArrayType(StructType([self._rows.schema[name] for name in columns]))

@@ -13,6 +13,7 @@ from playtally.operators.ordering import Chunks, with_preceding
 from playtally.session import HOT_KEY_ROWS, overridden
 from playtally.sources.scratch import materialize
 from tests.rows import tuples
+from tests.workload import rows_moved
 
 FIXED_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -54,6 +55,12 @@ def test_running_sums_cross_chunks(skewed, count):
         assert list(before) == [0, *accumulate(values[:-1])]
 
 
+def test_a_single_chunk_costs_no_more_than_counting_the_rows(spark, tmp_path):
+    with rows_moved(spark, tmp_path / "log") as moved:
+        chunks = Chunks(spark.range(100), ["id"], count=lambda rows: 1)
+    assert (chunks.last, moved["read"]) == (0, 100)
+
+
 def test_chunks_of_no_rows(skewed):
     assert Chunks(skewed.where("n < 0"), ["key", "seq"]).with_next().collect() == []
 
