@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from playtally.llm.arrays import rows_in, slices
 from playtally.llm.frames import Columns, prepare_tasks, record_batch, whole_text
+from playtally.llm.shards import Find, ShardedTable, finder, request_bundles
 from playtally.sources.scratch import materialize, materialize_at, scratch_folder, temporary_scratch
 
 Answer = Callable[[DataFrame], DataFrame]
@@ -54,12 +55,12 @@ def count_keys(docs: DataFrame, keys: Keys) -> DataFrame:
 
 
 class TextBlocks:
-    """The rows of ``docs`` in blocks of some tens of megabytes of ``text``.
+    """The rows of ``docs`` in blocks of about ``block_bytes`` of ``text``.
 
     A row's block follows from its id and text, so it is the same whenever it is computed.
     """
 
-    def __init__(self, docs: DataFrame, keys: Keys) -> None:
+    def __init__(self, docs: DataFrame, keys: Keys, block_bytes: int = _BLOCK_BYTES) -> None:
         @F.arrow_udf("BINARY")
         def compressed(texts: pa.Array) -> pa.Array:
             compress = zstandard.ZstdCompressor(level=1).compress
@@ -68,7 +69,7 @@ class TextBlocks:
         spark = docs.sparkSession
         prepare_tasks(spark)
         size = docs.select(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
-        self._blocks = max(size // _BLOCK_BYTES, spark.sparkContext.defaultParallelism)
+        self._blocks = max(size // block_bytes, spark.sparkContext.defaultParallelism)
         self._keys = keys
         self._rows = docs.select(
             F.pmod(F.xxhash64("doc_id", "text"), F.lit(self._blocks)).cast("int").alias("block"),
@@ -141,6 +142,43 @@ class TextBlocks:
             del table
             pa.default_memory_pool().release_unused()
 
+        return self._finished(tables, finish, results)
+
+    def look_up(
+        self, table: DataFrame, summarise: Callable[[pa.Array, Find], Columns], schema: str
+    ) -> DataFrame:
+        """Like :meth:`resolve`, for BIGINT keys that seldom repeat and may be missing.
+
+        ``table`` is read as a :class:`ShardedTable`. ``summarise`` gets a slice of texts and a
+        function that finds the values of their keys.
+        """
+        keys, results = self._keys, StructType.fromDDL(schema)
+        sharded = ShardedTable(table, self._blocks)
+        shards, entry = sharded.shards, sharded.entry
+
+        def ask(block: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            wanted = np.concatenate([keys.of(texts)[0].to_numpy() for _, texts in _opened(batches)])
+            bundles = request_bundles(wanted, shards)
+            yield bundles.add_column(0, "block", pa.repeat(block[0], len(bundles)))
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            answers = []
+            for batch in batches:
+                leading = batch["carried"].null_count
+                answers += batch["payload"][:leading].to_pylist()
+                if leading < len(batch):
+                    break
+            find = finder(answers, entry)
+            del answers
+            for rows, texts in _opened(chain([batch[leading:]], batches)):
+                own = record_batch(summarise(texts, find), to_arrow_schema(results))
+                yield own.add_column(0, "carried", rows["carried"])
+
+        blocks = self._rows.drop("carried").repartitionById(self._blocks, "block")
+        asked = blocks.groupBy("block").applyInArrow(ask, "block INT, shard INT, payload BINARY")
+        return self._finished(sharded.answer(asked), finish, results)
+
+    def _finished(self, tables: DataFrame, finish: Callable, results: StructType) -> DataFrame:
         both = self._rows.unionByName(tables, allowMissingColumns=True)
         dealt = both.repartitionById(self._blocks, "block")
         # A block's table comes first, so that its documents can stream past it.

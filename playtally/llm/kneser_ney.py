@@ -37,19 +37,10 @@ class KneserNey:
         if not 1 <= order <= MAX_ORDER:
             raise ValueError(f"order must be from 1 to {MAX_ORDER}")
         self._order = order
-        self._keys = Keys(partial(_byte_grams, order=order), "BIGINT")
+        self._keys = Keys(partial(byte_grams, order=order), "BIGINT")
         longest = materialize(count_keys(trusted, self._keys), "gram-counts")
         counts = materialize(_with_continuation_counts(longest, order), "counts")
-
-        rare = counts.where("count <= 4").groupBy("order", F.col("count").alias("times")).count()
-        having = {(size, times): grams for size, times, grams in rare.collect()}
-        discounts = [
-            discount
-            for size in range(1, order + 1)
-            for discount in _discounts([having.get((size, times), 0) for times in (1, 2, 3, 4)])
-        ]
-        discount = F.get(F.lit(discounts), F.expr("int(3 * order + least(count, 3) - 4)"))
-        self._grams = counts.withColumn("discount", discount)
+        self._grams = with_discounts(counts, order)
 
     def log_probabilities(self, keys: DataFrame) -> DataFrame:
         """Add ``log_prob``, the natural logarithm for the last byte of each full-length ``key``."""
@@ -83,7 +74,7 @@ class KneserNey:
         return blocks.resolve(answer, _perplexity, "perplexity DOUBLE")
 
 
-def _byte_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
+def byte_grams(texts: pa.Array, order: int) -> tuple[pa.Array, np.ndarray]:
     framed = pc.binary_join_element_wise(_START * (order - 1), texts.cast(pa.binary()), _END, b"")
     data, bounds = flat_bytes(framed)
     predicted = data[order - 1 :] != _START[0]
@@ -106,6 +97,19 @@ def _with_continuation_counts(longest: DataFrame, order: int) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
+def with_discounts(counts: DataFrame, order: int) -> DataFrame:
+    """Add each n-gram's ``discount``, estimated from the ``count`` of all of its ``order``."""
+    rare = counts.where("count <= 4").groupBy("order", F.col("count").alias("times")).count()
+    having = {(size, times): grams for size, times, grams in rare.collect()}
+    discounts = [
+        discount
+        for size in range(1, order + 1)
+        for discount in _discounts([having.get((size, times), 0) for times in (1, 2, 3, 4)])
+    ]
+    discount = F.get(F.lit(discounts), F.expr("int(3 * order + least(count, 3) - 4)"))
+    return counts.withColumn("discount", discount)
+
+
 def _discounts(having: list[int]) -> tuple[float, ...]:
     """From the numbers of n-grams that were seen one, two, three and four times."""
     if not all(having):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.frames import broadcast_if_few, document_key
-from playtally.llm.kneser_ney import KneserNey
+from playtally.llm.word_model import WordModel
 from playtally.operators.grouping import aggregate
 from playtally.operators.joins import lookup
 from playtally.sources.scratch import materialize
@@ -21,7 +21,8 @@ class PerplexityLimit:
     """
 
     quantile: float = 0.5
-    headroom: float = 1.6
+    # Per word, sound texts reach two or three times the median; lists of words lie far higher.
+    headroom: float = 4.0
     # A language with fewer documents to take quantiles from gets the limit of all together.
     min_documents: int = 20
 
@@ -37,8 +38,9 @@ def classify_quality(
 ) -> DataFrame:
     """``doc_id, lang, trusted, perplexity, max_perplexity, kept, document_key`` for every row.
 
-    The model learns from the documents whose ``doc_id`` is in ``trusted``. It knows those too
-    well, so the quantiles are taken over all the others. Null is a language of its own.
+    A model of ``order`` words learns from the documents whose ``doc_id`` is in ``trusted``. It
+    knows those too well, so the quantiles are taken over all the others. Null is a language of its
+    own.
 
     A null text is scored as an empty one, and blank texts are never kept. Equal texts of one
     language get equal verdicts, and a text exactly at the limit is kept. If no document is
@@ -53,7 +55,7 @@ def classify_quality(
         F.expr(r"coalesce(string(text) RLIKE r'\S', false) AS has_words"),
         "text",
     )
-    model = KneserNey(rows.join(known, "doc_id", "semi"), order)
+    model = WordModel(rows.join(known, "doc_id", "semi"), order)
     scored = model.perplexities(rows).join(known, "doc_id", "left")
     scored = scored.selectExpr("* EXCEPT (mark)", "isnotnull(mark) AS trusted")
     scored = materialize(scored, "perplexities").withColumn("group", F.to_json(F.array("lang")))

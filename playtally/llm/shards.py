@@ -1,0 +1,89 @@
+"""A join for 64-bit keys that seldom repeat, where a row per key would outnumber the words.
+
+Keys are scrambled and cut into ranges, the shards. Both sides travel to their shard in bundles,
+each a packed array, and the entries that were asked for go back in bundles too.
+"""
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from playtally.llm.arrays import binaries, mix, run_starts
+
+# The values of each key as a row, with zeros for a key that the table lacks.
+Find = Callable[[np.ndarray], np.ndarray]
+
+_ROWS_PER_SHARD = 2_000_000
+_ROWS_AT_ONCE = 1_000_000
+
+
+class ShardedTable:
+    """A table of a BIGINT ``key`` followed by numbers. Rows with the same key add up."""
+
+    def __init__(self, table: DataFrame, min_shards: int) -> None:
+        self._table = table
+        self.shards = max(table.count() // _ROWS_PER_SHARD, min_shards)
+        self.entry = np.dtype([("key", "u8"), ("values", "f4", (len(table.columns) - 1,))])
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """``block, payload`` with the entries for the bundles ``block, shard, payload``."""
+        shards, entry = self.shards, self.entry
+
+        def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for first in batches:
+                held, size = [first], len(first)
+                while size < _ROWS_AT_ONCE and (batch := next(batches, None)) is not None:
+                    held.append(batch)
+                    size += len(batch)
+                keys, *values = (column.to_numpy() for column in pa.concat_batches(held).columns)
+                entries = _summed(mix(keys), values, entry)
+                yield _bundles(entries, entries["key"], shards)
+
+        def match(asked: pa.Table, posted: pa.Table) -> pa.Table:
+            entries = np.frombuffer(b"".join(posted["payload"].to_pylist()), entry)
+            entries = _summed(entries["key"], entries["values"].T, entry)
+            index, found = pd.Index(entries["key"].copy()), []
+            for payload in asked["payload"]:
+                at = index.get_indexer(np.frombuffer(payload.as_py(), np.uint64))
+                found.append(entries.take(at[at >= 0]).tobytes())
+            return pa.table({"block": asked["block"], "payload": pa.array(found, pa.binary())})
+
+        posted = self._table.mapInArrow(post, "shard INT, payload BINARY")
+        asked, posted = (
+            side.repartition(shards, "shard").groupBy("shard") for side in (requests, posted)
+        )
+        return asked.cogroup(posted).applyInArrow(match, "block INT, payload BINARY")
+
+
+def request_bundles(keys: np.ndarray, shards: int) -> pa.RecordBatch:
+    """``shard, payload``, asking once for each distinct key."""
+    keys = mix(keys)
+    keys.sort()
+    keys = keys[run_starts(keys)]
+    return _bundles(keys, keys, shards)
+
+
+def finder(answers: list[bytes], entry: np.dtype) -> Find:
+    """Looks keys up in the bundles that came back."""
+    entries = np.frombuffer(b"".join([*answers, bytes(entry.itemsize)]), entry)
+    index, values = pd.Index(entries["key"][:-1].copy()), entries["values"].copy()
+    return lambda keys: values.take(index.get_indexer(mix(keys)), axis=0)
+
+
+def _summed(keys: np.ndarray, columns: list[np.ndarray], entry: np.dtype) -> np.ndarray:
+    distinct, group = np.unique(keys, return_inverse=True)
+    entries = np.empty(len(distinct), entry)
+    entries["key"] = distinct
+    for place, column in enumerate(columns):
+        entries["values"][:, place] = np.bincount(group, column)
+    return entries
+
+
+def _bundles(items: np.ndarray, sorted_keys: np.ndarray, shards: int) -> pa.RecordBatch:
+    firsts = np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards)
+    bounds = np.append(np.searchsorted(sorted_keys, firsts), len(items))
+    bundles = {"shard": np.arange(shards, dtype=np.int32), "payload": binaries(items, bounds)}
+    return pa.record_batch(bundles).filter(np.diff(bounds) > 0)

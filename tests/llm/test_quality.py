@@ -6,6 +6,7 @@ import pytest
 
 from playtally.llm.kneser_ney import KneserNey
 from playtally.llm.quality import classify_quality, trusted_ids
+from playtally.llm.queries import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes
 
 ORDER = 4
@@ -83,6 +84,23 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark):
     assert sum(row.trusted for row in rows) == 60
 
 
+def test_junk_made_of_well_spelled_words_goes(spark, sample_dir):
+    docs = read_corpus_table(spark, sample_dir).select("doc_id", "text", "lang")
+    trusted = trusted_ids(read_corpus_table(spark, sample_dir, "labels"))
+    good = by_id(docs.join(trusted, "doc_id").where("lang = 'en'"))
+    vocabulary = sorted({word for row in good for word in row.text.split() if word.isalpha()})
+    unseen, dice = [row for row in good if row.doc_id % 4 == 0], random.Random(1)
+    # Word salad and keyword lists, made up for the test.
+    salad = [" ".join(dice.choices(vocabulary, k=200)) for _ in range(20)]
+    keywords = [word for row in unseen for word in row.text.split() if len(word) > 5]
+    lists = [" ".join(dict.fromkeys(dice.sample(keywords, 100))) for _ in range(20)]
+    junk = documents(spark, salad + lists, ids=range(-40, 0), lang=["en"] * 40)
+    verdicts = classify_quality(docs.union(junk), trusted.where("doc_id % 4 != 0"))
+    kept = {row.doc_id for row in verdicts.collect() if row.kept}
+    assert min(kept) >= 0
+    assert sum(row.doc_id in kept for row in unseen) >= 0.93 * len(unseen)
+
+
 def test_odd_tables(spark):
     docs = documents(spark, ["a b", "a b", "c", None], ids=[1, 1, None, 2], lang=[None] * 4)
     rows = by_id(classify_quality(docs, docs.limit(0)))
