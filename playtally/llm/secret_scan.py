@@ -58,11 +58,15 @@ _FINDINGS = "secrets ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>, re
 
 @dataclass(frozen=True)
 class SecretRules:
-    """A string of at least ``min_chars`` with fewer characters per token than given is random."""
+    """A string of at least ``min_chars`` with fewer characters per token than given is random.
 
-    min_chars: int = 20
+    Letters that are cased like a word need ``min_word_chars``: shorter words can tokenise as badly.
+    """
+
+    min_chars: int = 16
     max_chars_per_token: float = 1.9
     mask: str = "[SECRET]"
+    min_word_chars: int = 20
 
 
 class _Finding(NamedTuple):
@@ -82,7 +86,7 @@ def scan_secrets(docs: DataFrame, ranks_path: str, rules: SecretRules = SecretRu
     - ``access``: an access key id.
     - ``hex``: 16 or more lower-case hexadecimal digits.
     - ``random``: a string that tokenises badly, is not a known form of digest or identifier, and
-      does not lie inside a span of another kind.
+      does not lie inside a span of another kind. A name or path is judged by its long parts.
 
     Every row stays and nothing shuffles. A null text counts as empty. Overlapping spans share one
     mask. Input columns with the names of results are replaced.
@@ -123,18 +127,30 @@ def _random_strings(
     for finding in known:
         reported[finding.start : finding.end] = b"\x01" * (finding.end - finding.start)
     for match in re.finditer(rf"[A-Za-z0-9+/_-]{{{rules.min_chars},}}={{0,2}}", text):
-        string = match[0]
-        if all(reported[match.start() : match.end()]) or _is_harmless(string):
-            continue
-        parts = (string[at : at + _CHARS_PER_CALL] for at in range(0, len(string), _CHARS_PER_CALL))
-        tokens = sum(len(encoding.encode_ordinary(part)) for part in parts)
-        if len(string) < rules.max_chars_per_token * tokens:
+        if not all(reported[match.start() : match.end()]) and _is_random(match[0], encoding, rules):
             yield _Finding("random", *match.span(), match.start())
 
 
-def _is_harmless(string: str) -> bool:
-    is_name = all(map(_NAME_PART.fullmatch, _NAME_SEPARATOR.split(string)))
-    return is_name or bool(_HARMLESS.fullmatch(string))
+def _is_random(string: str, encoding: tiktoken.Encoding, rules: SecretRules) -> bool:
+    if _HARMLESS.fullmatch(string):
+        return False
+    parts, suspects = _NAME_SEPARATOR.split(string), [string]
+    if all(map(_NAME_PART.fullmatch, parts)):
+        # Real words tokenise badly in capitals too, but not in lower case.
+        suspects = [part.lower() for part in parts if _may_be_key(part, rules)]
+    return any(len(own) < rules.max_chars_per_token * _tokens(own, encoding) for own in suspects)
+
+
+def _may_be_key(part: str, rules: SecretRules) -> bool:
+    """Whether a part of a name is long enough to be told from a word, and not mostly a number."""
+    letters = len(part.rstrip("0123456789"))
+    least = rules.min_word_chars if letters == len(part) else rules.min_chars
+    return max(least, rules.min_chars) <= len(part) <= 2 * letters
+
+
+def _tokens(string: str, encoding: tiktoken.Encoding) -> int:
+    parts = (string[at : at + _CHARS_PER_CALL] for at in range(0, len(string), _CHARS_PER_CALL))
+    return sum(len(encoding.encode_ordinary(part)) for part in parts)
 
 
 def _masked(text: str, found: list[_Finding], mask: str) -> str:

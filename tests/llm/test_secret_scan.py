@@ -42,6 +42,28 @@ def test_random_strings_are_found_without_any_hint(scan):
     assert {row.secrets[0].kind for row in found} == {"random"}
 
 
+@pytest.mark.parametrize(
+    ("alphabet", "size", "form"),
+    [
+        (string.ascii_lowercase, 32, "{}"),
+        (string.ascii_uppercase, 32, "{}"),
+        (string.ascii_lowercase, 32, "made_up_{}42"),
+        (string.ascii_letters + string.digits, 16, "{}"),
+        (string.ascii_lowercase + string.digits, 16, "{}"),
+    ],
+)
+def test_short_keys_and_keys_in_one_case_are_found(scan, alphabet, size, form):
+    keys = ("".join(random.Random(seed).choices(alphabet, k=size)) for seed in range(300))
+    rows = scan([f"use {form.format(key)}, bye" for key in keys])
+    assert sum(row.redacted == "use [SECRET], bye" for row in rows) >= 280
+
+
+def test_long_words_in_one_case_and_short_names_are_left_alone(scan):
+    text = "keitstlichschenverpf Donaudampfschifffahrtsgesellschaft electroencephalography2"
+    names = "convertUTF8ToUTF16 Win32APIWrapper2 x86_64-linux-gnu INV202503030001234"
+    assert [row.secrets for row in scan([text.lower(), text.upper(), names])] == [[], [], []]
+
+
 def test_digests_identifiers_and_words_are_left_alone(scan):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
