@@ -2,7 +2,7 @@
 
 Equal sets are one node. PartEnum signatures say which nodes may be similar, and those are
 compared exactly in tiles of bounded size. A tile gives back only a spanning forest of its links,
-so no step writes out the pairs of a large group.
+or their number for each set, so no step writes out the pairs of a large group.
 """
 
 from dataclasses import dataclass
@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import binaries, flat_bytes, in_runs, owners, run_starts
+from playtally.llm.arrays import binaries, flat_bytes, flat_values, in_runs, owners, run_starts
 from playtally.llm.frames import (
     Columns,
     annotate,
@@ -72,6 +72,18 @@ def near_duplicate_groups(docs: DataFrame, settings: JoinSettings = JoinSettings
     )
 
 
+def near_duplicate_links(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Like :func:`near_duplicate_groups`, with ``n_links``: how many other rows are similar.
+
+    Only direct links count, those to equal texts included. The count is exact, so its time is
+    quadratic in the distinct sets of a group of near copies.
+    """
+    return _grouped(docs, settings, count_links=True).selectExpr(
+        *("document_key.doc_id", "n_shingles", "first_key.doc_id AS component_id"),
+        "coalesce(n_links, 0) AS n_links",
+    )
+
+
 def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
     """One row of each group, the one with the least id, with all its columns.
 
@@ -84,7 +96,7 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     return without_documents(docs, affected).unionByName(repeated)
 
 
-def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
+def _grouped(docs: DataFrame, settings: JoinSettings, count_links: bool = False) -> DataFrame:
     """Each row's ``document_key`` and ``n_shingles``, and its group's ``first_key``."""
 
     def describe(texts: pa.Array) -> Columns:
@@ -96,23 +108,33 @@ def _grouped(docs: DataFrame, settings: JoinSettings) -> DataFrame:
     members = materialize(members, "members")
     lasting = scratch_folder(docs.sparkSession, "groups")
     with temporary_scratch(docs.sparkSession):
-        groups = materialize_at(_first_keys(members, texts, settings), lasting)
+        groups = materialize_at(_first_keys(members, texts, settings, count_links), lasting)
     grouped = lookup(members, groups, "set_id", "document_key", "left")
     return grouped.withColumn("first_key", F.coalesce("first_key", "document_key"))
 
 
-def _first_keys(members: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``set_id, first_key`` for the distinct sets that are not empty."""
+def _first_keys(
+    members: DataFrame, texts: DataFrame, settings: JoinSettings, count_links: bool
+) -> DataFrame:
+    """``set_id, first_key``, and ``n_links`` if asked, for the distinct non-empty sets."""
     least = "min(struct(isnull(document_key.doc_id), document_key)).document_key"
     nodes = aggregate(members.where("n_shingles > 0"), ["set_id"], f"{least} AS document_key")
     shingles = members.selectExpr("coalesce(sum(n_shingles), 0)").first()[0]
     shards = max(shingles // _SHINGLES_PER_SHARD, shuffle_partitions(texts.sparkSession))
 
     candidates = _candidates(shared_postings(texts, settings.width, settings.ratio, shards))
-    leaders = _linked(candidates, _sets_of(candidates, nodes, texts, settings), settings)
+    sets = _sets_of(candidates, nodes, texts, settings)
+    leaders = _linked(candidates, sets, settings)
     led = _with_leader(nodes, leaders)
     firsts = materialize(aggregate(led, ["leader"], f"{least} AS first_key"), "firsts")
-    return lookup(led, firsts, "leader", "set_id").select("set_id", "first_key")
+    groups = lookup(led, firsts, "leader", "set_id").select("set_id", "first_key")
+    if not count_links:
+        return groups
+    copies = aggregate(members.where("n_shingles > 0"), ["set_id"], "count(*) AS copies")
+    tiles = _counting_tiles(_with_leader(candidates, leaders), sets)
+    tiles = tiles.join(sets.select("set_id", "shingles").join(copies, "set_id"), "set_id")
+    links = _counted(tiles, settings).union(copies.selectExpr("set_id", "copies - 1"))
+    return groups.join(aggregate(links, ["set_id"], "sum(n_links) AS n_links"), "set_id")
 
 
 def _candidates(postings: DataFrame) -> DataFrame:
@@ -207,6 +229,50 @@ def _tiles_around_cores(cells: DataFrame) -> DataFrame:
     )
 
 
+def _counting_tiles(placed: DataFrame, sets: DataFrame) -> DataFrame:
+    """``cell, tile, block, set_id, earlier``, with a tile for any one or two blocks of a cell.
+
+    Similar sets share a component and a hub. A component is one cell, or one for each of its hubs
+    if that makes fewer pairs. ``earlier`` lists the set's cells before this one.
+    """
+    members = materialize(placed.select("leader", "hub", "set_id").distinct(), "hub-members")
+    hubs = aggregate(members, ["leader", "hub"], "pow(count(*), 2) AS pairs")
+    whole = aggregate(members, ["leader"], "pow(count(DISTINCT set_id), 2) AS all_pairs")
+    costs = aggregate(hubs, ["leader"], "sum(pairs) AS pairs").join(whole, "leader")
+    members = lookup(members, materialize(costs, "costs"), "leader", "set_id")
+    cell = "if(all_pairs <= pairs, leader, xxhash64(leader, hub))"
+    cells = (
+        aggregate(members, ["set_id"], f"sort_array(collect_set({cell})) AS cells")
+        .join(sets.select("set_id", "weight"), "set_id")
+        .selectExpr("*", "posexplode(cells) AS (place, cell)")
+        .selectExpr("cell", "set_id", "weight", "slice(cells, 1, place) AS earlier")
+    )
+    cells = materialize(cells, "counting-cells")
+    shapes = aggregate(cells, ["cell"], "ceil(sum(weight)) AS blocks", "count(*) AS sets")
+    tile = "least(block, other) * blocks + greatest(block, other) AS tile"
+    return (
+        lookup(cells, materialize(shapes.where("sets > 1"), "shapes"), "cell", "set_id")
+        .selectExpr("*", "pmod(set_id, blocks) AS block", "explode(sequence(0, blocks - 1)) other")
+        .selectExpr("cell", tile, "block", "set_id", "earlier")
+    )
+
+
+def _counted(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
+    """``set_id, n_links`` from each tile. Two sets count in the first cell that they share."""
+    ratio = settings.ratio
+
+    def count(tile: pa.Table) -> pa.Table:
+        similar = _similar(tile, ratio)
+        similar &= _overlaps(*flat_values(tile["earlier"].combine_chunks())) == 0
+        np.fill_diagonal(similar, False)
+        block = tile["block"].to_numpy()
+        if block.min() != block.max():
+            similar &= block != block[:, None]
+        return pa.table({"set_id": tile["set_id"], "n_links": similar @ tile["copies"].to_numpy()})
+
+    return tiles.groupBy("cell", "tile").applyInArrow(count, "set_id BIGINT, n_links BIGINT")
+
+
 def _with_leader(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     led = rows.join(leaders.withColumnRenamed("node", "set_id"), "set_id", "left")
     return led.withColumn("leader", F.coalesce("leader", "set_id"))
@@ -217,9 +283,7 @@ def _verified(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     ratio = settings.ratio
 
     def forest(tile: pa.Table) -> pa.Table:
-        data, bounds = flat_bytes(tile["shingles"].combine_chunks())
-        common, sizes = _overlaps(data.view(np.uint64), bounds // 8), np.diff(bounds) // 8
-        similar = ratio.denominator * common >= ratio.numerator * (sizes + sizes[:, None] - common)
+        similar = _similar(tile, ratio)
         ids = tile["set_id"].to_numpy()
         roots = ids[least_connected(*np.nonzero(np.triu(similar, 1)), len(ids))]
         return pa.table({"a": ids[ids != roots], "b": roots[ids != roots]})
@@ -228,6 +292,13 @@ def _verified(tiles: DataFrame, settings: JoinSettings) -> DataFrame:
     return grouped.applyInArrow(forest, "a BIGINT, b BIGINT")
 
 
+def _similar(tile: pa.Table, ratio: Fraction) -> np.ndarray:
+    """Whether any two different sets of a tile reach the threshold."""
+    data, bounds = flat_bytes(tile["shingles"].combine_chunks())
+    common, sizes = _overlaps(data.view(np.uint64), bounds // 8), np.diff(bounds) // 8
+    return ratio.denominator * common >= ratio.numerator * (sizes + sizes[:, None] - common)
+
+
 def _overlaps(shingles: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sizes of the intersections of different sets, as products of 0-1 matrices."""
     order = np.argsort(shingles)

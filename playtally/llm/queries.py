@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import flat_values
 from playtally.llm.frames import whole_text
-from playtally.llm.jaccard_join import JoinSettings, near_duplicate_groups
+from playtally.llm.jaccard_join import JoinSettings, near_duplicate_groups, near_duplicate_links
 from playtally.llm.language_id import fit_languages, identify_languages
 from playtally.llm.lm_scoring import CorpusModel
 from playtally.llm.packing import pack_documents
@@ -28,6 +28,8 @@ BYTE_BPE_RANKS = "byte_bpe_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 0
 
+_SIMILAR = JoinSettings(width=4, threshold=0.85)
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -104,8 +106,7 @@ def packing_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group under links of 85% Jaccard similarity of four-word shingles."""
-    settings = JoinSettings(width=4, threshold=0.85)
-    return near_duplicate_groups(read_corpus_table(spark, data_dir), settings)
+    return near_duplicate_groups(read_corpus_table(spark, data_dir), _SIMILAR)
 
 
 # The same result in plain DuckDB SQL, with no regard for scale.
@@ -138,6 +139,11 @@ SIMILAR_DOCUMENTS_SQL = r"""
     JOIN (SELECT doc_id, min(other) AS component_id FROM reach GROUP BY ALL) USING (doc_id)"""
 
 
+def similar_document_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of :func:`similar_documents`, with each document's number of direct links."""
+    return near_duplicate_links(read_corpus_table(spark, data_dir), _SIMILAR)
+
+
 def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of those labelled good, and whether it is kept."""
     trusted = trusted_ids(read_corpus_table(spark, data_dir, "labels"))

@@ -10,7 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from playtally.llm.arrays import bounds_of, mix
-from playtally.llm.jaccard_join import JoinSettings, drop_near_duplicates, near_duplicate_groups
+from playtally.llm.jaccard_join import (
+    JoinSettings,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    near_duplicate_links,
+)
 from playtally.llm.partenum import PARTS, shingle_sets, signatures
 from playtally.llm.postings import Sender
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, shingles_of, with_clashes
@@ -54,6 +59,17 @@ def brute_force(texts, join):
     return [(doc_id, len(sets[doc_id]), group[doc_id]) for doc_id in range(len(texts))]
 
 
+def brute_force_links(texts, join):
+    sets = [shingles_of(text, join.width) for text in texts]
+    links = [0] * len(texts)
+    for a, b in combinations(range(len(texts)), 2):
+        common = len(sets[a] & sets[b])
+        if common and common >= join.ratio * (len(sets[a]) + len(sets[b]) - common):
+            links[a] += 1
+            links[b] += 1
+    return links
+
+
 @pytest.mark.parametrize("join", [JoinSettings(), JoinSettings(4, 0.85, block_sets=8)])
 def test_groups_equal_brute_force(spark, join):
     dice, stream = random.Random(1), [f"w{number}" for number in range(500)]
@@ -73,6 +89,9 @@ def test_groups_equal_brute_force(spark, join):
     dice.shuffle(texts)
     groups = by_id(near_duplicate_groups(documents(spark, texts), join))
     assert list(map(tuple, groups)) == brute_force(texts, join)
+    counted = by_id(near_duplicate_links(documents(spark, texts), join))
+    assert [row[:3] for row in counted] == groups
+    assert [row.n_links for row in counted] == brute_force_links(texts, join)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):
@@ -90,3 +109,4 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 def test_tables_without_shingles(spark, texts):
     groups = near_duplicate_groups(documents(spark, texts)).collect()
     assert list(map(tuple, groups)) == [(0, 0, 0)] * len(texts)
+    assert near_duplicate_links(documents(spark, texts)).collect() == [(0, 0, 0, 0)] * len(texts)
