@@ -1,9 +1,9 @@
 """Scoring documents with a log-bilinear language model that Spark trains on a whole corpus.
 
 The network predicts a *symbol*: one of the most frequent words, or the class of all other words
-with the same hashed ending. Within a symbol, words share its probability by their smoothed corpus
-counts. So the network has a fixed size, while the table of counts covers every word and stays in
-Spark.
+with the same band of frequency and hashed ending. Within a symbol, words share its probability by
+their smoothed corpus counts. As context, such a word also has a vector chosen by its whole hash.
+So the network has a fixed size, while the table of counts covers every word and stays in Spark.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.llm.arrays import Words, flat_values, lists, mix, per_item, slices
+from playtally.llm.arrays import Words, flat_values, lists, mix, per_item
 from playtally.llm.blocks import Keys, TextBlocks, count_keys
-from playtally.llm.frames import Columns, whole_text
+from playtally.llm.frames import Columns
 from playtally.llm.log_bilinear import LogBilinear, trigrams
-from playtally.sources.scratch import materialize
+from playtally.sources.scratch import materialize, temporary_scratch
 
 _END_KEY = 0
 _ENDINGS = 256
@@ -39,6 +39,9 @@ class ScoringSettings:
     averagings: int = 3
     # Added to the count of every known token, and of one token that stands for all unknown ones.
     smoothing: float = 0.1
+    # Words outside the shortlist: their bands of about equally many tokens, and context vectors.
+    bands: int = 4
+    context_buckets: int = 65_536
 
 
 def _token_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -54,9 +57,37 @@ def _token_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 _TOKENS = Keys(_token_keys, "BIGINT")
 
 
-def _symbols(keys: pa.Array, shortlist: pa.Array) -> np.ndarray:
-    place = pc.index_in(keys, shortlist).fill_null(-1).to_numpy()
-    return np.where(place >= 0, _ENDINGS + place, keys.to_numpy() % _ENDINGS)
+@dataclass(frozen=True)
+class _Vocabulary:
+    """The classes are the first symbols. ``edges`` are the counts at which their bands end."""
+
+    shortlist: pa.Array
+    edges: list[int]
+    buckets: int
+
+    @property
+    def classes(self) -> int:
+        return _ENDINGS * (len(self.edges) + 1)
+
+    @property
+    def symbols(self) -> int:
+        return self.classes + len(self.shortlist)
+
+    def class_of(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return _ENDINGS * np.searchsorted(self.edges, counts) + keys % _ENDINGS
+
+    def tokens(self, words: pa.RecordBatch) -> np.ndarray:
+        """The network's token for each ``key, count``. An unknown word is 0."""
+        keys, counts = words["key"].to_numpy(), words["count"].to_numpy()
+        place = pc.index_in(words["key"], self.shortlist).fill_null(-1).to_numpy()
+        rare = self.class_of(keys, counts) + self.symbols * (1 + keys // _ENDINGS % self.buckets)
+        return np.where(place >= 0, self.classes + place, np.where(counts > 0, rare, 0))
+
+
+def _band_edges(counts: DataFrame, bands: int) -> list[int]:
+    shares = F.lit([band / bands for band in range(1, bands + 1)])
+    edges = counts.select(F.percentile("count", shares, F.col("count"))).first()[0] or []
+    return sorted(set(map(int, edges)))[:-1]
 
 
 def _trigrams(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -77,25 +108,29 @@ class CorpusModel:
         self._counts = materialize(count_keys(training, _TOKENS), "token-counts")
         top = self._counts.orderBy(F.desc("count"), "key").take(settings.shortlist)
         top = np.array(top, np.int64).reshape(-1, 2)
-        self._shortlist = pa.array(top[:, 0])
-
-        # Tokens and distinct tokens by symbol. The unknown token is in the first class of endings.
-        tally = np.zeros((_ENDINGS + len(top), 2), np.int64)
-        by_ending = self._counts.groupBy(F.pmod("key", F.lit(_ENDINGS)))
-        for ending, *sizes in by_ending.agg(F.sum("count"), F.count("*")).collect():
-            tally[ending] = sizes
-        tally[_ENDINGS:, 0], tally[_ENDINGS:, 1] = top[:, 1], 1
-        np.subtract.at(tally, top[:, 0] % _ENDINGS, tally[_ENDINGS:].copy())
+        rest = self._counts.where(~F.col("key").isin(top[:, 0].tolist()))
+        edges = _band_edges(rest, settings.bands)
+        vocabulary = _Vocabulary(pa.array(top[:, 0]), edges, settings.context_buckets)
+        self._vocabulary = vocabulary
+
+        # Tokens and distinct tokens by symbol. The unknown token is in the first class.
+        tally = np.zeros((vocabulary.symbols, 2), np.int64)
+        band = sum((F.col("count") > edge).cast("int") for edge in edges)
+        by_class = rest.groupBy(F.pmod("key", F.lit(_ENDINGS)) + _ENDINGS * band)
+        for symbol, *sizes in by_class.agg(F.sum("count"), F.count("*")).collect():
+            tally[symbol] = sizes
+        tally[vocabulary.classes :, 0], tally[vocabulary.classes :, 1] = top[:, 1], 1
         tally[0, 1] += 1
         self.train_tokens = int(tally[:, 0].sum())
         self._mass = tally[:, 0] + self._smoothing * tally[:, 1]
 
         # A class without words must never be predicted, yet needs a finite score.
         noise = np.maximum(self._mass / self._mass.sum(), 1e-20)
-        self._network = LogBilinear(noise, settings.dimensions)
-        texts = training.select(whole_text().alias("text"))
-        for part in range(settings.averagings):
-            self._learn(texts.where(f"pmod(xxhash64(text), {settings.averagings}) = {part}"))
+        self._network = LogBilinear(noise, settings.dimensions, buckets=settings.context_buckets)
+        with temporary_scratch(training.sparkSession):
+            texts = materialize(self._encoded(training), "tokens")
+            for part in range(settings.averagings):
+                self._learn(texts.where(f"pmod(text_hash, {settings.averagings}) = {part}"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with these columns in place of ``text`` and of any columns so named.
@@ -105,14 +140,15 @@ class CorpusModel:
         - ``base_score``: the text's log10 probability under the smoothed counts alone.
         - ``score``: its log10 probability under the model.
         """
-        network, shortlist, mass = self._network, self._shortlist, self._mass
+        network, vocabulary, mass = self._network, self._vocabulary, self._mass
         smoothing, train_tokens = self._smoothing, self.train_tokens
 
         def summarise(answers: pa.RecordBatch, rows: np.ndarray, bounds: np.ndarray) -> Columns:
             counts = answers["count"].to_numpy()[rows]
-            symbols = np.where(counts > 0, _symbols(answers["key"].take(rows), shortlist), 0)
+            tokens = vocabulary.tokens(answers.take(rows))
+            symbols = tokens % vocabulary.symbols
             weights = np.log10(counts + smoothing)
-            of_symbol = network.log_probabilities(_trigrams(symbols, bounds)) / np.log(10)
+            of_symbol = network.log_probabilities(_trigrams(tokens, bounds)) / np.log(10)
             return {
                 "n_tokens": np.diff(bounds),
                 "n_known": per_item(counts > 0, bounds),
@@ -121,25 +157,34 @@ class CorpusModel:
                 "score": per_item(of_symbol + weights - np.log10(mass[symbols]), bounds),
             }
 
-        def answer(requests: DataFrame) -> DataFrame:
-            return requests.join(self._counts, "key", "left").fillna({"count": 0})
-
         blocks = TextBlocks(docs.drop(*_RESULTS), _TOKENS)
         schema = "n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"
-        return blocks.resolve(answer, summarise, f"{schema}, score DOUBLE")
+        return blocks.resolve(self._with_counts, summarise, f"{schema}, score DOUBLE")
+
+    def _with_counts(self, requests: DataFrame) -> DataFrame:
+        return requests.join(self._counts, "key", "left").fillna({"count": 0})
+
+    def _encoded(self, docs: DataFrame) -> DataFrame:
+        """``doc_id, text_hash, tokens``, with the tokens as the network takes them."""
+        vocabulary = self._vocabulary
+
+        def encode(answers: pa.RecordBatch, rows: np.ndarray, bounds: np.ndarray) -> Columns:
+            return {"tokens": lists(vocabulary.tokens(answers.take(rows)), bounds)}
+
+        texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
+        return TextBlocks(texts, _TOKENS).resolve(self._with_counts, encode, "tokens ARRAY<INT>")
 
     def _learn(self, texts: DataFrame) -> None:
         """Each task trains a copy on its texts, and the copies are averaged by their tokens."""
-        start, shortlist = self._network, self._shortlist
+        start = self._network
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            network, tokens = LogBilinear(start.noise, start.dimensions, start.state), 0
+            network = LogBilinear(start.noise, start.dimensions, start.state, start.buckets)
+            tokens = 0
             for batch in batches:
-                for part in slices(batch["text"]):
-                    keys, bounds = _token_keys(batch["text"][part])
-                    rows = _trigrams(_symbols(keys, shortlist), bounds)
-                    network.learn(rows, np.random.default_rng(rows.sum()))
-                    tokens += len(rows)
+                rows = _trigrams(*flat_values(batch["tokens"]))
+                network.learn(rows, np.random.default_rng(rows.sum()))
+                tokens += len(rows)
             if tokens:
                 chunks = np.linspace(0, len(network.state), _STATE_CHUNKS + 1).astype(int)
                 yield pa.record_batch(
@@ -152,7 +197,9 @@ class CorpusModel:
 
         copies = texts.mapInArrow(train, "chunk BIGINT, tokens DOUBLE, state ARRAY<FLOAT>")
         mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("state")), F.col("tokens")))
-        averaged = copies.groupBy("chunk").agg(mean.alias("state")).toArrow().sort_by("chunk")
+        # Copies travel as floats, half the size of partial means, and storing frees their shuffle.
+        averaged = copies.repartition("chunk").groupBy("chunk").agg(mean.alias("state"))
+        averaged = materialize(averaged, "state").toArrow().sort_by("chunk")
         if len(averaged):
             state, _ = flat_values(averaged["state"].combine_chunks())
-            self._network = LogBilinear(start.noise, start.dimensions, state)
+            self._network = LogBilinear(start.noise, start.dimensions, state, start.buckets)

@@ -6,14 +6,12 @@ estimation (Mnih and Teh, "A fast and simple algorithm for training neural proba
 models", 2012), which needs no sum over the vocabulary; scoring normalises exactly.
 """
 
-from functools import cached_property
-
 import numpy as np
 
 from playtally.llm.arrays import places
 
 _BATCH_TOKENS = 2048
-_CONTEXTS_AT_ONCE = 256
+_CONTEXTS_AT_ONCE = 64
 _NOISE_SAMPLES = 25
 _LEARNING_RATE = 0.1
 # AdaGrad starts from this sum of squares, which damps the first steps of rare symbols.
@@ -30,93 +28,115 @@ def trigrams(symbols: np.ndarray, bounds: np.ndarray, boundary: int) -> np.ndarr
 class LogBilinear:
     """``noise`` is the symbols' unigram distribution, which an untrained model gives back.
 
+    A token is ``symbol + len(noise) * bucket``. As context, it adds its bucket's vector to that of
+    its symbol. Buckets count from 1 to ``buckets``, and 0 stands for none.
+
     All weights and their sums of squared gradients are views of the one vector ``state``, so
     that models from different tasks can be averaged as plain vectors.
     """
 
-    def __init__(self, noise: np.ndarray, dimensions: int, state: np.ndarray | None = None) -> None:
-        self.noise, self.dimensions = noise, dimensions
-        symbols = len(noise)
+    def __init__(
+        self, noise: np.ndarray, dimensions: int, state: np.ndarray | None = None, buckets: int = 0
+    ) -> None:
+        self.noise, self.dimensions, self.buckets = noise, dimensions, buckets
+        symbols, hashed = len(noise), (buckets + 1) * dimensions
         if state is None:
-            inputs = np.random.default_rng(0).normal(0, 0.2, symbols * dimensions)
+            random = np.random.default_rng(0)
+            inputs = random.normal(0, 0.2, symbols * dimensions)
+            # Buckets that started alike would be slow to part. The vector for none stays zero.
+            own = np.pad(random.normal(0, 0.2, buckets * dimensions), (dimensions, 0))
             mixing = np.tile(np.eye(dimensions) / 2, (2, 1))
-            weights = np.concatenate([inputs, np.zeros_like(inputs), mixing.ravel(), np.log(noise)])
+            weights = np.concatenate(
+                [inputs, np.zeros_like(inputs), mixing.ravel(), np.log(noise), own]
+            )
             state = np.concatenate([weights, np.full_like(weights, _FIRST_SQUARES)])
         self.state = state.astype(np.float32)
-        self._weights, self._squares = self.state.reshape(2, -1)
+        dense, sparse = np.split(self.state.reshape(2, -1), [-hashed], axis=1)
+        self._weights, self._squares = dense
+        self._hashed, self._hashed_squares = (half.reshape(-1, dimensions) for half in sparse)
         matrices = self._weights[:-symbols].reshape(-1, dimensions)
         self._inputs, self._outputs, self._mixing = np.split(matrices, [symbols, 2 * symbols])
         self._bias = self._weights[-symbols:]
 
     def __reduce__(self) -> tuple:
-        return LogBilinear, (self.noise, self.dimensions, self.state)
+        return LogBilinear, (self.noise, self.dimensions, self.state, self.buckets)
 
     def learn(self, rows: np.ndarray, random: np.random.Generator) -> None:
         """One pass over ``rows`` of trigrams, in shuffled batches that each share their noise."""
-        vars(self).pop("_log_totals", None)
         steps = -(-len(rows) // _BATCH_TOKENS)
         noise = random.choice(len(self.noise), (steps, _NOISE_SAMPLES), p=self.noise)
         log_noise = np.log(_NOISE_SAMPLES * self.noise).astype(np.float32)
         for batch, drawn in zip(np.array_split(rows[random.permutation(len(rows))], steps), noise):
-            gradient = self._gradient(batch[:, 0], batch[:, 1:], drawn, self._bias - log_noise)
+            targets, contexts = batch[:, 0] % len(self.noise), batch[:, 1:]
+            gradient, by_context = self._gradient(targets, contexts, drawn, self._bias - log_noise)
             self._squares += gradient**2
             self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+            self._move_buckets(contexts.ravel() // len(self.noise), by_context)
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
         """The natural logarithm of the normalised probability of each trigram's first symbol."""
+        pairs = rows[:, 1].astype(np.int64) << 32 | rows[:, 2]
+        _, firsts, pair = np.unique(pairs, return_index=True, return_inverse=True)
         results = []
         for batch in np.array_split(rows, len(rows) // _BATCH_TOKENS + 1):
-            symbol, previous, earlier = batch.T
+            symbol = batch[:, 0] % len(self.noise)
             predicted = self._context_vectors(batch[:, 1:]) @ self._mixing
             scores = np.einsum("ij,ij->i", predicted, self._outputs.take(symbol, axis=0))
-            results.append(scores + self._bias[symbol] - self._log_totals[previous, earlier])
-        return np.concatenate(results, dtype=float)
+            results.append(scores + self._bias[symbol])
+        distinct = np.array_split(rows[firsts, 1:], len(firsts) // _BATCH_TOKENS + 1)
+        totals = np.concatenate([self._log_totals(contexts) for contexts in distinct])
+        return np.concatenate(results, dtype=float) - totals[pair]
 
     def _context_vectors(self, contexts: np.ndarray) -> np.ndarray:
-        return self._inputs.take(contexts, axis=0).reshape(-1, 2 * self.dimensions)
-
-    @cached_property
-    def _log_totals(self) -> np.ndarray:
-        """The logarithm of the normaliser of every context of two symbols.
-
-        Each of the two adds its part to a score. The exponential of a sum is a product, so the
-        sums over all outcomes are a matrix product.
-        """
-
-        def factors(vectors: np.ndarray, bias: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-            parts = vectors @ self._outputs.T
-            parts += bias
-            parts -= (largest := parts.max(axis=1, keepdims=True))
-            return np.exp(parts, out=parts), largest
-
-        previous, earlier = (self._inputs @ half for half in np.split(self._mixing, 2))
-        far, far_scale = factors(earlier, 0.0)
-        totals = np.empty_like(far)
+        buckets, symbols = np.divmod(contexts, len(self.noise))
+        vectors = self._inputs.take(symbols, axis=0) + self._hashed.take(buckets, axis=0)
+        return vectors.reshape(-1, 2 * self.dimensions)
+
+    def _log_totals(self, contexts: np.ndarray) -> np.ndarray:
+        """The logarithm of each context's normaliser, a sum over all symbols."""
+        predicted = self._context_vectors(contexts) @ self._mixing
+        predicted = np.pad(predicted, [(0, 0), (0, 1)], constant_values=1)
+        outputs, ones = np.vstack([self._outputs.T, self._bias]).copy(), np.ones_like(self._bias)
+        totals = np.empty(len(contexts))
         for start in range(0, len(totals), _CONTEXTS_AT_ONCE):
             some = slice(start, start + _CONTEXTS_AT_ONCE)
-            near, near_scale = factors(previous[some], self._bias)
-            totals[some] = np.log(near @ far.T) + near_scale + far_scale.T
+            scores = predicted[some] @ outputs
+            scores -= (largest := scores.max(axis=1))[:, None]
+            totals[some] = np.log(np.exp(scores, out=scores) @ ones) + largest
         return totals
 
+    def _move_buckets(self, buckets: np.ndarray, by_context: np.ndarray) -> None:
+        """An AdaGrad step for only those buckets that occur."""
+        moved, row = np.unique(buckets[buckets > 0], return_inverse=True)
+        gradient = np.zeros((len(moved), self.dimensions), np.float32)
+        _add_rows(gradient, row, by_context[buckets > 0])
+        self._hashed_squares[moved] = squares = self._hashed_squares[moved] + gradient**2
+        self._hashed[moved] += _LEARNING_RATE * gradient / np.sqrt(squares)
+
     def _gradient(
         self, targets: np.ndarray, contexts: np.ndarray, drawn: np.ndarray, offset: np.ndarray
-    ) -> np.ndarray:
-        """Of the log-likelihood of telling ``targets`` from the ``drawn`` noise."""
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Of the log-likelihood of telling ``targets`` from the ``drawn`` noise.
+
+        It is taken by the weights other than the buckets', and by each context token's vector.
+        """
         context_vectors = self._context_vectors(contexts)
         predicted = context_vectors @ self._mixing
         real, fake = self._outputs.take(targets, axis=0), self._outputs[drawn]
         pull = _sigmoid(-np.einsum("ij,ij->i", predicted, real) - offset[targets])[:, None]
         push = _sigmoid(predicted @ fake.T + offset[drawn])
         by_predicted = pull * real - push @ fake
+        by_context = (by_predicted @ self._mixing.T).reshape(-1, self.dimensions)
 
         inputs, outputs = np.zeros_like(self._inputs), np.zeros_like(self._outputs)
         bias = np.zeros_like(self._bias)[:, None]
-        _add_rows(inputs, contexts.ravel(), by_predicted @ self._mixing.T)
+        _add_rows(inputs, contexts.ravel() % len(self.noise), by_context)
         _add_rows(outputs, targets, pull * predicted)
         _add_rows(outputs, drawn, -push.T @ predicted)
         _add_rows(bias, targets, pull)
         _add_rows(bias, drawn, -push.sum(axis=0))
-        return np.concatenate([inputs, outputs, context_vectors.T @ by_predicted, bias], axis=None)
+        mixing = context_vectors.T @ by_predicted
+        return np.concatenate([inputs, outputs, mixing, bias], axis=None), by_context
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:

@@ -51,6 +51,20 @@ def test_the_model_learns_word_order(spark, model):
     assert jumbled.score < jumbled.base_score
 
 
+def test_words_outside_the_shortlist_are_told_apart_despite_equal_endings(spark):
+    dice = random.Random(1)
+    pairs = ["eating food", "reading books", "food", "books", "cook baking", "study writing"]
+    pairs, weights = [*pairs, "cook", "study"], [2, 2, 8, 8, 8, 1, 2, 9]
+    texts = [" so ".join(dice.choices(pairs, weights, k=200)) for _ in range(2000)]
+    model = CorpusModel(documents(spark, texts), ScoringSettings(shortlist=5))
+    probes = ["eating food so reading books", "eating books so reading food"]
+    probes += ["cook baking so study writing so", "cook writing so study baking so"]
+    rows = by_id(model.score(documents(spark, [f"food so {probe}" for probe in probes])))
+    for fluent, swapped in (rows[:2], rows[2:]):
+        assert fluent.base_score == pytest.approx(swapped.base_score)
+        assert fluent.score > swapped.score + 1
+
+
 def test_an_untrained_network_gives_the_base_score(spark):
     docs = documents(spark, [prose(seed, 200) for seed in range(5)])
     untrained = CorpusModel(docs.where("doc_id > 0"), ScoringSettings(shortlist=20, averagings=0))
