@@ -40,7 +40,7 @@ class ShardedTable:
                     size += len(batch)
                 keys, *values = (column.to_numpy() for column in pa.concat_batches(held).columns)
                 entries = _summed(mix(keys), values, entry)
-                yield _bundles(entries, entries["key"], shards)
+                yield sorted_bundles(entries, entries["key"], shards)
 
         def match(asked: pa.Table, posted: pa.Table) -> pa.Table:
             entries = np.frombuffer(b"".join(posted["payload"].to_pylist()), entry)
@@ -63,7 +63,7 @@ def request_bundles(keys: np.ndarray, shards: int) -> pa.RecordBatch:
     keys = mix(keys)
     keys.sort()
     keys = keys[run_starts(keys)]
-    return _bundles(keys, keys, shards)
+    return sorted_bundles(keys, keys, shards)
 
 
 def finder(answers: list[bytes], entry: np.dtype) -> Find:
@@ -82,7 +82,7 @@ def _summed(keys: np.ndarray, columns: list[np.ndarray], entry: np.dtype) -> np.
     return entries
 
 
-def _bundles(items: np.ndarray, sorted_keys: np.ndarray, shards: int) -> pa.RecordBatch:
+def sorted_bundles(items: np.ndarray, sorted_keys: np.ndarray, shards: int) -> pa.RecordBatch:
     firsts = np.arange(shards, dtype=np.uint64) * ((2**64 - 1) // shards)
     bounds = np.append(np.searchsorted(sorted_keys, firsts), len(items))
     bundles = {"shard": np.arange(shards, dtype=np.int32), "payload": binaries(items, bounds)}

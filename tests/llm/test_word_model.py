@@ -5,8 +5,10 @@ from statistics import fmean
 
 import pytest
 
+from playtally.llm.gram_passes import PassSizes
 from playtally.llm.word_model import WordModel
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, prose, with_clashes, words_of
+from tests.workload import rows_moved
 
 ORDER = 5
 TRAINING = [*(edited(prose(seed % 23, 40), 4, seed % 31) for seed in range(70)), "one", None]
@@ -59,3 +61,25 @@ def test_perplexities_equal_the_textbook_recursion_and_follow_word_order(spark):
     assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
     assert rows[1].perplexity > 10 * rows[0].perplexity
     assert {(row.block, row.shard, row["a.b"]) for row in rows} == {("clash",) * 3}
+
+
+def test_passes_and_crowded_contexts_change_no_perplexity(spark):
+    training = [*TRAINING, *(f"a b c d e {prose(seed, 3)}" for seed in range(40))]
+    vocabulary = {"", *(word for text in training for word in words_of(text))}
+    of_word = textbook_model(map(words_of, training), len(vocabulary) + 1)
+    # The reversed text is made up for the test.
+    texts = [*training[::5], None, "a b c d e a b", " ".join(words_of(training[0])[::-1])]
+    sizes = PassSizes(crowded_tokens=12, pass_tokens=1000, max_passes=3)
+    model = WordModel(documents(spark, training), ORDER, sizes)
+    expected = [math.exp(-fmean(map(of_word, grams_of(words_of(text))))) for text in texts]
+    rows = by_id(model.perplexities(documents(spark, texts)))
+    assert [row.perplexity for row in rows] == pytest.approx(expected, rel=1e-5)
+
+
+def test_training_shuffles_fewer_rows_than_it_has_words(spark, tmp_path):
+    dice = random.Random(1)
+    # Word salad, made up for the test: nearly all of its long n-grams are distinct.
+    salad = [" ".join(f"w{dice.randrange(50)}" for _ in range(1000)) for _ in range(100)]
+    with rows_moved(spark, tmp_path / "log") as moved:
+        WordModel(documents(spark, salad), ORDER)
+    assert moved["shuffled"] < 100 * 1000 / 4
