@@ -6,11 +6,12 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.session import HOT_KEY_ROWS, shuffle_partitions, tuning
+from playtally.session import HOT_KEY_ROWS, TASK_INPUT_BYTES, shuffle_partitions, tuning
 
 _SAMPLES_PER_HOT_KEY = 20
 _MAX_SALTS = 4096
 _SALTS_PER_TASK = 4
+_MAX_TASKS = 100_000
 
 
 def _planned_bytes(plan: JavaObject) -> int:
@@ -30,6 +31,19 @@ def known_input_bytes(rows: DataFrame) -> int:
     return size if size < unknown else 0
 
 
+def deal(rows: DataFrame, *by: str, source: DataFrame | None = None) -> DataFrame:
+    """Shuffle ``rows`` by key into tasks whose number follows the input, or that of ``source``.
+
+    Spark sizes tasks by their compressed bytes and never makes more than the session's number of
+    them. Neither suits rows that multiply after the shuffle. Small inputs are left to Spark.
+    """
+    spark = rows.sparkSession
+    tasks = known_input_bytes(source or rows) // tuning(spark, TASK_INPUT_BYTES)
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*by)
+    return rows.repartition(min(tasks, _MAX_TASKS), *by)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the planner's size for ``table`` is within the session's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playtally.config import ChartSpec
 from playtally.functions.time import floor_to
 from playtally.operators.grouping import aggregate, ordered
-from playtally.operators.joins import HotKeys, fits_broadcast, lookup
+from playtally.operators.joins import HotKeys, deal, fits_broadcast, lookup
 
 SONG = ("song_id",)
 RANGE = ("first_window", "last_window")
@@ -84,7 +84,7 @@ def flatten(
     A key's totals change only where one of its tallies begins or ends, so the cost does not
     depend on how many windows overlap. Pass ``clipped`` if labelled tallies have been shortened.
     """
-    edges = merged.repartition(*by).selectExpr("*", "explode(array(1, -1)) AS sign")
+    edges = deal(merged, *by).selectExpr("*", "explode(array(1, -1)) AS sign")
     edges = edges.selectExpr(
         "*", f"if(sign = 1, first_window, last_window + {spec.slide_ms}) AS edge"
     )

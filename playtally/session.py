@@ -25,10 +25,13 @@ RECOMMENDED_SETTINGS = {
 
 # The library's own session settings. They change how work is done, never a result.
 HOT_KEY_ROWS = "spark.playtally.hotKeyRows"
+TASK_INPUT_BYTES = "spark.playtally.taskInputBytes"
 
 _TUNING_DEFAULTS = {
     # A key with fewer rows is no burden to one task, whatever its share.
     HOT_KEY_ROWS: 20_000,
+    # Parquet grows some tens of times in a task that spells its rows out and sorts them.
+    TASK_INPUT_BYTES: 3 * 1024 * 1024,
 }
 
 

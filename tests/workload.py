@@ -11,7 +11,10 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def rows_moved(spark: SparkSession, log_dir: Path) -> Iterator[Counter]:
-    """A counter that, after the block, has the rows its tasks ``read`` and ``shuffled``."""
+    """A counter that, after the block, has the rows its tasks ``read`` and ``shuffled``.
+
+    It also has their ``shuffled_bytes``, and the number of tasks of the ``widest`` stage.
+    """
     log_dir.mkdir(parents=True)
     jvm, context = spark._jvm, spark._jsc.sc()
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -36,3 +39,5 @@ def rows_moved(spark: SparkSession, log_dir: Path) -> Iterator[Counter]:
         if metrics := json.loads(line).get("Task Metrics"):
             moved["read"] += metrics["Input Metrics"]["Records Read"]
             moved["shuffled"] += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            moved["shuffled_bytes"] += metrics["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+            moved["widest"] = max(moved["widest"], json.loads(line)["Task Info"]["Index"] + 1)
