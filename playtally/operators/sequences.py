@@ -7,7 +7,7 @@ from playtally.functions.time import floor_to
 from playtally.operators.audience import attributed
 from playtally.operators.graph import page_rank
 from playtally.operators.grouping import aggregate, top_k
-from playtally.operators.joins import HotKeys
+from playtally.operators.joins import HotKeys, deal
 from playtally.operators.ordering import Chunks
 from playtally.operators.windows import countable
 from playtally.sources.scratch import materialize
@@ -51,7 +51,7 @@ def join_fragments(fragments: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
     Gives one row per session and song, with the session's bounds, so the result can be merged
     with later fragments in turn.
     """
-    salted = _salted_fragments(fragments, gap_ms)
+    salted = deal(_salted_fragments(fragments, gap_ms), "user_id", "salt", source=fragments)
     timeline = "PARTITION BY user_id, salt ORDER BY first_ms, last_ms"
     reached = f"max(last_ms) OVER ({timeline} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     in_sessions = salted.selectExpr(

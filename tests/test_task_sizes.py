@@ -26,3 +26,8 @@ def check_tasks(spark, tiny_dir, tmp_path):
 
 def test_gains_are_swept_in_tasks_that_follow_the_input(check_tasks):
     check_tasks("trending_songs")
+
+
+def test_sessions_are_joined_in_tasks_that_follow_the_micro_batch(check_tasks):
+    # Spark sizes a micro-batch by the columns that its job reads.
+    check_tasks("stream_listening_sessions", part_read=0.45)
