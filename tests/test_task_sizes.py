@@ -31,3 +31,7 @@ def test_gains_are_swept_in_tasks_that_follow_the_input(check_tasks):
 def test_sessions_are_joined_in_tasks_that_follow_the_micro_batch(check_tasks):
     # Spark sizes a micro-batch by the columns that its job reads.
     check_tasks("stream_listening_sessions", part_read=0.45)
+
+
+def test_rolling_days_are_swept_in_tasks_that_follow_the_input(check_tasks):
+    check_tasks("rolling_day_chart")
