@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from playtally.config import HOURLY, ChartSpec
 from playtally.models.fitting import vector
+from playtally.models.taste_vectors import AXES, taste_vectors
 from playtally.operators.audience import PAIR, attributed
 from playtally.operators.charts import window_charts
 from playtally.operators.grouping import aggregate, top_k
@@ -19,9 +20,6 @@ from playtally.sources.scratch import materialize
 
 SEGMENTS = 8
 
-# The columns of a taste vector, and how often the vectors are averaged over shared songs.
-_AXES = tuple(f"x{axis}" for axis in range(16))
-_SMOOTHING_STEPS = 3
 _LISTENERS_PER_TASK = 2500
 _PAGE = 1024
 
@@ -31,35 +29,6 @@ def listened_pairs(plays: DataFrame) -> DataFrame:
     return materialize(attributed(plays).select(*PAIR).distinct(), "pairs")
 
 
-def _taste_vectors(pairs: DataFrame) -> DataFrame:
-    """A unit vector per listener that lies close to those of listeners with similar songs.
-
-    This is power iteration (Lin and Cohen, "Power Iteration Clustering", 2010) from several
-    pseudo-random starts at once: songs take the mean of their listeners, then listeners the sum
-    of their songs. Differences within a community even out long before those between communities.
-    Each step passes over the pairs, and no two listeners are ever compared.
-    """
-    starts = (f"xxhash64({i}, user_id) / power(2, 63) AS {x}" for i, x in enumerate(_AXES))
-    heard = pairs.selectExpr("song_id", *starts)
-    length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in _AXES)}), 1e-12D) AS length"
-    heavy_listeners, hit_songs = HotKeys(pairs, "user_id"), HotKeys(pairs, "song_id")
-    for step in range(_SMOOTHING_STEPS):
-        songs = aggregate(heard, ["song_id"], *(f"float(avg({x})) AS {x}" for x in _AXES))
-        sums = aggregate(
-            lookup(pairs, materialize(songs, "song-vectors"), "song_id", "user_id", hot=hit_songs),
-            ["user_id"],
-            "count(*) AS song_count",
-            *(f"sum({x}) AS {x}" for x in _AXES),
-        )
-        unit = sums.selectExpr("*", length).selectExpr(
-            "user_id", "song_count", *(f"float({x} / length) AS {x}" for x in _AXES)
-        )
-        listeners = materialize(unit, "taste-vectors")
-        if step + 1 < _SMOOTHING_STEPS:
-            heard = lookup(pairs, listeners, "user_id", "song_id", hot=heavy_listeners)
-    return listeners
-
-
 def _clustered(vectors: DataFrame, clusters: int) -> DataFrame:
     """Add ``prediction``, one of at most ``clusters`` numbers."""
     listeners, tasks = vectors.count(), shuffle_partitions(vectors.sparkSession)
@@ -67,7 +36,7 @@ def _clustered(vectors: DataFrame, clusters: int) -> DataFrame:
         return vectors.withColumn("prediction", F.lit(0))
     # K-means picks its starts by position, so a fixed layout is what makes it repeatable.
     laid_out = vectors.repartition(min(listeners // _LISTENERS_PER_TASK + 1, tasks), "user_id")
-    points = laid_out.sortWithinPartitions("user_id").select("user_id", "song_count", vector(_AXES))
+    points = laid_out.sortWithinPartitions("user_id").select("user_id", "song_count", vector(AXES))
     # Spark's block solver fails if there are fewer distinct points than clusters.
     model = KMeans(k=clusters, seed=1, maxIter=10, tol=0.01, solver="row").fit(points)
     return model.transform(points)
@@ -78,7 +47,7 @@ def taste_segments(pairs: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     Where there are fewer tastes than segments, the largest are split by a hash of ``user_id``.
     """
-    clustered = _clustered(_taste_vectors(pairs), segments)
+    clustered = _clustered(taste_vectors(pairs), segments)
     sizes = dict(clustered.groupBy("prediction").count().collect())
     parts = [int(cluster in sizes) for cluster in range(segments)]
     while sizes and sum(parts) < segments:
