@@ -7,7 +7,7 @@ from playtally.config import HOUR_MS, HOURLY, ChartSpec
 from playtally.functions.time import floor_to, utc_date
 from playtally.operators.graph import linked_groups
 from playtally.operators.grouping import aggregate, top_k
-from playtally.operators.joins import lookup
+from playtally.operators.joins import HotKeys, deal, lookup
 from playtally.operators.ordering import Chunks, with_preceding
 from playtally.operators.windows import countable, counts_of, flatten, merge_tallies, per_window
 from playtally.sources.scratch import materialize
@@ -70,14 +70,11 @@ def similar_audiences(plays: DataFrame, hits: int = HOURLY.k, k: int = 10) -> Da
     songs = materialize(songs, "audiences")
     top = F.broadcast(top_k(songs, hits).selectExpr("song_id", "rank AS hit", "audience"))
     fans = aggregate(pairs.join(top, "song_id"), ["user_id"], "collect_list(hit) AS hits")
-    together = lookup(pairs, materialize(fans, "fans"), "user_id", "song_id").selectExpr(
-        "song_id AS other_song_id", "explode(hits) AS hit"
-    )
-    shared = aggregate(together, ["hit", "other_song_id"], "count(*) AS shared_listeners")
-    others = songs.selectExpr("song_id AS other_song_id", "audience AS other_audience")
+    heard = lookup(pairs, materialize(fans, "fans"), "user_id", "song_id")
+    shared = _shared_listeners(heard, songs, HotKeys(pairs, "song_id"), plays)
     similarity = "shared_listeners / (audience + other_audience - shared_listeners) AS similarity"
     scored = (
-        shared.join(others, "other_song_id")
+        shared.withColumnsRenamed({"song_id": "other_song_id", "audience": "other_audience"})
         .join(top, "hit")
         .where("song_id != other_song_id")
         .selectExpr("song_id", "other_song_id", "shared_listeners", similarity)
@@ -87,6 +84,23 @@ def similar_audiences(plays: DataFrame, hits: int = HOURLY.k, k: int = 10) -> Da
     )
 
 
+def _shared_listeners(
+    heard: DataFrame, songs: DataFrame, hot: HotKeys, plays: DataFrame
+) -> DataFrame:
+    """Per song and ``hit``, the ``shared_listeners`` and the song's ``audience``.
+
+    A listener's ``hits`` are spelled out only after the shuffle by song, so a task counts for its
+    own songs alone. The few hot songs are counted before it.
+    """
+    of_hot = heard.where(hot.matches).selectExpr("song_id", "explode(hits) AS hit")
+    counted = aggregate(of_hot, ["song_id", "array(hit) AS hits"], "count(*) AS listeners")
+    single = heard.where(~hot.matches).selectExpr("song_id", "hits", "1L AS listeners")
+    together = deal(single.unionByName(counted), "song_id", source=plays)
+    audiences = deal(songs.select("song_id", "audience"), "song_id", source=plays)
+    spelled = together.join(audiences, "song_id").selectExpr("*", "explode(hits) AS hit")
+    return aggregate(spelled, ["song_id", "audience", "hit"], "sum(listeners) AS shared_listeners")
+
+
 def loop_rings(plays: DataFrame, min_plays: int = 10) -> DataFrame:
     """Groups of listeners tied by songs that they played ``min_plays`` times in a clock hour."""
     hourly = aggregate(

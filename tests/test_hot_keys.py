@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from playtally.operators import joins
+from playtally.operators.audience import similar_audiences
 from playtally.operators.graph import components, linked_groups, page_rank
 from playtally.operators.ordering import Chunks, with_preceding
 from playtally.session import HOT_KEY_ROWS, overridden
@@ -85,6 +86,14 @@ def test_a_key_is_hot_only_with_both_many_rows_and_a_large_share(spark):
     assert hot_keys(3_000_000) == [(-1,)]
 
 
+def test_hot_songs_have_the_same_similar_audiences(spark):
+    song = "string(if(id % 3 = 0, -1, pmod(hash(id), 60))) AS song_id"
+    plays = spark.range(2000).selectExpr("string(id DIV 5) AS user_id", song)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "1"}):
+        spread = tuples(similar_audiences(plays, hits=5))
+    assert len(spread) == 50 and spread == tuples(similar_audiences(plays, hits=5))
+
+
 def test_only_small_tables_are_broadcast(spark, skewed):
     assert joins.fits_broadcast(skewed)
     assert not joins.fits_broadcast(spark.range(10**9))

@@ -35,3 +35,7 @@ def test_sessions_are_joined_in_tasks_that_follow_the_micro_batch(check_tasks):
 
 def test_rolling_days_are_swept_in_tasks_that_follow_the_input(check_tasks):
     check_tasks("rolling_day_chart")
+
+
+def test_shared_listeners_are_counted_in_tasks_that_follow_the_input(check_tasks):
+    check_tasks("fans_also_played")
