@@ -51,3 +51,7 @@ def test_vectors_equal_the_matrix_form_with_a_hot_song_and_listener(spark):
 
 def test_recommendations_shuffle_few_bytes_per_pair(bytes_per_pair):
     assert bytes_per_pair("recommend_songs") < 400
+
+
+def test_segment_charts_shuffle_few_bytes_per_pair(bytes_per_pair):
+    assert bytes_per_pair("taste_segment_charts") < 420
