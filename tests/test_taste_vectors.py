@@ -55,3 +55,7 @@ def test_recommendations_shuffle_few_bytes_per_pair(bytes_per_pair):
 
 def test_segment_charts_shuffle_few_bytes_per_pair(bytes_per_pair):
     assert bytes_per_pair("taste_segment_charts") < 420
+
+
+def test_segments_shuffle_few_bytes_per_pair(bytes_per_pair):
+    assert bytes_per_pair("listener_taste_segments") < 300
