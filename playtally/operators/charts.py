@@ -8,7 +8,7 @@ from playtally.config import HOURLY, ChartSpec
 from playtally.functions.report import report_text
 from playtally.operators.grouping import aggregate, top_k
 from playtally.operators.pruning import EntryBars
-from playtally.operators.windows import flatten, labelled_tally, merge_tallies, per_window
+from playtally.operators.windows import labelled_tally, per_window, spans_of
 
 ENTRY_COLUMNS = ("song_id", "song_name", "artist", "play_count")
 CHART_COLUMNS = ("window_start_ms", "window_end_ms", "rank", *ENTRY_COLUMNS)
@@ -34,7 +34,7 @@ def window_charts(
     """
     key = [*per, item]
     bars = EntryBars(tallies, spec, per, item, score)
-    spans = flatten(merge_tallies(tallies, key), spec, key, clipped)
+    spans = spans_of(tallies, spec, key, clipped)
     counts = per_window(bars.contending(spans.where(f"{score} > 0")), spec)
     return top_k(counts, spec.k, [*per, "window_start_ms"], f"{score} DESC, {item}")
 

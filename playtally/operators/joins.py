@@ -1,17 +1,21 @@
 """Size checks, salting, and looking up rows by a key that may be hot."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.grouping import aggregate
 from playtally.session import HOT_KEY_ROWS, TASK_INPUT_BYTES, shuffle_partitions, tuning
 
 _SAMPLES_PER_HOT_KEY = 20
 _MAX_SALTS = 4096
 _SALTS_PER_TASK = 4
 _MAX_TASKS = 100_000
+# A task that only adds rows up can take several times the input of one that multiplies them.
+_SHARES_PER_SUMMING_TASK = 4
 
 
 def _planned_bytes(plan: JavaObject) -> int:
@@ -37,11 +41,31 @@ def deal(rows: DataFrame, *by: str, source: DataFrame | None = None) -> DataFram
     Spark sizes tasks by their compressed bytes and never makes more than the session's number of
     them. Neither suits rows that multiply after the shuffle. Small inputs are left to Spark.
     """
+    tasks = _tasks_for(source or rows)
+    return rows.repartition(tasks, *by) if tasks else rows.repartition(*by)
+
+
+def combine(rows: DataFrame, by: Sequence[str], within: Sequence[str], *results: str) -> DataFrame:
+    """Aggregate by ``by`` and ``within``, leaving a large input as :func:`deal` would for ``by``.
+
+    This is for groups that are nearly as many as the rows, which a plain aggregate would hold in
+    a few tasks. ``results`` must also apply to their own output, as a sum or a maximum does.
+    """
+    keys, tasks = [*by, *within], _tasks_for(rows)
+    if not tasks:
+        return aggregate(rows, keys, *results)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    # Rows of different splits are first added up apart, so that no task gets all of a hot group.
+    marked = rows.withColumn("split", F.spark_partition_id())
+    spread = marked.repartition(max(tasks // _SHARES_PER_SUMMING_TASK, cores), *keys, "split")
+    return aggregate(deal(aggregate(spread, [*keys, "split"], *results), *by), keys, *results)
+
+
+def _tasks_for(rows: DataFrame) -> int | None:
+    """How many tasks the input of ``rows`` calls for, if that is more than there are cores."""
     spark = rows.sparkSession
-    tasks = known_input_bytes(source or rows) // tuning(spark, TASK_INPUT_BYTES)
-    if tasks <= spark.sparkContext.defaultParallelism:
-        return rows.repartition(*by)
-    return rows.repartition(min(tasks, _MAX_TASKS), *by)
+    tasks = known_input_bytes(rows) // tuning(spark, TASK_INPUT_BYTES)
+    return min(tasks, _MAX_TASKS) if tasks > spark.sparkContext.defaultParallelism else None
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -6,8 +6,8 @@ carry a ``label``; where tallies overlap the greatest label wins. A play is a ta
 a relay's report, a saved count or what is left of a late play, which lets one set of operators
 serve them all:
 
-1. :func:`merge_tallies` adds up tallies of the same range. Spark does most of that before the
-   shuffle, and afterwards even the hottest song has only a few rows per slide.
+1. :func:`merge_tallies` adds up tallies of the same range. Afterwards even the hottest song has
+   only a few rows per slide.
 2. :func:`flatten` sweeps over each song's tallies and leaves ranges that do not overlap.
 3. :func:`per_window` spells the ranges out, with no further shuffle.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from playtally.config import ChartSpec
 from playtally.functions.time import floor_to
 from playtally.operators.grouping import aggregate, ordered
-from playtally.operators.joins import HotKeys, deal, fits_broadcast, lookup
+from playtally.operators.joins import HotKeys, combine, deal, fits_broadcast, lookup
 
 SONG = ("song_id",)
 RANGE = ("first_window", "last_window")
@@ -57,12 +57,16 @@ def _measures(tallies: DataFrame, by: Sequence[str]) -> list[str]:
     return [name for name in tallies.columns if name not in (*by, *RANGE, "label")]
 
 
-def merge_tallies(tallies: DataFrame, by: Sequence[str] = SONG) -> DataFrame:
-    """One tally per key and range. Every column but the keys and the label is summed."""
+def _merged_columns(tallies: DataFrame, by: Sequence[str]) -> list[str]:
     results = [f"sum({name}) AS {name}" for name in _measures(tallies, by)]
     if "label" in tallies.columns:
         results.append("max(label) AS label")
-    return aggregate(tallies, [*by, *RANGE], *results)
+    return results
+
+
+def merge_tallies(tallies: DataFrame, by: Sequence[str] = SONG) -> DataFrame:
+    """One tally per key and range. Every column but the keys and the label is summed."""
+    return aggregate(tallies, [*by, *RANGE], *_merged_columns(tallies, by))
 
 
 def clip(
@@ -113,6 +117,13 @@ def flatten(
     )
 
 
+def spans_of(
+    tallies: DataFrame, spec: ChartSpec, by: Sequence[str] = SONG, clipped: bool = False
+) -> DataFrame:
+    """Merge and flatten tallies, both in tasks whose number follows the input."""
+    return flatten(combine(tallies, by, RANGE, *_merged_columns(tallies, by)), spec, by, clipped)
+
+
 def per_window(ranges: DataFrame, spec: ChartSpec) -> DataFrame:
     """One row for each window of each range, with its bounds and any label as plain columns."""
     kept = [name for name in ranges.columns if name not in (*RANGE, "label")]
@@ -133,7 +144,7 @@ def window_counts(
     tallies: DataFrame, spec: ChartSpec, by: Sequence[str] = SONG, clipped: bool = False
 ) -> DataFrame:
     """The totals of every key in every window that one of its tallies reaches."""
-    return per_window(flatten(merge_tallies(tallies, by), spec, by, clipped), spec)
+    return per_window(spans_of(tallies, spec, by, clipped), spec)
 
 
 def songs_per_window(tallies: DataFrame, spec: ChartSpec) -> DataFrame:

@@ -1,10 +1,15 @@
 """Steps that hold many rows get more tasks as the input grows, and give the same results."""
 
+import re
+
 import pytest
 
+from playtally.config import HOURLY
+from playtally.operators.charts import song_charts
 from playtally.operators.joins import input_bytes
 from playtally.plans import named_queries
 from playtally.session import TASK_INPUT_BYTES, overridden
+from playtally.sources.scratch import materialize
 from playtally.sources.tables import read_table
 from tests.rows import tuples
 from tests.workload import rows_moved
@@ -39,3 +44,19 @@ def test_rolling_days_are_swept_in_tasks_that_follow_the_input(check_tasks):
 
 def test_shared_listeners_are_counted_in_tasks_that_follow_the_input(check_tasks):
     check_tasks("fans_also_played")
+
+
+def test_tallies_are_merged_in_tasks_that_follow_the_input(spark, capsys):
+    plays = spark.range(0, 2000, 1, 4).selectExpr(
+        *("id AS seq", "string(nullif(id % 9, 0)) AS song_id", "id % 31 * 100000 AS ts_ms"),
+        *("string(id) AS song_name", "string(nullif(id % 4, 0)) AS artist"),
+    )
+    plays = materialize(plays.union(plays), "plays")
+    tasks = spark.sparkContext.defaultParallelism + 2
+    with overridden(spark, {TASK_INPUT_BYTES: str(input_bytes(plays) // (4 * tasks))}):
+        charts = song_charts(plays)
+    charts.explain()
+    by_song = r"Exchange hashpartitioning\(song_id.*, (\d+)\), (\w+)"
+    widths, origins = zip(*re.findall(by_song, capsys.readouterr().out))
+    assert set(origins) == {"REPARTITION_BY_NUM"} and min(map(int, widths)) >= tasks
+    assert tuples(charts) == tuples(song_charts(plays))
