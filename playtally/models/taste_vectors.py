@@ -6,10 +6,12 @@ their songs. Differences within a community even out long before those between c
 step passes over the pairs, and no two listeners are ever compared.
 
 The pairs are dealt into blocks once by listener and once by song. After that only sums move, one
-from each block for each song or listener that it reaches.
+from each block for each song or listener that it reaches. Both travel in compressed *bundles*,
+which are far smaller than their rows and leave Spark next to nothing to sort or spill.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import partial
 from math import ceil
 
 import numpy as np
@@ -28,83 +30,174 @@ AXES = tuple(f"x{axis}" for axis in range(16))
 _Scale = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _SMOOTHING_STEPS = 3
-_PAIRS_PER_BLOCK = 1_500_000
+_PAIRS_PER_BLOCK = 3_000_000
 _MIN_BLOCKS = 12
 _LEAST_LENGTH = 1e-12
 
+_BUNDLES = "block INT, payload BINARY"
+_BUNDLED_BYTES = 32 * 1024 * 1024
+# Each byte of a sum's floats has a column, since the one with the exponent compresses well.
+_BYTES = [f"byte{place}" for place in range(4)]
+_EVERY_BLOCK = -1
+
 
 def taste_vectors(pairs: DataFrame) -> DataFrame:
     """``user_id, song_count`` and a unit vector in ``AXES``, from stored, distinct pairs."""
+    ship_library(pairs.sparkSession)
     blocks = max(ceil(pairs.count() / _PAIRS_PER_BLOCK), _MIN_BLOCKS)
-    to_songs = _Links(pairs, "user_id", "song_id", blocks)
-    to_listeners = _Links(pairs, "song_id", "user_id", blocks)
+    listeners, songs = _Side(pairs, "user_id", blocks), _Side(pairs, "song_id", blocks)
+    to_songs, to_listeners = _Links(pairs, listeners, songs), _Links(pairs, songs, listeners)
     starts = [f"xxhash64({i}, user_id) / power(2, 63)" for i in range(len(AXES))]
     sums = to_listeners.carry(to_listeners.own_sums(starts), _mean)
     for _ in range(_SMOOTHING_STEPS - 1):
         sums = to_listeners.carry(to_songs.carry(sums, _unit), _mean)
-    totals = aggregate(
-        sums.repartition(blocks, "user_id"),
-        ["user_id"],
-        "coalesce(sum(terms), 0) AS song_count",
-        *(f"sum(total[{i}]) AS {x}" for i, x in enumerate(AXES)),
-    )
-    length = f"greatest(sqrt({' + '.join(f'{x} * {x}' for x in AXES)}), {_LEAST_LENGTH}D) AS length"
-    unit = totals.selectExpr("*", length).selectExpr(
-        "user_id", "song_count", *(f"float({x} / length) AS {x}" for x in AXES)
-    )
-    return materialize(unit, "taste-vectors")
 
+    def finish(block: tuple, parts: pa.Table) -> pa.Table:
+        keys, totals, terms = _added_up(parts)
+        unit = _unit(totals, terms).astype(np.float32)
+        columns = [pa.repeat(block[0], len(keys)), keys, terms, *unit]
+        return pa.table(columns, ["block", "user_id", "song_count", *AXES])
 
-class _Links:
-    """The pairs in blocks by ``source``. Those of a hot source are spread over all blocks."""
+    schema = f"block INT, {listeners.field}, song_count BIGINT, {' FLOAT, '.join(AXES)} FLOAT"
+    vectors = sums.groupBy("block").applyInArrow(finish, schema)
+    at_home = vectors.where(F.col("block") == listeners.home).drop("block")
+    return materialize(at_home, "taste-vectors")
+
+
+class _Side:
+    """The listeners or the songs. Each has a ``home`` block, but a hot one is spread over all."""
+
+    def __init__(self, pairs: DataFrame, key: str, blocks: int) -> None:
+        self.key, self.blocks, self.field = key, blocks, pairs.select(key).schema.toDDL()
+        self.home = F.pmod(F.hash(key), F.lit(blocks))
+        self._hot = HotKeys(pairs, key).matches
+
+    def block(self, if_hot: Column | int = _EVERY_BLOCK) -> Column:
+        return F.when(self._hot, if_hot).otherwise(self.home)
 
-    def __init__(self, pairs: DataFrame, source: str, target: str, blocks: int) -> None:
-        ship_library(pairs.sparkSession)
-        self._source, self._target, self._blocks = source, target, blocks
-        self._hot = HotKeys(pairs, source).matches
-        block = F.when(self._hot, self._home(target)).otherwise(self._home(source))
-        self._pairs = self._dealt(pairs.select(source, target, block.alias("block")))
 
-    def _dealt(self, rows: DataFrame) -> DataFrame:
-        return rows.repartitionById(self._blocks, "block")
+class _Links:
+    """The pairs in blocks by ``source``, each with the block that its target's sums go to."""
+
+    def __init__(self, pairs: DataFrame, source: _Side, target: _Side) -> None:
+        self._source, self._target, self._blocks = source, target, source.blocks
+        block, onward = source.block(target.home).alias("block"), target.block().alias("onward")
+        rows = pairs.select(source.key, target.key, block, onward)
+        self._pairs = self._dealt(rows.mapInArrow(partial(_pack_pairs, self._blocks), _BUNDLES))
 
-    def _home(self, key: str) -> Column:
-        return F.pmod(F.hash(key), F.lit(self._blocks))
+    def _dealt(self, bundles: DataFrame) -> DataFrame:
+        return bundles.repartitionById(self._blocks, "block")
 
     def own_sums(self, values: list[str]) -> DataFrame:
-        """Parts of each source's ``terms, total``, for a vector of expressions on its pairs."""
+        """Bundled parts of each source's sum, for a vector of expressions on its pairs."""
+        source, target = self._source, self._target
+        unpack = partial(_unpack_pairs, [source.key, target.key])
+        pairs = self._pairs.mapInArrow(unpack, f"{source.field}, {target.field}")
         total = f"array({', '.join(f'float(sum({value}))' for value in values)}) AS total"
-        return aggregate(self._pairs, ["block", self._source], "count(*) AS terms", total)
+        sums = aggregate(pairs, [source.key], "count(*) AS terms", total)
+        sums = sums.withColumn("block", source.block()).withColumnRenamed(source.key, "key")
+        return self._dealt(sums.mapInArrow(partial(_pack_sums, self._blocks), _BUNDLES))
 
     def carry(self, sums: DataFrame, scale: _Scale) -> DataFrame:
-        """From parts of each source's ``terms, total``, the parts of each target's."""
-        source, target = self._source, self._target
-
-        def across(pairs: pa.Table, parts: pa.Table) -> pa.Table:
-            owners = parts[source].combine_chunks().dictionary_encode()
-            owner = owners.indices.to_numpy().astype(np.intp)
-            values = pc.list_flatten(parts["total"]).to_numpy().reshape(-1, len(AXES))
-            totals = np.stack([np.bincount(owner, axis) for axis in values.T])
-            vectors = scale(totals, np.bincount(owner, parts["terms"].to_numpy()))
-            origin = pc.index_in(pairs[source], owners.dictionary).to_numpy().astype(np.intp)
-            reached = pairs[target].combine_chunks().dictionary_encode()
-            goal = reached.indices.to_numpy().astype(np.intp)
-            carried = np.empty((len(reached.dictionary), len(AXES)), np.float32)
+        """From bundled parts of each source's sum, those of each target's."""
+        source, target, blocks = self._source.key, self._target.key, self._blocks
+
+        def across(bundles: pa.Table, parts: pa.Table) -> pa.Table:
+            owners, totals, terms = _added_up(parts)
+            vectors = scale(totals, terms).astype(np.float32, order="C")
+            pairs = pa.concat_tables(_opened(bundles))
+            origin = pc.index_in(pairs[source], owners).to_numpy().astype(np.intp)
+            reached, goal = _numbered(pairs[target])
+            onward = np.empty(len(reached), np.int32)
+            onward[goal] = pairs["onward"].to_numpy()
+            del pairs, totals
+            pa.default_memory_pool().release_unused()
+            carried = np.empty((len(AXES), len(reached)), np.float32)
             for place, axis in enumerate(vectors):
-                carried[:, place] = np.bincount(goal, axis.astype(np.float32)[origin])
-            offsets = np.arange(0, carried.size + 1, len(AXES), np.int32)
-            total = pa.ListArray.from_arrays(offsets, carried.ravel())
-            return pa.table([reached.dictionary, np.bincount(goal), total], names)
-
-        names = [target, "terms", "total"]
-        schema = f"{self._pairs.select(target).schema.toDDL()}, terms BIGINT, total ARRAY<FLOAT>"
-        everywhere = F.sequence(F.lit(0), F.lit(self._blocks - 1))
-        homes = F.when(self._hot, everywhere).otherwise(F.array(self._home(source)))
-        parts = sums.select(F.col(source).alias(source), "terms", "total")
-        parts = self._dealt(parts.withColumn("block", F.explode(homes))).groupBy("block")
+                carried[place] = np.bincount(goal, axis[origin])
+            rows = partial(_sum_rows, reached, np.bincount(goal), carried.T)
+            return pa.table(_bundles(rows, onward, blocks))
+
         # Fresh aliases keep the pairs apart from those that the parts were made from.
-        pairs = self._pairs.toDF(*self._pairs.columns).groupBy("block")
-        return pairs.cogroup(parts).applyInArrow(across, schema)
+        pairs, parts = (side.toDF(*side.columns).groupBy("block") for side in (self._pairs, sums))
+        return self._dealt(pairs.cogroup(parts).applyInArrow(across, _BUNDLES))
+
+
+def _pack_pairs(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for pairs in _gathered(batches):
+        yield _bundles(pairs.drop_columns("block").take, pairs["block"].to_numpy(), blocks)
+
+
+def _unpack_pairs(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for bundles in batches:
+        for pairs in _opened(bundles):
+            yield from pairs.select(names).to_batches()
+
+
+def _pack_sums(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for sums in _gathered(batches):
+        totals = sums["total"].flatten().to_numpy().reshape(-1, len(AXES))
+        rows = partial(_sum_rows, sums["key"], sums["terms"].to_numpy(), totals)
+        yield _bundles(rows, sums["block"].to_numpy(), blocks)
+
+
+def _sum_rows(
+    keys: pa.Array, terms: np.ndarray, totals: np.ndarray, at: np.ndarray
+) -> pa.RecordBatch:
+    """The sums ``at`` some places, in the form in which they travel."""
+    planes = np.ascontiguousarray(totals[at]).view(np.uint8).reshape(-1, len(_BYTES)).T
+    columns = [pa.FixedSizeListArray.from_arrays(plane.copy(), len(AXES)) for plane in planes]
+    return pa.record_batch([keys.take(at), terms[at], *columns], ["key", "terms", *_BYTES])
+
+
+def _added_up(bundles: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct keys of bundled parts of sums, their totals by axis, and their terms."""
+    parts = list(_opened(bundles))
+    keys, owner = _numbered(pa.concat_tables(parts)["key"])
+    totals, terms = np.zeros((len(keys), len(AXES))), np.zeros(len(keys), np.int64)
+    # No key comes twice within one bundle.
+    for part, at in zip(parts, np.split(owner, np.cumsum(list(map(len, parts))))):
+        planes = [pc.list_flatten(part[name]).to_numpy() for name in _BYTES]
+        totals[at] += np.stack(planes, axis=1).view(np.float32).reshape(-1, len(AXES))
+        terms[at] += part["terms"].to_numpy()
+    return keys, totals.T, terms
+
+
+def _numbered(keys: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+    encoded = keys.combine_chunks().dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy().astype(np.intp)
+
+
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        held, size = [first], first.nbytes
+        while size < _BUNDLED_BYTES and (batch := next(batches, None)) is not None:
+            held.append(batch)
+            size += batch.nbytes
+        yield pa.concat_batches(held)
+
+
+def _bundles(
+    rows: Callable[[np.ndarray], pa.RecordBatch], homes: np.ndarray, blocks: int
+) -> pa.RecordBatch:
+    """A bundle for each block, of the ``rows`` at the places where ``homes`` names it."""
+    order = np.argsort(homes, kind="stable")
+    for_all, *by_block = np.split(order, np.searchsorted(homes[order], np.arange(blocks)))
+    options, payloads = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), {}
+    for block, own in enumerate(by_block):
+        if len(own) or len(for_all):
+            batch, stream = rows(np.concatenate([for_all, own])), pa.BufferOutputStream()
+            with pa.ipc.new_stream(stream, batch.schema, options=options) as writer:
+                writer.write_batch(batch)
+            payloads[block] = stream.getvalue().to_pybytes()
+    columns = [pa.array(list(payloads), pa.int32()), pa.array(payloads.values(), pa.binary())]
+    return pa.record_batch(columns, ["block", "payload"])
+
+
+def _opened(bundles: pa.Table | pa.RecordBatch) -> Iterator[pa.Table]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    for payload in bundles["payload"]:
+        yield pa.ipc.open_stream(payload.as_buffer(), options=options).read_all()
 
 
 def _mean(totals: np.ndarray, terms: np.ndarray) -> np.ndarray:

@@ -29,6 +29,18 @@ def bytes_per_pair(spark, sample_dir, tmp_path):
     return measure
 
 
+@pytest.fixture(scope="module")
+def moved_per_pair(spark, tmp_path_factory):
+    """What learning the vectors moves where pairs seldom share a sum."""
+    ids = "hex(hash(id DIV 20)) AS user_id", "hex(hash(pmod(hash(id), 6000))) AS song_id"
+    pairs = listened_pairs(spark.range(60_000).selectExpr(*ids))
+    log = tmp_path_factory.mktemp("vectors") / "log"
+    with overridden(spark, AS_AT_SCALE), rows_moved(spark, log) as moved:
+        taste_vectors(pairs)
+    count = pairs.count()
+    return {name: total / count for name, total in moved.items()}
+
+
 def test_vectors_equal_the_matrix_form_with_a_hot_song_and_listener(spark):
     user = "if(id < 300, 0, id DIV 4 - 74)"
     song = "if(id < 300, id, if(id % 4 = 0, 0, pmod(hash(id), 300)))"
@@ -59,3 +71,7 @@ def test_segment_charts_shuffle_few_bytes_per_pair(bytes_per_pair):
 
 def test_segments_shuffle_few_bytes_per_pair(bytes_per_pair):
     assert bytes_per_pair("listener_taste_segments") < 300
+
+
+def test_sums_that_few_pairs_share_travel_compressed(moved_per_pair):
+    assert moved_per_pair["shuffled_bytes"] < 255
