@@ -75,3 +75,7 @@ def test_segments_shuffle_few_bytes_per_pair(bytes_per_pair):
 
 def test_sums_that_few_pairs_share_travel_compressed(moved_per_pair):
     assert moved_per_pair["shuffled_bytes"] < 255
+
+
+def test_vectors_are_learned_with_far_fewer_shuffled_rows_than_pairs(moved_per_pair):
+    assert moved_per_pair["shuffled"] < 0.25
