@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from playtally.llm.arrays import rows_in, slices
+from playtally.llm.arrays import bounds_of, rows_in, run_starts, slices
 from playtally.llm.frames import Columns, prepare_tasks, record_batch, whole_text
 from playtally.llm.shards import Find, ShardedTable, finder, request_bundles
 from playtally.sources.scratch import materialize, materialize_at, scratch_folder, temporary_scratch
@@ -82,7 +82,7 @@ class TextBlocks:
         keys = self._keys
 
         def ask(block: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wanted = _tally(keys, (texts for _, texts in _opened(batches)))["key"]
+            wanted = _distinct(keys, (texts for _, texts in _opened(batches)))
             asked = pa.table({"block": pa.repeat(block[0], len(wanted)), "key": wanted})
             yield from asked.to_batches(_ROWS_PER_BATCH)
 
@@ -115,11 +115,13 @@ class TextBlocks:
         answer: Answer,
         summarise: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
         schema: str,
+        keys_at_once: int = 0,
     ) -> DataFrame:
         """Each row's columns other than ``text``, and those of ``schema``.
 
         ``answer`` adds columns to the requests ``block, key``. For a slice of texts, ``summarise``
-        gets the block's answers, the row in them of every key, and the keys' bounds.
+        gets the block's answers, the row in them of every key, and the keys' bounds. Slices are
+        joined until they have ``keys_at_once`` keys.
         """
         keys, results = self._keys, StructType.fromDDL(schema)
         tables, fields = self._tables(answer)
@@ -130,15 +132,13 @@ class TextBlocks:
             if not first["carried"][0].is_valid:
                 table = pa.ipc.open_stream(first["payload"][0].as_buffer()).read_next_batch()
                 first = first[1:]
-            for rows, texts in _opened(chain([first], batches)):
-                found, bounds = keys.of(texts)
-                found = found.dictionary_encode()
+            for carried, found, bounds in _keyed(chain([first], batches), keys, keys_at_once):
                 at = rows_in(table["key"].cast(found.type.value_type), found.dictionary)
                 if (at < 0).any():
                     raise ValueError("a key has no answer; the documents changed during the job")
                 columns = summarise(table, at[found.indices.to_numpy()], bounds)
                 own = record_batch(columns, to_arrow_schema(results))
-                yield own.add_column(0, "carried", rows["carried"])
+                yield own.add_column(0, "carried", carried)
             del table
             pa.default_memory_pool().release_unused()
 
@@ -202,6 +202,50 @@ def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 texts, size = [], 0
 
 
+def _keyed(
+    batches: Iterable[pa.RecordBatch], keys: Keys, at_once: int
+) -> Iterator[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]:
+    """The carried columns, keys and bounds of runs of a block's rows with ``at_once`` keys."""
+    carried, found, sizes = [], [], []
+
+    def taken() -> tuple[pa.Array, pa.DictionaryArray, np.ndarray]:
+        encoded, several = pa.concat_arrays(found).dictionary_encode(), len(found) > 1
+        run = pa.concat_arrays(carried), encoded, bounds_of(np.concatenate(sizes))
+        del carried[:], found[:], sizes[:]
+        if several:
+            pa.default_memory_pool().release_unused()
+        return run
+
+    for rows, texts in _opened(batches):
+        own, bounds = keys.of(texts)
+        # A copy does not keep the texts of its batch alive.
+        carried.append(pa.concat_arrays([rows["carried"]]))
+        found.append(own)
+        sizes.append(np.diff(bounds))
+        if sum(map(len, found)) >= at_once or sum(c.nbytes for c in carried) >= _SLICE_BYTES:
+            yield taken()
+    if found:
+        yield taken()
+
+
+def _distinct(keys: Keys, parts: Iterable[pa.Array]) -> pa.Array | pa.ChunkedArray:
+    """The keys of :func:`_tally`. Numbers are sorted, which is faster than hashing them."""
+    if keys.sql_type != "BIGINT":
+        return _tally(keys, parts)["key"]
+
+    def merged(arrays: list[np.ndarray]) -> np.ndarray:
+        numbers = np.concatenate(arrays)
+        numbers.sort()
+        return numbers[run_starts(numbers)]
+
+    held = []
+    for texts in parts:
+        held.append(merged([keys.of(texts)[0].to_numpy()]))
+        if sum(map(len, held[1:])) > max(_UNMERGED_COUNTS, len(held[0])):
+            held = [merged(held)]
+    return pa.array(merged(held))
+
+
 def _tally(keys: Keys, parts: Iterable[pa.Array]) -> pa.Table:
     """``key, count`` for one or more slices of texts, in memory that follows the distinct keys."""
 

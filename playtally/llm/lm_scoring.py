@@ -26,6 +26,8 @@ from playtally.sources.scratch import materialize, temporary_scratch
 _END_KEY = 0
 _ENDINGS = 256
 _STATE_CHUNKS = 64
+# Tokens that are taken together share their look-ups and the factors of their normalisers.
+_TOKENS_AT_ONCE = 2_200_000
 _RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
@@ -81,7 +83,8 @@ class _Vocabulary:
         keys, counts = words["key"].to_numpy(), words["count"].to_numpy()
         place = pc.index_in(words["key"], self.shortlist).fill_null(-1).to_numpy()
         rare = self.class_of(keys, counts) + self.symbols * (1 + keys // _ENDINGS % self.buckets)
-        return np.where(place >= 0, self.classes + place, np.where(counts > 0, rare, 0))
+        tokens = np.where(place >= 0, self.classes + place, np.where(counts > 0, rare, 0))
+        return pa.array(tokens, pa.int32()).to_numpy()
 
 
 def _band_edges(counts: DataFrame, bands: int) -> list[int]:
@@ -144,22 +147,22 @@ class CorpusModel:
         smoothing, train_tokens = self._smoothing, self.train_tokens
 
         def summarise(answers: pa.RecordBatch, rows: np.ndarray, bounds: np.ndarray) -> Columns:
-            counts = answers["count"].to_numpy()[rows]
-            tokens = vocabulary.tokens(answers.take(rows))
-            symbols = tokens % vocabulary.symbols
+            counts, tokens = answers["count"].to_numpy(), vocabulary.tokens(answers)
+            of_symbol = per_item(network.log_probabilities(_trigrams(tokens[rows], bounds)), bounds)
             weights = np.log10(counts + smoothing)
-            of_symbol = network.log_probabilities(_trigrams(tokens, bounds)) / np.log(10)
+            within_symbol = weights - np.log10(mass[tokens % vocabulary.symbols])
             return {
                 "n_tokens": np.diff(bounds),
-                "n_known": per_item(counts > 0, bounds),
+                "n_known": per_item((counts > 0)[rows], bounds),
                 "train_tokens": np.full(len(bounds) - 1, train_tokens),
-                "base_score": per_item(weights - np.log10(mass.sum()), bounds),
-                "score": per_item(of_symbol + weights - np.log10(mass[symbols]), bounds),
+                "base_score": per_item((weights - np.log10(mass.sum()))[rows], bounds),
+                "score": of_symbol / np.log(10) + per_item(within_symbol[rows], bounds),
             }
 
         blocks = TextBlocks(docs.drop(*_RESULTS), _TOKENS)
         schema = "n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"
-        return blocks.resolve(self._with_counts, summarise, f"{schema}, score DOUBLE")
+        schema += ", score DOUBLE"
+        return blocks.resolve(self._with_counts, summarise, schema, _TOKENS_AT_ONCE)
 
     def _with_counts(self, requests: DataFrame) -> DataFrame:
         return requests.join(self._counts, "key", "left").fillna({"count": 0})
@@ -169,10 +172,11 @@ class CorpusModel:
         vocabulary = self._vocabulary
 
         def encode(answers: pa.RecordBatch, rows: np.ndarray, bounds: np.ndarray) -> Columns:
-            return {"tokens": lists(vocabulary.tokens(answers.take(rows)), bounds)}
+            return {"tokens": lists(vocabulary.tokens(answers)[rows], bounds)}
 
         texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-        return TextBlocks(texts, _TOKENS).resolve(self._with_counts, encode, "tokens ARRAY<INT>")
+        blocks = TextBlocks(texts, _TOKENS)
+        return blocks.resolve(self._with_counts, encode, "tokens ARRAY<INT>", _TOKENS_AT_ONCE)
 
     def _learn(self, texts: DataFrame) -> None:
         """Each task trains a copy on its texts, and the copies are averaged by their tokens."""

@@ -7,11 +7,11 @@ models", 2012), which needs no sum over the vocabulary; scoring normalises exact
 """
 
 import numpy as np
+import pandas as pd
 
-from playtally.llm.arrays import places
+from playtally.llm.normalisers import log_normalisers
 
 _BATCH_TOKENS = 2048
-_CONTEXTS_AT_ONCE = 64
 _NOISE_SAMPLES = 25
 _LEARNING_RATE = 0.1
 # AdaGrad starts from this sum of squares, which damps the first steps of rare symbols.
@@ -20,8 +20,10 @@ _FIRST_SQUARES = 10.0
 
 def trigrams(symbols: np.ndarray, bounds: np.ndarray, boundary: int) -> np.ndarray:
     """Rows of a symbol, the one before and the one before that; ``boundary`` precedes a text."""
-    place = places(bounds)
-    back = [np.where(place >= steps, np.roll(symbols, steps), boundary) for steps in range(3)]
+    back = [symbols]
+    for _ in range(2):
+        back.append(np.roll(back[-1], 1))
+        back[-1][bounds[bounds < len(symbols)]] = boundary
     return np.stack(back, axis=1)
 
 
@@ -66,52 +68,61 @@ class LogBilinear:
         steps = -(-len(rows) // _BATCH_TOKENS)
         noise = random.choice(len(self.noise), (steps, _NOISE_SAMPLES), p=self.noise)
         log_noise = np.log(_NOISE_SAMPLES * self.noise).astype(np.float32)
-        for batch, drawn in zip(np.array_split(rows[random.permutation(len(rows))], steps), noise):
+        shuffled = rows.take(random.permutation(len(rows)), axis=0)
+        for batch, drawn in zip(np.array_split(shuffled, steps), noise):
             targets, contexts = batch[:, 0] % len(self.noise), batch[:, 1:]
             gradient, by_context = self._gradient(targets, contexts, drawn, self._bias - log_noise)
-            self._squares += gradient**2
-            self._weights += _LEARNING_RATE * gradient / np.sqrt(self._squares)
+            _adagrad(self._weights, self._squares, gradient)
             self._move_buckets(contexts.ravel() // len(self.noise), by_context)
 
     def log_probabilities(self, rows: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the normalised probability of each trigram's first symbol."""
-        pairs = rows[:, 1].astype(np.int64) << 32 | rows[:, 2]
-        _, firsts, pair = np.unique(pairs, return_index=True, return_inverse=True)
-        results = []
-        for batch in np.array_split(rows, len(rows) // _BATCH_TOKENS + 1):
+        """The natural logarithm of the normalised probability of each trigram's first symbol.
+
+        Rows share much of the work, so millions at once cost far less each than thousands do.
+        """
+        pair, distinct = pd.factorize(rows[:, 1].astype(np.int64) << 32 | rows[:, 2])
+        pair, contexts = pair.astype(np.int32), self._in_parts(distinct)
+        del distinct
+        results = -log_normalisers(*contexts, self._outputs, self._bias)[pair]
+        for start in range(0, len(rows), _BATCH_TOKENS):
+            batch = rows[start : start + _BATCH_TOKENS]
             symbol = batch[:, 0] % len(self.noise)
             predicted = self._context_vectors(batch[:, 1:]) @ self._mixing
             scores = np.einsum("ij,ij->i", predicted, self._outputs.take(symbol, axis=0))
-            results.append(scores + self._bias[symbol])
-        distinct = np.array_split(rows[firsts, 1:], len(firsts) // _BATCH_TOKENS + 1)
-        totals = np.concatenate([self._log_totals(contexts) for contexts in distinct])
-        return np.concatenate(results, dtype=float) - totals[pair]
+            results[start : start + _BATCH_TOKENS] += scores + self._bias[symbol]
+        return results
 
     def _context_vectors(self, contexts: np.ndarray) -> np.ndarray:
         buckets, symbols = np.divmod(contexts, len(self.noise))
-        vectors = self._inputs.take(symbols, axis=0) + self._hashed.take(buckets, axis=0)
+        vectors = self._inputs.take(symbols, axis=0)
+        vectors += self._hashed.take(buckets, axis=0)
         return vectors.reshape(-1, 2 * self.dimensions)
 
-    def _log_totals(self, contexts: np.ndarray) -> np.ndarray:
-        """The logarithm of each context's normaliser, a sum over all symbols."""
-        predicted = self._context_vectors(contexts) @ self._mixing
-        predicted = np.pad(predicted, [(0, 0), (0, 1)], constant_values=1)
-        outputs, ones = np.vstack([self._outputs.T, self._bias]).copy(), np.ones_like(self._bias)
-        totals = np.empty(len(contexts))
-        for start in range(0, len(totals), _CONTEXTS_AT_ONCE):
-            some = slice(start, start + _CONTEXTS_AT_ONCE)
-            scores = predicted[some] @ outputs
-            scores -= (largest := scores.max(axis=1))[:, None]
-            totals[some] = np.log(np.exp(scores, out=scores) @ ones) + largest
-        return totals
+    def _in_parts(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parts, tokens and pairs of :func:`log_normalisers`, for two tokens in each number."""
+        parts, tokens, pairs = [], [], []
+        for shift, mixing in zip((32, 0), np.split(self._mixing, 2)):
+            token, distinct = pd.factorize((contexts >> shift).astype(np.uint32), sort=True)
+            pairs.append(token.astype(np.int32) + sum(len(own[0]) for own in tokens))
+            tokens.append([])
+            buckets, symbols = np.divmod(distinct, len(self.noise))
+            for rows, vectors in ((buckets, self._hashed), (symbols, self._inputs)):
+                part, used = pd.factorize(rows)
+                tokens[-1].append(part + sum(map(len, parts)))
+                parts.append(vectors[used] @ mixing)
+        return np.concatenate(parts), np.concatenate(tokens, axis=1), np.stack(pairs)
 
     def _move_buckets(self, buckets: np.ndarray, by_context: np.ndarray) -> None:
         """An AdaGrad step for only those buckets that occur."""
-        moved, row = np.unique(buckets[buckets > 0], return_inverse=True)
+        having = np.flatnonzero(buckets > 0)
+        row, moved = pd.factorize(buckets[having])
         gradient = np.zeros((len(moved), self.dimensions), np.float32)
-        _add_rows(gradient, row, by_context[buckets > 0])
-        self._hashed_squares[moved] = squares = self._hashed_squares[moved] + gradient**2
-        self._hashed[moved] += _LEARNING_RATE * gradient / np.sqrt(squares)
+        _add_rows(gradient, row, by_context.take(having, axis=0))
+        weights = self._hashed.take(moved, axis=0)
+        squares = self._hashed_squares.take(moved, axis=0)
+        _adagrad(weights, squares, gradient)
+        _set_rows(self._hashed, moved, weights)
+        _set_rows(self._hashed_squares, moved, squares)
 
     def _gradient(
         self, targets: np.ndarray, contexts: np.ndarray, drawn: np.ndarray, offset: np.ndarray
@@ -140,10 +151,33 @@ class LogBilinear:
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    """Computed in place."""
+    values *= 0.5
+    np.tanh(values, out=values)
+    values *= 0.5
+    values += 0.5
+    return values
+
+
+def _adagrad(weights: np.ndarray, squares: np.ndarray, gradient: np.ndarray) -> None:
+    """One step in place, which uses ``gradient`` up."""
+    squares += (scale := np.square(gradient))
+    gradient *= _LEARNING_RATE
+    gradient /= np.sqrt(squares, out=scale)
+    weights += gradient
 
 
 def _add_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     """Add to rows that may repeat. NumPy does that far faster on flat arrays."""
-    cells = rows[:, None] * matrix.shape[1] + np.arange(matrix.shape[1])
-    np.add.at(matrix.ravel(), cells.ravel(), values.ravel())
+    width, flat, values = matrix.shape[1], matrix.ravel(), values.ravel()
+    if width % 2 == 0:
+        # As complex numbers, two cells are added in one go.
+        width, flat, values = width // 2, flat.view(np.complex64), values.view(np.complex64)
+    cells = np.arange(len(flat)).reshape(-1, width).take(rows, axis=0)
+    np.add.at(flat, cells.ravel(), values)
+
+
+def _set_rows(matrix: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Replace rows, each as one opaque value, which is faster than by its cells."""
+    whole = f"V{matrix.strides[0]}"
+    matrix.view(whole).put(rows, values.view(whole))

@@ -8,6 +8,7 @@ import pytest
 
 from playtally.llm.lm_scoring import CorpusModel, ScoringSettings
 from playtally.llm.log_bilinear import LogBilinear, trigrams
+from playtally.llm.normalisers import log_normalisers
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
 
 
@@ -82,6 +83,25 @@ def test_trained_probabilities_are_normalised_and_use_both_context_words():
     assert min(probabilities[1, 0, 0], probabilities[0, 0, 1]) > 0.9
 
 
+def test_contexts_share_the_exponentials_of_their_tokens(monkeypatch):
+    network, sizes, exp = LogBilinear(np.full(256, 1 / 256), 8, buckets=50), [], np.exp
+    rows = np.random.default_rng(1).integers(256 * 51, size=(20_000, 3))
+    monkeypatch.setattr(np, "exp", lambda x, **out: sizes.append(x.size) or exp(x, **out))
+    assert network.log_probabilities(rows) == pytest.approx(-math.log(256))
+    assert sum(sizes) < 256 * len(rows) / 10
+
+
+@pytest.mark.parametrize("spread", [0.1, 2, 50])
+def test_normalisers_equal_the_plain_sum_also_for_huge_scores(spread):
+    dice = np.random.default_rng(1)
+    parts, outputs = dice.normal(0, spread, (60, 6)), dice.normal(0, 1, (300, 6))
+    tokens, pairs = dice.integers(60, size=(2, 900)), dice.zipf(1.3, (2, 4000)) % 900
+    bias = dice.normal(-8, 3, 300)
+    scores = parts[tokens[:, pairs]].sum(axis=(0, 1)) @ outputs.T + bias
+    found = log_normalisers(np.float32(parts), tokens, pairs, np.float32(outputs), np.float32(bias))
+    np.testing.assert_allclose(found, np.logaddexp.reduce(scores, axis=1), rtol=1e-5, atol=1e-5)
+
+
 def test_odd_tables(spark, model):
     docs = with_clashes(documents(spark, ["n1 n2"] * 3, ids=[1, 1, None]), "score", "key")
     rows = model.score(docs).collect()
