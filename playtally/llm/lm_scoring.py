@@ -4,31 +4,56 @@ The network predicts a *symbol*: one of the most frequent words, or the class of
 with the same band of frequency and hashed ending. Within a symbol, words share its probability by
 their smoothed corpus counts. As context, such a word also has a vector chosen by its whole hash.
 So the network has a fixed size, while the table of counts covers every word and stays in Spark.
+
+Most of the work of scoring is the normaliser of each context of two tokens. Contexts are dealt over
+a square grid, by one token along each side. So each is normalised once for the whole corpus, in a
+cell that needs only a narrow share of the context vectors.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import ceil, sqrt
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from playtally.llm.arrays import Words, flat_values, lists, mix, per_item
-from playtally.llm.blocks import Keys, TextBlocks, count_keys
-from playtally.llm.frames import Columns
-from playtally.llm.log_bilinear import LogBilinear, trigrams
-from playtally.sources.scratch import materialize, temporary_scratch
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StructType
+
+from playtally.llm.arrays import Words, bounds_of, flat_values, lists, mix, per_item
+from playtally.llm.bundles import (
+    REPLIES,
+    REQUESTS,
+    Dealing,
+    of_run,
+    replies,
+    unbundled,
+    with_replies,
+)
+from playtally.llm.coded_texts import (
+    TOKENS,
+    CodedTexts,
+    Run,
+    as_tokens,
+    numbers_of,
+    token_count,
+    word_keys,
+)
+from playtally.llm.frames import record_batch
+from playtally.llm.log_bilinear import LogBilinear, context_keys, trigrams
+from playtally.sources.scratch import materialize, materialize_at, scratch_folder, temporary_scratch
 
 _END_KEY = 0
 _ENDINGS = 256
 _STATE_CHUNKS = 64
-# Tokens that are taken together share their look-ups and the factors of their normalisers.
-_TOKENS_AT_ONCE = 2_200_000
-_RESULTS = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
+_RUN_BYTES = 6 * 1024 * 1024
+_TOKENS_PER_CELL = 4_000_000
+_RESULTS = "n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -46,17 +71,14 @@ class ScoringSettings:
     context_buckets: int = 65_536
 
 
-def _token_keys(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words, then of the end. A hash's lowest byte tells the word's ending."""
     words = Words(pc.ascii_lower(texts))
     before_last = np.maximum(words.ends - 2, words.starts)
     ending = mix(256 * words.data[before_last].astype(np.int64) + words.data[words.ends - 1])
     keys = (words.hashes() * _ENDINGS + ending % _ENDINGS).view(np.int64)
     with_ends = np.insert(keys, words.bounds[1:], _END_KEY)
-    return pa.array(with_ends), words.bounds + np.arange(len(words.bounds))
-
-
-_TOKENS = Keys(_token_keys, "BIGINT")
+    return with_ends, words.bounds + np.arange(len(words.bounds))
 
 
 @dataclass(frozen=True)
@@ -78,10 +100,10 @@ class _Vocabulary:
     def class_of(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return _ENDINGS * np.searchsorted(self.edges, counts) + keys % _ENDINGS
 
-    def tokens(self, words: pa.RecordBatch) -> np.ndarray:
-        """The network's token for each ``key, count``. An unknown word is 0."""
-        keys, counts = words["key"].to_numpy(), words["count"].to_numpy()
-        place = pc.index_in(words["key"], self.shortlist).fill_null(-1).to_numpy()
+    def tokens(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
+        """The network's token for each word. An unknown word is 0."""
+        keys = word_keys(_token_keys, words)
+        place = pc.index_in(keys, self.shortlist).fill_null(-1).to_numpy()
         rare = self.class_of(keys, counts) + self.symbols * (1 + keys // _ENDINGS % self.buckets)
         tokens = np.where(place >= 0, self.classes + place, np.where(counts > 0, rare, 0))
         return pa.array(tokens, pa.int32()).to_numpy()
@@ -98,6 +120,20 @@ def _trigrams(symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return trigrams(symbols, bounds, boundary=symbols[-1])
 
 
+def _stored_contexts(run: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The context of each token in a row of ``texts, tokens``, and the bounds of the texts."""
+    bounds = bounds_of(run["texts"][0].values.field("n_tokens").to_numpy())
+    tokens, _ = numbers_of(run["tokens"].combine_chunks())
+    return context_keys(_trigrams(tokens, bounds)), bounds
+
+
+def _over_grid(contexts: np.ndarray, symbols: int, side: int) -> Dealing:
+    """A token's line is chosen by its hashed vector, or by its symbol if it has none."""
+    tokens = contexts.view(np.uint32)
+    lines = np.where(tokens < symbols, tokens, tokens // symbols) % side
+    return Dealing(lines[::2] * side + lines[1::2])
+
+
 class CorpusModel:
     """A language model of the ``text`` of all rows of ``training``.
 
@@ -107,8 +143,21 @@ class CorpusModel:
     """
 
     def __init__(self, training: DataFrame, settings: ScoringSettings = ScoringSettings()) -> None:
-        self._smoothing = settings.smoothing
-        self._counts = materialize(count_keys(training, _TOKENS), "token-counts")
+        self._smoothing, spark = settings.smoothing, training.sparkSession
+        training = training.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
+        lasting = scratch_folder(spark, "token-counts")
+        with temporary_scratch(spark):
+            until_trained = scratch_folder(spark, "tokens")
+            with temporary_scratch(spark):
+                coded = CodedTexts(training, _token_keys)
+                self._counts = materialize_at(coded.counts(), lasting)
+                self._start_from_counts(settings)
+                texts = materialize_at(self._encoded(coded), until_trained)
+            for part in range(settings.averagings):
+                self._learn(texts.where(f"pmod(text_hash, {settings.averagings}) = {part}"))
+
+    def _start_from_counts(self, settings: ScoringSettings) -> None:
+        """Choose the symbols, and make the untrained network."""
         top = self._counts.orderBy(F.desc("count"), "key").take(settings.shortlist)
         top = np.array(top, np.int64).reshape(-1, 2)
         rest = self._counts.where(~F.col("key").isin(top[:, 0].tolist()))
@@ -130,10 +179,6 @@ class CorpusModel:
         # A class without words must never be predicted, yet needs a finite score.
         noise = np.maximum(self._mass / self._mass.sum(), 1e-20)
         self._network = LogBilinear(noise, settings.dimensions, buckets=settings.context_buckets)
-        with temporary_scratch(training.sparkSession):
-            texts = materialize(self._encoded(training), "tokens")
-            for part in range(settings.averagings):
-                self._learn(texts.where(f"pmod(text_hash, {settings.averagings}) = {part}"))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """The rows with these columns in place of ``text`` and of any columns so named.
@@ -143,40 +188,78 @@ class CorpusModel:
         - ``base_score``: the text's log10 probability under the smoothed counts alone.
         - ``score``: its log10 probability under the model.
         """
+        spark, results = docs.sparkSession, StructType.fromDDL(_RESULTS)
+        docs, lasting = docs.drop(*results.names), scratch_folder(spark, "scored-runs")
+        with temporary_scratch(spark):
+            coded = CodedTexts(docs, _token_keys, self._counts.count(), run_bytes=_RUN_BYTES)
+            runs = materialize_at(self._unnormalised(coded, results), lasting)
+        return self._normalised(runs, coded.blocks).select("carried.*", *results.names)
+
+    def _unnormalised(self, coded: CodedTexts, results: StructType) -> DataFrame:
+        """A row for each run, with the ``results`` of its ``texts`` and all of their ``tokens``."""
         network, vocabulary, mass = self._network, self._vocabulary, self._mass
         smoothing, train_tokens = self._smoothing, self.train_tokens
 
-        def summarise(answers: pa.RecordBatch, rows: np.ndarray, bounds: np.ndarray) -> Columns:
-            counts, tokens = answers["count"].to_numpy(), vocabulary.tokens(answers)
-            of_symbol = per_item(network.log_probabilities(_trigrams(tokens[rows], bounds)), bounds)
-            weights = np.log10(counts + smoothing)
-            within_symbol = weights - np.log10(mass[tokens % vocabulary.symbols])
-            return {
+        def summarise(run: Run) -> pa.Table:
+            codes, bounds, counts = run.codes, run.bounds, run.values
+            of_word = vocabulary.tokens(run.words, counts)
+            tokens, weights = of_word[codes], np.log10(counts + smoothing)
+            of_symbol = per_item(network.scores(_trigrams(tokens, bounds)), bounds)
+            within_symbol = weights - np.log10(mass[of_word % vocabulary.symbols])
+            columns = {
                 "n_tokens": np.diff(bounds),
-                "n_known": per_item((counts > 0)[rows], bounds),
+                "n_known": per_item((counts > 0)[codes], bounds),
                 "train_tokens": np.full(len(bounds) - 1, train_tokens),
-                "base_score": per_item((weights - np.log10(mass.sum()))[rows], bounds),
-                "score": of_symbol / np.log(10) + per_item(within_symbol[rows], bounds),
+                "base_score": per_item((weights - np.log10(mass.sum()))[codes], bounds),
+                "score": of_symbol / np.log(10) + per_item(within_symbol[codes], bounds),
             }
-
-        blocks = TextBlocks(docs.drop(*_RESULTS), _TOKENS)
-        schema = "n_tokens BIGINT, n_known BIGINT, train_tokens BIGINT, base_score DOUBLE"
-        schema += ", score DOUBLE"
-        return blocks.resolve(self._with_counts, summarise, schema, _TOKENS_AT_ONCE)
-
-    def _with_counts(self, requests: DataFrame) -> DataFrame:
-        return requests.join(self._counts, "key", "left").fillna({"count": 0})
-
-    def _encoded(self, docs: DataFrame) -> DataFrame:
-        """``doc_id, text_hash, tokens``, with the tokens as the network takes them."""
+            texts = record_batch(columns, to_arrow_schema(results))
+            texts = texts.add_column(0, "carried", run.carried).to_struct_array()
+            row = [as_tokens(tokens, bounds[[0, -1]]), lists(texts, bounds_of([len(texts)]))]
+            return of_run(pa.table(row, ["tokens", "texts"]), run.block, run.number)
+
+        schema = StructType.fromDDL(f"block INT, run INT, {TOKENS}")
+        schema.add("texts", ArrayType(StructType([coded.carried, *results])))
+        return coded.look_up(self._counts, summarise, schema)
+
+    def _normalised(self, runs: DataFrame, blocks: int) -> DataFrame:
+        """The ``texts`` of stored runs, with their normalisers taken off their ``score``."""
+        network, symbols = self._network, self._vocabulary.symbols
+        cores = runs.sparkSession.sparkContext.defaultParallelism
+        side = ceil(sqrt(max(token_count(runs) / _TOKENS_PER_CELL, cores)))
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in (pa.table(batch[i : i + 1]) for batch in batches for i in range(len(batch))):
+                distinct = pd.unique(_stored_contexts(run)[0])
+                bundles = pa.table(_over_grid(distinct, symbols, side).bundles(keys=distinct))
+                block, number = (run[name][0].as_py() for name in ("block", "run"))
+                yield from of_run(bundles, block, number).to_batches()
+
+        def normalise(asked: pa.Table) -> pa.Table:
+            return replies(asked, network.log_normalisers(unbundled(asked["keys"])))
+
+        def finish(run: pa.Table, values: pa.ChunkedArray) -> pa.Table:
+            contexts, bounds = _stored_contexts(run)
+            pair, distinct = pd.factorize(contexts)
+            logs = _over_grid(distinct, symbols, side).restored(unbundled(values, np.float32))
+            texts = pa.Table.from_struct_array(run["texts"][0].values)
+            excess = per_item(logs.astype(float)[pair], bounds) / np.log(10)
+            score = pc.subtract(texts["score"], excess)
+            return texts.drop_columns("score").append_column("score", score)
+
+        cells = runs.mapInArrow(ask, REQUESTS).repartitionById(side**2, "shard").groupBy("shard")
+        schema = runs.schema["texts"].dataType.elementType
+        return with_replies(runs, cells.applyInArrow(normalise, REPLIES), blocks, finish, schema)
+
+    def _encoded(self, coded: CodedTexts) -> DataFrame:
+        """``text_hash, tokens``, with the tokens as the network takes them."""
         vocabulary = self._vocabulary
 
-        def encode(answers: pa.RecordBatch, rows: np.ndarray, bounds: np.ndarray) -> Columns:
-            return {"tokens": lists(vocabulary.tokens(answers)[rows], bounds)}
+        def encode(run: Run) -> pa.Table:
+            tokens = as_tokens(vocabulary.tokens(run.words, run.values)[run.codes], run.bounds)
+            return pa.table({"text_hash": run.carried.field("text_hash"), "tokens": tokens})
 
-        texts = docs.selectExpr("doc_id", "xxhash64(text) AS text_hash", "text")
-        blocks = TextBlocks(texts, _TOKENS)
-        return blocks.resolve(self._with_counts, encode, "tokens ARRAY<INT>", _TOKENS_AT_ONCE)
+        return coded.look_up(self._counts, encode, StructType.fromDDL(f"text_hash LONG, {TOKENS}"))
 
     def _learn(self, texts: DataFrame) -> None:
         """Each task trains a copy on its texts, and the copies are averaged by their tokens."""
@@ -186,7 +269,7 @@ class CorpusModel:
             network = LogBilinear(start.noise, start.dimensions, start.state, start.buckets)
             tokens = 0
             for batch in batches:
-                rows = _trigrams(*flat_values(batch["tokens"]))
+                rows = _trigrams(*numbers_of(batch["tokens"])).view(np.int32)
                 network.learn(rows, np.random.default_rng(rows.sum()))
                 tokens += len(rows)
             if tokens:

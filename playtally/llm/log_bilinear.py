@@ -12,6 +12,7 @@ import pandas as pd
 from playtally.llm.normalisers import log_normalisers
 
 _BATCH_TOKENS = 2048
+_CONTEXTS_AT_ONCE = 1_600_000
 _NOISE_SAMPLES = 25
 _LEARNING_RATE = 0.1
 # AdaGrad starts from this sum of squares, which damps the first steps of rare symbols.
@@ -27,6 +28,11 @@ def trigrams(symbols: np.ndarray, bounds: np.ndarray, boundary: int) -> np.ndarr
     return np.stack(back, axis=1)
 
 
+def context_keys(rows: np.ndarray) -> np.ndarray:
+    """The two context tokens of each trigram as one number."""
+    return rows[:, 1].astype(np.int64) << 32 | rows[:, 2]
+
+
 class LogBilinear:
     """``noise`` is the symbols' unigram distribution, which an untrained model gives back.
 
@@ -80,16 +86,27 @@ class LogBilinear:
 
         Rows share much of the work, so millions at once cost far less each than thousands do.
         """
-        pair, distinct = pd.factorize(rows[:, 1].astype(np.int64) << 32 | rows[:, 2])
-        pair, contexts = pair.astype(np.int32), self._in_parts(distinct)
-        del distinct
-        results = -log_normalisers(*contexts, self._outputs, self._bias)[pair]
+        return self.scores(rows) - self.log_normalisers(context_keys(rows))
+
+    def log_normalisers(self, contexts: np.ndarray) -> np.ndarray:
+        """For each of some :func:`context_keys`, what makes log probabilities of its scores."""
+        pair, distinct = pd.factorize(contexts)
+        pair, runs = pair.astype(np.int32), -(-len(distinct) // _CONTEXTS_AT_ONCE)
+        logs = [
+            log_normalisers(*self._in_parts(some), self._outputs, self._bias)
+            for some in np.array_split(distinct, runs)
+        ]
+        return np.concatenate(logs, dtype=np.float32)[pair]
+
+    def scores(self, rows: np.ndarray) -> np.ndarray:
+        """The score of each trigram's first symbol, before it is normalised."""
+        results = np.empty(len(rows))
         for start in range(0, len(rows), _BATCH_TOKENS):
             batch = rows[start : start + _BATCH_TOKENS]
             symbol = batch[:, 0] % len(self.noise)
             predicted = self._context_vectors(batch[:, 1:]) @ self._mixing
             scores = np.einsum("ij,ij->i", predicted, self._outputs.take(symbol, axis=0))
-            results[start : start + _BATCH_TOKENS] += scores + self._bias[symbol]
+            results[start : start + _BATCH_TOKENS] = scores + self._bias[symbol]
         return results
 
     def _context_vectors(self, contexts: np.ndarray) -> np.ndarray:

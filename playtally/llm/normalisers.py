@@ -12,7 +12,7 @@ import numpy as np
 from playtally.llm.arrays import run_starts
 
 # Symbols and contexts at once, so that the rows in use stay in the processor's cache.
-_SYMBOLS, _CONTEXTS, _WHOLE_CONTEXTS = 128, 512, 64
+_SYMBOLS, _CONTEXTS, _WHOLE_CONTEXTS = 256, 256, 64
 # Exponentials of scores up to this size, and sums of them, are safe in single precision.
 _SAFE_SCORE = 75
 _CACHE_LINE = 64
@@ -70,7 +70,7 @@ def _by_factors(
         for some in _runs(len(alike), max(_CONTEXTS // (width + 1), 1)):
             rows = gathered[: cells[some].size].reshape(-1, width, _SYMBOLS)
             own = tokens.take(alike[some], axis=1)
-            tiles.append((*own, partners[some], rows, cells[some, :, None]))
+            tiles.append((*own, partners[some], rows, cells[some]))
 
     padding = -len(priors) % _SYMBOLS
     outputs, priors = np.pad(outputs, [(0, padding), (0, 0)]), np.pad(priors, (0, padding))
@@ -90,8 +90,8 @@ def _by_factors(
         for some in _runs(len(table), _CONTEXTS // 2):
             np.multiply(product(*listed[:, some]), priors[symbols], out=table[some])
         for first, second, partners, rows, cells in tiles:
-            own = product(first, second)[:, :, None]
-            np.matmul(table.take(partners, 0, rows, "clip"), own, out=cells)
+            own = product(first, second)[:, None]
+            np.vecdot(table.take(partners, 0, rows, "clip"), own, out=cells)
         totals += terms
     totals[order] = totals.copy()
     return totals

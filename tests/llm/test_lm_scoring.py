@@ -4,12 +4,16 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from playtally.llm import lm_scoring
 from playtally.llm.lm_scoring import CorpusModel, ScoringSettings
 from playtally.llm.log_bilinear import LogBilinear, trigrams
 from playtally.llm.normalisers import log_normalisers
+from playtally.session import overridden
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_clashes, words_of
+from tests.workload import rows_moved
 
 
 def counting(seed, words=300):
@@ -109,3 +113,25 @@ def test_odd_tables(spark, model):
     assert model.score(docs.limit(0)).collect() == []
     ignorant = CorpusModel(docs.limit(0)).score(docs).first()
     assert ignorant[-5:] == pytest.approx((3, 0, 0, 0, 0), abs=1e-5)
+
+
+def test_words_and_contexts_do_not_travel_as_rows(spark, model, tmp_path):
+    # Words that never repeat, made up for the test.
+    texts = [" ".join(f"w{text}x{word}" for word in range(1000)) for text in range(50)]
+    with rows_moved(spark, tmp_path / "log") as moved:
+        model.score(documents(spark, texts)).collect()
+    assert moved["shuffled"] < 50 * 1000 / 20
+
+
+def test_scores_over_many_runs_equal_those_of_each_text_alone(spark, model, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_RUN_BYTES", 1)
+    counts = Counter(token for text in TRAINING for token in tokens_of(text))
+    texts = [*ODD_TEXTS, *map(counting, range(2000, 2030)), prose(1, 700)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        rows = by_id(model.score(documents(spark, texts)))
+    for text, row in zip(texts, rows, strict=True):
+        own = np.array([counts[token] for token in tokens_of(text)])
+        tokens = model._vocabulary.tokens(pa.array([*words_of(text), ""]), own)
+        logs = model._network.log_probabilities(trigrams(tokens, np.array([0]), tokens[-1]))
+        shares = (own + 0.1) / model._mass[tokens % model._vocabulary.symbols]
+        assert row.score == pytest.approx((logs + np.log(shares)).sum() / math.log(10))
