@@ -8,11 +8,15 @@ step passes over the pairs, and no two listeners are ever compared.
 The pairs are dealt into blocks once by listener and once by song. After that only sums move, one
 from each block for each song or listener that it reaches. Both travel in compressed *bundles*,
 which are far smaller than their rows and leave Spark next to nothing to sort or spill.
+
+The more blocks there are, the fewer terms a sum has. Where many such sums are made of the same few
+vectors, like those of hits, a bundle holds each vector once and the sums only *refer* to them.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +43,9 @@ _BUNDLED_BYTES = 32 * 1024 * 1024
 # Each byte of a sum's floats has a column, since the one with the exponent compresses well.
 _BYTES = [f"byte{place}" for place in range(4)]
 _EVERY_BLOCK = -1
+# The size of a reference, as a share of that of a vector.
+_REFERENCE_COST = 0.04
+_CHOOSING_STEPS = 3
 
 
 def taste_vectors(pairs: DataFrame) -> DataFrame:
@@ -112,10 +119,11 @@ class _Links:
             onward[goal] = pairs["onward"].to_numpy()
             del pairs, totals
             pa.default_memory_pool().release_unused()
+            shared = _Shared.among(vectors.T, origin, goal, onward)
             carried = np.empty((len(AXES), len(reached)), np.float32)
             for place, axis in enumerate(vectors):
                 carried[place] = np.bincount(goal, axis[origin])
-            rows = partial(_sum_rows, reached, np.bincount(goal), carried.T)
+            rows = partial(shared.sum_rows, reached, np.bincount(goal), carried.T)
             return pa.table(_bundles(rows, onward, blocks))
 
         # Fresh aliases keep the pairs apart from those that the parts were made from.
@@ -123,6 +131,38 @@ class _Links:
         return self._dealt(pairs.cogroup(parts).applyInArrow(across, _BUNDLES))
 
 
+class _Shared(NamedTuple):
+    """Which sums are ``referring``. Their terms are the ``vectors`` at runs of ``places``."""
+
+    vectors: np.ndarray
+    referring: np.ndarray
+    places: pa.ListArray
+
+    @classmethod
+    def among(
+        cls, vectors: np.ndarray, origin: np.ndarray, goal: np.ndarray, onward: np.ndarray
+    ) -> "_Shared":
+        """A sum refers to its terms if its shares of them come to less than a vector of its own."""
+        # A vector is copied once for each block that sums of it go to.
+        _, copy = _numbered(pa.chunked_array([origin * (onward.max() + 2) + onward[goal]]))
+        referring = onward != _EVERY_BLOCK
+        for _ in range(_CHOOSING_STEPS):
+            shares = 1 / np.maximum(np.bincount(copy, referring[goal]), 1) + _REFERENCE_COST
+            referring &= np.bincount(goal, shares[copy]) < 1
+        chosen = np.flatnonzero(referring[goal])
+        chosen = chosen[np.argsort(goal[chosen], kind="stable")]
+        bounds = np.searchsorted(goal[chosen], np.arange(len(onward) + 1))
+        return cls(vectors, referring, pa.ListArray.from_arrays(bounds, origin[chosen]))
+
+    def sum_rows(
+        self, keys: pa.Array, terms: np.ndarray, totals: np.ndarray, at: np.ndarray
+    ) -> pa.RecordBatch:
+        own, referring = at[~self.referring[at]], at[self.referring[at]]
+        used, references = _numbered(pa.chunked_array([self.places.take(referring).flatten()]))
+        at, vectors = np.append(own, referring), np.concatenate([totals[own], self.vectors[used]])
+        return _packed(keys.take(at), terms[at], vectors, references)
+
+
 def _pack_pairs(blocks: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for pairs in _gathered(batches):
         yield _bundles(pairs.drop_columns("block").take, pairs["block"].to_numpy(), blocks)
@@ -145,21 +185,44 @@ def _sum_rows(
     keys: pa.Array, terms: np.ndarray, totals: np.ndarray, at: np.ndarray
 ) -> pa.RecordBatch:
     """The sums ``at`` some places, in the form in which they travel."""
-    planes = np.ascontiguousarray(totals[at]).view(np.uint8).reshape(-1, len(_BYTES)).T
-    columns = [pa.FixedSizeListArray.from_arrays(plane.copy(), len(AXES)) for plane in planes]
-    return pa.record_batch([keys.take(at), terms[at], *columns], ["key", "terms", *_BYTES])
+    return _packed(keys.take(at), terms[at], totals[at], at[:0])
+
+
+def _packed(
+    keys: pa.Array, terms: np.ndarray, vectors: np.ndarray, references: np.ndarray
+) -> pa.RecordBatch:
+    """One row of lists. The first sums are the first ``vectors``.
+
+    Each term of the other sums is a reference, which counts from the first vector after those.
+    """
+    planes = np.ascontiguousarray(vectors).view(np.uint8).reshape(-1, len(_BYTES)).T.copy()
+    narrow = (some.astype(np.min_scalar_type(some.max(initial=0))) for some in (terms, references))
+    columns = [pa.ListArray.from_arrays([0, len(own)], own) for own in (keys, *narrow, *planes)]
+    return pa.record_batch(columns, ["key", "terms", "references", *_BYTES])
+
+
+def _unpacked(part: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The sums of :func:`_packed` and their terms."""
+    terms, references, *planes = (pc.list_flatten(own).to_numpy() for own in part.columns[1:])
+    vectors = np.stack(planes, axis=1).view(np.float32).reshape(-1, len(AXES))
+    terms = terms.astype(np.int64)
+    starts = len(references) - np.cumsum(terms[::-1])[::-1]
+    own = np.count_nonzero(starts < 0)
+    others = np.add.reduceat(vectors[own:][references], starts[own:], dtype=float)
+    return np.concatenate([vectors[:own], others], dtype=np.float32), terms
 
 
 def _added_up(bundles: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct keys of bundled parts of sums, their totals by axis, and their terms."""
     parts = list(_opened(bundles))
-    keys, owner = _numbered(pa.concat_tables(parts)["key"])
+    listed = [part["key"][0].values for part in parts]
+    keys, owner = _numbered(pa.chunked_array(listed))
     totals, terms = np.zeros((len(keys), len(AXES))), np.zeros(len(keys), np.int64)
     # No key comes twice within one bundle.
-    for part, at in zip(parts, np.split(owner, np.cumsum(list(map(len, parts))))):
-        planes = [pc.list_flatten(part[name]).to_numpy() for name in _BYTES]
-        totals[at] += np.stack(planes, axis=1).view(np.float32).reshape(-1, len(AXES))
-        terms[at] += part["terms"].to_numpy()
+    for part, at in zip(parts, np.split(owner, np.cumsum(list(map(len, listed))))):
+        sums, counts = _unpacked(part)
+        totals[at] += sums
+        terms[at] += counts
     return keys, totals.T, terms
 
 

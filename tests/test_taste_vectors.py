@@ -79,3 +79,11 @@ def test_sums_that_few_pairs_share_travel_compressed(moved_per_pair):
 
 def test_vectors_are_learned_with_far_fewer_shuffled_rows_than_pairs(moved_per_pair):
     assert moved_per_pair["shuffled"] < 0.25
+
+
+def test_sums_of_the_same_hits_do_not_each_travel_as_a_vector(spark, tmp_path):
+    ids = "hex(hash(id DIV 10)) AS user_id", "hex(hash(pmod(hash(id), 400))) AS song_id"
+    pairs = listened_pairs(spark.range(100_000).selectExpr(*ids))
+    with overridden(spark, AS_AT_SCALE), rows_moved(spark, tmp_path / "log") as moved:
+        taste_vectors(pairs)
+    assert moved["shuffled_bytes"] / pairs.count() < 100
