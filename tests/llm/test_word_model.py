@@ -83,3 +83,16 @@ def test_training_shuffles_fewer_rows_than_it_has_words(spark, tmp_path):
     with rows_moved(spark, tmp_path / "log") as moved:
         WordModel(documents(spark, salad), ORDER)
     assert moved["shuffled"] < 100 * 1000 / 4
+
+
+def test_scoring_reads_the_texts_once_for_their_size_and_once_for_their_words(spark):
+    docs, read = documents(spark, TRAINING), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    model = WordModel(docs.where("doc_id < 10"), 2)
+    assert len(model.perplexities(docs.mapInArrow(counted, docs.schema)).collect()) == len(TRAINING)
+    assert read.value == 2 * len(TRAINING)
